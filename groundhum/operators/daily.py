@@ -1,9 +1,14 @@
-"""Per channel-day kernels for the bulk RMS and spectra jobs.
+"""Per channel-day signal processing: Spark groups record blocks, NumPy runs the kernels.
 
-Each call receives the record blocks that touch one channel-day (its halo
-included) and one work row with the resolved response and the bands to
-compute.  Blocks are merged into unique samples, split by rate, gap filled,
-and then processed entirely in NumPy; only result rows leave the task.
+The unit of work is the channel-day.  Spark assigns each record block (an
+array of up to a few thousand samples, never single samples) to every day
+whose window it touches, shuffles blocks once on ``(nslc, day)``, and pairs
+each group with a one-row work table holding the resolved response and the
+parameters.  The kernel then merges the blocks into unique samples, fills
+gaps on the rate's grid and runs the FFT-based steps Spark has no operator
+for.  A group is bounded by sampling rate times the window length (25 hours
+with halos), whatever the size of the archive, so a busy channel is split
+into as many groups as it has days.
 """
 
 from __future__ import annotations
@@ -14,86 +19,240 @@ import json
 import numpy as np
 import pandas as pd
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from groundhum.operators import kernels as K
+from groundhum.sources import records as rec
 
-DAY_US = 86_400 * 1_000_000
+US = 1_000_000
+DAY_US = 86_400 * US
 EPOCH = dt.date(1970, 1, 1)
+DEFAULT_PRE_FILT = (0.01, 0.05, 28.0, 30.0)  # Hz, four corners of the cosine pre-filter
+DEFAULT_WATER_LEVEL = 60.0  # dB
 
-RMS_SCHEMA = ("nslc string, day date, unit string, fmin double, fmax double, window_s int, "
-              "ts_us bigint, rms double, n bigint, error string")
-SPECTRUM_SCHEMA = ("nslc string, day date, profile string, sampling_rate double, seg_start_us bigint, "
-                   "bin int, period_s double, db double, n_lines int, error string")
+BLOCK_FIELDS = ["nslc", "day", "file_name", "byte_offset", "rank", "start_us", "sampling_rate", "samples"]
 
 
 def day_micros(day) -> int:
     return (pd.Timestamp(day).date() - EPOCH).days * DAY_US
 
 
-def _series(blocks: pd.DataFrame, lo_us: int, hi_us: int):
-    """Filled regular series ``(rate, ts_us, values)`` of one channel-day slice."""
+def _schema_names(schema: str) -> list[str]:
+    return [c.strip().split()[0] for c in schema.split(",")]
+
+
+# ------------------------------------------------------------------ Spark side
+
+
+def window_blocks(records: DataFrame, halo_s: int | None) -> DataFrame:
+    """Distinct valid record blocks keyed by the channel-days they feed.
+
+    With ``halo_s`` a block goes to every UTC day d whose window
+    ``[d - halo, d + 1 day + halo)`` its span touches (one or two days);
+    without it, to the UTC day of its first sample.  Only block rows move;
+    samples stay packed in their arrays.
+    """
+    valid = rec.record_span(rec.distinct_records(rec.valid_records(records)))
+    base = valid.select("nslc", "day", "file_name", "byte_offset", rec.source_rank().alias("rank"),
+                        F.col("first_us").alias("start_us"), "last_us", "sampling_rate",
+                        F.transform("samples", lambda x: x.cast("double")).alias("samples"))
+    if halo_s is None:
+        return base.drop("last_us")
+    halo_us = int(halo_s) * US
+    first = F.date_add(F.to_date(F.timestamp_micros(F.col("start_us") - F.lit(DAY_US + halo_us))), 1)
+    last = F.to_date(F.timestamp_micros(F.col("last_us") + F.lit(halo_us)))
+    return base.withColumn("day", F.explode(F.sequence(first, last))).drop("last_us")
+
+
+def response_work(resolved: DataFrame) -> DataFrame:
+    """Work rows ``(nslc, day, response)`` with the response as JSON, NULL when missing."""
+    payload = F.when(F.col("status") == "ok", F.to_json(F.struct("input_unit", "stages")))
+    return resolved.select("nslc", "day", payload.alias("response"))
+
+
+def run_per_day(blocks: DataFrame, work: DataFrame, kernel, schema: str) -> DataFrame:
+    """Cogroups blocks and work rows on ``(nslc, day)`` and applies ``kernel(blocks, work)``.
+
+    Only channel-days present in ``work`` produce output; the work table is
+    one row per channel-day, so this is one shuffle of blocks.
+    """
+    left = blocks.select(*BLOCK_FIELDS).groupBy("nslc", "day")
+    right = work.groupBy("nslc", "day")
+    return left.cogroup(right).applyInPandas(kernel, schema)
+
+
+# ------------------------------------------------------------------ NumPy side
+
+
+def day_series(blocks: pd.DataFrame, day, halo_s: int | None, rule: str = "prefer"):
+    """Filled regular series ``[(rate, ts_us, values, filled)]`` of one channel-day.
+
+    ``rule='prefer'``: one sample per time, the archive record winning, then
+    the lower file name and offset (the day window with halos).
+    ``rule='agree'``: samples that agree are kept once, differing ones are
+    dropped and become gaps (the record day without halos).
+    """
     ordered = blocks.sort_values(["rank", "file_name", "byte_offset"], kind="stable")
+    if halo_s is None:
+        lo = hi = None
+    else:
+        d0 = day_micros(day)
+        lo, hi = d0 - halo_s * US, d0 + DAY_US + halo_s * US
+    ranks = np.arange(len(ordered)) if rule == "prefer" else np.zeros(len(ordered), dtype=np.int64)
     ts, val, rate = K.assemble_slice(ordered["start_us"].to_numpy(), ordered["sampling_rate"].to_numpy(),
-                                     ordered["samples"].to_list(), np.arange(len(ordered)), lo_us, hi_us)
+                                     ordered["samples"].to_list(), ranks, lo, hi, unique=(rule == "prefer"))
     out = []
     for r in np.unique(rate):
         sel = rate == r
-        ts_r, x_r, _ = K.fill_regular(ts[sel], val[sel], float(r))
+        ts_r, x_r, filled = K.fill_regular(ts[sel], val[sel], float(r))
         if ts_r.size:
-            out.append((float(r), ts_r, x_r))
+            out.append((float(r), ts_r, x_r, filled))
     return out
 
 
-def rms_day(blocks: pd.DataFrame, work: pd.DataFrame, halo_s: int = 1800, trim_s: int = 600,
-            pre_filt=(0.01, 0.05, 28.0, 30.0), water_level: float = 60.0) -> pd.DataFrame:
-    """Rolling RMS of every band of one channel-day, from counts to ground motion."""
-    columns = [c.split()[0] for c in RMS_SCHEMA.split(", ")]
-    if blocks.empty or work.empty:
-        return pd.DataFrame(columns=columns)
+def _empty(schema: str) -> pd.DataFrame:
+    return pd.DataFrame(columns=_schema_names(schema))
+
+
+def _job(work: pd.DataFrame):
     job = work.iloc[0]
-    nslc, day = job["nslc"], job["day"]
-    d0 = day_micros(day)
-    response = json.loads(job["response"])
-    bands = json.loads(job["bands"])
-    rows = []
-    for rate, ts, x in _series(blocks, d0 - halo_s * 1_000_000, d0 + DAY_US + halo_s * 1_000_000):
-        motion = {}
-        keep = (ts >= d0 - trim_s * 1_000_000) & (ts <= d0 + DAY_US + trim_s * 1_000_000)
-        for band in bands:
-            unit = band["unit"]
-            try:
-                if unit not in motion:
-                    motion[unit] = K.remove_response(x, rate, response["stages"], response["input_unit"], unit,
-                                                     pre_filt, water_level)
-                y = K.bandpass(motion[unit], rate, band["fmin"], band["fmax"])
-            except (ValueError, KeyError) as err:
-                rows.append((nslc, day, unit, band["fmin"], band["fmax"], band["window_s"], None, None, None,
-                             f"{type(err).__name__}: {err}"))
-                continue
-            idx, rms, n = K.rolling_rms(y[keep], rate, band["window_s"])
-            ts_out = ts[keep][idx]
-            for t, v, c in zip(ts_out.tolist(), rms.tolist(), n.tolist()):
-                rows.append((nslc, day, unit, band["fmin"], band["fmax"], band["window_s"], t,
-                             None if np.isnan(v) else v, c, None))
-    return pd.DataFrame(rows, columns=columns)
+    params = json.loads(job["params"]) if "params" in work.columns and job["params"] is not None else {}
+    response = json.loads(job["response"]) if "response" in work.columns and job["response"] is not None else None
+    return job["nslc"], job["day"], params, response
+
+
+ERROR_SCHEMA = "nslc string, day date, error string"
+
+
+# remove_response -------------------------------------------------------------
+
+MOTION_SCHEMA = "nslc string, day date, unit string, sampling_rate double, ts_us bigint, value double"
+
+
+def motion_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
+    """Ground motion of one channel-day with halos, by spectral division."""
+    if blocks.empty or work.empty:
+        return _empty(MOTION_SCHEMA)
+    nslc, day, params, response = _job(work)
+    if response is None:
+        return _empty(MOTION_SCHEMA)
+    parts = []
+    for rate, ts, x, _ in day_series(blocks, day, params.get("halo_s", 1800)):
+        y = K.remove_response(x, rate, response["stages"], response["input_unit"], params["output"],
+                              tuple(params.get("pre_filt", DEFAULT_PRE_FILT)),
+                              params.get("water_level", DEFAULT_WATER_LEVEL))
+        parts.append(pd.DataFrame({"nslc": nslc, "day": day, "unit": params["output"], "sampling_rate": rate,
+                                   "ts_us": ts, "value": y}))
+    return pd.concat(parts, ignore_index=True) if parts else _empty(MOTION_SCHEMA)
+
+
+# bandpass --------------------------------------------------------------------
+
+FILTERED_SCHEMA = "nslc string, day date, sampling_rate double, ts_us bigint, value double, error string"
+
+
+def bandpass_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
+    """Causal Butterworth band-pass of each filled series of one record day."""
+    if blocks.empty or work.empty:
+        return _empty(FILTERED_SCHEMA)
+    nslc, day, params, _ = _job(work)
+    parts = []
+    for rate, ts, x, _ in day_series(blocks, day, None, rule="agree"):
+        try:
+            y = K.bandpass(x, rate, params["fmin"], params["fmax"], params.get("corners", 4))
+        except ValueError as err:
+            parts.append(pd.DataFrame({"nslc": [nslc], "day": [day], "sampling_rate": [rate], "ts_us": [None],
+                                       "value": [None], "error": [str(err)]}))
+            continue
+        parts.append(pd.DataFrame({"nslc": nslc, "day": day, "sampling_rate": rate, "ts_us": ts, "value": y,
+                                   "error": None}))
+    return pd.concat(parts, ignore_index=True) if parts else _empty(FILTERED_SCHEMA)
+
+
+# spectra ---------------------------------------------------------------------
+
+SEGMENT_SCHEMA = "nslc string, day date, seg_start_us bigint, sampling_rate double, samples array<double>"
+WELCH_SCHEMA = "nslc string, day date, seg_start_us bigint, k int, freq_hz double, power double"
+DB_SCHEMA = "nslc string, day date, seg_start_us bigint, k int, freq_hz double, unit string, db double"
+BINNED_SCHEMA = ("nslc string, day date, profile string, sampling_rate double, seg_start_us bigint, "
+                 "bin int, period_s double, db double, n_lines int")
+
+
+def _segments(blocks, day, params):
+    """Complete segments ``(rate, start_us, values)`` of one channel-day with halos."""
+    out = []
+    for rate, ts, x, _ in day_series(blocks, day, params.get("halo_s", 1800)):
+        for start, a, b in K.segment_starts(ts.size, rate, params["length_s"], params["overlap"], int(ts[0]), ts):
+            out.append((rate, start, x[a:b]))
+    return out
+
+
+def segments_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
+    if blocks.empty or work.empty:
+        return _empty(SEGMENT_SCHEMA)
+    nslc, day, params, _ = _job(work)
+    segs = _segments(blocks, day, params)
+    return pd.DataFrame({"nslc": nslc, "day": day, "seg_start_us": [s for _, s, _ in segs],
+                         "sampling_rate": [r for r, _, _ in segs], "samples": [v for _, _, v in segs]},
+                        columns=_schema_names(SEGMENT_SCHEMA))
+
+
+def _welch(segs):
+    """``(rate, start, freqs, power)`` of each segment."""
+    return [(rate, start, *K.welch_power(x, rate)) for rate, start, x in segs]
+
+
+def welch_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
+    if blocks.empty or work.empty:
+        return _empty(WELCH_SCHEMA)
+    nslc, day, params, _ = _job(work)
+    parts = [pd.DataFrame({"nslc": nslc, "day": day, "seg_start_us": start,
+                           "k": np.arange(1, freqs.size + 1, dtype=np.int32), "freq_hz": freqs, "power": power})
+             for rate, start, freqs, power in _welch(_segments(blocks, day, params))]
+    return pd.concat(parts, ignore_index=True) if parts else _empty(WELCH_SCHEMA)
+
+
+def power_to_db(power: np.ndarray, freqs: np.ndarray, response, mode: str) -> np.ndarray:
+    """dB of segment power: counts, or acceleration after removing the velocity response."""
+    if mode == "counts":
+        value = power
+    else:
+        h = K.response(response["stages"], response["input_unit"], "VEL", freqs)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            value = power * (2 * np.pi * freqs) ** 2 / np.abs(h) ** 2
+        value = np.nan_to_num(value, nan=K.SMALLEST_NORMAL, posinf=np.finfo(np.float64).max)
+    return 10.0 * np.log10(np.maximum(value, K.SMALLEST_NORMAL))
+
+
+def db_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
+    if blocks.empty or work.empty:
+        return _empty(DB_SCHEMA)
+    nslc, day, params, response = _job(work)
+    mode = params.get("mode", "acceleration")
+    if mode != "counts" and response is None:
+        return _empty(DB_SCHEMA)
+    unit = "COUNTS" if mode == "counts" else "ACC"
+    parts = []
+    for rate, start, freqs, power in _welch(_segments(blocks, day, params)):
+        parts.append(pd.DataFrame({"nslc": nslc, "day": day, "seg_start_us": start,
+                                   "k": np.arange(1, freqs.size + 1, dtype=np.int32), "freq_hz": freqs,
+                                   "unit": unit, "db": power_to_db(power, freqs, response, mode)}))
+    return pd.concat(parts, ignore_index=True) if parts else _empty(DB_SCHEMA)
 
 
 def period_bins(freqs: np.ndarray, tmin: float, tmax: float, width: float = 0.025, step: float = 0.0125):
-    """Line index ranges ``[a, b)`` (lines in ascending period) of each period bin.
+    """Centres and line ranges ``[a, b)`` (lines in ascending period) of each period bin.
 
-    Bin j is centred on ``tmin * 2^(step * j)``, up to the first centre at or
-    beyond ``tmax``, and takes the lines whose period lies within a factor
-    ``2^(width / 2)`` of the centre, ends included.
+    Bin j is centred on ``tmin * 2^(step * j)``, up to and including the first
+    centre at or beyond ``tmax``, and takes the lines whose period lies within
+    a factor ``2^(width / 2)`` of the centre, ends included.
     """
     periods = 1.0 / freqs[::-1]
-    centres = []
-    j = 0
-    while True:
-        c = tmin * 2.0 ** (step * j)
-        centres.append(c)
-        if c >= tmax:
-            break
-        j += 1
-    centres = np.array(centres)
+    n_bins = int(np.floor(np.log2(tmax / tmin) / step + 1e-9))
+    centres = tmin * 2.0 ** (step * np.arange(n_bins + 2))
+    last = int(np.flatnonzero(centres >= tmax)[0])
+    centres = centres[: last + 1]
     lo = centres * 2.0 ** (-width / 2)
     hi = centres * 2.0 ** (width / 2)
     a = np.searchsorted(periods, lo, side="left")
@@ -101,45 +260,113 @@ def period_bins(freqs: np.ndarray, tmin: float, tmax: float, width: float = 0.02
     return centres, a, b
 
 
-def spectrum_day(blocks: pd.DataFrame, work: pd.DataFrame, halo_s: int = 1800) -> pd.DataFrame:
-    """Binned acceleration dB of every complete segment of one channel-day."""
-    columns = [c.split()[0] for c in SPECTRUM_SCHEMA.split(", ")]
+def bin_means(db: np.ndarray, freqs: np.ndarray, tmin: float, tmax: float):
+    """Mean dB per period bin with lines; returns ``(bins, centres, means, counts)``."""
+    db_asc = db[..., ::-1]
+    centres, lo, hi = period_bins(freqs, tmin, tmax)
+    has = np.flatnonzero(hi > lo)
+    counts = (hi - lo)[has]
+    cs = np.concatenate([np.zeros(db_asc.shape[:-1] + (1,)), np.cumsum(db_asc, axis=-1)], axis=-1)
+    means = (cs[..., hi[has]] - cs[..., lo[has]]) / counts
+    return has.astype(np.int32), centres[has], means, counts.astype(np.int32)
+
+
+def binned_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
+    """Acceleration dB of every complete segment averaged on log-period bins."""
     if blocks.empty or work.empty:
-        return pd.DataFrame(columns=columns)
-    job = work.iloc[0]
-    nslc, day = job["nslc"], job["day"]
+        return _empty(BINNED_SCHEMA)
+    nslc, day, params, response = _job(work)
+    mode = params.get("mode", "acceleration")
+    if mode != "counts" and response is None:
+        return _empty(BINNED_SCHEMA)
+    parts = []
+    for rate, start, freqs, power in _welch(_segments(blocks, day, params)):
+        db = power_to_db(power, freqs, response, mode)
+        bins, centres, means, counts = bin_means(db, freqs, params["tmin"], params["tmax"])
+        parts.append(pd.DataFrame({"nslc": nslc, "day": day, "profile": params["profile"], "sampling_rate": rate,
+                                   "seg_start_us": start, "bin": bins, "period_s": centres, "db": means,
+                                   "n_lines": counts}))
+    return pd.concat(parts, ignore_index=True) if parts else _empty(BINNED_SCHEMA)
+
+
+# rolling RMS of ground motion -----------------------------------------------
+
+RMS_SCHEMA = ("nslc string, day date, unit string, fmin double, fmax double, window_s int, "
+              "ts_us bigint, rms double, n bigint")
+
+
+def rms_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
+    """Rolling RMS of every band of one channel-day: counts, ground motion, band-pass, trim.
+
+    Each work row is one band (unit, fmin, fmax, window) of the channel-day;
+    the deconvolution is shared by the bands of one unit.
+    """
+    if blocks.empty or work.empty:
+        return _empty(RMS_SCHEMA)
+    nslc, day, params, response = _job(work)
+    if response is None:
+        return _empty(RMS_SCHEMA)
+    d0 = day_micros(day)
+    trim_us = params.get("trim_s", 600) * US
+    bands = json.loads(work.iloc[0]["bands"])
+    parts = []
+    for rate, ts, x, _ in day_series(blocks, day, params.get("halo_s", 1800)):
+        motion = {}
+        keep = (ts >= d0 - trim_us) & (ts <= d0 + DAY_US + trim_us)
+        for band in bands:
+            unit = band["unit"]
+            if band["fmin"] > rate / 2:
+                continue
+            if unit not in motion:
+                motion[unit] = K.remove_response(x, rate, response["stages"], response["input_unit"], unit,
+                                                 tuple(params.get("pre_filt", DEFAULT_PRE_FILT)),
+                                                 params.get("water_level", DEFAULT_WATER_LEVEL))
+            y = K.bandpass(motion[unit], rate, band["fmin"], band["fmax"])
+            idx, rms, n = K.rolling_rms(y[keep], rate, band["window_s"])
+            parts.append(pd.DataFrame({
+                "nslc": nslc, "day": day, "unit": unit, "fmin": band["fmin"], "fmax": band["fmax"],
+                "window_s": int(band["window_s"]), "ts_us": ts[keep][idx],
+                "rms": np.where(np.isnan(rms), None, rms), "n": n}))
+    return pd.concat(parts, ignore_index=True) if parts else _empty(RMS_SCHEMA)
+
+
+# preview ---------------------------------------------------------------------
+
+PREVIEW_SCHEMA = "nslc string, day date, sampling_rate double, ts_us bigint, value double"
+
+
+def preview_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
+    """Corrected series of one channel-day cut to the day, decimated and scaled for display."""
+    if blocks.empty or work.empty:
+        return _empty(PREVIEW_SCHEMA)
+    nslc, day, params, response = _job(work)
+    if response is None:
+        return _empty(PREVIEW_SCHEMA)
     d0 = day_micros(day)
-    response = json.loads(job["response"])
-    profile = job["psd_profile"]
-    length_s, overlap, tmin, tmax = (float(v) for v in json.loads(job["profile_settings"]))
     parts = []
-    for rate, ts, x in _series(blocks, d0 - halo_s * 1_000_000, d0 + DAY_US + halo_s * 1_000_000):
-        segs = K.segment_starts(ts.size, rate, length_s, overlap, int(ts[0]), ts)
-        if not segs:
+    for rate, ts, x, _ in day_series(blocks, day, params.get("halo_s", 1800)):
+        y = K.remove_response(x, rate, response["stages"], response["input_unit"], params["unit"],
+                              tuple(params.get("pre_filt", DEFAULT_PRE_FILT)),
+                              params.get("water_level", DEFAULT_WATER_LEVEL))
+        inside = (ts >= d0) & (ts < d0 + DAY_US)
+        ts_d, y_d = ts[inside], y[inside]
+        if ts_d.size == 0:
             continue
-        spectra = []
-        freqs = None
-        for _, a, b in segs:
-            freqs, power = K.welch_power(x[a:b], rate)
-            spectra.append(power)
-        power = np.vstack(spectra)
-        h = K.response(response["stages"], response["input_unit"], "VEL", freqs)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            acc = power * (2 * np.pi * freqs) ** 2 / np.abs(h) ** 2
-        db = 10.0 * np.log10(np.maximum(np.nan_to_num(acc, nan=K.SMALLEST_NORMAL), K.SMALLEST_NORMAL))
-        db_asc = db[:, ::-1]  # lines in ascending period
-        centres, lo, hi = period_bins(freqs, tmin, tmax)
-        cs = np.concatenate([np.zeros((db_asc.shape[0], 1)), np.cumsum(db_asc, axis=1)], axis=1)
-        has = np.flatnonzero(hi > lo)
-        counts = (hi - lo)[has]
-        means = (cs[:, hi[has]] - cs[:, lo[has]]) / counts
-        starts = np.array([s for s, _, _ in segs], dtype=np.int64)
-        n_seg, n_bin = means.shape
-        parts.append(pd.DataFrame({
-            "nslc": nslc, "day": day, "profile": profile, "sampling_rate": rate,
-            "seg_start_us": np.repeat(starts, n_bin), "bin": np.tile(has, n_seg).astype(np.int32),
-            "period_s": np.tile(centres[has], n_seg), "db": means.ravel(),
-            "n_lines": np.tile(counts, n_seg).astype(np.int32), "error": None}))
-    if not parts:
-        return pd.DataFrame(columns=columns)
-    return pd.concat(parts, ignore_index=True)[columns]
+        factor = 4 if rate >= 100 else 2 if rate >= 50 else 1
+        parts.append(pd.DataFrame({"nslc": nslc, "day": day, "sampling_rate": rate / factor,
+                                   "ts_us": ts_d[::factor], "value": y_d[::factor] * params["scale"]}))
+    return pd.concat(parts, ignore_index=True) if parts else _empty(PREVIEW_SCHEMA)
+
+
+def with_ts(df: DataFrame, name: str = "ts", source: str = "ts_us") -> DataFrame:
+    """Replaces a microsecond column by a timestamp column."""
+    return df.withColumn(name, F.timestamp_micros(F.col(source))).drop(source)
+
+
+def params_column(params: dict):
+    return F.lit(json.dumps(params))
+
+
+def seg_start(df: DataFrame) -> DataFrame:
+    return df.withColumn("seg_start", F.timestamp_micros("seg_start_us")).drop("seg_start_us")
+

@@ -28,13 +28,14 @@ def next_pow2(n: int) -> int:
 # ---------------------------------------------------------------- gap filling
 
 
-def assemble_slice(starts_us, rates, blocks, ranks, lo_us=None, hi_us=None):
-    """Merge record blocks of one channel into unique samples.
-
-    ``ranks`` orders the records that give a sample at the same time: the
-    lowest rank wins (archive before fallback, then file name and offset).
-    Returns ``(ts_us, values, rates)`` sorted by time, one sample per time,
-    optionally cut to ``lo_us <= ts < hi_us``.
+def assemble_slice(starts_us, rates, blocks, ranks, lo_us=None, hi_us=None, unique: bool = True):
+    """Merge record blocks of one channel into samples sorted by time.
+
+    With ``unique`` one sample per time remains: ``ranks`` orders the records
+    that give a sample at the same time and the lowest rank wins (archive
+    before fallback, then file name and offset).  Without it every sample is
+    returned.  Returns ``(ts_us, values, rates)``, optionally cut to
+    ``lo_us <= ts < hi_us``.
     """
     ts_parts, val_parts, rate_parts, rank_parts = [], [], [], []
     for start, rate, samples, rank in zip(starts_us, rates, blocks, ranks):
@@ -61,6 +62,8 @@ def assemble_slice(starts_us, rates, blocks, ranks, lo_us=None, hi_us=None):
     ts, val, rate, rank = ts[keep], val[keep], rate[keep], rank[keep]
     order = np.lexsort((rank, ts))
     ts, val, rate = ts[order], val[order], rate[order]
+    if not unique:
+        return ts, val, rate
     first = np.ones(ts.size, dtype=bool)
     first[1:] = ts[1:] != ts[:-1]
     return ts[first], val[first], rate[first]

@@ -51,24 +51,32 @@ def long_form(rows: DataFrame, keep_nan: bool = True) -> DataFrame:
     return out
 
 
-def merge_days(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Union of daily spectra per channel with covered segments dropped.
+def split_by_settings(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of files whose settings equal their channel's earliest day, and the rejected files.
 
-    The reference setting of a channel is that of its earliest day; files with
-    other settings are returned separately as rejected.  Segments are grouped
-    by ``slot = floor(epoch seconds / step)``; the earliest day, then the
-    earliest start, wins.  Returns ``(merged, rejected)``.
+    Settings are compared per file, a table of one row per channel-day, so
+    the check costs no shuffle of spectra.
     """
     files = rows.select("path", "nslc", "day", *SETTINGS).distinct()
     reference = files.groupBy("nslc").agg(
         F.min_by(F.struct(*SETTINGS), F.struct("day", "path")).alias("_ref"))
-    checked = files.join(reference, "nslc").withColumn(
-        "_ok", F.struct(*SETTINGS) == F.col("_ref"))
+    checked = files.join(reference, "nslc").withColumn("_ok", F.struct(*SETTINGS) == F.col("_ref"))
     rejected = checked.where(~F.col("_ok")).select(
         "path", "nslc", "day", *SETTINGS,
         F.lit("settings differ from the channel's earliest day").alias("reason"))
     accepted_files = checked.where(F.col("_ok")).select("path")
-    kept = rows.join(accepted_files, "path", "left_semi")
+    return rows.join(accepted_files, "path", "left_semi"), rejected
+
+
+def merge_days(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Union of daily spectra per channel with covered segments dropped.
+
+    The reference setting of a channel is that of its earliest day; files with
+    other settings are returned separately as rejected.  Segments are grouped
+    by ``slot = floor(epoch seconds / step)``; the earliest day, then the
+    earliest start, wins.  Returns ``(merged, rejected)``.
+    """
+    kept, rejected = split_by_settings(rows)
     slot = F.floor(ids.epoch_seconds("seg_start") / F.col("step_s")).cast("bigint")
     best = kept.withColumn("slot", slot).groupBy("nslc", "slot").agg(
         F.min_by(F.struct("day", "seg_start", "first_bin", "db", "path", "sampling_rate", *SETTINGS, "step_s"),
