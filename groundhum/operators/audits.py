@@ -9,7 +9,7 @@ overlapping data, not to the archive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundhum.functions import ids
@@ -31,25 +31,8 @@ def arrival_latency(records: DataFrame, late_s: float = LATE_S) -> DataFrame:
 
 
 def overlapping_records(valid: DataFrame) -> DataFrame:
-    """Distinct valid records whose time span meets another record of the channel.
-
-    Spans are compared in start order per channel and UTC day they touch (a
-    record crossing midnight is compared on both days), so a window never
-    holds more than one channel-day of records.  A record overlaps when it
-    starts before the latest end seen so far, or ends after the next record
-    starts.
-    """
-    spans = rec.record_span(valid)
-    touched = spans.withColumn("_touch", F.explode(F.sequence(
-        F.to_date(F.timestamp_micros("first_us")), F.to_date(F.timestamp_micros("last_us")))))
-    by_start = Window.partitionBy("nslc", "_touch").orderBy("first_us", "file_name", "byte_offset")
-    before = by_start.rowsBetween(Window.unboundedPreceding, -1)
-    marked = (touched.withColumn("_prev_end", F.max("last_us").over(before))
-              .withColumn("_next_start", F.lead("first_us").over(by_start)))
-    meets = ((F.col("_prev_end").isNotNull() & (F.col("first_us") <= F.col("_prev_end")))
-             | (F.col("_next_start").isNotNull() & (F.col("_next_start") <= F.col("last_us"))))
-    hits = marked.where(meets).select("file_name", "byte_offset").distinct()
-    return spans.join(hits, ["file_name", "byte_offset"], "left_semi")
+    """Distinct valid records whose time span meets another record of the channel."""
+    return rec.record_span(rec.split_overlapping(valid)[1])
 
 
 def record_quality_audit(records: DataFrame) -> DataFrame:

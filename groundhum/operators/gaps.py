@@ -16,11 +16,12 @@ from groundhum.functions import ids
 from groundhum.sources import records as rec
 
 SERIES = ["nslc", "day", "sampling_rate"]
+FILL_PIECE = 65_536  # grid points generated per row when a gap is filled
 
 
 def record_samples(records: DataFrame) -> DataFrame:
-    """Samples of valid records keyed by channel, record day and rate (copies included)."""
-    valid = rec.valid_records(records)
+    """Samples of distinct valid records keyed by channel, record day and rate."""
+    valid = rec.distinct_records(rec.valid_records(records))
     exploded = valid.select("nslc", "day", "sampling_rate", ids.micros("start_ts").alias("_start"),
                             F.posexplode("samples").alias("_i", "_v"))
     return exploded.select(*SERIES, (F.col("_start") + ids.sample_offset_us("_i", "sampling_rate")).alias("ts_us"),
@@ -55,7 +56,13 @@ def fill_gaps(samples: DataFrame, max_gap_s: float | None = None, series=SERIES)
     if max_gap_s is not None:
         too_long = (span - 1).cast("double") / rate > F.lit(float(max_gap_s))
         fill_to = F.when(too_long, F.col("_g")).otherwise(fill_to)
-    exploded = nxt.withColumn("_k", F.explode(F.sequence("_g", fill_to)))
+    # long gaps are cut into pieces first, so no single array holds a whole gap
+    piece = F.lit(FILL_PIECE)
+    pieces = nxt.withColumn("_to", fill_to).withColumn(
+        "_p", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_to") - F.col("_g")) / piece))))
+    lo = F.col("_g") + F.col("_p") * piece
+    hi = F.least(lo + piece - 1, F.col("_to"))
+    exploded = pieces.withColumn("_k", F.explode(F.sequence(lo, hi)))
     frac = (F.col("_k") - F.col("_g")).cast("double") / span.cast("double")
     value = F.when(F.col("_k") == F.col("_g"), F.col("_lo")).otherwise(
         F.col("_lo") + (F.col("_nv") - F.col("_lo")) * frac)
@@ -85,27 +92,44 @@ def demean_taper(filled: DataFrame, fraction: float = 0.05, series=SERIES) -> Da
 def rolling_rms(series_df: DataFrame, window_s: float, series=SERIES) -> DataFrame:
     """Centred moving RMS every half window, anchored at each series' first sample.
 
-    N = floor(rate * W) and hop = floor(rate * floor(W / 2)).  Each sample is
-    sent to the (about N / hop) frames that contain it, then frames are summed:
-    no sample-level window function is needed.
+    N = floor(rate * W) and hop = floor(rate * floor(W / 2)).  Samples need
+    their position ``k`` in the series (fill_gaps provides it; otherwise it
+    is numbered here).  When N = 2 * hop, as for whole-number rates and even
+    windows, row j is exactly hop blocks j - 1 and j: squares are summed per
+    block (a map-side combined aggregation) and neighbouring blocks are
+    added.  Otherwise each sample is sent to the few frames that contain it.
     """
     series = list(series)
-    order = Window.partitionBy(*series).orderBy("ts_us")
-    whole = Window.partitionBy(*series)
     rate = F.col("sampling_rate")
     big_n = F.floor(rate * F.lit(float(window_s)) + F.lit(1e-9)).cast("bigint")
     hop = F.floor(rate * F.lit(float(math.floor(window_s / 2))) + F.lit(1e-9)).cast("bigint")
-    staged = (series_df.withColumn("_idx", F.row_number().over(order) - 1)
-              .withColumn("_m", F.count("*").over(whole))
-              .withColumn("_N", big_n).withColumn("_hop", hop)
-              .where(F.col("_hop") > 0))
+    if "k" in series_df.columns:
+        staged = series_df.withColumn("_idx", F.col("k"))
+    else:
+        staged = series_df.withColumn("_idx", F.row_number().over(Window.partitionBy(*series).orderBy("ts_us")) - 1)
+    staged = staged.withColumn("_N", big_n).withColumn("_hop", hop).where(F.col("_hop") > 0)
+    paired = staged.where(F.col("_N") == 2 * F.col("_hop"))
+    blocks = paired.groupBy(*series, (F.floor(F.col("_idx") / F.col("_hop"))).alias("_b")).agg(
+        F.sum(F.col("value") * F.col("value")).alias("_ss"), F.count("*").alias("_c"),
+        F.min(F.struct("_idx", "ts")).alias("_first"), F.first("_N").alias("_N"), F.first("_hop").alias("_hop"))
+    by_block = Window.partitionBy(*series).orderBy("_b")
+    joined = (blocks.withColumn("_pss", F.lag("_ss").over(by_block)).withColumn("_pc", F.lag("_c").over(by_block))
+              .withColumn("_pb", F.lag("_b").over(by_block))
+              .where((F.col("_b") >= 1) & (F.col("_first._idx") == F.col("_b") * F.col("_hop"))))
+    ss = F.col("_ss") + F.coalesce(F.when(F.col("_pb") == F.col("_b") - 1, F.col("_pss")), F.lit(0.0))
+    cnt = F.col("_c") + F.coalesce(F.when(F.col("_pb") == F.col("_b") - 1, F.col("_pc")), F.lit(0))
+    rms_pairs = joined.select(*series, F.col("_first.ts").alias("ts"),
+                              F.when(cnt >= F.floor(F.col("_N") / 2), F.sqrt(ss / cnt)).alias("rms"),
+                              cnt.cast("bigint").alias("n"))
+    other = staged.where(F.col("_N") != 2 * F.col("_hop")).withColumn("_m", F.count("*").over(Window.partitionBy(*series)))
     idx, n_, h = F.col("_idx"), F.col("_N"), F.col("_hop")
     j_lo = F.greatest(F.lit(1).cast("bigint"), F.ceil((idx - F.floor((n_ - 1) / 2)) / h).cast("bigint"))
     j_hi = F.least(F.floor((idx + F.floor(n_ / 2)) / h).cast("bigint"), F.floor((F.col("_m") - 1) / h).cast("bigint"))
-    frames = staged.where(j_lo <= j_hi).withColumn("_j", F.explode(F.sequence(j_lo, j_hi)))
+    frames = other.where(j_lo <= j_hi).withColumn("_j", F.explode(F.sequence(j_lo, j_hi)))
     at_centre = F.col("_idx") == F.col("_j") * F.col("_hop")
     agg = frames.groupBy(*series, "_j").agg(
         F.sum(F.col("value") * F.col("value")).alias("_ss"), F.count("*").alias("n"),
         F.max(F.when(at_centre, F.col("ts"))).alias("ts"), F.first("_N").alias("_N"))
     rms = F.when(F.col("n") >= F.floor(F.col("_N") / 2), F.sqrt(F.col("_ss") / F.col("n")))
-    return agg.select(*series, "ts", rms.alias("rms"), F.col("n").cast("bigint").alias("n"))
+    rms_frames = agg.select(*series, "ts", rms.alias("rms"), F.col("n").cast("bigint").alias("n"))
+    return rms_pairs.unionByName(rms_frames)

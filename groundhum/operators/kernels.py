@@ -318,26 +318,63 @@ def _section_impulse(b, p1, p2, n: int) -> np.ndarray:
     return h.real
 
 
-def _causal_convolve(x: np.ndarray, h: np.ndarray) -> np.ndarray:
-    n = x.size
-    m = next_pow2(2 * n)
-    return np.fft.irfft(np.fft.rfft(x, m) * np.fft.rfft(h, m), m)[:n]
+def causal_convolve(x: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """First ``x.size`` samples of the linear convolution of ``x`` with ``h``.
+
+    A short ``h`` is applied by overlap-add in FFT blocks a few times its
+    length, so the cost grows with ``len(x) * log(len(h))``; a long one by a
+    single FFT.
+    """
+    n, m = x.size, h.size
+    if n == 0 or m == 0:
+        return np.zeros(n)
+    if m * 8 >= n or n <= 1 << 16:
+        size = next_pow2(n + m - 1)
+        return np.fft.irfft(np.fft.rfft(x, size) * np.fft.rfft(h, size), size)[:n]
+    size = next_pow2(max(8 * m, 1 << 15))
+    step = size - m + 1
+    spec_h = np.fft.rfft(h, size)
+    n_blocks = -(-n // step)
+    padded = np.zeros(n_blocks * step)
+    padded[:n] = x
+    y = np.zeros(n_blocks * step + size)
+    chunk = max(1, (1 << 22) // size)  # blocks transformed together, bounding memory
+    for first in range(0, n_blocks, chunk):
+        last = min(first + chunk, n_blocks)
+        part = padded[first * step: last * step].reshape(last - first, step)
+        out = np.fft.irfft(np.fft.rfft(part, size, axis=1) * spec_h, size, axis=1)
+        for i, b in enumerate(range(first, last)):
+            y[b * step: b * step + size] += out[i]
+    return y[:n]
+
+
+def impulse_length(poles: np.ndarray, n: int, decay: float = 1e-20) -> int:
+    """Samples after which the slowest pole has decayed by ``decay`` (at most ``n``)."""
+    radius = float(np.max(np.abs(poles)))
+    if radius >= 1.0:
+        return n
+    need = int(np.ceil(np.log(decay) / np.log(radius) * 1.25)) + 16
+    return int(min(max(need, 1), n))
 
 
 def bandpass(x: np.ndarray, rate: float, fmin: float, fmax: float, corners: int = 4) -> np.ndarray:
     """Causal Butterworth band-pass from rest, one forward pass.
 
-    Each second-order section is applied exactly as the linear convolution
-    with its closed-form impulse response over the length of the trace.
+    The impulse response of the cascade of second-order sections is built in
+    closed form, kept until it has decayed below 1e-20 of its size (or for
+    the whole trace when it decays more slowly), and applied as a causal
+    convolution.
     """
     n = x.size
     if n == 0:
         return np.zeros(0)
     zeros, poles, gain = butterworth_zpk(fmin, fmax, rate, corners)
-    y = x.astype(np.float64)
+    length = impulse_length(poles, n)
+    h = None
     for b, p1, p2 in _pair_sections(zeros, poles, gain):
-        y = _causal_convolve(y, _section_impulse(b, p1, p2, n))
-    return y
+        part = _section_impulse(b, p1, p2, length)
+        h = part if h is None else causal_convolve(h, part)
+    return causal_convolve(x.astype(np.float64), h)
 
 
 def bandpass_gain(f: np.ndarray, rate: float, fmin: float, fmax: float, corners: int = 4) -> np.ndarray:

@@ -38,22 +38,30 @@ def pack_blocks(rows: DataFrame) -> DataFrame:
 
 
 def unique_samples(records: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One sample per channel and time from valid records.
+    """One sample per channel and time from distinct valid records.
 
     When records overlap, the archive record's value wins, then the lower
-    file name and byte offset; repeated deliveries collapse here too.
+    file name and byte offset.  Records whose span meets no other record are
+    exploded without any shuffle; only overlapping ones are deduplicated by
+    a grouping on (nslc, time).
     """
-    valid = rec.valid_records(records)
-    exploded = valid.select(
-        "nslc", "file_name", "byte_offset", "sampling_rate", rec.source_rank().alias("rank"), *extra,
-        ids.micros("start_ts").alias("_start"), F.posexplode("samples").alias("_i", "_v"))
-    timed = exploded.select(
-        "nslc", (F.col("_start") + ids.sample_offset_us("_i", "sampling_rate")).alias("ts_us"),
-        F.struct("rank", "file_name", "byte_offset").alias("_order"),
-        F.struct(F.col("_v").cast("double").alias("value"), "sampling_rate", *extra).alias("_pick"))
-    best = timed.groupBy("nslc", "ts_us").agg(F.min_by("_pick", "_order").alias("_pick"))
-    return best.select("nslc", F.timestamp_micros("ts_us").alias("ts"), "ts_us",
-                       "_pick.sampling_rate", "_pick.value", *[f"_pick.{c}" for c in extra])
+    clean, overlapping = rec.split_overlapping(rec.distinct_records(rec.valid_records(records)))
+
+    def timed(df: DataFrame) -> DataFrame:
+        exploded = df.select(
+            "nslc", "file_name", "byte_offset", "sampling_rate", rec.source_rank().alias("rank"), *extra,
+            ids.micros("start_ts").alias("_start"), F.posexplode("samples").alias("_i", "_v"))
+        return exploded.select(
+            "nslc", (F.col("_start") + ids.sample_offset_us("_i", "sampling_rate")).alias("ts_us"),
+            "rank", "file_name", "byte_offset", F.col("_v").cast("double").alias("value"), "sampling_rate", *extra)
+
+    direct = timed(clean).select("nslc", "ts_us", "sampling_rate", "value", *extra)
+    dup = timed(overlapping)
+    best = dup.groupBy("nslc", "ts_us").agg(F.min_by(
+        F.struct("value", "sampling_rate", *extra), F.struct("rank", "file_name", "byte_offset")).alias("_pick"))
+    picked = best.select("nslc", "ts_us", "_pick.sampling_rate", "_pick.value", *[f"_pick.{c}" for c in extra])
+    both = direct.unionByName(picked)
+    return both.select("nslc", F.timestamp_micros("ts_us").alias("ts"), "ts_us", "sampling_rate", "value", *extra)
 
 
 def slice_days(samples: DataFrame, halo_s: int = 1800) -> DataFrame:

@@ -13,7 +13,7 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "groundhum",
-                  extra: dict | None = None) -> SparkSession:
+                  extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
     """A session with the settings the jobs assume: UTC, AQE on, UI off."""
     builder = (
         SparkSession.builder.master(master)
@@ -27,6 +27,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.driver.memory", driver_memory)
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

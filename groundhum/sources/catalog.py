@@ -29,6 +29,9 @@ GROUP_BANDS = [
 ]
 GROUPS = [g for g, *_ in GROUP_BANDS]
 
+# Lowest frequency, Hz, shown on a group's spectrum figures.
+GROUP_FREQMIN = {"MURU": 0.1, "SEQ": 0.001, "ACCELERO": 1.0, "SH": 0.1, "BH": 0.1}
+
 # RMS window in seconds for a dated run and for a "last N days" run.
 WINDOW_S = {"dated": 1800, "recent": 600}
 
@@ -77,6 +80,13 @@ def _preset(grp: Column, index: int) -> Column:
     return expr
 
 
+def group_freqmin(grp: Column) -> Column:
+    expr = None
+    for g, v in GROUP_FREQMIN.items():
+        expr = F.when(grp == g, F.lit(v)) if expr is None else expr.when(grp == g, F.lit(v))
+    return expr
+
+
 def channel_groups(catalog: DataFrame, mode: str = "dated", groups=None) -> DataFrame:
     """One row per processing group and distinct channel, with band, unit and profile."""
     if mode not in WINDOW_S:

@@ -8,7 +8,7 @@ span.  These functions are narrow (no shuffle) except :func:`distinct_records`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundhum.functions import ids
@@ -71,3 +71,38 @@ def record_span(records: DataFrame) -> DataFrame:
     start = ids.micros("start_ts")
     last = start + ids.sample_offset_us(F.size("samples") - 1, "sampling_rate")
     return records.withColumn("first_us", start).withColumn("last_us", last)
+
+
+def overlap_keys(valid: DataFrame) -> DataFrame:
+    """(file_name, byte_offset) of distinct valid records whose span meets another record's.
+
+    Only record spans are compared, in start order per channel and UTC day
+    they touch (a record crossing midnight is compared on both days), so no
+    sample moves and a window never holds more than a channel-day of spans.
+    """
+    spans = record_span(valid.select("nslc", "file_name", "byte_offset", "start_ts", "sampling_rate",
+                                     F.size("samples").alias("_n"), F.array().alias("samples")))
+    last = ids.micros("start_ts") + ids.sample_offset_us(F.col("_n") - 1, "sampling_rate")
+    spans = spans.withColumn("last_us", last)
+    touched = spans.withColumn("_touch", F.explode(F.sequence(
+        F.to_date(F.timestamp_micros("first_us")), F.to_date(F.timestamp_micros("last_us")))))
+    by_start = Window.partitionBy("nslc", "_touch").orderBy("first_us", "file_name", "byte_offset")
+    before = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    marked = (touched.withColumn("_prev_end", F.max("last_us").over(before))
+              .withColumn("_next_start", F.lead("first_us").over(by_start)))
+    meets = ((F.col("_prev_end").isNotNull() & (F.col("first_us") <= F.col("_prev_end")))
+             | (F.col("_next_start").isNotNull() & (F.col("_next_start") <= F.col("last_us"))))
+    return marked.where(meets).select("file_name", "byte_offset").distinct()
+
+
+def split_overlapping(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct valid records split into those that overlap no other record and those that do.
+
+    Samples of the first set are unique per channel and time by construction;
+    only the second needs a sample-level deduplication.
+    """
+    from groundhum.session import small_join
+    keys = overlap_keys(valid).withColumn("_overlaps", F.lit(True))
+    marked = small_join(valid, keys, ["file_name", "byte_offset"], "left")
+    return (marked.where(F.col("_overlaps").isNull()).drop("_overlaps"),
+            marked.where(F.col("_overlaps")).drop("_overlaps"))

@@ -95,21 +95,38 @@ STORE_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()), T.StructField("rms", T.DoubleType()),
     T.StructField("n", T.LongType()),
     T.StructField("day", T.DateType()), T.StructField("nslc", T.StringType()),
+    T.StructField("band_key", T.StringType()),
 ])
+STORE_PARTITIONS = ["day", "nslc", "band_key"]
 
 
 def write_rms_store(rms: DataFrame, root: str) -> None:
-    """Parquet RMS store partitioned by day and channel.
+    """Parquet RMS store partitioned by day, channel and band key (``2.0_6.0Hz``).
 
-    Dynamic overwrite replaces exactly the (day, channel) partitions present in
-    ``rms``: a rerun of some channel-days leaves every other channel of the
-    same day untouched.
+    Dynamic overwrite replaces exactly the (day, channel, band) partitions
+    present in ``rms``: a rerun of some channel-days leaves every other
+    channel and band of the same day untouched.  Unit, exact band and window
+    are columns, so stored rows carry all their keys.
     """
+    staged = rms.withColumn("band_key", ids.band_key("fmin", "fmax")) if "band_key" not in rms.columns else rms
     cols = [f.name for f in STORE_SCHEMA.fields]
-    (rms.select(*cols).repartition("day", "nslc").sortWithinPartitions("fmin", "fmax", "ts")
+    (staged.select(*cols).repartition(*STORE_PARTITIONS).sortWithinPartitions("ts")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day", "nslc").parquet(root))
+     .partitionBy(*STORE_PARTITIONS).parquet(root))
 
 
 def read_rms_store(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).parquet(root)
+
+
+def store_rows_from_exports(rms_csv: DataFrame, unit: str | None = None, window_s: int | None = None) -> DataFrame:
+    """Stored CSV exports as RMS store rows: one row per file and time, band as written in the path.
+
+    Exact repeats inside a file collapse to one row (the larger value, NULL last).
+    """
+    rows = rms_rows(rms_csv).withColumn("band_key", F.regexp_extract(ids.file_name("path"), r"_([^_]+_[^_]+Hz)\.csv$", 1))
+    best = rows.groupBy("nslc", "day", "band_key", "fmin", "fmax", "ts").agg(
+        F.max("rms").alias("rms"))
+    return best.select(F.lit(unit).cast("string").alias("unit"), "fmin", "fmax",
+                       F.lit(window_s).cast("int").alias("window_s"), "ts", "rms",
+                       F.lit(None).cast("bigint").alias("n"), "day", "nslc", "band_key")
