@@ -193,6 +193,8 @@ def segments_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
         return _empty(SEGMENT_SCHEMA)
     nslc, day, params, _ = _job(work)
     segs = _segments(blocks, day, params)
+    if not segs:
+        return _empty(SEGMENT_SCHEMA)
     return pd.DataFrame({"nslc": nslc, "day": day, "seg_start_us": [s for _, s, _ in segs],
                          "sampling_rate": [r for r, _, _ in segs], "samples": [v.tolist() for _, _, v in segs]},
                         columns=_schema_names(SEGMENT_SCHEMA))

@@ -33,12 +33,11 @@ def smooth_rms(rows: DataFrame, n: int = 1) -> DataFrame:
         return rows.select(*BAND, "ts", "rms", F.col("rms").alias("smoothed"))
     offsets = F.sequence(F.col("seq") - F.lit(after), F.col("seq") + F.lit(before))
     # each row is sent to the n frames that contain it (n is small)
-    members = rows.select(*BAND, F.explode(offsets).alias("centre"), "rms")
-    frames = members.groupBy(*BAND, "centre").agg(
+    members = rows.select(*BAND, F.explode(offsets).alias("seq"), "rms")
+    frames = members.groupBy(*BAND, "seq").agg(
         F.count("*").alias("_n"), F.count("rms").alias("_nn"), F.avg("rms").alias("_avg"))
     total = rows.groupBy(*BAND).agg(F.max("seq").alias("_last"))
-    joined = (rows.join(frames, [*BAND, rows["seq"] == frames["centre"]], "left")
-              .join(total, BAND, "left"))
+    joined = rows.join(frames, [*BAND, "seq"], "left").join(total, BAND, "left")
     inside = ((F.col("seq") - before >= 1) & (F.col("seq") + after <= F.col("_last"))
               & (F.col("_nn") == n))
     return joined.select(*BAND, "ts", "rms", F.when(inside, F.col("_avg")).alias("smoothed"))

@@ -118,11 +118,11 @@ def gapless_runs(merged: DataFrame, step_s: float | None = None) -> DataFrame:
     """Adds ``run_id``: 1, then one more at each segment not exactly one step after the previous."""
     step = F.col("step_s") if step_s is None else F.lit(float(step_s))
     staged = merged.withColumn("_chunk", F.to_date("seg_start")).withColumn("_us", ids.micros("seg_start"))
-    prev = series.previous_value(staged, ["nslc"], "_us", "_chunk", "_prev")
-    diff_us = F.col("_us") - F.col("_prev")
-    new_run = F.when(F.col("_prev").isNull() | (diff_us != F.round(step * F.lit(1e6)).cast("bigint")), 1).otherwise(0)
+    prev = series.previous_value(staged, ["nslc"], "_us", "_chunk", "_before")
+    diff_us = F.col("_us") - F.col("_before")
+    new_run = F.when(F.col("_before").isNull() | (diff_us != F.round(step * F.lit(1e6)).cast("bigint")), 1).otherwise(0)
     runs = series.running_sum(prev.withColumn("_new", new_run), ["nslc"], ["_us"], "_chunk", "_new", "run_id")
-    return runs.withColumn("run_id", F.col("run_id").cast("int")).drop("_chunk", "_us", "_prev", "_new")
+    return runs.withColumn("run_id", F.col("run_id").cast("int")).drop("_chunk", "_us", "_before", "_new")
 
 
 def cells(runs: DataFrame, fmin: float, fmax: float, clim: tuple[float, float] | None = None) -> DataFrame:

@@ -77,7 +77,7 @@ def write_rms_csv(rms: DataFrame, root: str) -> None:
     again are replaced; other partitions stay as they are.
     """
     out = rms.select(
-        F.col("rms"), F.format_string("%.6f", ids.micros("ts").cast("decimal(20,0)") / F.lit(1_000_000)).alias("Datetime"),
+        F.col("rms"), (ids.micros("ts").cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(20,6)").cast("string").alias("Datetime"),
         *KEY_COLUMNS)
     (out.repartition(*KEY_COLUMNS).sortWithinPartitions("Datetime")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
