@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundhum import sql
 from groundhum.functions import ids
 from groundhum.operators import audits, samples
 from groundhum.plans import signals
@@ -43,3 +44,13 @@ def channel_day_overview(spark: SparkSession, root: str) -> DataFrame:
     return out.select("nslc", "day", "fraction", "peak", "response_status",
                       F.coalesce("has_rms", F.lit(False)).alias("has_rms"),
                       F.coalesce("has_psd", F.lit(False)).alias("has_psd"))
+
+
+# Reference SQL (DuckDB) restating the jobs above, for tests -------------------
+
+ARRIVAL_LAG_SQL = "WITH " + sql.VALID_RECORDS + """,
+lags AS (SELECT nslc, day, (epoch_us(received_ts) - last_us) / 1e6 AS lag_s FROM valid)
+SELECT nslc, day, count(*) AS n_records, quantile_cont(lag_s, 0.5) AS p50_s, quantile_cont(lag_s, 0.95) AS p95_s,
+       max(lag_s) AS max_s, count(*) FILTER (WHERE lag_s > 3600) AS n_late
+FROM lags GROUP BY nslc, day
+"""

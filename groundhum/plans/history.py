@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundhum import sql
 from groundhum.operators import rms as rmsops
 from groundhum.operators import spectra
 from groundhum.session import scratch_path
@@ -223,3 +224,106 @@ def spectrogram_report_rms(spark: SparkSession, root: str) -> DataFrame:
     return spectrogram_report(spark, root)["rms"].select("nslc", "fmin", "fmax", "seq", "ts", "display_unit",
                                                          "value")
 
+
+
+# Reference SQL (DuckDB) restating the jobs above, for tests -------------------
+
+RMS_HISTORY_SQL = "WITH " + sql.RMS_HISTORY + """
+SELECT nslc, day, fmin, fmax, 'DISP' AS unit, 1800 AS window_s, ts, rms, seq FROM history
+"""
+
+DEDUPED_DAYS_SQL = "WITH " + sql.RMS_HISTORY + """
+SELECT nslc, fmin, fmax, ts, day AS source_day, rms FROM history
+"""
+
+CLIPPED_RMS_SQL = "WITH " + sql.RMS_ROWS + """,
+q AS (SELECT nslc, day, fmin, fmax, quantile_cont(rms, 0.999) AS q_value FROM rms_rows
+      WHERE rms IS NOT NULL GROUP BY ALL)
+SELECT r.nslc, r.day, r.fmin, r.fmax, make_timestamp(r.ts_us) AS ts, r.rms, q.q_value,
+       CASE WHEN r.rms IS NULL THEN NULL ELSE least(greatest(r.rms, 0.0), q.q_value) END AS clipped
+FROM rms_rows r LEFT JOIN q USING (nslc, day, fmin, fmax)
+"""
+
+SMOOTHED_RMS_SQL = "WITH " + sql.RMS_HISTORY + """,
+framed AS (
+    SELECT *, avg(rms) OVER w AS m, count(rms) OVER w AS c, max(seq) OVER (PARTITION BY nslc, fmin, fmax) AS last_seq
+    FROM history
+    WINDOW w AS (PARTITION BY nslc, fmin, fmax ORDER BY seq ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING)
+)
+SELECT nslc, fmin, fmax, ts, rms, CASE WHEN seq >= 2 AND seq + 1 <= last_seq AND c = 3 THEN m END AS smoothed
+FROM framed
+"""
+
+EVERY_FOURTH_RMS_SQL = "WITH " + sql.RMS_HISTORY + """
+SELECT nslc, fmin, fmax, seq, ts, rms FROM history WHERE (seq - 1) % 4 = 0
+"""
+
+DISPLAY_BOUNDS_SQL = "WITH " + sql.RMS_HISTORY + """
+SELECT nslc, fmin, fmax, greatest(quantile_cont(1.5 * rms * 1e9, 0.9), 1.0) AS ylim_q90,
+       1.05 * max(abs(rms * 1e9)) AS ylim_peak
+FROM history WHERE rms IS NOT NULL GROUP BY nslc, fmin, fmax
+"""
+
+DAILY_RMS_SUMMARY_SQL = "WITH " + sql.RMS_HISTORY + """
+SELECT nslc, CAST(ts AS DATE) AS day, fmin, fmax, count(*) AS n_rows, count(*) FILTER (WHERE rms IS NULL) AS n_null,
+       quantile_cont(rms, 0.5) AS median, min(rms) AS min, max(rms) AS max
+FROM history GROUP BY ALL
+"""
+
+MERGED_SEGMENTS_SQL = "WITH " + sql.MERGED_PSD + """
+SELECT nslc, day, seg_start, first_bin, db FROM merged
+"""
+
+SEGMENT_HISTOGRAM_SQL = "WITH " + sql.MERGED_LONG + """
+SELECT nslc, bin, db_bin, -200 + 0.25 * db_bin AS db_low, n, n / total AS probability, cum_n / total AS cumulative
+FROM hist_cum
+"""
+
+PERCENTILE_CURVES_SQL = "WITH " + sql.MERGED_LONG + """
+SELECT nslc, bin, percentile, period_min * pow(2, 0.0125 * bin) AS period_s,
+       1 / (period_min * pow(2, 0.0125 * bin)) AS freq_hz, -200 + 0.25 * b AS db
+FROM pct
+"""
+
+NOISE_PERCENTILES_SQL = "WITH " + sql.MERGED_LONG + """
+SELECT nslc, bin, percentile, period_min * pow(2, 0.0125 * bin) AS period_s,
+       1 / (period_min * pow(2, 0.0125 * bin)) AS freq_hz, -200 + 0.25 * b AS db, n_segments
+FROM pct
+"""
+
+SPECTRA_EXTENT_SQL = "WITH " + sql.MERGED_PSD + """,
+finite AS (SELECT nslc, unnest(db) AS v FROM merged)
+SELECT m.nslc, min(seg_start) AS t_first,
+       make_timestamp(epoch_us(max(seg_start)) + CAST(round(arg_max(step_s, seg_start) * 1e6) AS BIGINT)) AS t_last,
+       (SELECT min(CAST(v AS DOUBLE)) FROM finite f WHERE f.nslc = m.nslc AND NOT isnan(v)) AS db_min,
+       (SELECT max(CAST(v AS DOUBLE)) FROM finite f WHERE f.nslc = m.nslc AND NOT isnan(v)) AS db_max
+FROM merged m GROUP BY m.nslc
+"""
+
+SEGMENT_RUNS_SQL = "WITH " + sql.MERGED_PSD + """,
+marked AS (
+    SELECT nslc, seg_start, CASE WHEN lag(seg_start) OVER w IS NULL
+        OR epoch_us(seg_start) - epoch_us(lag(seg_start) OVER w) <> CAST(round(step_s * 1e6) AS BIGINT) THEN 1 ELSE 0 END AS new_run
+    FROM merged WINDOW w AS (PARTITION BY nslc ORDER BY seg_start)
+)
+SELECT nslc, seg_start, CAST(sum(new_run) OVER (PARTITION BY nslc ORDER BY seg_start ROWS UNBOUNDED PRECEDING) AS INTEGER) AS run_id
+FROM marked
+"""
+
+LONG_SPECTRA_SQL = """
+WITH psd AS (
+    SELECT *,
+        CAST(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^(\\d{4}-\\d{2}-\\d{2})_(.*)\\.npz$', 1) AS DATE) AS day,
+        regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^(\\d{4}-\\d{2}-\\d{2})_(.*)\\.npz$', 2) AS nslc
+    FROM psd_npz
+),
+elements AS (
+    SELECT nslc, day, CASE WHEN ppsd_length = 86400 THEN 'long' ELSE 'short' END AS profile, seg_start, period_min,
+           first_bin, unnest(generate_series(0, len(db) - 1)) AS k, unnest(db) AS v
+    FROM psd
+)
+SELECT nslc, day, profile, seg_start, first_bin + k AS bin, period_min * pow(2, 0.0125 * (first_bin + k)) AS period_s,
+       1 / (period_min * pow(2, 0.0125 * (first_bin + k))) AS freq_hz,
+       CASE WHEN isnan(v) THEN NULL ELSE CAST(v AS DOUBLE) END AS db
+FROM elements
+"""

@@ -13,6 +13,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundhum import sql
 from groundhum.operators import daily, response
 from groundhum.sources import catalog as cat
 from groundhum.sources import records as rec
@@ -142,3 +143,25 @@ def psd_period_bins(spark: SparkSession, root: str) -> DataFrame:
     """Acceleration dB of every segment averaged on overlapping log-period bins."""
     return _spectra(spark, root, daily.binned_day, daily.BINNED_SCHEMA, "acceleration", True).select(
         "nslc", "day", "seg_start", "bin", "period_s", "db", "n_lines")
+
+
+# Reference SQL (DuckDB) restating the jobs above, for tests -------------------
+
+CHOSEN_RESPONSE_SQL = "WITH " + sql.VALID_RECORDS + """,
+days AS (SELECT nslc, day, min(start_ts) AS first_ts FROM valid GROUP BY nslc, day),
+resp AS (
+    SELECT network || '.' || station || '.' || location || '.' || channel AS nslc, source, valid_from, valid_to,
+           upper(input_unit) AS input_unit, sensitivity
+    FROM responses
+),
+ranked AS (
+    SELECT d.nslc, d.day, r.source, r.valid_from, r.input_unit, r.sensitivity,
+           row_number() OVER (PARTITION BY d.nslc, d.day ORDER BY
+               CASE r.source WHEN 'site' THEN 0 WHEN 'datacenter' THEN 1 ELSE 2 END, r.valid_from DESC) AS rn
+    FROM days d JOIN resp r
+      ON r.nslc = d.nslc AND r.valid_from <= d.first_ts AND (r.valid_to IS NULL OR r.valid_to > d.first_ts)
+)
+SELECT d.nslc, d.day, CASE WHEN k.nslc IS NULL THEN 'missing' ELSE 'ok' END AS status,
+       k.source, k.valid_from, k.input_unit, k.sensitivity
+FROM days d LEFT JOIN (SELECT * FROM ranked WHERE rn = 1) k ON k.nslc = d.nslc AND k.day = d.day
+"""

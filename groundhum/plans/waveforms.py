@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from groundhum.operators import gaps, samples
 from groundhum.operators import quantiles
+from groundhum import sql
 from groundhum.session import scratch_path
 from groundhum.sources import records as rec
 from groundhum.sources import tables, waveform_store
@@ -161,3 +162,25 @@ def hourly_samples(unique: DataFrame) -> DataFrame:
     """Distinct samples per channel and UTC hour."""
     return unique.groupBy("nslc", F.date_trunc("hour", "ts").alias("hour")).agg(F.count("*").alias("n_samples"))
 
+
+
+# Reference SQL (DuckDB) restating the jobs above, for tests -------------------
+
+TRACE_INDEX_SQL = "WITH " + sql.VALID_RECORDS + """
+SELECT nslc, day, sampling_rate, make_timestamp(min(first_us)) AS first_ts, make_timestamp(max(last_us)) AS last_ts,
+       sum(len(samples)) AS n_samples, count(*) AS n_records, CAST(count(DISTINCT source) AS INTEGER) AS n_sources
+FROM valid GROUP BY nslc, day, sampling_rate
+"""
+
+PREFERRED_SOURCE_SQL = "WITH " + sql.VALID_RECORDS + """
+SELECT file_name, byte_offset, nslc, day, source, start_ts, sampling_rate, n
+FROM valid v
+WHERE source = 'archive'
+   OR NOT EXISTS (SELECT 1 FROM valid a WHERE a.nslc = v.nslc AND a.day = v.day AND a.source = 'archive')
+"""
+
+DAILY_PEAK_SQL = "WITH " + sql.UNIQUE_SAMPLES + """
+SELECT nslc, CAST(make_timestamp(ts_us) AS DATE) AS day, max(abs(value)) AS peak, max(abs(value)) * 1e9 AS peak_scaled,
+       count(*) AS n
+FROM uniq GROUP BY ALL
+"""
