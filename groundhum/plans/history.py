@@ -38,7 +38,7 @@ def load_rms_history(spark: SparkSession, root: str, unit: str = DEFAULT_UNIT, w
     return rms_store.load_rms_history(tables.table(spark, root, "rms_csv"), unit, window_s, first_day, last_day)
 
 
-def smooth_rms(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+def smooth_rms(spark: SparkSession, root: str, n: int = 1) -> DataFrame:
     """Centred mean of ``n`` rows of each RMS series, NULL unless all ``n`` rows are present."""
     return rmsops.smooth_rms(load_rms_history(spark, root), n)
 
@@ -244,6 +244,7 @@ SELECT r.nslc, r.day, r.fmin, r.fmax, make_timestamp(r.ts_us) AS ts, r.rms, q.q_
 FROM rms_rows r LEFT JOIN q USING (nslc, day, fmin, fmax)
 """
 
+# centred mean of three rows
 SMOOTHED_RMS_SQL = "WITH " + sql.RMS_HISTORY + """,
 framed AS (
     SELECT *, avg(rms) OVER w AS m, count(rms) OVER w AS c, max(seq) OVER (PARTITION BY nslc, fmin, fmax) AS last_seq
