@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from groundhum.functions import ids
 from groundhum.sources import catalog as cat
@@ -85,12 +86,22 @@ def merge_days(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return merged, rejected
 
 
+STORE_SCHEMA = T.StructType([
+    T.StructField("profile", T.StringType()), T.StructField("sampling_rate", T.DoubleType()),
+    T.StructField("seg_start", T.TimestampType()), T.StructField("bin", T.IntegerType()),
+    T.StructField("period_s", T.DoubleType()), T.StructField("db", T.DoubleType()),
+    T.StructField("n_lines", T.IntegerType()),
+    T.StructField("day", T.DateType()), T.StructField("nslc", T.StringType()),
+])
+
+
 def write_psd_store(psd: DataFrame, root: str) -> None:
     """Parquet spectra store partitioned by day and channel; reruns replace those partitions only."""
-    (psd.repartition("day", "nslc").sortWithinPartitions("seg_start", "bin")
+    cols = [f.name for f in STORE_SCHEMA.fields]
+    (psd.select(*cols).repartition("day", "nslc").sortWithinPartitions("seg_start", "bin")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day", "nslc").parquet(root))
 
 
 def read_psd_store(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(root)
+    return spark.read.schema(STORE_SCHEMA).parquet(root)
