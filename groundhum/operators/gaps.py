@@ -95,9 +95,11 @@ def rolling_rms(series_df: DataFrame, window_s: float, series=SERIES) -> DataFra
     N = floor(rate * W) and hop = floor(rate * floor(W / 2)).  Samples need
     their position ``k`` in the series (fill_gaps provides it; otherwise it
     is numbered here).  When N = 2 * hop, as for whole-number rates and even
-    windows, row j is exactly hop blocks j - 1 and j: squares are summed per
-    block (a map-side combined aggregation) and neighbouring blocks are
-    added.  Otherwise each sample is sent to the few frames that contain it.
+    windows, row j is exactly hop blocks j - 1 and j: each sample goes to one
+    block, squares are summed per block, and neighbouring blocks are added
+    with a window over the (small) block table.  Otherwise each sample is
+    sent to the few frames that contain it.  Both cases share one
+    aggregation, so the input is computed once.
     """
     series = list(series)
     rate = F.col("sampling_rate")
@@ -108,28 +110,25 @@ def rolling_rms(series_df: DataFrame, window_s: float, series=SERIES) -> DataFra
     else:
         staged = series_df.withColumn("_idx", F.row_number().over(Window.partitionBy(*series).orderBy("ts_us")) - 1)
     staged = staged.withColumn("_N", big_n).withColumn("_hop", hop).where(F.col("_hop") > 0)
-    paired = staged.where(F.col("_N") == 2 * F.col("_hop"))
-    blocks = paired.groupBy(*series, (F.floor(F.col("_idx") / F.col("_hop"))).alias("_b")).agg(
-        F.sum(F.col("value") * F.col("value")).alias("_ss"), F.count("*").alias("_c"),
-        F.min(F.struct("_idx", "ts")).alias("_first"), F.first("_N").alias("_N"), F.first("_hop").alias("_hop"))
-    by_block = Window.partitionBy(*series).orderBy("_b")
-    joined = (blocks.withColumn("_pss", F.lag("_ss").over(by_block)).withColumn("_pc", F.lag("_c").over(by_block))
-              .withColumn("_pb", F.lag("_b").over(by_block))
-              .where((F.col("_b") >= 1) & (F.col("_first._idx") == F.col("_b") * F.col("_hop"))))
-    ss = F.col("_ss") + F.coalesce(F.when(F.col("_pb") == F.col("_b") - 1, F.col("_pss")), F.lit(0.0))
-    cnt = F.col("_c") + F.coalesce(F.when(F.col("_pb") == F.col("_b") - 1, F.col("_pc")), F.lit(0))
-    rms_pairs = joined.select(*series, F.col("_first.ts").alias("ts"),
-                              F.when(cnt >= F.floor(F.col("_N") / 2), F.sqrt(ss / cnt)).alias("rms"),
-                              cnt.cast("bigint").alias("n"))
-    other = staged.where(F.col("_N") != 2 * F.col("_hop")).withColumn("_m", F.count("*").over(Window.partitionBy(*series)))
     idx, n_, h = F.col("_idx"), F.col("_N"), F.col("_hop")
+    paired = n_ == 2 * h
     j_lo = F.greatest(F.lit(1).cast("bigint"), F.ceil((idx - F.floor((n_ - 1) / 2)) / h).cast("bigint"))
-    j_hi = F.least(F.floor((idx + F.floor(n_ / 2)) / h).cast("bigint"), F.floor((F.col("_m") - 1) / h).cast("bigint"))
-    frames = other.where(j_lo <= j_hi).withColumn("_j", F.explode(F.sequence(j_lo, j_hi)))
-    at_centre = F.col("_idx") == F.col("_j") * F.col("_hop")
-    agg = frames.groupBy(*series, "_j").agg(
-        F.sum(F.col("value") * F.col("value")).alias("_ss"), F.count("*").alias("n"),
-        F.max(F.when(at_centre, F.col("ts"))).alias("ts"), F.first("_N").alias("_N"))
-    rms = F.when(F.col("n") >= F.floor(F.col("_N") / 2), F.sqrt(F.col("_ss") / F.col("n")))
-    rms_frames = agg.select(*series, "ts", rms.alias("rms"), F.col("n").cast("bigint").alias("n"))
-    return rms_pairs.unionByName(rms_frames)
+    j_hi = F.floor((idx + F.floor(n_ / 2)) / h).cast("bigint")
+    frames = F.when(j_lo <= j_hi, F.sequence(j_lo, j_hi)).otherwise(F.array().cast("array<bigint>"))
+    keys = F.when(paired, F.array(F.floor(idx / h).cast("bigint"))).otherwise(frames)
+    exploded = staged.withColumn("_key", F.explode(keys))
+    at_centre = F.col("_idx") == F.col("_key") * F.col("_hop")
+    agg = exploded.groupBy(*series, "_key").agg(
+        F.sum(F.col("value") * F.col("value")).alias("_ss"), F.count("*").alias("_c"),
+        F.max(F.when(at_centre, F.col("ts"))).alias("ts"),
+        F.first("_N").alias("_N"), F.first("_hop").alias("_hop"))
+    by_key = Window.partitionBy(*series).orderBy("_key")
+    adjacent = F.lag("_key").over(by_key) == F.col("_key") - 1
+    with_prev = (agg.withColumn("_pss", F.when(adjacent, F.lag("_ss").over(by_key)))
+                 .withColumn("_pc", F.when(adjacent, F.lag("_c").over(by_key))))
+    is_paired = F.col("_N") == 2 * F.col("_hop")
+    ss = F.when(is_paired, F.col("_ss") + F.coalesce("_pss", F.lit(0.0))).otherwise(F.col("_ss"))
+    cnt = F.when(is_paired, F.col("_c") + F.coalesce("_pc", F.lit(0))).otherwise(F.col("_c"))
+    kept = with_prev.where(F.col("ts").isNotNull() & (F.col("_key") >= 1))
+    return kept.select(*series, "ts", F.when(cnt >= F.floor(F.col("_N") / 2), F.sqrt(ss / cnt)).alias("rms"),
+                       cnt.cast("bigint").alias("n"))

@@ -146,3 +146,50 @@ def data_availability(samples: DataFrame) -> DataFrame:
         F.coalesce(F.max(gap) / 1e6, F.lit(0.0)).alias("longest_gap_s"))
     return out.select("nslc", "day", "covered_s", (F.col("covered_s") / DAY_S).alias("fraction"),
                       "n_gaps", "longest_gap_s")
+
+
+def availability_from_records(records: DataFrame) -> DataFrame:
+    """:func:`data_availability` computed from record spans instead of samples.
+
+    When the sample period is a whole number of microseconds, the samples of
+    a record cover exactly ``[first, last + period)``; only records with
+    another period are exploded to single samples.  The union per channel-day
+    is then taken over a few intervals per record.  A record crossing
+    midnight is split: the next day's part starts at its first sample on
+    that day, since earlier samples belong to the day before.
+    """
+    valid = rec.record_span(rec.distinct_records(rec.valid_records(records)))
+    period = F.lit(1e6) / F.col("sampling_rate")
+    whole = period == F.floor(period)
+    spans = valid.where(whole).select(
+        "nslc", "sampling_rate", F.col("first_us").cast("double").alias("_s"),
+        (F.col("last_us") + period).alias("_e"), period.alias("_p"), F.lit(True).alias("_grid"))
+    single = valid.where(~whole).select(
+        "nslc", "sampling_rate", ids.micros("start_ts").alias("_start"), F.posexplode("samples").alias("_i", "_v"))
+    single = single.select(
+        "nslc", "sampling_rate",
+        (F.col("_start") + ids.sample_offset_us("_i", "sampling_rate")).cast("double").alias("_s"),
+        ((F.col("_start") + ids.sample_offset_us("_i", "sampling_rate")) + F.lit(1e6) / F.col("sampling_rate"))
+        .alias("_e"), (F.lit(1e6) / F.col("sampling_rate")).alias("_p"), F.lit(False).alias("_grid"))
+    intervals = spans.unionByName(single)
+    day_us = F.lit(float(DAY_S * ids.US_PER_S))
+    last_sample = F.col("_e") - F.col("_p")
+    per_day = intervals.withColumn("day", F.explode(F.sequence(
+        F.to_date(F.timestamp_micros(F.col("_s").cast("bigint"))),
+        F.to_date(F.timestamp_micros(last_sample.cast("bigint"))))))
+    d0 = ids.day_start_us("day").cast("double")
+    first_in_day = F.when(F.col("_s") >= d0, F.col("_s")).otherwise(
+        F.col("_s") + F.ceil((d0 - F.col("_s")) / F.col("_p")) * F.col("_p"))
+    clipped = per_day.select("nslc", "day", first_in_day.alias("start"), F.least(F.col("_e"), d0 + day_us).alias("end"))
+    w = Window.partitionBy("nslc", "day").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    marked = clipped.withColumn("_prev_end", F.max("end").over(w))
+    lower = F.greatest(F.col("start"), F.coalesce("_prev_end", F.col("start")))
+    covered = F.greatest(F.col("end") - lower, F.lit(0.0))
+    gap = F.when(F.col("_prev_end").isNotNull() & (F.col("start") > F.col("_prev_end")),
+                 F.col("start") - F.col("_prev_end"))
+    out = marked.groupBy("nslc", "day").agg(
+        (F.sum(covered) / 1e6).alias("covered_s"),
+        F.count(gap).cast("int").alias("n_gaps"),
+        F.coalesce(F.max(gap) / 1e6, F.lit(0.0)).alias("longest_gap_s"))
+    return out.select("nslc", "day", "covered_s", (F.col("covered_s") / DAY_S).alias("fraction"),
+                      "n_gaps", "longest_gap_s")

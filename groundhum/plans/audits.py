@@ -31,7 +31,7 @@ def response_coverage_audit(spark: SparkSession, root: str) -> DataFrame:
 def channel_day_overview(spark: SparkSession, root: str) -> DataFrame:
     """Availability, peak, response status and stored products of every channel-day with data."""
     uniq = samples.unique_samples(tables.table(spark, root, "records"))
-    avail = samples.data_availability(uniq).select("nslc", "day", "fraction")
+    avail = samples.availability_from_records(tables.table(spark, root, "records")).select("nslc", "day", "fraction")
     peak = samples.peak_amplitude(uniq).select("nslc", "day", "peak")
     status = signals.resolved_days(spark, root).select("nslc", "day", F.col("status").alias("response_status"))
     rms_files = (tables.table(spark, root, "rms_csv").select("path").distinct()

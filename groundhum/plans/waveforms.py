@@ -129,7 +129,7 @@ def demean_taper(spark: SparkSession, root: str, fraction: float = 0.05) -> Data
 
 def data_availability(spark: SparkSession, root: str) -> DataFrame:
     """Covered share of each channel-day, number of inner gaps and the longest one."""
-    return samples.data_availability(unique_samples(spark, root))
+    return samples.availability_from_records(tables.table(spark, root, "records"))
 
 
 def waveform_ranges(spark: SparkSession, root: str) -> DataFrame:
