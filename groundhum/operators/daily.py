@@ -334,18 +334,22 @@ def rms_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
 
 # preview ---------------------------------------------------------------------
 
-PREVIEW_SCHEMA = "nslc string, day date, sampling_rate double, ts_us bigint, value double"
+PREVIEW_SCHEMA = "nslc string, day date, sampling_rate double, ts_us array<bigint>, value array<double>"
 
 
 def preview_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
-    """Corrected series of one channel-day cut to the day, decimated and scaled for display."""
+    """Corrected series of one channel-day cut to the day, decimated and scaled for display.
+
+    Returns one packed row (time and value arrays) per sampling rate, so the
+    day travels to the next step as a few arrays rather than as rows.
+    """
     if blocks.empty or work.empty:
         return _empty(PREVIEW_SCHEMA)
     nslc, day, params, response = _job(work)
     if response is None:
         return _empty(PREVIEW_SCHEMA)
     d0 = day_micros(day)
-    parts = []
+    rows = []
     for rate, ts, x, _ in day_series(blocks, day, params.get("halo_s", 1800)):
         y = K.remove_response(x, rate, response["stages"], response["input_unit"], params["unit"],
                               tuple(params.get("pre_filt", DEFAULT_PRE_FILT)),
@@ -355,9 +359,34 @@ def preview_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
         if ts_d.size == 0:
             continue
         factor = 4 if rate >= 100 else 2 if rate >= 50 else 1
-        parts.append(pd.DataFrame({"nslc": nslc, "day": day, "sampling_rate": rate / factor,
-                                   "ts_us": ts_d[::factor], "value": y_d[::factor] * params["scale"]}))
-    return pd.concat(parts, ignore_index=True) if parts else _empty(PREVIEW_SCHEMA)
+        rows.append((nslc, day, rate / factor, ts_d[::factor].tolist(), (y_d[::factor] * params["scale"]).tolist()))
+    if not rows:
+        return _empty(PREVIEW_SCHEMA)
+    return pd.DataFrame(rows, columns=_schema_names(PREVIEW_SCHEMA))
+
+
+def filter_preview(fmin: float, fmax: float):
+    """Kernel for one output day: merge packed pieces, fill gaps, band-pass from rest, keep the day.
+
+    Days without their own piece (only a neighbour's tail) produce nothing.
+    """
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty or not pdf["own"].any():
+            return _empty(PREVIEW_SCHEMA)
+        nslc, day, rate = pdf["nslc"].iloc[0], pdf["out_day"].iloc[0], float(pdf["sampling_rate"].iloc[0])
+        ts = np.concatenate([np.asarray(v, dtype=np.int64) for v in pdf["ts_us"]])
+        x = np.concatenate([np.asarray(v, dtype=np.float64) for v in pdf["value"]])
+        order = np.argsort(ts, kind="stable")
+        ts, x = ts[order], x[order]
+        if ts.size == 0 or fmin > rate / 2:
+            return _empty(PREVIEW_SCHEMA)
+        ts, x, _ = K.fill_regular(ts, x, rate)
+        y = K.bandpass(x, rate, fmin, fmax)
+        d0 = day_micros(day)
+        keep = (ts >= d0) & (ts < d0 + DAY_US)
+        return pd.DataFrame([(nslc, day, rate, ts[keep].tolist(), y[keep].tolist())],
+                            columns=_schema_names(PREVIEW_SCHEMA))
+    return run
 
 
 def with_ts(df: DataFrame, name: str = "ts", source: str = "ts_us") -> DataFrame:

@@ -38,7 +38,9 @@ def assemble_slice(starts_us, rates, blocks, ranks, lo_us=None, hi_us=None, uniq
     ``lo_us <= ts < hi_us``.
     """
     ts_parts, val_parts, rate_parts, rank_parts = [], [], [], []
-    for start, rate, samples, rank in zip(starts_us, rates, blocks, ranks):
+    # blocks in time order first: when they do not overlap no sample sort is needed
+    by_start = sorted(range(len(blocks)), key=lambda i: (int(starts_us[i]), int(ranks[i])))
+    for start, rate, samples, rank in ((starts_us[i], rates[i], blocks[i], ranks[i]) for i in by_start):
         samples = np.asarray(samples, dtype=np.float64)
         if samples.size == 0:
             continue
@@ -60,6 +62,8 @@ def assemble_slice(starts_us, rates, blocks, ranks, lo_us=None, hi_us=None, uniq
     if hi_us is not None:
         keep &= ts < hi_us
     ts, val, rate, rank = ts[keep], val[keep], rate[keep], rank[keep]
+    if ts.size < 2 or bool(np.all(ts[1:] > ts[:-1])):
+        return ts, val, rate
     order = np.lexsort((rank, ts))
     ts, val, rate = ts[order], val[order], rate[order]
     if not unique:
@@ -70,7 +74,7 @@ def assemble_slice(starts_us, rates, blocks, ranks, lo_us=None, hi_us=None, uniq
 
 
 def fill_regular(ts_us: np.ndarray, values: np.ndarray, rate: float, max_gap_s=None):
-    """One regular series from sorted samples of one rate.
+    """One regular series from samples of one rate, sorted by time.
 
     The grid is anchored at the first sample with step 1 / rate; samples are
     snapped to the nearest grid point.  Points that collect differing values
@@ -80,26 +84,32 @@ def fill_regular(ts_us: np.ndarray, values: np.ndarray, rate: float, max_gap_s=N
     """
     if ts_us.size == 0:
         return ts_us, values, np.zeros(0, dtype=bool)
+    order = np.argsort(ts_us, kind="stable") if np.any(np.diff(ts_us) < 0) else None
+    if order is not None:
+        ts_us, values = ts_us[order], values[order]
     t0 = int(ts_us[0])
     g = np.floor((ts_us - t0) * rate / 1e6 + 0.5).astype(np.int64)
-    order = np.lexsort((values, g))
-    g, v = g[order], values[order]
-    # per grid point: keep when all values agree, drop when they differ
     starts = np.ones(g.size, dtype=bool)
     starts[1:] = g[1:] != g[:-1]
-    idx = np.flatnonzero(starts)
-    gmin = g[idx]
-    vmin = v[idx]
-    ends = np.append(idx[1:], g.size) - 1
-    vmax = v[ends]
-    agree = vmin == vmax
-    gk, vk = gmin[agree], vmin[agree]
+    if starts.all():
+        gk, vk = g, values.astype(np.float64)
+    else:
+        # per grid point: keep when all values agree, drop when they differ
+        idx = np.flatnonzero(starts)
+        lo = np.minimum.reduceat(values, idx)
+        hi = np.maximum.reduceat(values, idx)
+        agree = lo == hi
+        gk, vk = g[idx][agree], lo[agree].astype(np.float64)
     if gk.size == 0:
         return np.empty(0, dtype=np.int64), np.empty(0), np.zeros(0, dtype=bool)
-    grid = np.arange(gk[0], gk[-1] + 1, dtype=np.int64)
-    out = np.interp(grid.astype(np.float64), gk.astype(np.float64), vk)
-    filled = np.ones(grid.size, dtype=bool)
-    filled[gk - gk[0]] = False
+    n_grid = int(gk[-1] - gk[0] + 1)
+    if n_grid == gk.size:
+        grid, out, filled = gk, vk, np.zeros(gk.size, dtype=bool)
+    else:
+        grid = np.arange(gk[0], gk[-1] + 1, dtype=np.int64)
+        out = np.interp(grid.astype(np.float64), gk.astype(np.float64), vk)
+        filled = np.ones(grid.size, dtype=bool)
+        filled[gk - gk[0]] = False
     keep = np.ones(grid.size, dtype=bool)
     if max_gap_s is not None and gk.size > 1:
         gaps = np.diff(gk)
