@@ -332,6 +332,24 @@ def rms_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(parts, ignore_index=True) if parts else _empty(RMS_SCHEMA)
 
 
+# rolling RMS of counts ----------------------------------------------------------
+
+COUNTS_RMS_SCHEMA = "nslc string, day date, sampling_rate double, ts_us bigint, rms double, n bigint"
+
+
+def counts_rms_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
+    """Rolling RMS of each filled series of one record day, every half window."""
+    if blocks.empty or work.empty:
+        return _empty(COUNTS_RMS_SCHEMA)
+    nslc, day, params, _ = _job(work)
+    parts = []
+    for rate, ts, x, _ in day_series(blocks, day, None, rule="agree"):
+        idx, rms, n = K.rolling_rms(x, rate, params["window_s"])
+        parts.append(pd.DataFrame({"nslc": nslc, "day": day, "sampling_rate": rate, "ts_us": ts[idx],
+                                   "rms": np.where(np.isnan(rms), None, rms), "n": n}))
+    return pd.concat(parts, ignore_index=True) if parts else _empty(COUNTS_RMS_SCHEMA)
+
+
 # preview ---------------------------------------------------------------------
 
 PREVIEW_SCHEMA = "nslc string, day date, sampling_rate double, ts_us array<bigint>, value array<double>"

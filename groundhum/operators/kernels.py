@@ -472,6 +472,8 @@ def welch_power(seg: np.ndarray, rate: float):
     detrended = frames - means - slopes * (t - tm)
     spec = np.fft.rfft(detrended * w, nfft, axis=1)
     power = 2.0 * np.abs(spec) ** 2 / (rate * (w * w).sum())
+    if nfft % 2 == 0:
+        power[:, -1] /= 2.0  # the Nyquist line has no mirror image, so it is not doubled
     mean = power.mean(axis=0)
     freqs = np.arange(nfft // 2 + 1) * rate / nfft
     return freqs[1:], mean[1:]

@@ -9,12 +9,13 @@ bounded sketch or a two-level selection keeps the group small.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundhum.operators import gaps, samples
+from groundhum.operators import daily, gaps, samples
 from groundhum.operators import quantiles
 from groundhum import sql
 from groundhum.session import scratch_path
@@ -148,10 +149,23 @@ def approx_waveform_ranges(spark: SparkSession, root: str, accuracy: int = 10_00
 
 
 def rolling_rms(spark: SparkSession, root: str, window_s: float = 600) -> DataFrame:
-    """Centred moving RMS of each filled channel-day series of counts, every half window."""
+    """Centred moving RMS of each filled channel-day series of counts, every half window.
+
+    Runs per channel-day on record blocks (one shuffle of blocks, NumPy
+    inside), so only the RMS rows leave the task; the same result as
+    :func:`groundhum.operators.gaps.rolling_rms` over :func:`fill_gaps`.
+    """
+    records = tables.table(spark, root, "records")
+    work = rec.valid_records(records).select("nslc", "day").distinct().withColumn(
+        "params", F.lit(json.dumps({"window_s": window_s})))
+    out = daily.run_per_day(daily.window_blocks(records, None), work, daily.counts_rms_day, daily.COUNTS_RMS_SCHEMA)
+    return daily.with_ts(out).select("nslc", "day", "ts", "rms", "n")
+
+
+def rolling_rms_rows(spark: SparkSession, root: str, window_s: float = 600) -> DataFrame:
+    """:func:`rolling_rms` computed entirely in Spark SQL over the filled sample rows."""
     filled = gaps.fill_gaps(gaps.record_samples(tables.table(spark, root, "records")))
-    rms = gaps.rolling_rms(filled, window_s)
-    return rms.select("nslc", "day", "ts", "rms", "n")
+    return gaps.rolling_rms(filled, window_s).select("nslc", "day", "ts", "rms", "n")
 
 
 def record_days(spark: SparkSession, root: str) -> DataFrame:

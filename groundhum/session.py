@@ -39,13 +39,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must point at shared storage.  Only when it is
-    unset (a local run or a test) is a fresh local folder taken.
+    On a cluster this setting must point at shared storage, and a missing
+    setting is an error.  Only a local session (a test or a laptop run) gets
+    a fresh local folder when it is unset.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder; jobs write their intermediate tables there")
     local = tempfile.mkdtemp(prefix="groundhum-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -33,3 +33,14 @@ def test_bucketed_quantile_equals_percentile(spark, scale):
     assert fast.keys() == plain.keys()
     for key in plain:
         assert fast[key] == pytest.approx(plain[key], rel=1e-12)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rolling_rms_kernel_equals_sql_rows(spark, scale):
+    from groundhum.plans import waveforms
+    fast = {(r.nslc, r.day, r.ts): (r.rms, r.n) for r in waveforms.rolling_rms(spark, data_dir(scale)).collect()}
+    plain = {(r.nslc, r.day, r.ts): (r.rms, r.n) for r in waveforms.rolling_rms_rows(spark, data_dir(scale)).collect()}
+    assert fast.keys() == plain.keys()
+    for key, (rms, n) in plain.items():
+        assert fast[key][1] == n
+        assert (fast[key][0] is None and rms is None) or fast[key][0] == pytest.approx(rms, rel=1e-9)
