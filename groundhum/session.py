@@ -74,7 +74,14 @@ _counter = _count()
 
 def small_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join, broadcasting ``small`` only after counting that it is below ``max_rows``."""
+    """Join, broadcasting ``small`` only after counting that it is below ``max_rows``.
+
+    The small side is first checkpointed to the shared checkpoint folder, so
+    counting it does not compute it twice and its lineage is cut.  Above the
+    limit the join falls back to a shuffle join chosen by Spark.
+    """
+    checkpoint_dir(small.sparkSession)
+    small = small.checkpoint(eager=True)
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
