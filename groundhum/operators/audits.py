@@ -20,7 +20,7 @@ LATE_S = 3600  # records arriving more than an hour after their last sample coun
 
 def arrival_latency(records: DataFrame, late_s: float = LATE_S) -> DataFrame:
     """Per channel-day: record count, median, 95th percentile and largest lag, and late records."""
-    valid = rec.record_span(rec.distinct_records(rec.valid_records(records)))
+    valid = rec.record_facts(records)
     lag = (ids.micros("received_ts") - F.col("last_us")).cast("double") / F.lit(1e6)
     return valid.select("nslc", "day", lag.alias("lag_s")).groupBy("nslc", "day").agg(
         F.count("*").alias("n_records"),
@@ -41,12 +41,13 @@ def record_quality_audit(records: DataFrame) -> DataFrame:
     per_row = keyed.groupBy("nslc", "day").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("file_name", "byte_offset").alias("_distinct"))
-    distinct = rec.distinct_records(keyed)
-    per_record = distinct.groupBy("nslc", "day").agg(
-        F.count_if(F.col("_reason").isNotNull()).alias("n_invalid"),
-        F.count_if(F.col("_reason").isNull()
-                   & F.coalesce(F.forall("samples", lambda x: x == 0), F.lit(False))).alias("n_zero"))
-    valid = distinct.where(F.col("_reason").isNull()).drop("_reason")
+    flags = keyed.select("nslc", "day", "file_name", "byte_offset", F.col("_reason").isNotNull().alias("_bad"),
+                         (F.col("_reason").isNull()
+                          & F.coalesce(F.forall("samples", lambda x: x == 0), F.lit(False))).alias("_zero"))
+    per_record = flags.dropDuplicates(["file_name", "byte_offset"]).groupBy("nslc", "day").agg(
+        F.count_if("_bad").alias("n_invalid"), F.count_if("_zero").alias("n_zero"))
+    # repeated deliveries overlap their copies; distinct counts below treat them as one record
+    valid = keyed.where(F.col("_reason").isNull()).drop("_reason")
     overlapping = overlapping_records(valid)
     exploded = overlapping.select("nslc", "day", "file_name", "byte_offset", "first_us", "sampling_rate",
                                   F.posexplode("samples").alias("_i", "_v"))

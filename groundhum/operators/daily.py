@@ -53,7 +53,8 @@ def window_blocks(records: DataFrame, halo_s: int | None) -> DataFrame:
     without it, to the UTC day of its first sample.  Only block rows move;
     samples stay packed in their arrays.
     """
-    valid = rec.record_span(rec.distinct_records(rec.valid_records(records)))
+    # repeated deliveries travel with their channel-day and are dropped inside the group
+    valid = rec.record_span(rec.valid_records(records))
     base = valid.select("nslc", "day", "file_name", "byte_offset", rec.source_rank().alias("rank"),
                         F.col("first_us").alias("start_us"), "last_us", "sampling_rate",
                         F.transform("samples", lambda x: x.cast("double")).alias("samples"))
@@ -93,7 +94,8 @@ def day_series(blocks: pd.DataFrame, day, halo_s: int | None, rule: str = "prefe
     ``rule='agree'``: samples that agree are kept once, differing ones are
     dropped and become gaps (the record day without halos).
     """
-    ordered = blocks.sort_values(["rank", "file_name", "byte_offset"], kind="stable")
+    ordered = blocks.drop_duplicates(["file_name", "byte_offset"]).sort_values(
+        ["rank", "file_name", "byte_offset"], kind="stable")
     if halo_s is None:
         lo = hi = None
     else:

@@ -20,8 +20,9 @@ FILL_PIECE = 65_536  # grid points generated per row when a gap is filled
 
 
 def record_samples(records: DataFrame) -> DataFrame:
-    """Samples of distinct valid records keyed by channel, record day and rate."""
-    valid = rec.distinct_records(rec.valid_records(records))
+    """Samples of valid records keyed by channel, record day and rate."""
+    # copies give equal values at equal times, which fill_gaps keeps once
+    valid = rec.valid_records(records)
     exploded = valid.select("nslc", "day", "sampling_rate", ids.micros("start_ts").alias("_start"),
                             F.posexplode("samples").alias("_i", "_v"))
     return exploded.select(*SERIES, (F.col("_start") + ids.sample_offset_us("_i", "sampling_rate")).alias("ts_us"),

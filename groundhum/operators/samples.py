@@ -45,7 +45,8 @@ def unique_samples(records: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame
     exploded without any shuffle; only overlapping ones are deduplicated by
     a grouping on (nslc, time).
     """
-    clean, overlapping = rec.split_overlapping(rec.distinct_records(rec.valid_records(records)))
+    # repeated deliveries overlap their copies, so they are resolved with the other overlaps
+    clean, overlapping = rec.split_overlapping(rec.valid_records(records))
 
     def timed(df: DataFrame) -> DataFrame:
         exploded = df.select(
@@ -158,7 +159,8 @@ def availability_from_records(records: DataFrame) -> DataFrame:
     midnight is split: the next day's part starts at its first sample on
     that day, since earlier samples belong to the day before.
     """
-    valid = rec.record_span(rec.distinct_records(rec.valid_records(records)))
+    # repeated deliveries add nothing to a union of intervals, so they need no deduplication
+    valid = rec.record_span(rec.valid_records(records))
     period = F.lit(1e6) / F.col("sampling_rate")
     whole = period == F.floor(period)
     spans = valid.where(whole).select(

@@ -28,7 +28,7 @@ INGEST_COLUMNS = ["file_name", "byte_offset", "nslc", "day", "unit", "source", "
 
 def ingest(records: DataFrame, store: str, quarantine: str) -> None:
     """Validates records, stores each distinct valid record as a block and quarantines the rest."""
-    waveform_store.write(rec.blocks(records), store)
+    waveform_store.write(rec.blocks(records, distinct=False), store)
     waveform_store.write_quarantine(rec.quarantine(records), quarantine)
 
 
@@ -49,7 +49,7 @@ def write_waveform_store(spark: SparkSession, root: str, selector: str = "*.*.*.
                          last_day=None, unit: str = "COUNTS", out: str | None = None) -> DataFrame:
     """Writes the validated blocks and reads the selected channels, unit and days back."""
     out = out or scratch_path(spark, "waveforms")
-    waveform_store.write(rec.blocks(tables.table(spark, root, "records")), out)
+    waveform_store.write(rec.blocks(tables.table(spark, root, "records"), distinct=False), out)
     back = waveform_store.read(spark, out, selector, first_day, last_day, unit)
     return back.select("file_name", "byte_offset", "nslc", "day", "unit", "start_ts", "sampling_rate", "n",
                        "samples")
@@ -57,19 +57,19 @@ def write_waveform_store(spark: SparkSession, root: str, selector: str = "*.*.*.
 
 def trace_index(spark: SparkSession, root: str) -> DataFrame:
     """Per channel, day and rate: first and last sample time, samples, records and sources."""
-    valid = rec.record_span(rec.distinct_records(rec.valid_records(tables.table(spark, root, "records"))))
-    return valid.groupBy("nslc", "day", "sampling_rate").agg(
+    facts = rec.record_facts(tables.table(spark, root, "records"))
+    return facts.groupBy("nslc", "day", "sampling_rate").agg(
         F.timestamp_micros(F.min("first_us")).alias("first_ts"),
         F.timestamp_micros(F.max("last_us")).alias("last_ts"),
-        F.sum(F.size("samples")).cast("bigint").alias("n_samples"),
+        F.sum("n_samples").cast("bigint").alias("n_samples"),
         F.count("*").alias("n_records"),
         F.count_distinct("source").cast("int").alias("n_sources"))
 
 
 def prefer_source(spark: SparkSession, root: str) -> DataFrame:
     """Archive records of each channel-day, or its fallback records where the archive has none."""
-    valid = rec.distinct_records(rec.valid_records(tables.table(spark, root, "records")))
-    slim = valid.select("file_name", "byte_offset", "nslc", "day", "source", "start_ts", "sampling_rate", "n")
+    slim = rec.record_facts(tables.table(spark, root, "records")).select(
+        "file_name", "byte_offset", "nslc", "day", "source", "start_ts", "sampling_rate", "n")
     has_archive = slim.groupBy("nslc", "day").agg(
         F.max((F.col("source") == "archive").cast("int")).alias("_has_archive"))
     joined = slim.join(has_archive, ["nslc", "day"])

@@ -3,7 +3,8 @@
 A record is one decoded miniSEED record: codes, a start time, a rate and an
 array of integer counts.  Records can be delivered twice (same file and byte
 offset), and archive and fallback providers can both deliver the same time
-span.  These functions are narrow (no shuffle) except :func:`distinct_records`.
+span.  These functions are narrow (no shuffle) except :func:`distinct_records`
+and :func:`record_facts`, which drop repeated deliveries.
 """
 
 from __future__ import annotations
@@ -51,9 +52,30 @@ def quarantine(records: DataFrame) -> DataFrame:
     return distinct_records(bad)
 
 
-def blocks(records: DataFrame) -> DataFrame:
-    """Distinct valid records as channel-day blocks of counts (doubles, in order)."""
-    valid = distinct_records(valid_records(records))
+def record_facts(records: DataFrame) -> DataFrame:
+    """One slim row per distinct valid record: keys, times, rate, source, arrival and sample count.
+
+    Copies are dropped after the sample arrays are reduced to a count, so the
+    deduplication shuffles only these few columns.
+    """
+    slim = valid_records(records).select(
+        "nslc", "day", "file_name", "byte_offset", "source", "start_ts", "sampling_rate", "n", "received_ts",
+        F.size("samples").alias("n_samples"),
+        F.coalesce(F.forall("samples", lambda x: x == 0), F.lit(False)).alias("all_zero"))
+    last = ids.micros("start_ts") + ids.sample_offset_us(F.col("n_samples") - 1, "sampling_rate")
+    return (slim.withColumn("first_us", ids.micros("start_ts")).withColumn("last_us", last)
+            .dropDuplicates(["file_name", "byte_offset"]))
+
+
+def blocks(records: DataFrame, distinct: bool = True) -> DataFrame:
+    """Valid records as channel-day blocks of counts (doubles, in order).
+
+    With ``distinct=False`` repeated deliveries are kept; callers that later
+    group by channel-day drop them there without a separate shuffle.
+    """
+    valid = valid_records(records)
+    if distinct:
+        valid = distinct_records(valid)
     return valid.select(
         "file_name", "byte_offset", "nslc", "day", F.lit("COUNTS").alias("unit"), "source",
         "start_ts", "sampling_rate", "n",

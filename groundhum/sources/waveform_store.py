@@ -27,9 +27,14 @@ PARTITIONS = ["unit", "day", "nslc"]
 
 
 def write(blocks: DataFrame, root: str) -> None:
-    """Writes blocks; the (unit, day, nslc) folders present in ``blocks`` are replaced."""
+    """Writes blocks; the (unit, day, nslc) folders present in ``blocks`` are replaced.
+
+    Repeated deliveries of a record are dropped inside the write's own
+    partitioning, so storing costs one shuffle.
+    """
     cols = [f.name for f in BLOCK_SCHEMA.fields]
-    (blocks.select(*cols).repartition(*PARTITIONS).sortWithinPartitions("start_ts", "file_name", "byte_offset")
+    parted = blocks.select(*cols).repartition(*PARTITIONS).dropDuplicates([*PARTITIONS, "file_name", "byte_offset"])
+    (parted.sortWithinPartitions("start_ts", "file_name", "byte_offset")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(root))
 
