@@ -129,7 +129,7 @@ ERROR_SCHEMA = "nslc string, day date, error string"
 
 # remove_response -------------------------------------------------------------
 
-MOTION_SCHEMA = "nslc string, day date, unit string, sampling_rate double, ts_us bigint, value double"
+MOTION_SCHEMA = "nslc string, day date, unit string, sampling_rate double, ts_us array<bigint>, value array<double>"
 
 
 def motion_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
@@ -144,14 +144,15 @@ def motion_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
         y = K.remove_response(x, rate, response["stages"], response["input_unit"], params["output"],
                               tuple(params.get("pre_filt", DEFAULT_PRE_FILT)),
                               params.get("water_level", DEFAULT_WATER_LEVEL))
-        parts.append(pd.DataFrame({"nslc": nslc, "day": day, "unit": params["output"], "sampling_rate": rate,
-                                   "ts_us": ts, "value": y}))
-    return pd.concat(parts, ignore_index=True) if parts else _empty(MOTION_SCHEMA)
+        parts.append((nslc, day, params["output"], rate, ts, y))
+    # one packed row per series; Spark unpacks it, so no per-sample rows are built in Python
+    return pd.DataFrame(parts, columns=_schema_names(MOTION_SCHEMA)) if parts else _empty(MOTION_SCHEMA)
 
 
 # bandpass --------------------------------------------------------------------
 
-FILTERED_SCHEMA = "nslc string, day date, sampling_rate double, ts_us bigint, value double, error string"
+FILTERED_SCHEMA = ("nslc string, day date, sampling_rate double, ts_us array<bigint>, value array<double>, "
+                   "error string")
 
 
 def bandpass_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
@@ -164,12 +165,10 @@ def bandpass_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
         try:
             y = K.bandpass(x, rate, params["fmin"], params["fmax"], params.get("corners", 4))
         except ValueError as err:
-            parts.append(pd.DataFrame({"nslc": [nslc], "day": [day], "sampling_rate": [rate], "ts_us": [None],
-                                       "value": [None], "error": [str(err)]}))
+            parts.append((nslc, day, rate, None, None, str(err)))
             continue
-        parts.append(pd.DataFrame({"nslc": nslc, "day": day, "sampling_rate": rate, "ts_us": ts, "value": y,
-                                   "error": None}))
-    return pd.concat(parts, ignore_index=True) if parts else _empty(FILTERED_SCHEMA)
+        parts.append((nslc, day, rate, ts, y, None))
+    return pd.DataFrame(parts, columns=_schema_names(FILTERED_SCHEMA)) if parts else _empty(FILTERED_SCHEMA)
 
 
 # spectra ---------------------------------------------------------------------
@@ -409,6 +408,12 @@ def filter_preview(fmin: float, fmax: float):
     return run
 
 
+def unpack(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per element of the packed ``ts_us`` and ``value`` arrays, with ``ts``."""
+    rows = df.select(*keys, F.inline(F.arrays_zip("ts_us", "value")))
+    return with_ts(rows)
+
+
 def with_ts(df: DataFrame, name: str = "ts", source: str = "ts_us") -> DataFrame:
     """Replaces a microsecond column by a timestamp column."""
     return df.withColumn(name, F.timestamp_micros(F.col(source))).drop(source)
