@@ -168,29 +168,36 @@ def _roots(items) -> np.ndarray:
     return np.array([complex(r["re"], r["im"]) for r in items], dtype=np.complex128)
 
 
-def stage_response(stage, f: np.ndarray) -> np.ndarray:
-    """Complex response of one stage at frequencies ``f`` in Hz."""
-    s = 2j * np.pi * f
+def stage_response(stage, f: np.ndarray):
+    """Complex response of one stage at frequencies ``f`` in Hz (a scalar for a pure gain)."""
     kind = str(stage["kind"]).upper()
     gain = 1.0 if stage["gain"] is None else float(stage["gain"])
     if kind == "PAZ":
         a0 = 1.0 if stage["a0"] is None else float(stage["a0"])
+        s = 2j * np.pi * f
         h = np.full(f.shape, gain * a0, dtype=np.complex128)
+        tmp = np.empty_like(h)
         for z in _roots(stage["zeros"]):
-            h = h * (s - z)
+            np.subtract(s, z, out=tmp)
+            h *= tmp
         for p in _roots(stage["poles"]):
-            h = h / (s - p)
+            np.subtract(s, p, out=tmp)
+            h /= tmp
         return h
     if kind == "FIR":
+        s = 2j * np.pi * f
         coeffs = np.asarray(stage["coefficients"] if stage["coefficients"] is not None else [], dtype=np.float64)
         rate = float(stage["input_rate"])
         step = np.exp(-s / rate)
         h = np.zeros(f.shape, dtype=np.complex128)
         for c in coeffs[::-1]:  # Horner's rule keeps memory at one vector per grid
-            h = h * step + c
+            h *= step
+            h += c
         delay = (coeffs.size - 1) / (2.0 * rate)
-        return gain * h * np.exp(s * delay)
-    return np.full(f.shape, gain, dtype=np.complex128)
+        h *= np.exp(s * delay)
+        h *= gain
+        return h
+    return complex(gain)
 
 
 def response(stages, input_unit: str, output: str, f: np.ndarray) -> np.ndarray:
@@ -199,13 +206,15 @@ def response(stages, input_unit: str, output: str, f: np.ndarray) -> np.ndarray:
     h = np.ones(f.shape, dtype=np.complex128)
     with np.errstate(divide="ignore", invalid="ignore"):
         for stage in stages:
-            h = h * stage_response(stage, f)
+            h *= stage_response(stage, f)
         power = _UNIT_POWER[(str(input_unit).upper(), output)]
-        s = 2j * np.pi * f
-        if power > 0:
-            h = h * s ** power
-        elif power < 0:
-            h = h / s ** (-power)
+        if power != 0:
+            s = 2j * np.pi * f
+            for _ in range(abs(power)):
+                if power > 0:
+                    h *= s
+                else:
+                    h /= s
     return h
 
 
