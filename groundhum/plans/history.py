@@ -328,3 +328,35 @@ SELECT nslc, day, profile, seg_start, first_bin + k AS bin, period_min * pow(2,
        CASE WHEN isnan(v) THEN NULL ELSE CAST(v AS DOUBLE) END AS db
 FROM elements
 """
+
+BAND_PAIRS_SQL = "WITH " + sql.RMS_HISTORY + """
+SELECT a.nslc, a.ts, a.rms, b.rms AS rms2
+FROM history a JOIN history b ON a.nslc = b.nslc AND a.ts_us = b.ts_us
+WHERE a.fmin = 2.0 AND a.fmax = 6.0 AND b.fmin = 0.0 AND b.fmax = 0.1
+"""
+
+DISPLAY_VALUES_SQL = "WITH " + sql.RMS_HISTORY + """
+SELECT nslc, fmin, fmax, ts, 'DISP' AS unit, 'nm' AS display_unit, rms * 1e9 AS value FROM history
+"""
+
+CLAMPED_CELLS_SQL = "WITH " + sql.MERGED_PSD + """,
+runs AS (
+    SELECT *, sum(new_run) OVER (PARTITION BY nslc ORDER BY seg_start ROWS UNBOUNDED PRECEDING) AS run_id
+    FROM (SELECT *, CASE WHEN lag(seg_start) OVER w IS NULL
+                 OR epoch_us(seg_start) - epoch_us(lag(seg_start) OVER w) <> CAST(round(step_s * 1e6) AS BIGINT)
+                 THEN 1 ELSE 0 END AS new_run
+          FROM merged WINDOW w AS (PARTITION BY nslc ORDER BY seg_start))
+),
+elements AS (
+    SELECT nslc, run_id, seg_start, step_s, period_min, first_bin + k AS bin, v
+    FROM (SELECT nslc, run_id, seg_start, step_s, period_min, first_bin,
+                 unnest(generate_series(0, len(db) - 1)) AS k, unnest(db) AS v FROM runs)
+    WHERE NOT isnan(v)
+),
+centred AS (SELECT *, period_min * pow(2, 0.0125 * bin) AS c FROM elements)
+SELECT nslc, CAST(run_id AS INTEGER) AS run_id, seg_start AS t0,
+       make_timestamp(epoch_us(seg_start) + CAST(round(step_s * 1e6) AS BIGINT)) AS t1, CAST(bin AS INTEGER) AS bin,
+       1 / (c * pow(2, 0.00625)) AS f_low, 1 / (c / pow(2, 0.00625)) AS f_high,
+       least(greatest(CAST(v AS DOUBLE), -160.0), -120.0) AS db
+FROM centred WHERE 1 / c BETWEEN 0.5 AND 20.0
+"""

@@ -198,3 +198,23 @@ SELECT nslc, CAST(make_timestamp(ts_us) AS DATE) AS day, max(abs(value)) AS peak
        count(*) AS n
 FROM uniq GROUP BY ALL
 """
+
+DAY_COVERAGE_SQL = "WITH " + sql.UNIQUE_SAMPLES + """,
+intervals AS (
+    SELECT nslc, CAST(make_timestamp(ts_us) AS DATE) AS day, CAST(ts_us AS DOUBLE) AS s,
+           ts_us + 1e6 / sampling_rate AS e
+    FROM uniq
+),
+marked AS (
+    SELECT *, max(e) OVER (PARTITION BY nslc, day ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              AS prev_end,
+           CAST(epoch_us(CAST(day AS TIMESTAMP)) AS DOUBLE) + 86400e6 AS day_end
+    FROM intervals
+)
+SELECT nslc, day,
+       sum(greatest(least(e, day_end) - greatest(s, coalesce(prev_end, s)), 0)) / 1e6 AS covered_s,
+       sum(greatest(least(e, day_end) - greatest(s, coalesce(prev_end, s)), 0)) / 1e6 / 86400 AS fraction,
+       CAST(count(*) FILTER (WHERE prev_end IS NOT NULL AND s > prev_end) AS INTEGER) AS n_gaps,
+       coalesce(max(s - prev_end) FILTER (WHERE prev_end IS NOT NULL AND s > prev_end) / 1e6, 0) AS longest_gap_s
+FROM marked GROUP BY nslc, day
+"""
