@@ -9,6 +9,8 @@ after it is bounded regardless of how many segments were stored.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 
@@ -224,3 +226,31 @@ def merge_ordered(rows: DataFrame) -> DataFrame:
     slim = rows.select("nslc", "day", ids.micros("seg_start").alias("seg_us"), "ppsd_length", "overlap")
     return slim.groupBy("nslc").applyInPandas(_accept_in_order, ORDERED_SCHEMA)
 
+
+
+def period_bin_means(lines: DataFrame, tmin: float, tmax: float, width: float = 0.025,
+                     step: float = 0.0125) -> DataFrame:
+    """Mean dB of the frequency lines in each overlapping log-period bin, in Spark SQL.
+
+    ``lines`` has ``nslc, day, seg_start, freq_hz, db``.  Bin j is centred on
+    ``tmin * 2^(step * j)`` (up to the first centre at or beyond ``tmax``) and
+    takes the lines whose period is within ``2^(width / 2)`` of it.  A line
+    belongs to the few bins ``j`` with ``|log2(T / tmin) / step - j| <=
+    width / (2 * step)``, so it is sent to exactly those bins and averaged
+    there: no bin table is joined.
+    """
+    last_bin = int(math.ceil(math.log2(tmax / tmin) / step - 1e-9))
+    pos = F.log2((F.lit(1.0) / F.col("freq_hz")) / F.lit(tmin)) / F.lit(step)
+    half = width / (2 * step)
+    lo = F.greatest(F.ceil(pos - F.lit(half) - F.lit(1e-9)), F.lit(0)).cast("int")
+    hi = F.least(F.floor(pos + F.lit(half) + F.lit(1e-9)), F.lit(last_bin)).cast("int")
+    spread = lines.where(F.col("freq_hz") > 0).withColumn(
+        "bin", F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))))
+    centre = F.lit(tmin) * F.pow(F.lit(2.0), F.lit(step) * F.col("bin"))
+    edge = 2.0 ** (width / 2)
+    period = F.lit(1.0) / F.col("freq_hz")
+    inside = (period >= centre / F.lit(edge)) & (period <= centre * F.lit(edge))
+    return (spread.where(inside).groupBy("nslc", "day", "seg_start", "bin")
+            .agg(F.avg("db").alias("db"), F.count("*").cast("int").alias("n_lines"))
+            .withColumn("period_s", F.lit(tmin) * F.pow(F.lit(2.0), F.lit(step) * F.col("bin")))
+            .select("nslc", "day", "seg_start", "bin", "period_s", "db", "n_lines"))

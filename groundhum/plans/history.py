@@ -33,9 +33,10 @@ def export_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_rms_history(spark: SparkSession, root: str, unit: str = DEFAULT_UNIT, window_s: int = DEFAULT_WINDOW_S,
-                     first_day=None, last_day=None) -> DataFrame:
+                     first_day=None, last_day=None, selector: str | None = None, band=None) -> DataFrame:
     """One time-ordered series per channel and band, repeats around midnight removed, numbered by seq."""
-    return rms_store.load_rms_history(tables.table(spark, root, "rms_csv"), unit, window_s, first_day, last_day)
+    return rms_store.load_rms_history(tables.table(spark, root, "rms_csv"), unit, window_s, first_day, last_day,
+                                      selector, band)
 
 
 def smooth_rms(spark: SparkSession, root: str, n: int = 1) -> DataFrame:

@@ -48,9 +48,17 @@ def concat_days(rows: DataFrame, dedupe: bool = True) -> DataFrame:
     return best.select("nslc", "fmin", "fmax", "ts", "_p.source_day", "_p.rms")
 
 
-def load_rms_history(rms_csv: DataFrame, unit: str, window_s: int, first_day=None, last_day=None) -> DataFrame:
-    """One time-ordered series per channel and band, numbered by ``seq`` from 1."""
-    rows = rms_rows(rms_csv)
+def load_rms_history(rms_csv: DataFrame, unit: str, window_s: int, first_day=None, last_day=None,
+                     selector: str | None = None, band: tuple[float, float] | None = None) -> DataFrame:
+    """One time-ordered series per channel and band, numbered by ``seq`` from 1.
+
+    ``selector`` (``NET.STA.LOC.CHA`` with wildcards) and ``band`` (fmin, fmax
+    as written in the paths) narrow the channels and bands loaded.
+    """
+    from groundhum.sources.catalog import select_nslc
+    rows = select_nslc(rms_rows(rms_csv), selector)
+    if band is not None:
+        rows = rows.where((F.col("fmin") == F.lit(float(band[0]))) & (F.col("fmax") == F.lit(float(band[1]))))
     if first_day is not None:
         rows = rows.where(F.col("day") >= F.lit(first_day).cast("date"))
     if last_day is not None:

@@ -44,3 +44,23 @@ def test_rolling_rms_kernel_equals_sql_rows(spark, scale):
     for key, (rms, n) in plain.items():
         assert fast[key][1] == n
         assert (fast[key][0] is None and rms is None) or fast[key][0] == pytest.approx(rms, rel=1e-9)
+
+
+def test_period_bins_in_sql_equal_the_fused_kernel(spark, small_dir):
+    from groundhum.operators import spectra
+    from groundhum.plans import signals
+    from groundhum.sources import catalog as cat
+    lines = signals.psd_to_db(spark, small_dir)
+    profile = F.split_part(F.col("nslc"), F.lit("."), F.lit(4)).substr(1, 1).isin("L", "M")
+    outs = []
+    for name, is_long in (("short", False), ("long", True)):
+        _, _, tmin, tmax = cat.PSD_PROFILES[name]
+        outs.append(spectra.period_bin_means(lines.where(profile == is_long), tmin, tmax))
+    sql_bins = outs[0].unionByName(outs[1])
+    fused = signals.psd_period_bins(spark, small_dir)
+    a = {(r.nslc, r.seg_start, r.bin): (r.db, r.n_lines) for r in sql_bins.collect()}
+    b = {(r.nslc, r.seg_start, r.bin): (r.db, r.n_lines) for r in fused.collect()}
+    assert a.keys() == b.keys() and len(a) > 0
+    for key, (db, n) in b.items():
+        assert a[key][1] == n
+        assert a[key][0] == pytest.approx(db, rel=1e-9, abs=1e-9)
