@@ -361,3 +361,46 @@ SELECT nslc, CAST(run_id AS INTEGER) AS run_id, seg_start AS t0,
        least(greatest(CAST(v AS DOUBLE), -160.0), -120.0) AS db
 FROM centred WHERE 1 / c BETWEEN 0.5 AND 20.0
 """
+
+
+def _model_pieces_sql() -> str:
+    rows = []
+    for name, model in (("low", spectra.LOW_NOISE_MODEL), ("high", spectra.HIGH_NOISE_MODEL)):
+        for i, (start, a, b) in enumerate(model):
+            last = i + 1 == len(model)
+            end = spectra.MODEL_PERIOD_MAX if last else model[i + 1][0]
+            rows.append(f"('{name}', {start!r}, {end!r}, {a!r}, {b!r}, {str(last).upper()})")
+    return "noise_models(model, t_from, t_to, a, b, last_piece) AS (VALUES " + ", ".join(rows) + ")"
+
+
+_MODEL_AT = """LEFT JOIN noise_models {m} ON {m}.model = '{name}' AND {p} >= {m}.t_from
+    AND ({p} < {m}.t_to OR ({m}.last_piece AND {p} <= {m}.t_to))"""
+
+NOISE_MODEL_MARGINS_SQL = "WITH " + sql.MERGED_LONG + ",\n" + _model_pieces_sql() + """,
+curves AS (SELECT nslc, bin, percentile, period_min * pow(2, 0.0125 * bin) AS period_s, -200 + 0.25 * b AS db FROM pct),
+levels AS (
+    SELECT c.*, lo.a + lo.b * log10(c.period_s) AS low_db, hi.a + hi.b * log10(c.period_s) AS high_db
+    FROM curves c
+    """ + _MODEL_AT.format(m="lo", name="low", p="c.period_s") + """
+    """ + _MODEL_AT.format(m="hi", name="high", p="c.period_s") + """
+)
+SELECT nslc, bin, percentile, period_s, db, low_db, high_db, db - low_db AS above_low, high_db - db AS below_high
+FROM levels
+"""
+
+MODEL_EXCEEDANCE_SQL = "WITH " + sql.MERGED_LONG + ",\n" + _model_pieces_sql() + """,
+valued AS (
+    SELECT r.nslc, r.bin, r.period_min * pow(2, 0.0125 * r.bin) AS period_s, r.db FROM merged_long r
+),
+levels AS (
+    SELECT v.*, lo.a + lo.b * log10(v.period_s) AS low_db, hi.a + hi.b * log10(v.period_s) AS high_db
+    FROM valued v
+    """ + _MODEL_AT.format(m="lo", name="low", p="v.period_s") + """
+    """ + _MODEL_AT.format(m="hi", name="high", p="v.period_s") + """
+    WHERE v.period_s BETWEEN 0.1 AND 100000
+)
+SELECT nslc, bin, any_value(period_s) AS period_s, count(*) AS n,
+       count(*) FILTER (WHERE db > high_db) / count(*) AS frac_above_high,
+       count(*) FILTER (WHERE db < low_db) / count(*) AS frac_below_low
+FROM levels GROUP BY nslc, bin
+"""
