@@ -218,3 +218,55 @@ SELECT nslc, day,
        coalesce(max(s - prev_end) FILTER (WHERE prev_end IS NOT NULL AND s > prev_end) / 1e6, 0) AS longest_gap_s
 FROM marked GROUP BY nslc, day
 """
+
+DISPLAY_BOUND_SQL = "WITH " + sql.UNIQUE_SAMPLES + """
+SELECT nslc, least(greatest(2.5 * quantile_cont(abs(value), 0.98), 10.0), 200.0) AS bound FROM uniq GROUP BY nslc
+"""
+
+HALO_DAYS_SQL = "WITH " + sql.UNIQUE_SAMPLES + """,
+days AS (
+    SELECT nslc, ts_us, value, sampling_rate,
+           unnest(generate_series(CAST(make_timestamp(ts_us - CAST((86400 + 1800) * 1e6 AS BIGINT)) AS DATE) + 1,
+                                  CAST(make_timestamp(ts_us + CAST(1800 * 1e6 AS BIGINT)) AS DATE),
+                                  INTERVAL 1 DAY)) AS d
+    FROM uniq
+)
+SELECT nslc, CAST(d AS DATE) AS day, make_timestamp(ts_us) AS ts, sampling_rate, value FROM days
+"""
+
+LATEST_DAY_SAMPLES_SQL = "WITH " + sql.UNIQUE_SAMPLES + """,
+latest AS (SELECT CAST(max(timezone('UTC', start_ts)) AS DATE) AS d FROM records)
+SELECT nslc, make_timestamp(ts_us) AS ts, sampling_rate, value FROM uniq, latest
+WHERE make_timestamp(ts_us) BETWEEN CAST(latest.d AS TIMESTAMP) AND CAST(latest.d AS TIMESTAMP) + INTERVAL 1 DAY
+"""
+
+RECORD_SAMPLES_SQL = "WITH " + sql.VALID_RECORDS + """,
+one AS (
+    SELECT file_name, byte_offset, nslc, first_us, sampling_rate,
+           unnest(generate_series(0, len(samples) - 1)) AS i, unnest(samples) AS v
+    FROM valid
+)
+SELECT file_name, byte_offset, CAST(i AS INTEGER) AS i, nslc,
+       make_timestamp(first_us + CAST(floor(i * 1e6 / sampling_rate + 0.5) AS BIGINT)) AS ts,
+       (first_us + CAST(floor(i * 1e6 / sampling_rate + 0.5) AS BIGINT)) / 1e6 AS epoch_s, CAST(v AS DOUBLE) AS value
+FROM one
+"""
+
+DECIMATED_SQL = "WITH " + sql.UNIQUE_SAMPLES + """,
+daily AS (
+    SELECT nslc, CAST(make_timestamp(ts_us) AS DATE) AS day, ts_us, sampling_rate, value,
+           CASE WHEN lag(sampling_rate) OVER w IS NULL OR lag(sampling_rate) OVER w <> sampling_rate THEN 1 ELSE 0 END
+               AS new_run
+    FROM uniq WINDOW w AS (PARTITION BY nslc, CAST(make_timestamp(ts_us) AS DATE) ORDER BY ts_us)
+),
+runs AS (
+    SELECT *, sum(new_run) OVER (PARTITION BY nslc, day ORDER BY ts_us ROWS UNBOUNDED PRECEDING) AS run FROM daily
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY nslc, day, run ORDER BY ts_us) - 1 AS k,
+           CASE WHEN sampling_rate >= 100 THEN 4 WHEN sampling_rate >= 50 THEN 2 ELSE 1 END AS factor
+    FROM runs
+)
+SELECT nslc, day, make_timestamp(ts_us) AS ts, sampling_rate / factor AS sampling_rate, value
+FROM numbered WHERE k % factor = 0
+"""
