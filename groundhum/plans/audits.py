@@ -54,3 +54,86 @@ SELECT nslc, day, count(*) AS n_records, quantile_cont(lag_s, 0.5) AS p50_s, qua
        max(lag_s) AS max_s, count(*) FILTER (WHERE lag_s > 3600) AS n_late
 FROM lags GROUP BY nslc, day
 """
+
+RECORD_QUALITY_SQL = """
+WITH keyed AS (
+    SELECT *, network || '.' || station || '.' || location || '.' || channel AS nslc,
+           CAST(timezone('UTC', start_ts) AS DATE) AS day,
+           file_name || '@' || CAST(byte_offset AS VARCHAR) AS rec,
+           (samples IS NULL OR len(samples) = 0 OR len(samples) <> n OR sampling_rate IS NULL OR sampling_rate <= 0
+            OR quality IS NULL OR quality NOT IN ('D', 'R', 'Q', 'M')) AS invalid
+    FROM records
+),
+per_row AS (SELECT nslc, day, count(*) AS n_rows, count(DISTINCT rec) AS d FROM keyed GROUP BY nslc, day),
+distinct_recs AS (SELECT DISTINCT ON (rec) * FROM keyed),
+per_record AS (
+    SELECT nslc, day, count(*) FILTER (WHERE invalid) AS n_invalid,
+           count(*) FILTER (WHERE NOT invalid AND len(list_filter(samples, lambda x: x <> 0)) = 0) AS n_zero
+    FROM distinct_recs GROUP BY nslc, day
+),
+samples AS (
+    SELECT nslc, day, rec, epoch_us(start_ts) + CAST(floor(i * 1e6 / sampling_rate + 0.5) AS BIGINT) AS ts_us, v
+    FROM (SELECT nslc, day, rec, start_ts, sampling_rate, unnest(generate_series(0, len(samples) - 1)) AS i,
+                 unnest(samples) AS v
+          FROM distinct_recs WHERE NOT invalid)
+),
+per_ts AS (
+    SELECT nslc, ts_us, min(day) AS day, count(DISTINCT rec) AS recs, count(DISTINCT v) AS vals
+    FROM samples GROUP BY nslc, ts_us
+),
+multi AS (
+    SELECT nslc, day, count(*) FILTER (WHERE vals = 1) AS n_dup_ts, count(*) FILTER (WHERE vals >= 2) AS n_conflict_ts
+    FROM per_ts WHERE recs >= 2 GROUP BY nslc, day
+)
+SELECT p.nslc, p.day, p.n_rows, p.n_rows - p.d AS n_repeats, coalesce(r.n_invalid, 0) AS n_invalid,
+       coalesce(r.n_zero, 0) AS n_zero, coalesce(m.n_dup_ts, 0) AS n_dup_ts,
+       coalesce(m.n_conflict_ts, 0) AS n_conflict_ts
+FROM per_row p LEFT JOIN per_record r USING (nslc, day) LEFT JOIN multi m USING (nslc, day)
+"""
+
+CHANNEL_DAY_OVERVIEW_SQL = "WITH " + sql.UNIQUE_SAMPLES + """,
+days AS (SELECT nslc, day, min(start_ts) AS first_ts FROM valid GROUP BY nslc, day),
+resp AS (
+    SELECT network || '.' || station || '.' || location || '.' || channel AS nslc, valid_from, valid_to
+    FROM responses
+),
+status AS (
+    SELECT d.nslc, d.day, CASE WHEN EXISTS (
+        SELECT 1 FROM resp r WHERE r.nslc = d.nslc AND r.valid_from <= d.first_ts
+                                 AND (r.valid_to IS NULL OR r.valid_to > d.first_ts)) THEN 'ok' ELSE 'missing' END
+        AS response_status
+    FROM days d
+),
+intervals AS (
+    SELECT nslc, CAST(make_timestamp(ts_us) AS DATE) AS day, CAST(ts_us AS DOUBLE) AS s,
+           ts_us + 1e6 / sampling_rate AS e, value
+    FROM uniq
+),
+marked AS (
+    SELECT *, max(e) OVER (PARTITION BY nslc, day ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              AS prev_end,
+           CAST(epoch_us(CAST(day AS TIMESTAMP)) AS DOUBLE) + 86400e6 AS day_end
+    FROM intervals
+),
+per_day AS (
+    SELECT nslc, day, sum(greatest(least(e, day_end) - greatest(s, coalesce(prev_end, s)), 0)) / 1e6 / 86400
+           AS fraction, max(abs(value)) AS peak
+    FROM marked GROUP BY nslc, day
+),
+rms_days AS (
+    SELECT DISTINCT
+        regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^(\\d{4}-\\d{2}-\\d{2})_(.*)_([^_]+)_([^_]+)Hz\\.csv$', 2) AS nslc,
+        CAST(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^(\\d{4}-\\d{2}-\\d{2})_(.*)_([^_]+)_([^_]+)Hz\\.csv$', 1) AS DATE) AS day
+    FROM rms_csv
+),
+psd_days AS (
+    SELECT DISTINCT
+        regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^(\\d{4}-\\d{2}-\\d{2})_(.*)\\.npz$', 2) AS nslc,
+        CAST(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^(\\d{4}-\\d{2}-\\d{2})_(.*)\\.npz$', 1) AS DATE) AS day
+    FROM psd_npz
+)
+SELECT s.nslc, s.day, p.fraction, p.peak, s.response_status,
+       EXISTS (SELECT 1 FROM rms_days r WHERE r.nslc = s.nslc AND r.day = s.day) AS has_rms,
+       EXISTS (SELECT 1 FROM psd_days q WHERE q.nslc = s.nslc AND q.day = s.day) AS has_psd
+FROM status s LEFT JOIN per_day p USING (nslc, day)
+"""
