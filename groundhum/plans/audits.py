@@ -137,3 +137,41 @@ SELECT s.nslc, s.day, p.fraction, p.peak, s.response_status,
        EXISTS (SELECT 1 FROM psd_days q WHERE q.nslc = s.nslc AND q.day = s.day) AS has_psd
 FROM status s LEFT JOIN per_day p USING (nslc, day)
 """
+
+RESPONSE_COVERAGE_SQL = "WITH " + sql.VALID_RECORDS + """,
+days AS (SELECT nslc, day, min(start_ts) AS first_ts FROM valid GROUP BY nslc, day),
+resp AS (
+    SELECT network || '.' || station || '.' || location || '.' || channel AS nslc, source, valid_from, valid_to,
+           sensitivity
+    FROM responses
+),
+channels AS (
+    SELECT network || '.' || station || '.' || location || '.' || channel AS nslc FROM station_list
+    UNION SELECT nslc FROM days
+),
+missing AS (
+    SELECT d.nslc, count(*) AS missing_for_days FROM days d
+    WHERE NOT EXISTS (SELECT 1 FROM resp r WHERE r.nslc = d.nslc AND r.valid_from <= d.first_ts
+                                             AND (r.valid_to IS NULL OR r.valid_to > d.first_ts))
+    GROUP BY d.nslc
+),
+edges AS (
+    SELECT nslc, valid_from AS edge FROM resp WHERE source = 'site'
+    UNION SELECT nslc, valid_to FROM resp WHERE source = 'site' AND valid_to IS NOT NULL
+),
+changes AS (
+    SELECT d.nslc, count(*) AS epoch_change_days FROM days d
+    WHERE EXISTS (SELECT 1 FROM edges e WHERE e.nslc = d.nslc AND CAST(timezone('UTC', e.edge) AS DATE) = d.day
+                                         AND timezone('UTC', e.edge) <> CAST(d.day AS TIMESTAMP))
+    GROUP BY d.nslc
+),
+ratio AS (
+    SELECT s.nslc, max(c.sensitivity / s.sensitivity) AS sens_ratio
+    FROM resp s JOIN resp c ON c.nslc = s.nslc AND c.valid_from = s.valid_from
+    WHERE s.source = 'site' AND c.source = 'datacenter' GROUP BY s.nslc
+)
+SELECT c.nslc, c.nslc IN (SELECT nslc FROM days) AS has_data, c.nslc IN (SELECT nslc FROM resp) AS has_response,
+       coalesce(m.missing_for_days, 0) AS missing_for_days, coalesce(g.epoch_change_days, 0) AS epoch_change_days,
+       r.sens_ratio
+FROM channels c LEFT JOIN missing m USING (nslc) LEFT JOIN changes g USING (nslc) LEFT JOIN ratio r USING (nslc)
+"""

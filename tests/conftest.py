@@ -47,7 +47,7 @@ def duck(folder: str):
 
 
 def _norm(value):
-    if value is None:
+    if value is None or value is pd.NaT:
         return None
     if isinstance(value, float | np.floating):
         if math.isnan(value):
