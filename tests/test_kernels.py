@@ -132,3 +132,47 @@ def test_demean_taper_weights():
     y = K.demean_taper(np.full(100, 5.0) + np.arange(100) % 2, 0.05)
     assert y[0] == 0.0 and y[-1] == 0.0
     assert abs(np.mean(np.full(100, 5.0) + np.arange(100) % 2 - 5.5)) < 1e-12
+
+
+def _direct_filter(x, b, a):
+    """Plain difference-equation filter from rest, one sample at a time."""
+    y = np.zeros(len(x))
+    for n in range(len(x)):
+        acc = sum(b[k] * x[n - k] for k in range(len(b)) if n - k >= 0)
+        acc -= sum(a[k] * y[n - k] for k in range(1, len(a)) if n - k >= 0)
+        y[n] = acc / a[0]
+    return y
+
+
+def test_bandpass_equals_difference_equation():
+    rate = 20.0
+    x = np.random.default_rng(11).normal(size=1500)
+    zeros, poles, gain = K.butterworth_zpk(1.0, 4.0, rate)
+    y = x.copy()
+    for b, p1, p2 in K._pair_sections(zeros, poles, gain):
+        den = np.real(np.poly([p1, p2])) if p2 is not None else np.real(np.poly([p1]))
+        y = _direct_filter(y, np.real(b[: len(den)]), den)
+    assert np.max(np.abs(K.bandpass(x, rate, 1.0, 4.0) - y)) < 1e-9
+
+
+def test_welch_equals_explicit_dft():
+    rate = 10.0
+    x = np.random.default_rng(12).normal(size=256) + 0.01 * np.arange(256)
+    freqs, power = K.welch_power(x, rate)
+    nfft = 64
+    w = K.half_cosine_taper(nfft, 0.1)
+    t = np.arange(nfft)
+    k = np.arange(nfft // 2 + 1)
+    dft = np.exp(-2j * np.pi * np.outer(k, t) / nfft)
+    acc = np.zeros(k.size)
+    starts = range(0, 256 - nfft + 1, nfft // 4)
+    for s0 in starts:
+        seg = x[s0: s0 + nfft]
+        slope, intercept = np.polyfit(t, seg, 1)
+        spec = dft @ ((seg - (slope * t + intercept)) * w)
+        p = 2 * np.abs(spec) ** 2 / (rate * np.sum(w * w))
+        p[-1] /= 2
+        acc += p
+    want = acc / len(starts)
+    assert np.allclose(freqs, k[1:] * rate / nfft)
+    assert np.allclose(power, want[1:], rtol=1e-9)
