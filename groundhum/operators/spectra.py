@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from groundhum.functions import ids
 from groundhum.operators import series
+from groundhum.session import small_join
 from groundhum.sources import psd_store
 
 DB_MIN, DB_MAX, DB_STEP = -200.0, 100.0, 0.25  # dB histogram range and bin width
@@ -150,9 +151,9 @@ def spectral_axis(pcts: DataFrame, channels: DataFrame) -> DataFrame:
     """Percentile points on the axis of each channel's figure (frequency or period).
 
     ``channels`` has one row per nslc with ``freqmin`` and ``freqmax``; it is
-    small (one row per catalog channel) and broadcast.
+    broadcast once its size is checked.
     """
-    joined = pcts.join(F.broadcast(channels.select("nslc", "freqmin", "freqmax")), "nslc")
+    joined = small_join(pcts, channels.select("nslc", "freqmin", "freqmax"), "nslc")
     fmin_, fmax_ = F.col("freqmin"), F.col("freqmax")
     freq_axis = fmax_ > F.lit(1.0)
     x = F.when(freq_axis, F.col("freq_hz")).otherwise(F.col("period_s"))

@@ -142,7 +142,7 @@ def catalog_page(catalog: DataFrame, first: int, count: int) -> DataFrame:
         raise ValueError("first must be >= 1 and count >= 0")
     stations = catalog.select("network", "station").distinct()
     page = stations.orderBy("network", "station").offset(first - 1).limit(count)
-    # the page is at most ``count`` rows, so numbering it in one task is safe
+    # the page is at most ``count`` rows, so numbering and broadcasting it is safe
     numbered = page.withColumn("position", (F.row_number().over(
         Window.orderBy("network", "station")) + first - 1).cast("int"))
     lines = catalog.select("network", "station", "location", "channel", "tag").distinct()
