@@ -404,3 +404,29 @@ SELECT nslc, bin, any_value(period_s) AS period_s, count(*) AS n,
        count(*) FILTER (WHERE db < low_db) / count(*) AS frac_below_low
 FROM levels GROUP BY nslc, bin
 """
+
+REPORT_RMS_PANEL_SQL = "WITH " + sql.RMS_ROWS + ", " + sql.MERGED_PSD + """,
+q AS (SELECT nslc, day, fmin, fmax, quantile_cont(rms, 0.999) AS q FROM rms_rows WHERE rms IS NOT NULL GROUP BY ALL),
+clipped AS (
+    SELECT r.nslc, r.day, r.fmin, r.fmax, r.ts_us,
+           CASE WHEN r.rms IS NULL THEN NULL ELSE least(greatest(r.rms, 0.0), q.q) END AS rms
+    FROM rms_rows r LEFT JOIN q USING (nslc, day, fmin, fmax)
+),
+picked AS (
+    SELECT *, row_number() OVER (PARTITION BY nslc, fmin, fmax, ts_us ORDER BY
+        CASE WHEN CAST(make_timestamp(ts_us) AS DATE) = day THEN 0 ELSE 1 END, rms DESC NULLS LAST) AS pick
+    FROM clipped
+),
+span AS (
+    SELECT nslc, epoch_us(min(seg_start)) AS first_us,
+           epoch_us(max(seg_start)) + CAST(round(arg_max(step_s, seg_start) * 1e6) AS BIGINT) AS last_us
+    FROM merged GROUP BY nslc
+),
+cut AS (
+    SELECT p.* FROM picked p JOIN span s USING (nslc)
+    WHERE p.pick = 1 AND p.fmin = 2.0 AND p.fmax = 6.0 AND p.ts_us BETWEEN s.first_us AND s.last_us
+)
+SELECT nslc, fmin, fmax, row_number() OVER (PARTITION BY nslc, fmin, fmax ORDER BY ts_us) AS seq,
+       make_timestamp(ts_us) AS ts, 'nm' AS display_unit, rms * 1e9 AS value
+FROM cut
+"""
