@@ -50,3 +50,50 @@ def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float, bucket_
         F.max(F.when((first <= F.col("_hi")) & (F.col("_hi") < F.col("_cum")), F.col("_v"))).alias("_vhi"),
         F.first("_frac").alias("_frac"), F.first("_n").alias("n"))
     return picked.select(*keys, (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("q"), "n")
+
+
+def exact_quantile_guided(df: DataFrame, keys: list[str], value: str, q: float, accuracy: int = 10_000,
+                          max_rows: int | None = None) -> DataFrame:
+    """Exact linearly interpolated quantile ``q`` of non-NULL ``value`` per key, for any value scale.
+
+    A first pass takes ``percentile_approx`` bounds a few rank errors either
+    side of ``q`` (a mergeable sketch per key, so map-side combined).  The
+    sketch's rank guarantee puts the wanted order statistics between the
+    bounds; the second pass counts the values below the lower bound and
+    ranks only the values between the bounds, about ``6 n / accuracy`` per
+    key.  Keys too small for the sketch's rank margin fall back to the plain
+    exact aggregate.  Returns ``keys``, ``q`` and ``n``.
+    """
+    keys = list(keys)
+    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    margin = 3.0 / accuracy
+    lo_p, hi_p = max(q - margin, 0.0), min(q + margin, 1.0)
+    bounds = vals.groupBy(*keys).agg(
+        F.count("*").alias("_n"),
+        F.percentile_approx("_v", [lo_p, hi_p], accuracy).alias("_b"))
+    bounds = bounds.select(*keys, "_n", F.when(F.lit(lo_p) == 0.0, F.lit(None)).otherwise(F.col("_b")[0]).alias("_lo"),
+                           F.when(F.lit(hi_p) == 1.0, F.lit(None)).otherwise(F.col("_b")[1]).alias("_hi"))
+    joined = (small_join(vals, bounds, keys) if max_rows is None else small_join(vals, bounds, keys, max_rows=max_rows))
+    below = F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo"))
+    inside = ((F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo")))
+              & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))))
+    under = joined.where(below).groupBy(*keys).agg(F.count("*").alias("_under"))
+    window_vals = joined.where(inside).groupBy(*keys, "_v").agg(F.count("*").alias("_c"), F.first("_n").alias("_n"))
+    running = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (window_vals.join(under, keys, "left")
+              .withColumn("_cum", F.coalesce(F.col("_under"), F.lit(0)) + F.sum("_c").over(running)))
+    pos = F.lit(float(q)) * (F.col("_n") - F.lit(1))
+    lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
+    first = F.col("_cum") - F.col("_c")
+    picked = ranked.groupBy(*keys).agg(
+        F.max(F.when((first <= lo_rank) & (lo_rank < F.col("_cum")), F.col("_v"))).alias("_vlo"),
+        F.max(F.when((first <= hi_rank) & (hi_rank < F.col("_cum")), F.col("_v"))).alias("_vhi"),
+        F.first(pos - F.floor(pos)).alias("_frac"), F.first("_n").alias("n"))
+    found = picked.where(F.col("_vlo").isNotNull() & F.col("_vhi").isNotNull()).select(
+        *keys, (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("q"), "n")
+    # a key whose order statistics fall outside the bounds has fewer values than the sketch's
+    # rank margin can cover; such small keys take the plain exact aggregate
+    missed = picked.where(F.col("_vlo").isNull() | F.col("_vhi").isNull()).select(*keys)
+    plain = (vals.join(missed, keys, "left_semi").groupBy(*keys)
+             .agg(F.percentile("_v", F.lit(float(q))).alias("q"), F.count("*").alias("n")))
+    return found.unionByName(plain)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundhum.operators import series
+from groundhum.operators import quantiles, series
 
 BAND = ["nslc", "fmin", "fmax"]
 
@@ -75,11 +75,18 @@ def stride(rows: DataFrame, step: int, offset: int = 0) -> DataFrame:
 
 
 def robust_ranges(scaled: DataFrame, value: str = "value") -> DataFrame:
-    """Display bounds per channel and band: max(q90(1.5 v), 1) and 1.05 max|v|."""
+    """Display bounds per channel and band: max(q90(1.5 v), 1) and 1.05 max|v|.
+
+    A channel's whole history feeds its bounds, so the exact q90 comes from
+    the sketch-guided selection rather than from one group holding every
+    value.
+    """
     v = F.col(value)
-    return (scaled.where(v.isNotNull()).groupBy(*BAND)
-            .agg(F.percentile(F.lit(1.5) * v, F.lit(0.9)).alias("_q90"), F.max(F.abs(v)).alias("_peak"))
-            .select(*BAND, F.greatest(F.col("_q90"), F.lit(1.0)).alias("ylim_q90"),
+    present = scaled.where(v.isNotNull()).select(*BAND, (F.lit(1.5) * v).alias("_x"), F.abs(v).alias("_a"))
+    q90 = quantiles.exact_quantile_guided(present, BAND, "_x", 0.9)
+    peak = present.groupBy(*BAND).agg(F.max("_a").alias("_peak"))
+    return (q90.join(peak, BAND)
+            .select(*BAND, F.greatest(F.col("q"), F.lit(1.0)).alias("ylim_q90"),
                     (F.lit(1.05) * F.col("_peak")).alias("ylim_peak")))
 
 

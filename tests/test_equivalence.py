@@ -64,3 +64,18 @@ def test_period_bins_in_sql_equal_the_fused_kernel(spark, small_dir):
     for key, (db, n) in b.items():
         assert a[key][1] == n
         assert a[key][0] == pytest.approx(db, rel=1e-9, abs=1e-9)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("q", [0.0, 0.5, 0.9, 0.98, 1.0])
+@pytest.mark.parametrize("acc", [50, 10_000])
+def test_guided_quantile_equals_percentile(spark, scale, q, acc):
+    from groundhum.plans import history
+    rows = history.load_rms_history(spark, data_dir(scale))
+    fast = {(r.nslc, r.fmin): r.q for r in
+            quantiles.exact_quantile_guided(rows, ["nslc", "fmin"], "rms", q, accuracy=acc).collect()}
+    plain = {(r.nslc, r.fmin): r.q for r in
+             rows.where(F.col("rms").isNotNull()).groupBy("nslc", "fmin").agg(F.percentile("rms", q).alias("q")).collect()}
+    assert fast.keys() == plain.keys()
+    for key in plain:
+        assert fast[key] == pytest.approx(plain[key], rel=1e-12)
