@@ -63,7 +63,7 @@ def trace_index(spark: SparkSession, root: str) -> DataFrame:
         F.timestamp_micros(F.max("last_us")).alias("last_ts"),
         F.sum("n_samples").cast("bigint").alias("n_samples"),
         F.count("*").alias("n_records"),
-        F.count_distinct("source").cast("int").alias("n_sources"))
+        F.size(F.collect_set("source")).cast("int").alias("n_sources"))
 
 
 def prefer_source(spark: SparkSession, root: str) -> DataFrame:

@@ -56,7 +56,9 @@ def record_facts(records: DataFrame) -> DataFrame:
     """One slim row per distinct valid record: keys, times, rate, source, arrival and sample count.
 
     Copies are dropped after the sample arrays are reduced to a count, so the
-    deduplication shuffles only these few columns.
+    deduplication shuffles only these few columns.  The rows are hash
+    partitioned by (nslc, day), which also serves the per channel-day
+    groupings that follow, so they need no further shuffle.
     """
     slim = valid_records(records).select(
         "nslc", "day", "file_name", "byte_offset", "source", "start_ts", "sampling_rate", "n", "received_ts",
@@ -64,7 +66,7 @@ def record_facts(records: DataFrame) -> DataFrame:
         F.coalesce(F.forall("samples", lambda x: x == 0), F.lit(False)).alias("all_zero"))
     last = ids.micros("start_ts") + ids.sample_offset_us(F.col("n_samples") - 1, "sampling_rate")
     return (slim.withColumn("first_us", ids.micros("start_ts")).withColumn("last_us", last)
-            .dropDuplicates(["file_name", "byte_offset"]))
+            .repartition("nslc", "day").dropDuplicates(["nslc", "day", "file_name", "byte_offset"]))
 
 
 def blocks(records: DataFrame, distinct: bool = True) -> DataFrame:
