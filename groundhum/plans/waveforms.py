@@ -270,3 +270,9 @@ numbered AS (
 SELECT nslc, day, make_timestamp(ts_us) AS ts, sampling_rate / factor AS sampling_rate, value
 FROM numbered WHERE k % factor = 0
 """
+
+STORED_BLOCKS_SQL = "WITH " + sql.VALID_RECORDS + """
+SELECT file_name, byte_offset, nslc, day, 'COUNTS' AS unit, source, start_ts, sampling_rate, n,
+       list_transform(samples, lambda x: CAST(x AS DOUBLE)) AS samples
+FROM valid
+"""
