@@ -107,15 +107,16 @@ def meeting_keys(prints: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _classes(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and class (null if empty) of every document."""
+    """doc_id, copy (a hash of the text), n_shingles and class (null if empty) of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
             prints, firsts = shingle_sets(batch["text"])
             ids = class_ids(prints, firsts)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.diff(firsts)), pa.array(ids.view(np.int64), mask=ids == 0)],
-                ["doc_id", "n_shingles", "class"])
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, class long")
+                [batch["doc_id"], batch["copy"], pa.array(np.diff(firsts)), pa.array(ids.view(np.int64), mask=ids == 0)],
+                ["doc_id", "copy", "n_shingles", "class"])
+    return (docs.withColumn("copy", F.xxhash64("text"))
+            .mapInArrow(run, "doc_id long, copy long, n_shingles long, class long"))
 
 
 def _meetings(docs: DataFrame) -> DataFrame:
@@ -176,13 +177,7 @@ def _linked(pairs: DataFrame, sizes: DataFrame, fragments: DataFrame) -> DataFra
             .where("100 * shared >= 80 * (n_a + n_b - shared)").select("a", "b"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_shingles and component_id, the smallest doc_id reachable by links.
-
-    Texts without words (or null) have no shingles and stand alone.  Repeated
-    rows give repeated results; a null doc_id never names a component that has
-    another id.
-    """
+def _components(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     documents = stored(_classes(docs), "classes")
     sizes = documents.where("class is not null").groupBy("class").agg(F.min("n_shingles").alias("n_shingles"),
@@ -210,7 +205,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "component", F.coalesce("component", "class"))
     lowest = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(lowest, "component", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "copy", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row per document: doc_id, n_shingles and component_id, the smallest doc_id reachable by links.
+
+    Texts without words (or null) have no shingles and stand alone.  Repeated
+    rows give repeated results; a null doc_id never names a component that has
+    another id.
+    """
+    return _components(docs).drop("copy")
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The documents whose id names their component, and those without an id, with all columns."""
+    copy = F.xxhash64(F.col("text").cast("string"))
+    gone = (_components(docs).where("doc_id <> component_id")
+            .select(F.col("doc_id").alias("gone_id"), F.col("copy").alias("gone_copy")).distinct())
+    return docs.join(gone, (docs["doc_id"] == gone["gone_id"]) & (copy == gone["gone_copy"]), "left_anti")
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:
