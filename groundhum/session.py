@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,19 +58,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint folder for intermediate tables of one run."""
-    base = checkpoint_dir(spark)
-    path = os.path.join(base, f"{name}-{os.getpid()}-{next(_counter)}")
-    return path
+    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def _count():
-    i = 0
-    while True:
-        i += 1
-        yield i
-
-
-_counter = _count()
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new table in the checkpoint folder and read back, which cuts its lineage."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def small_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
