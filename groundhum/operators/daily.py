@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundhum.operators import kernels as K
+from groundhum.session import small_join
 from groundhum.sources import records as rec
 
 US = 1_000_000
@@ -67,18 +68,20 @@ def window_blocks(records: DataFrame, halo_s: int | None) -> DataFrame:
 
 
 def response_work(resolved: DataFrame) -> DataFrame:
-    """Work rows ``(nslc, day, response)`` with the response as JSON, NULL when missing."""
-    payload = F.when(F.col("status") == "ok", F.to_json(F.struct("input_unit", "stages")))
+    """Work rows ``(nslc, day, response)`` with the response as JSON, NULL when missing or in an unknown unit."""
+    known = F.upper("input_unit").isin(*sorted({unit for unit, _ in K._UNIT_POWER}))
+    payload = F.when((F.col("status") == "ok") & known, F.to_json(F.struct("input_unit", "stages")))
     return resolved.select("nslc", "day", payload.alias("response"))
 
 
 def run_per_day(blocks: DataFrame, work: DataFrame, kernel, schema: str) -> DataFrame:
     """Cogroups blocks and work rows on ``(nslc, day)`` and applies ``kernel(blocks, work)``.
 
-    Only channel-days present in ``work`` produce output; the work table is
-    one row per channel-day, so this is one shuffle of blocks.
+    Only channel-days present in ``work`` produce output, so blocks of other
+    channel-days are dropped before the one shuffle of blocks.
     """
-    left = blocks.select(*BLOCK_FIELDS).groupBy("nslc", "day")
+    wanted = small_join(blocks.select(*BLOCK_FIELDS), work.select("nslc", "day").distinct(), ["nslc", "day"], "left_semi")
+    left = wanted.select(*BLOCK_FIELDS).groupBy("nslc", "day")
     right = work.groupBy("nslc", "day")
     return left.cogroup(right).applyInPandas(kernel, schema)
 
@@ -124,9 +127,6 @@ def _job(work: pd.DataFrame):
     return job["nslc"], job["day"], params, response
 
 
-ERROR_SCHEMA = "nslc string, day date, error string"
-
-
 # remove_response -------------------------------------------------------------
 
 MOTION_SCHEMA = "nslc string, day date, unit string, sampling_rate double, ts_us array<bigint>, value array<double>"
@@ -378,33 +378,31 @@ def preview_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
         if ts_d.size == 0:
             continue
         factor = 4 if rate >= 100 else 2 if rate >= 50 else 1
-        rows.append((nslc, day, rate / factor, ts_d[::factor].tolist(), (y_d[::factor] * params["scale"]).tolist()))
+        rows.append((nslc, day, rate / factor, ts_d[::factor], y_d[::factor] * params["scale"]))
     if not rows:
         return _empty(PREVIEW_SCHEMA)
     return pd.DataFrame(rows, columns=_schema_names(PREVIEW_SCHEMA))
 
 
-def filter_preview(fmin: float, fmax: float):
-    """Kernel for one output day: merge packed pieces, fill gaps, band-pass from rest, keep the day.
+def filter_preview(fmin: float, fmax: float, settle_us: int):
+    """Kernel for one output day of a channel's merged series.
 
-    Days without their own piece (only a neighbour's tail) produce nothing.
+    The pieces hold the day's samples, those of the ``settle_us`` before it,
+    and the nearest sample on either side, so gaps are filled as in the whole
+    series, on its one grid, even when the day itself has no sample.
     """
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        if pdf.empty or not pdf["own"].any():
-            return _empty(PREVIEW_SCHEMA)
         nslc, day, rate = pdf["nslc"].iloc[0], pdf["out_day"].iloc[0], float(pdf["sampling_rate"].iloc[0])
+        if fmin > rate / 2:
+            return _empty(PREVIEW_SCHEMA)
         ts = np.concatenate([np.asarray(v, dtype=np.int64) for v in pdf["ts_us"]])
         x = np.concatenate([np.asarray(v, dtype=np.float64) for v in pdf["value"]])
-        order = np.argsort(ts, kind="stable")
-        ts, x = ts[order], x[order]
-        if ts.size == 0 or fmin > rate / 2:
-            return _empty(PREVIEW_SCHEMA)
-        ts, x, _ = K.fill_regular(ts, x, rate)
-        y = K.bandpass(x, rate, fmin, fmax)
+        ts, once = np.unique(ts, return_index=True)
+        ts, x, _ = K.fill_regular(ts, x[once], rate, anchor_us=int(pdf["anchor_us"].max()))
         d0 = day_micros(day)
-        keep = (ts >= d0) & (ts < d0 + DAY_US)
-        return pd.DataFrame([(nslc, day, rate, ts[keep].tolist(), y[keep].tolist())],
-                            columns=_schema_names(PREVIEW_SCHEMA))
+        used = (ts >= d0 - settle_us) & (ts < d0 + DAY_US)
+        ts, y = ts[used], K.bandpass(x[used], rate, fmin, fmax)
+        return pd.DataFrame([(nslc, day, rate, ts[ts >= d0], y[ts >= d0])], columns=_schema_names(PREVIEW_SCHEMA))
     return run
 
 
@@ -419,10 +417,6 @@ def with_ts(df: DataFrame, name: str = "ts", source: str = "ts_us") -> DataFrame
     return df.withColumn(name, F.timestamp_micros(F.col(source))).drop(source)
 
 
-def params_column(params: dict):
-    return F.lit(json.dumps(params))
-
-
 def seg_start(df: DataFrame) -> DataFrame:
     return df.withColumn("seg_start", F.timestamp_micros("seg_start_us")).drop("seg_start_us")
 

@@ -73,11 +73,13 @@ def assemble_slice(starts_us, rates, blocks, ranks, lo_us=None, hi_us=None, uniq
     return ts[first], val[first], rate[first]
 
 
-def fill_regular(ts_us: np.ndarray, values: np.ndarray, rate: float, max_gap_s=None):
+def fill_regular(ts_us: np.ndarray, values: np.ndarray, rate: float, max_gap_s=None, anchor_us: int | None = None):
     """One regular series from samples of one rate, sorted by time.
 
-    The grid is anchored at the first sample with step 1 / rate; samples are
-    snapped to the nearest grid point.  Points that collect differing values
+    Samples of one time with differing values are dropped first.  The grid is
+    anchored at the first sample that remains, or at ``anchor_us``, with step
+    1 / rate; samples are snapped to the nearest grid point.  Points that
+    collect differing values
     are dropped and become part of a gap; missing points are interpolated on
     a straight line between their neighbours.  Returns ``(ts_us, values,
     filled)``.
@@ -87,7 +89,15 @@ def fill_regular(ts_us: np.ndarray, values: np.ndarray, rate: float, max_gap_s=N
     order = np.argsort(ts_us, kind="stable") if np.any(np.diff(ts_us) < 0) else None
     if order is not None:
         ts_us, values = ts_us[order], values[order]
-    t0 = int(ts_us[0])
+    repeated = np.flatnonzero(np.diff(ts_us) == 0)
+    if repeated.size:
+        first = np.concatenate(([True], np.diff(ts_us) != 0))
+        at = np.flatnonzero(first)
+        agree = np.minimum.reduceat(values, at) == np.maximum.reduceat(values, at)
+        ts_us, values = ts_us[at][agree], values[at][agree]
+        if ts_us.size == 0:
+            return ts_us, values.astype(np.float64), np.zeros(0, dtype=bool)
+    t0 = int(ts_us[0]) if anchor_us is None else anchor_us
     g = np.floor((ts_us - t0) * rate / 1e6 + 0.5).astype(np.int64)
     starts = np.ones(g.size, dtype=bool)
     starts[1:] = g[1:] != g[:-1]

@@ -9,6 +9,8 @@ and :func:`record_facts`, which drop repeated deliveries.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,3 +132,15 @@ def split_overlapping(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
     marked = small_join(valid, keys, ["file_name", "byte_offset"], "left")
     return (marked.where(F.col("_overlaps").isNull()).drop("_overlaps"),
             marked.where(F.col("_overlaps")).drop("_overlaps"))
+
+
+def near_days(records: DataFrame, first, last) -> DataFrame:
+    """Records that can reach into the UTC days ``first`` to ``last`` or their halos.
+
+    The limits are literals on the stored start time, so the scan skips all
+    other row groups.  A record is taken to last less than a day.
+    """
+    if first is None:
+        return records.where(F.lit(False))
+    return records.where((F.col("start_ts") >= F.lit(first - dt.timedelta(days=2)).cast("timestamp"))
+                         & (F.col("start_ts") < F.lit(last + dt.timedelta(days=2)).cast("timestamp")))

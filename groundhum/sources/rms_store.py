@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 
 from groundhum.functions import ids
 from groundhum.operators import series
+from groundhum.session import small_join, stored
+from groundhum.sources import tables
 
 KEY_COLUMNS = ["nslc", "day", "fmin", "fmax", "unit", "window_s"]
 
@@ -108,23 +110,49 @@ STORE_SCHEMA = T.StructType([
 STORE_PARTITIONS = ["day", "nslc", "band_key"]
 
 
-def write_rms_store(rms: DataFrame, root: str) -> None:
+RUN_KEYS = ["unit", "fmin", "fmax", "window_s"]
+
+
+def write_rms_store(rms: DataFrame, root: str, runs: DataFrame | None = None) -> None:
     """Parquet RMS store partitioned by day, channel and band key (``2.0_6.0Hz``).
 
-    Dynamic overwrite replaces exactly the (day, channel, band) partitions
-    present in ``rms``: a rerun of some channel-days leaves every other
-    channel and band of the same day untouched.  Unit, exact band and window
-    are columns, so stored rows carry all their keys.
+    A run is a channel-day with a unit, an exact band and a window.  The runs
+    in ``rms`` replace the same ones in the store; other units, bands and
+    windows stay, whether they share a partition or not.  Stored rows of
+    unknown unit (imported exports) give way to any run of their band.
+    ``runs`` names what was computed, so that a run without rows clears what
+    the store held; a partition left empty keeps one row without a time, which
+    readers never see.
     """
-    staged = rms.withColumn("band_key", ids.band_key("fmin", "fmax")) if "band_key" not in rms.columns else rms
+    spark = rms.sparkSession
     cols = [f.name for f in STORE_SCHEMA.fields]
-    (staged.select(*cols).repartition(*STORE_PARTITIONS).sortWithinPartitions("ts")
+    keyed = lambda df: df if "band_key" in df.columns else df.withColumn("band_key", ids.band_key("fmin", "fmax"))
+    held = tables.read_if_present(spark, root, STORE_SCHEMA)
+    if held is None:
+        new = keyed(rms).select(*cols)
+    else:
+        new = stored(keyed(rms).select(*cols), "rms-new")
+        replaced = new.select(*STORE_PARTITIONS, *RUN_KEYS).distinct()
+        if runs is not None:
+            replaced = replaced.unionByName(keyed(runs.select("nslc", "day", *RUN_KEYS).distinct())
+                                            .select(*STORE_PARTITIONS, *RUN_KEYS)).distinct()
+        replaced = stored(replaced, "rms-runs")
+        touched = replaced.select(*STORE_PARTITIONS).distinct()
+        others = (small_join(held.where("ts is not null"), touched, STORE_PARTITIONS, "left_semi").select(*cols)
+                  .alias("held"))
+        match = " AND ".join([*(f"held.{c} = run.{c}" for c in STORE_PARTITIONS),
+                              "(held.unit IS NULL OR " + " AND ".join(f"held.{c} <=> run.{c}" for c in RUN_KEYS) + ")"])
+        kept = stored(others.join(replaced.alias("run"), F.expr(match), "left_anti").select(*cols), "rms-kept")
+        new = new.unionByName(kept)
+        empty = touched.join(new.select(*STORE_PARTITIONS).distinct(), STORE_PARTITIONS, "left_anti")
+        new = new.unionByName(empty, allowMissingColumns=True)
+    (new.select(*cols).repartition(*STORE_PARTITIONS).sortWithinPartitions("ts")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*STORE_PARTITIONS).parquet(root))
 
 
 def read_rms_store(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(STORE_SCHEMA).parquet(root)
+    return spark.read.schema(STORE_SCHEMA).parquet(root).where("ts is not null")
 
 
 def store_rows_from_exports(rms_csv: DataFrame, unit: str | None = None, window_s: int | None = None) -> DataFrame:

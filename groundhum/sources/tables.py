@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 TABLES = ("station_list", "responses", "records", "rms_csv", "psd_npz", "run_requests")
 
@@ -18,3 +20,12 @@ TABLES = ("station_list", "responses", "records", "rms_csv", "psd_npz", "run_req
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` stored under ``root``."""
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+
+
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None before anything was written there."""
+    try:
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(path)
+    except AnalysisException:
+        return None

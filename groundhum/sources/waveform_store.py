@@ -53,6 +53,7 @@ def read(spark: SparkSession, root: str, selector: str | None = None, first_day=
 
 
 def write_quarantine(bad: DataFrame, root: str) -> None:
-    """Writes refused records whole, with their reason, partitioned by UTC day of their start."""
-    (bad.withColumn("day", F.to_date("start_ts")).repartition("day")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(root))
+    """Writes refused records whole, with their reason, partitioned by UTC day of their start and by channel."""
+    channel = F.concat_ws(".", "network", "station", "location", "channel")
+    (bad.withColumn("day", F.to_date("start_ts")).withColumn("nslc", channel).repartition("day", "nslc")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "nslc").parquet(root))

@@ -13,7 +13,7 @@ from groundhum.operators import kernels as K
 from groundhum.plans import audits, catalog, history, products, signals, waveforms
 from groundhum.sources import rms_store, tables
 
-from conftest import data_dir
+from row_comparison import data_dir
 
 GRID = [0.05, 0.5, 1.0, 5.0, 20.0]
 

@@ -8,7 +8,7 @@ from groundhum.operators import quantiles, samples
 from groundhum.sources import tables
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from row_comparison import data_dir
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
