@@ -74,7 +74,8 @@ def meet(sent: DataFrame, types: dict[str, type],
             order = np.argsort(columns[0], kind="stable")
             yield from together(*(c[order] for c in columns))
 
-    return sent.repartition("part").mapInArrow(run, schema)
+    # a stated number, so that small partitions are not joined into large ones
+    return sent.repartition(parts_of(sent) // 4, "part").mapInArrow(run, schema)
 
 
 def parts_of(df: DataFrame) -> int:
