@@ -3,12 +3,15 @@
 The global order of shingles is the order of their fingerprints, and it is cut
 into fragments.  Two sets that differ in d shingles disagree in at most d
 fragments, so among the first d + 1 filled ones they share one whole; documents
-meet on these fragments.  Larger sets have more fragments, at a number that
+meet on these fragments.  Large sets use some more than d + 1 and in return skip
+their most crowded meetings, so a passage that many documents quote does not
+bring all of them together.  Larger sets have more fragments, at a number that
 leaves enough of them filled (the chance of too few is below one in 10^9 for a
 document, and nil below 32 shingles, where each shingle is its own fragment).
 
-For the pairs that met, the partial overlaps of the fragments are counted
-separately and summed.  Equal sets are one class and never paired.  In a group
+A parity bitmap of each set gives a lower bound for how much two sets differ and
+rules out most pairs that met.  For the others, the partial overlaps of the
+fragments are counted separately and summed.  Equal sets are one class and never paired.  In a group
 that met, every class is first compared with one centre.  Only where members
 still lie in different components are the other pairs compared, so a large
 group of near copies costs one comparison each and no link is lost.
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groundhum.llm.components import connected_components
@@ -31,6 +34,8 @@ from groundhum.sources.tables import table
 
 SHINGLE = 5
 FRAGMENTS = 8  # of the order, for counting overlaps
+SPARING = 128  # sets from this size on can skip a 24th of their size in meetings
+BITMAP = 1024
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +94,7 @@ def meeting_keys(prints: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np
         place = np.repeat(firsts[:-1][member] - np.cumsum(counts) + counts, counts) + np.arange(len(doc))
         values = prints[place]
         top = 2 << level
-        count = top // 2 if level < 7 else top * 7 // 20
+        count = top // 2 if level < 7 else top * 9 // 20
         cut = values if not level else (values >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
         new = np.ones(len(doc), bool)
         new[1:] = (doc[1:] != doc[:-1]) | (cut[1:] != cut[:-1])
@@ -98,7 +103,7 @@ def meeting_keys(prints: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np
         doc = doc[begin]
         rank = np.arange(len(doc)) - np.searchsorted(doc, doc)
         largest = counts * 5 // 4 if not level else np.minimum(counts * 5 // 4, top - 1)
-        used = rank <= ((counts + largest) // 9)[doc]
+        used = rank <= ((counts + largest) // 9 + np.where(counts < SPARING, 0, counts // 6))[doc]
         keys.append(mix(content[used] * np.uint64(0x9E3779B97F4A7C15) + cut[begin][used]))
         rows.append(member[doc[used]])
     if not keys:
@@ -106,21 +111,31 @@ def meeting_keys(prints: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np
     return np.concatenate(keys), np.concatenate(rows)
 
 
+def parity_bitmaps(prints: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """For each row, which of 1024 cells an odd number of its shingles falls into, as 16 numbers."""
+    rows = len(firsts) - 1
+    cell = np.repeat(np.arange(rows), np.diff(firsts)) * BITMAP + (prints >> np.uint64(54)).astype(np.int64)
+    odd = (np.bincount(cell, minlength=rows * BITMAP) & 1).astype(np.uint8)
+    return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * (BITMAP // 64)),
+                                    pa.array(np.packbits(odd).view(np.int64)))
+
+
 def _classes(docs: DataFrame) -> DataFrame:
-    """doc_id, copy (a hash of the text), n_shingles and class (null if empty) of every document."""
+    """doc_id, copy (a hash of the text), n_shingles, class (null if empty) and bitmap of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
             prints, firsts = shingle_sets(batch["text"])
             ids = class_ids(prints, firsts)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["copy"], pa.array(np.diff(firsts)), pa.array(ids.view(np.int64), mask=ids == 0)],
-                ["doc_id", "copy", "n_shingles", "class"])
+                [batch["doc_id"], batch["copy"], pa.array(np.diff(firsts)), pa.array(ids.view(np.int64), mask=ids == 0),
+                 parity_bitmaps(prints, firsts)],
+                ["doc_id", "copy", "n_shingles", "class", "bitmap"])
     return (docs.withColumn("copy", F.xxhash64("text"))
-            .mapInArrow(run, "doc_id long, copy long, n_shingles long, class long"))
+            .mapInArrow(run, "doc_id long, copy long, n_shingles long, class long, bitmap array<long>"))
 
 
 def _meetings(docs: DataFrame) -> DataFrame:
-    """Keys that several classes share: key, class, and one of the classes as the centre."""
+    """Keys that several classes share: key, class, and how many classes meet there."""
     parts = parts_of(docs)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,13 +154,12 @@ def _meetings(docs: DataFrame) -> DataFrame:
         keys, classes = keys[new], classes[new]
         first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
         size = np.diff(np.append(first, len(keys)))
-        shared = np.repeat(size > 1, size)
-        centre = np.repeat(classes[first], size)
-        yield pa.RecordBatch.from_arrays([pa.array(c[shared].view(np.int64)) for c in (keys, classes, centre)],
-                                         ["key", "class", "centre"])
+        size = np.repeat(size, size)
+        yield pa.RecordBatch.from_arrays([pa.array(c[size > 1].view(np.int64)) for c in (keys, classes, size)],
+                                         ["key", "class", "members"])
 
     sent = docs.select("text").mapInArrow(send, PACKED.format("classes binary"))
-    return meet(sent, {"keys": np.uint64, "classes": np.uint64}, together, "key long, class long, centre long")
+    return meet(sent, {"keys": np.uint64, "classes": np.uint64}, together, "key long, class long, members long")
 
 
 def _fragments(docs: DataFrame) -> DataFrame:
@@ -165,12 +179,20 @@ def _fragments(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "class long, fragment int, shingles array<long>")
 
 
-def _linked(pairs: DataFrame, sizes: DataFrame, fragments: DataFrame) -> DataFrame:
+def _possible(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The pairs (a, b) that sizes and bitmaps allow to overlap by 80 per cent, with both sizes."""
+    size = lambda side: sizes.select(F.col("class").alias(side), F.col("n_shingles").alias(f"n_{side}"),
+                                     F.col("bitmap").alias(f"bitmap_{side}"))
+    differ = F.aggregate(F.zip_with("bitmap_a", "bitmap_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                         lambda total, bits: total + bits)
+    return (pairs.join(size("a"), "a").join(size("b"), "b")
+            .where("100 * least(n_a, n_b) >= 80 * greatest(n_a, n_b)").where(9 * differ <= F.col("n_a") + F.col("n_b"))
+            .select("a", "b", "n_a", "n_b"))
+
+
+def _linked(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
     """The pairs (a, b) whose summed partial overlaps reach 80 per cent of their union."""
-    size = lambda side: sizes.select(F.col("class").alias(side), F.col("n_shingles").alias(f"n_{side}"))
     part = lambda side: fragments.select(F.col("class").alias(side), "fragment", F.col("shingles").alias(f"of_{side}"))
-    pairs = (pairs.join(size("a"), "a").join(size("b"), "b")
-             .where("100 * least(n_a, n_b) >= 80 * greatest(n_a, n_b)"))
     overlap = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(part("a"), "a").join(part("b"), ["b", "fragment"])
             .groupBy("a", "b", "n_a", "n_b").agg(F.sum(overlap).alias("shared"))
@@ -181,24 +203,37 @@ def _components(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     documents = stored(_classes(docs), "classes")
     sizes = documents.where("class is not null").groupBy("class").agg(F.min("n_shingles").alias("n_shingles"),
-                                                                     F.min("doc_id").alias("doc_id"))
-    meetings = stored(_meetings(docs), "meetings")
-    wanted = meetings.select("class").distinct().join(sizes, "class").select("doc_id")
+                                                                     F.min("doc_id").alias("doc_id"),
+                                                                     F.first("bitmap").alias("bitmap"))
+    crowded = Window.partitionBy("class").orderBy(F.desc("members"), "key")
+    skipped = F.when(F.col("n_shingles") < SPARING, 0).otherwise(F.floor(F.col("n_shingles") / 24))
+    kept = (_meetings(docs).join(sizes.select("class", "n_shingles"), "class")
+            .withColumn("place", F.row_number().over(crowded)).where(F.col("place") > skipped))
+    meetings = stored(kept.select("key", "class", "n_shingles"), "meetings")
+    groups = meetings.groupBy("key").agg(F.min("class").alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    tried = (meetings.join(groups, "key").where("class <> centre")
+             .select(F.col("centre").alias("a"), F.col("class").alias("b"), "n").groupBy("a", "b").agg(F.max("n").alias("n")))
+    tried = stored(tried, "tried")
+    first = stored(_possible(tried.select("a", "b"), sizes), "pairs")
+    # classes with a possible partner, now or among the other pairs of a larger meeting
+    open_classes = first.unionByName(tried.where("n > 2"), allowMissingColumns=True).select(F.explode(F.array("a", "b")).alias("class"))
+    wanted = open_classes.distinct().join(sizes, "class").select("doc_id")
     fragments = stored(_fragments(docs.join(wanted, "doc_id")), "fragments")
 
-    first = meetings.where("class <> centre").select(F.col("centre").alias("a"), F.col("class").alias("b")).distinct()
-    links = stored(_linked(first, sizes, fragments), "links")
+    links = stored(_linked(first, fragments), "links")
     found = connected_components(links)
 
-    labelled = (meetings.select("key", "class").join(found.withColumnRenamed("node", "class"), "class", "left")
+    labelled = (meetings.join(found.withColumnRenamed("node", "class"), "class", "left")
                 .withColumn("component", F.coalesce("component", "class")))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                         F.count(F.lit(1)).alias("n")).where("low <> high and n > 2")
     open_ = labelled.join(mixed.select("key"), "key")
-    side = lambda s: open_.select("key", F.col("class").alias(s), F.col("component").alias(f"in_{s}"))
-    rest = (side("a").join(side("b"), "key").where("a < b and in_a <> in_b").select("a", "b").distinct()
-            .join(first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    more = _linked(rest, sizes, fragments)
+    side = lambda s: open_.select("key", F.col("class").alias(s), F.col("component").alias(f"in_{s}"),
+                                  F.col("n_shingles").alias(f"n_{s}"))
+    rest = (side("a").join(side("b"), "key")
+            .where("a < b and in_a <> in_b and 100 * least(n_a, n_b) >= 80 * greatest(n_a, n_b)")
+            .select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"))
+    more = _linked(_possible(rest, sizes), fragments)
     found = connected_components(links.unionByName(more))
 
     named = documents.join(found.withColumnRenamed("node", "class"), "class", "left").withColumn(

@@ -21,8 +21,9 @@ BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 BYTE_VALUES = np.random.default_rng(20_240).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose texts hold about ``max_bytes`` at most; a longer text gets a batch alone."""
+def blocks(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2_000_000, max_rows: int = 2_000
+           ) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of bounded rows and text; a text longer than ``max_bytes`` gets a batch alone."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -31,6 +32,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2_00
         while first < batch.num_rows:
             before = sizes[first - 1] if first else 0
             last = max(first + 1, int(np.searchsorted(sizes, before + max_bytes, side="right")))
+            last = min(last, first + max_rows)
             yield batch.slice(first, last - first)
             first = last
 
