@@ -60,8 +60,11 @@ class Sender:
 
 
 def meet(sent: DataFrame, types: dict[str, type],
-         together: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Calls ``together(keys, values...)`` with all records of some parts, sorted by key."""
+         together: Callable[..., Iterator[pa.RecordBatch]], schema: str, at_once: bool = False) -> DataFrame:
+    """Calls ``together(keys, values...)`` with all records of some parts, sorted by key.
+
+    With ``at_once`` it is called once per task, with an iterator over such parts.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[list[np.ndarray]]] = {}
         for batch in batches:
@@ -69,10 +72,18 @@ def meet(sent: DataFrame, types: dict[str, type],
             arrays[0] = [np.cumsum(steps, dtype=np.uint64) for steps in arrays[0]]
             for i, part in enumerate(batch["part"].to_pylist()):
                 held.setdefault(part, []).append([a[i] for a in arrays])
-        for part in list(held):
-            columns = [np.concatenate(c) for c in zip(*held.pop(part))]
-            order = np.argsort(columns[0], kind="stable")
-            yield from together(*(c[order] for c in columns))
+
+        def sorted_parts() -> Iterator[list[np.ndarray]]:
+            for part in list(held):
+                columns = [np.concatenate(c) for c in zip(*held.pop(part))]
+                order = np.argsort(columns[0], kind="stable")
+                yield [c[order] for c in columns]
+
+        if at_once:
+            yield from together(sorted_parts())
+        else:
+            for columns in sorted_parts():
+                yield from together(*columns)
 
     # a stated number, so that small partitions are not joined into large ones
     return sent.repartition(parts_of(sent) // 4, "part").mapInArrow(run, schema)

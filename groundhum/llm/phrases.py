@@ -2,9 +2,10 @@
 
 1. Every window of 13 words meets its equals by fingerprint.  That tells which
    documents hold a window first, and which groups of documents repeat it.
-2. Each group of documents receives the texts of those first holders, cuts them
-   into pieces of seven words, and compiles the pieces into an Aho-Corasick
-   automaton.  Any 13 words of a holder contain one whole piece.
+2. Each group of documents receives the texts of those first holders and cuts
+   them into pieces of seven words.  Any 13 words of a holder contain one whole
+   piece.  The pieces that recur in the group are compiled into an Aho-Corasick
+   automaton.
 3. The group's documents stream through the automaton.  Where a piece occurs,
    the words around it are compared with the holder's, and every common stretch
    of 13 words or more is removed.
@@ -24,15 +25,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundhum.llm.exchange import PACKED, Sender, meet, parts_of
+from groundhum.llm.exchange import PACKED, Sender, meet, pack_planes, parts_of, unpack_planes
 from groundhum.llm.words import blocks, text_bytes, window_hashes, windows_in_rows, word_hashes, word_spans
 from groundhum.sources.tables import table
 
 RESULT = "doc_id long, n_words long, n_removed long, kept_text string"
 
 
-def first_holders(docs: DataFrame, size: int) -> DataFrame:
-    """Pairs (holder, doc_id): ``holder`` is the smallest id with a window that ``doc_id`` repeats."""
+def first_holders(docs: DataFrame, size: int, groups: int) -> DataFrame:
+    """Packed ids of documents that hold a window first, by their own group and the group ``to`` that repeats it."""
     parts = parts_of(docs)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,16 +48,25 @@ def first_holders(docs: DataFrame, size: int) -> DataFrame:
                 yield from sender.add(prints, ids[np.searchsorted(firsts, at, side="right") - 1])
         yield from sender.flush()
 
-    def together(keys: np.ndarray, docs_: np.ndarray) -> Iterator[pa.RecordBatch]:
-        first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-        sizes = np.diff(np.append(first, len(keys)))
-        holder = np.repeat(np.minimum.reduceat(docs_, first), sizes)
-        late = holder < docs_
-        pairs = np.unique(np.stack((holder[late], docs_[late]), 1), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["holder", "doc_id"])
+    def together(parts_: Iterator[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        pairs = [np.zeros((0, 2), np.int64)]
+        for keys, docs_ in parts_:
+            first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+            holder = np.repeat(np.minimum.reduceat(docs_, first), np.diff(np.append(first, len(keys))))
+            late = holder < docs_
+            pairs.append(np.unique(np.stack((holder[late], docs_[late] % groups), 1), axis=0))
+        holder, to = np.unique(np.concatenate(pairs), axis=0).T
+        own = holder % groups
+        order = np.argsort(own, kind="stable")
+        borders = np.searchsorted(own[order], np.arange(groups + 1))
+        full = np.flatnonzero(np.diff(borders)).tolist()
+        packed = [pa.array([pack_planes(c[order][borders[i]: borders[i + 1]]) for i in full], pa.binary())
+                  for c in (to, holder)]
+        yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *packed], ["part", "to", "holders"])
 
     sent = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(send, PACKED.format("docs binary"))
-    return meet(sent, {"keys": np.uint64, "docs": np.int64}, together, "holder long, doc_id long")
+    return meet(sent, {"keys": np.uint64, "docs": np.int64}, together,
+                "part int, to binary, holders binary", at_once=True)
 
 
 class Text:
@@ -84,11 +94,23 @@ class Text:
 def covered_words(docs: Text, ids: np.ndarray, holders: Text, holder_ids: np.ndarray, size: int) -> np.ndarray:
     """Which words of ``docs`` lie in ``size`` words that a holder with a smaller id has too."""
     piece = (size + 1) // 2
+    # of several holders with the same window, the first is enough
+    at = windows_in_rows(holders.firsts, size)
+    prints = window_hashes(holders.words, size)[at] if len(at) else np.zeros(0, np.uint64)
+    shared = np.isin(prints, window_hashes(docs.words, size))
+    at, prints = at[shared], prints[shared]
+    order = np.lexsort((holder_ids[np.searchsorted(holders.firsts, at, side="right") - 1], prints))
+    once = np.concatenate(([True], prints[order][1:] != prints[order][:-1]))[: len(order)]
+    change = np.zeros(len(holders.words) + size + 1, np.int64)
+    np.add.at(change, at[order][once], 1)
+    np.add.at(change, at[order][once] + size - piece + 1, -1)
+    recurs = np.cumsum(change) > 0
     places: dict[str, list[int]] = {}
     for row, (first, last) in enumerate(zip(holders.firsts[:-1].tolist(), holders.firsts[1:].tolist())):
         if last - first >= size:
             for at in range(first, last - piece + 1, piece):
-                places.setdefault(" " + holders.between(at, at + piece), []).append(at)
+                if recurs[at]:
+                    places.setdefault(" " + holders.between(at, at + piece), []).append(at)
     change = np.zeros(len(docs.words) + 1, np.int64)
     if not places:
         return change[:-1] > 0
@@ -136,10 +158,15 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
     group: Column = F.pmod(F.coalesce("doc_id", F.lit(0)), F.lit(groups)).cast("int")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     grouped = docs.withColumn("part", group)
-    wanted = first_holders(docs, size).select(F.col("holder").alias("doc_id"), group.alias("to")).distinct()
 
     def lend(own: pa.Table, asked: pa.Table) -> pa.Table:
-        return own.join(asked.select(["doc_id", "to"]), "doc_id", join_type="inner").select(["to", "doc_id", "text"])
+        none = np.zeros(0, np.int64)
+        to, holder = (np.concatenate([none, *(unpack_planes(v, np.int64) for v in asked[c].to_pylist())])
+                      for c in ("to", "holders"))
+        pairs = pa.table({"to": to.astype(np.int32), "doc_id": holder}).group_by(["to", "doc_id"]).aggregate([])
+        rows = pa.table({"doc_id": own["doc_id"], "row": np.arange(own.num_rows)})
+        found = pairs.join(rows, "doc_id", join_type="inner")
+        return own.select(["doc_id", "text"]).take(found["row"]).add_column(0, "to", found["to"])
 
     def strip(own: pa.Table, lent: pa.Table) -> pa.Table:
         texts, ids = Text(own["text"].combine_chunks()), own["doc_id"].fill_null(-2**63).to_numpy()
@@ -153,8 +180,7 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
         return pa.table({"doc_id": own["doc_id"], "n_words": np.diff(texts.firsts), "n_removed": np.diff(removed),
                          "kept_text": pa.array(rows, pa.string())})
 
-    asked = wanted.withColumn("part", group)
-    lent = (grouped.groupBy("part").cogroup(asked.groupBy("part"))
+    lent = (grouped.groupBy("part").cogroup(first_holders(docs, size, groups).groupBy("part"))
             .applyInArrow(lend, "to int, doc_id long, text string"))
     return grouped.groupBy("part").cogroup(lent.groupBy("to")).applyInArrow(strip, RESULT)
 
