@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -84,7 +85,7 @@ def best_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 class WordEncoder:
     """Token ids of text columns; keeps the ids of up to ``remember`` distinct words between calls."""
 
-    def __init__(self, tokenizer_file: str, remember: int = 300_000):
+    def __init__(self, tokenizer_file: str, remember: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -112,6 +113,12 @@ class WordEncoder:
         return ids, before[firsts]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process."""
+    return WordEncoder(tokenizer_file)
+
+
 def pack(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 1,
          pool_tokens: int = 4_000_000) -> DataFrame:
     """One row per piece of a document, with its place in a sequence and its ids (little-endian, 32 bits each).
@@ -121,7 +128,8 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 1
     the part of a sequence after its last piece is padding.
     """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        from groundhum.llm import packing
+        encoder = packing.word_encoder(tokenizer_file)
         number = TaskContext.get().partitionId() << 36
         pool: list[tuple] = []
         held = 0
