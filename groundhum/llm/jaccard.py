@@ -12,9 +12,9 @@ document, and nil below 32 shingles, where each shingle is its own fragment).
 A parity bitmap of each set gives a lower bound for how much two sets differ and
 rules out most pairs that met.  For the others, the partial overlaps of the
 fragments are counted separately and summed.  Equal sets are one class and never paired.  In a group
-that met, every class is first compared with one centre.  Only where members
-still lie in different components are the other pairs compared, so a large
-group of near copies costs one comparison each and no link is lost.
+that met, every class is first compared with one centre.  Where members still
+lie in different components, the bitmaps of the others are compared block by
+block, and only pairs that may link two components are counted, so no link is lost.
 """
 
 from __future__ import annotations
@@ -190,6 +190,66 @@ def _possible(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
             .select("a", "b", "n_a", "n_b"))
 
 
+def _alike_but_apart(members: DataFrame, block: int = 1_000) -> DataFrame:
+    """Pairs (a, b) that met, lie in different components and may overlap by 80 per cent, with both sizes.
+
+    The classes of a meeting are dealt into blocks of about ``block``, and any two
+    blocks are compared in one place, so no task holds a whole large meeting.
+    Only the pairs that sizes and bitmaps allow leave the comparison.
+    """
+    blocks_ = F.ceil(F.col("members") / block)
+    ours = F.pmod(F.xxhash64("class"), blocks_)
+    dealt = (members.withColumn("ours", ours.cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), (blocks_ - 1).cast("int"))))
+             .select("key", F.least("ours", "other").alias("low"), F.greatest("ours", "other").alias("high"), "ours",
+                     "class", "component", "n_shingles", "bitmap"))
+    place = ["key", "low", "high"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            held = rows if held is None else pa.concat_tables([held, rows])
+            at = np.stack([held[c].to_numpy() for c in place])
+            last = np.flatnonzero((at != at[:, -1:]).any(axis=0))
+            done = int(last[-1]) + 1 if len(last) else 0  # the last place may go on in the next batch
+            yield from _allowed_pairs(held.slice(0, done), place)
+            held = held.slice(done)
+        if held is not None:
+            yield from _allowed_pairs(held, place)
+
+    return (dealt.repartition(*place).sortWithinPartitions(*place)
+            .mapInArrow(compare, "a long, b long, n_a long, n_b long"))
+
+
+def _allowed_pairs(rows: pa.Table, place: list[str], at_once: int = 200_000) -> Iterator[pa.RecordBatch]:
+    """The allowed pairs among rows with equal ``place``, which follow each other; tries ``at_once`` pairs at a time."""
+    if rows.num_rows < 2:
+        return
+    at = np.stack([rows[c].to_numpy() for c in place])
+    names, parts, sizes, ours = (rows[c].to_numpy() for c in ("class", "component", "n_shingles", "ours"))
+    bits = rows["bitmap"].combine_chunks().flatten().to_numpy().reshape(len(names), -1)
+    inside = at[1] == at[2]
+    border = np.append(np.flatnonzero((at[:, 1:] != at[:, :-1]).any(axis=0)) + 1, len(names))
+    later = border[np.searchsorted(border, np.arange(len(names)), side="right")] - np.arange(len(names)) - 1
+    before = np.cumsum(later) - later
+    first = 0
+    while first < len(names):
+        end = max(first + 1, int(np.searchsorted(before, before[first] + at_once)))
+        count = later[first:end]
+        a = np.repeat(np.arange(first, end), count)
+        b = a + 1 + np.arange(len(a)) - np.repeat(before[first:end] - before[first], count)
+        small, large = np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b])
+        fit = (parts[a] != parts[b]) & (inside[a] | (ours[a] != ours[b])) & (100 * small >= 80 * large)
+        a, b = a[fit], b[fit]
+        fit = 9 * np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64) <= sizes[a] + sizes[b]
+        a, b = a[fit], b[fit]
+        a, b = np.where(names[a] < names[b], a, b), np.where(names[a] < names[b], b, a)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (names[a], names[b], sizes[a], sizes[b])],
+                                         ["a", "b", "n_a", "n_b"])
+        first = end
+
+
 def _linked(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
     """The pairs (a, b) whose summed partial overlaps reach 80 per cent of their union."""
     part = lambda side: fragments.select(F.col("class").alias(side), "fragment", F.col("shingles").alias(f"of_{side}"))
@@ -226,14 +286,10 @@ def _components(docs: DataFrame) -> DataFrame:
     labelled = (meetings.join(found.withColumnRenamed("node", "class"), "class", "left")
                 .withColumn("component", F.coalesce("component", "class")))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                        F.count(F.lit(1)).alias("n")).where("low <> high and n > 2")
-    open_ = labelled.join(mixed.select("key"), "key")
-    side = lambda s: open_.select("key", F.col("class").alias(s), F.col("component").alias(f"in_{s}"),
-                                  F.col("n_shingles").alias(f"n_{s}"))
-    rest = (side("a").join(side("b"), "key")
-            .where("a < b and in_a <> in_b and 100 * least(n_a, n_b) >= 80 * greatest(n_a, n_b)")
-            .select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"))
-    more = _linked(_possible(rest, sizes), fragments)
+                                        F.count(F.lit(1)).alias("members")).where("low <> high and members > 2")
+    apart = _alike_but_apart(labelled.join(mixed.select("key", "members"), "key")
+                             .join(sizes.select("class", "bitmap"), "class"))
+    more = _linked(apart.distinct().join(tried, ["a", "b"], "left_anti"), fragments)
     found = connected_components(links.unionByName(more))
 
     named = documents.join(found.withColumnRenamed("node", "class"), "class", "left").withColumn(

@@ -137,6 +137,28 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert jaccard.near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("block", [2, 1_000])
+def test_members_of_a_meeting_are_compared_across_components(spark, block):
+    rng = np.random.default_rng(5)
+    rows = []
+    for key, members in enumerate([9, 2, 1, 14]):
+        base = rng.integers(-2**62, 2**62, 16)
+        for name in rng.choice(20, members, replace=False).tolist():
+            bits = base.copy()
+            bits[: name % 4] ^= 0b1011  # three cells differ in each changed number
+            rows.append((key, name, name % 3, 30 + name % 5 * 4, members, bits.tolist()))
+    want = set()
+    for x in rows:
+        for y in rows:
+            differ = sum((p ^ q).bit_count() for p, q in zip(x[5], y[5]))
+            if (x[0] == y[0] and x[1] < y[1] and x[2] != y[2] and 9 * differ <= x[3] + y[3]
+                    and 100 * min(x[3], y[3]) >= 80 * max(x[3], y[3])):
+                want.add((x[1], y[1], x[3], y[3]))
+    members = spark.createDataFrame(
+        rows, "key long, class long, component long, n_shingles long, members long, bitmap array<long>")
+    assert want and {tuple(r) for r in jaccard._alike_but_apart(members, block).collect()} == want
+
+
 @pytest.mark.parametrize("split_rows", [1000, 1])
 def test_copies_match_their_sql(docs, empty, split_rows):
     con = duck(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
