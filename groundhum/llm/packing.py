@@ -15,6 +15,7 @@ never joins characters across white space.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -98,14 +99,16 @@ class WordEncoder:
         if not len(words):
             return np.zeros(0, np.uint32), np.zeros(len(firsts), np.int64)
         words = words.dictionary_encode()
-        distinct, which = words.dictionary.to_pylist(), words.indices.to_numpy()
+        distinct, which = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy()
         if len(self.known) > self.remember:
             self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        for word, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(made.ids, np.uint32).tobytes()
-        parts = [self.known[w] for w in distinct]
-        sizes = np.array([len(p) // 4 for p in parts])
+        parts = list(map(self.known.get, distinct))
+        if None in parts:
+            new = [word for word, part in zip(distinct, parts) if part is None]
+            made = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            self.known.update((word, array("I", one.ids).tobytes()) for word, one in zip(new, made, strict=True))
+            parts = list(map(self.known.get, distinct))
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         flat, at = np.frombuffer(b"".join(parts), np.uint32), np.cumsum(sizes) - sizes
         counts = sizes[which]
         before = np.concatenate(([0], np.cumsum(counts)))
@@ -156,7 +159,7 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 1
                 part = out.slice(i, 2_000)
                 yield part.set_column(6, "ids", part["ids"].cast(pa.binary()))
 
-        for batch in blocks(batches, "text"):
+        for batch in blocks(batches, "text", max_bytes=6_000_000, max_rows=6_000):
             ids, before = encoder.encode(batch["text"])
             pool.append((batch["doc_id"], np.diff(before) + 1, np.insert(ids, before[1:], end_id)))
             held += len(pool[-1][2])
