@@ -6,7 +6,8 @@ template words are hash-joined, and a document holds a question when enough of
 the question's windows occur in it.  The slots then tell copies from chance:
 wherever the question repeats a value, the document must repeat one too, so
 that "Ann has 3 apples, Ann eats 1" matches "Bob has 7 apples, Bob eats 2" but
-not a text in which the two names differ.
+not a text in which the two names differ.  Each copy in a document is judged
+by itself, so several copies with different values do not hide each other.
 
 Questions of fewer than ``size`` words have no window and match nothing.
 """
@@ -53,8 +54,8 @@ class Templates:
         # a capital at the start of a sentence says nothing about a name
         opening = first[:-1] | np.concatenate(([True], ends[which][:-1]))[: len(which)]
         kind = np.where((kind == 3) & opening, 0, kind)
-        self.slots = np.where(kind > 0, plain[which] | np.uint64(1), np.uint64(0))
-        self.words = np.where(kind > 0, mix(kind.astype(np.uint64)), plain[which])
+        self.values, self.slot = plain[which], kind > 0
+        self.words = np.where(kind > 0, mix(kind.astype(np.uint64)), self.values)
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Word position and fingerprint of every window that lies in one row."""
@@ -69,16 +70,42 @@ def _row_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def readings(asked: np.ndarray, given: np.ndarray, equal: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    """Ways to read the hits of one question in one document as a single copy, the fullest first.
+
+    ``asked`` and ``given`` are the word positions of each hit in the question and
+    the document, ``equal`` its number of equal words.  A reading takes each window
+    of the question once, where it lies nearest to a common start of the copy: from
+    the whole document, from about ``length`` words, or without any shift.
+    """
+    order = np.argsort(given - asked, kind="stable")
+    shift = (given - asked)[order]
+    starts, first, count = np.unique(shift, return_index=True, return_counts=True)
+    best = np.lexsort((-np.add.reduceat(equal[order], first), -count))
+    for reach in (int(given.max()) + length, length // 2):
+        done = np.zeros(len(starts), bool)
+        for start in best.tolist():
+            if done[start]:
+                continue
+            low, high = np.searchsorted(starts, (starts[start] - reach, starts[start] + reach + 1))
+            done[low:high] = True
+            near = order[first[low]: first[high - 1] + count[high - 1]]
+            near = near[np.lexsort((np.abs(given[near] - asked[near] - starts[start]), asked[near]))]
+            yield near[np.concatenate(([True], asked[near][1:] != asked[near][:-1]))]
+    for start in best.tolist():
+        yield order[first[start]: first[start] + count[start]]
+
+
 class Questions:
     """The windows of some benchmark items, sorted by fingerprint."""
 
     def __init__(self, items: pa.Table, size: int):
-        self.size, self.ids = size, items["item_id"].to_numpy(zero_copy_only=False)
-        made = Templates(items["text"].combine_chunks() if items.num_rows else pa.array([], pa.string()))
-        at, prints = made.windows(size)
+        self.ids = items["item_id"].to_numpy(zero_copy_only=False)
+        self.made = Templates(items["text"].combine_chunks() if items.num_rows else pa.array([], pa.string()))
+        at, prints = self.made.windows(size)
         order = np.argsort(prints, kind="stable")
-        self.prints, self.at, self.slots = prints[order], at[order], made.slots
-        self.item = np.searchsorted(made.firsts, self.at, side="right") - 1
+        self.size, self.prints, self.at = size, prints[order], at[order]
+        self.item = np.searchsorted(self.made.firsts, self.at, side="right") - 1
         self.windows = np.bincount(self.item, minlength=items.num_rows)
 
     def found_in(self, column: pa.Array, least_share: float) -> list[tuple[int, int, float, bool]]:
@@ -87,25 +114,39 @@ class Questions:
         at, prints = made.windows(self.size)
         low, high = np.searchsorted(self.prints, prints, "left"), np.searchsorted(self.prints, prints, "right")
         count = high - low
-        hit = np.repeat(np.arange(len(at)), count)
-        other = np.repeat(low - np.cumsum(count) + count, count) + np.arange(len(hit))
-        row, item = np.searchsorted(made.firsts, at[hit], side="right") - 1, self.item[other]
+        other = np.repeat(low - np.cumsum(count) + count, count) + np.arange(int(count.sum()))
+        if not len(other):
+            return []
+        given, asked, item = np.repeat(at, count), self.at[other], self.item[other]
+        row = np.searchsorted(made.firsts, given, side="right") - 1
+        order = np.lexsort((asked, given, item, row))
+        given, asked, item, row = (c[order] for c in (given, asked, item, row))
+        border = np.flatnonzero((row[1:] != row[:-1]) | (item[1:] != item[:-1])) + 1
         out = []
-        pair = row * len(self.ids) + item
-        order = np.argsort(pair, kind="stable")
-        for part in np.split(order, np.flatnonzero(np.diff(pair[order])) + 1) if len(order) else []:
-            r, i = int(row[part[0]]), int(item[part[0]])
-            share = len(np.unique(self.at[other[part]])) / int(self.windows[i])
-            if share < least_share:
+        for first, end in zip([0, *border.tolist()], [*border.tolist(), len(row)]):
+            r, i = int(row[first]), int(item[first])
+            a, g, windows = asked[first:end], given[first:end], int(self.windows[i])
+            if len(np.unique(a)) / windows < least_share:
                 continue
             words = np.arange(self.size)
-            asked = self.slots[(self.at[other[part]][:, None] + words).ravel()]
-            given = made.slots[(at[hit[part]][:, None] + words).ravel()]
-            slots = np.unique(np.stack((asked, given), 1)[asked > 0], axis=0)
-            if len(slots) <= 1.25 * min((len(np.unique(slots[:, k])) for k in (0, 1)), default=0):
-                out.append((r, i, share, bool((slots[:, 0] != slots[:, 1]).any())))
+            equal = (self.made.values[a[:, None] + words] == made.values[g[:, None] + words]).sum(axis=1)
+            for taken in readings(a, g, equal, windows + len(words) - 1):
+                if len(taken) / windows < least_share:
+                    continue
+                anew = self._filled_anew(made, (a[taken][:, None] + words).ravel(), (g[taken][:, None] + words).ravel())
+                if anew is not None:
+                    out.append((r, i, len(taken) / windows, anew))
+                    break
         return out
 
+    def _filled_anew(self, made: Templates, a: np.ndarray, g: np.ndarray) -> bool | None:
+        """Whether slots have other values at the words ``g`` than at ``a``; None if they do not fit together."""
+        asked, given, slot = self.made.values[a], made.values[g], self.made.slot[a]
+        slots = np.unique(np.stack((asked, given), 1)[slot], axis=0)
+        if len(slots) > 1.25 * min(len(np.unique(slots[:, k])) for k in (0, 1)):
+            return None
+        return bool((slots[:, 0] != slots[:, 1]).any())
+
 
 def _question_parts(items: DataFrame, size: int, part_chars: int) -> Iterator[Questions]:
     """The benchmark in parts of about ``part_chars`` characters, each small enough for every task's memory."""

@@ -248,6 +248,26 @@ def test_leaks_are_found_with_other_numbers_and_names(spark, empty):
     assert templates.leaks(empty, items).count() == 0
 
 
+def _leaks(spark, questions, texts):
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, t, 0, "") for i, t in enumerate(texts)], DOCS)
+    found = sorted((r.doc_id, r.item_id, r.reworded) for r in templates.leaks(docs, items).collect())
+    kept = {r.doc_id for r in templates.drop_leaks(docs, items).collect()}
+    assert kept == set(range(len(texts))) - {f[0] for f in found}
+    return found
+
+
+def test_copies_with_different_values_do_not_hide_each_other(spark):
+    # made-up questions
+    ask = "On Monday the farmer {0} sold {1} apples for each {2} that {0} had picked before noon in the orchard of {0}."
+    row = "Which number comes next in the row 3 5 8 13 21 34 55 89 144 233 377 610 987 and why?"
+    ann, bob, eve = ask.format("Ann", 12, "hour"), ask.format("Bob", 30, "day"), ask.format("Eve", 7, "week")
+    mixed = bob.replace("that Bob", "that Tom").replace("of Bob", "of Jim")
+    longer = ann.replace("apples for", "apples and pears for")
+    assert _leaks(spark, [ann, row], [f"{ann} {bob} {eve}", f"{bob} {eve}", f"So: {row}", mixed, longer, f"{mixed} {bob}"]) == [
+        (0, 0, False), (1, 0, True), (2, 1, False), (4, 0, False), (5, 0, True)]
+
+
 def test_toxicity_generalises_to_held_out_documents(spark):
     rng = random.Random(4)
     words = ["".join(rng.choice("etaoinshr") for _ in range(rng.randint(2, 8))) for _ in range(400)]
