@@ -9,7 +9,11 @@ that "Ann has 3 apples, Ann eats 1" matches "Bob has 7 apples, Bob eats 2" but
 not a text in which the two names differ.  Each copy in a document is judged
 by itself, so several copies with different values do not hide each other.
 
-Questions of fewer than ``size`` words have no window and match nothing.
+A capital at the start of a sentence may or may not mean a name, so windows are
+compared both with the word itself and with a name in its place.
+
+A question of fewer than ``size`` words is one window.  With fewer than two
+words outside its slots, only its verbatim copies count.
 """
 
 from __future__ import annotations
@@ -33,6 +37,12 @@ UNITS = {"mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "yards", "mile
          "tons", "ml", "l", "liter", "liters", "litre", "litres", "gallons", "second", "seconds", "minute", "minutes",
          "hour", "hours", "day", "days", "week", "weeks", "month", "months", "year", "years", "percent", "%", "cent",
          "cents", "dollar", "dollars", "euro", "euros", "degrees", "volts", "watts", "joules", "newtons", "hz"}
+# Words that often open a sentence and are not names.
+OPENERS = set("""a an the this that these those what which who whom whose when where why how if in on at by for from to of
+with after before during while since is are was were do does did can could will would should has have had there it he she
+they we you i his her its their our your my each every all some one two three and but or so then
+le la les un une des que qui quel quelle comment pourquoi quand si dans der die das ein eine wer wie wo wann warum
+welche welcher welches wenn el los las una qué quién cuál cómo dónde cuándo en""".split())
 NUMBER = re.compile(r"[^\w]*\d[\d.,:/]*[^\w]*")
 
 
@@ -53,14 +63,25 @@ class Templates:
         first[self.firsts] = True
         # a capital at the start of a sentence says nothing about a name
         opening = first[:-1] | np.concatenate(([True], ends[which][:-1]))[: len(which)]
+        common = np.array([b.lower() in OPENERS for b in bare], bool)
+        self.opener = (kind == 3) & opening & ~common[which]
         kind = np.where((kind == 3) & opening, 0, kind)
-        self.values, self.slot = plain[which], kind > 0
+        self.values, self.slot = plain[which], (kind > 0) | self.opener
         self.words = np.where(kind > 0, mix(kind.astype(np.uint64)), self.values)
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Word position and fingerprint of every window that lies in one row."""
+        """Word position and fingerprint of every window that lies in one row.
+
+        Windows with possible names at the start of a sentence come twice, the second time with names there.
+        """
         at = windows_in_rows(self.firsts, size)
-        return at, window_hashes(self.words, size)[at] if len(at) else np.zeros(0, np.uint64)
+        if not len(at):
+            return at, np.zeros(0, np.uint64)
+        openers = np.concatenate(([0], np.cumsum(self.opener)))
+        twice = at[openers[at + size] > openers[at]]
+        named = np.where(self.opener, mix(np.full(1, 3, np.uint64)), self.words)
+        return (np.concatenate((at, twice)),
+                np.concatenate((window_hashes(self.words, size)[at], window_hashes(named, size)[twice])))
 
 
 def _row_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -102,25 +123,39 @@ class Questions:
     def __init__(self, items: pa.Table, size: int):
         self.ids = items["item_id"].to_numpy(zero_copy_only=False)
         self.made = Templates(items["text"].combine_chunks() if items.num_rows else pa.array([], pa.string()))
-        at, prints = self.made.windows(size)
+        lengths = np.diff(self.made.firsts)
+        self.size, self.widths = size, np.minimum(lengths, size)
+        self.windows = lengths - self.widths + 1
+        self.sizes = np.unique(self.widths[lengths > 0]).tolist()
+        found = []
+        for width in self.sizes:
+            at, prints = self.made.windows(width)
+            item = np.searchsorted(self.made.firsts, at, side="right") - 1
+            own = self.widths[item] == width
+            found.append((prints[own], at[own], item[own]))
+        prints, at, item = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
         order = np.argsort(prints, kind="stable")
-        self.size, self.prints, self.at = size, prints[order], at[order]
-        self.item = np.searchsorted(self.made.firsts, self.at, side="right") - 1
-        self.windows = np.bincount(self.item, minlength=items.num_rows)
+        self.prints, self.at, self.item = prints[order].astype(np.uint64), at[order], item[order]
 
     def found_in(self, column: pa.Array, least_share: float) -> list[tuple[int, int, float, bool]]:
         """Row, item, share of the item's windows and whether its slots were filled anew, for every leak."""
-        made = Templates(column)
-        at, prints = made.windows(self.size)
-        low, high = np.searchsorted(self.prints, prints, "left"), np.searchsorted(self.prints, prints, "right")
-        count = high - low
-        other = np.repeat(low - np.cumsum(count) + count, count) + np.arange(int(count.sum()))
-        if not len(other):
+        made, hits = Templates(column), []
+        for width in self.sizes:
+            at, prints = made.windows(width)
+            low, high = np.searchsorted(self.prints, prints, "left"), np.searchsorted(self.prints, prints, "right")
+            count = high - low
+            other = np.repeat(low - np.cumsum(count) + count, count) + np.arange(int(count.sum()))
+            own = self.widths[self.item[other]] == width
+            hits.append((np.repeat(at, count)[own], self.at[other][own], self.item[other][own]))
+        if not sum(len(h[0]) for h in hits):
             return []
-        given, asked, item = np.repeat(at, count), self.at[other], self.item[other]
+        given, asked, item = (np.concatenate(c) for c in zip(*hits))
         row = np.searchsorted(made.firsts, given, side="right") - 1
         order = np.lexsort((asked, given, item, row))
         given, asked, item, row = (c[order] for c in (given, asked, item, row))
+        new = np.ones(len(row), bool)
+        new[1:] = (given[1:] != given[:-1]) | (asked[1:] != asked[:-1])
+        given, asked, item, row = (c[new] for c in (given, asked, item, row))
         border = np.flatnonzero((row[1:] != row[:-1]) | (item[1:] != item[:-1])) + 1
         out = []
         for first, end in zip([0, *border.tolist()], [*border.tolist(), len(row)]):
@@ -128,24 +163,29 @@ class Questions:
             a, g, windows = asked[first:end], given[first:end], int(self.windows[i])
             if len(np.unique(a)) / windows < least_share:
                 continue
-            words = np.arange(self.size)
+            words = np.arange(self.widths[i])
             equal = (self.made.values[a[:, None] + words] == made.values[g[:, None] + words]).sum(axis=1)
             for taken in readings(a, g, equal, windows + len(words) - 1):
                 if len(taken) / windows < least_share:
                     continue
-                anew = self._filled_anew(made, (a[taken][:, None] + words).ravel(), (g[taken][:, None] + words).ravel())
+                anew = self._filled_anew(made, (a[taken][:, None] + words).ravel(), (g[taken][:, None] + words).ravel(),
+                                         len(words) < self.size)
                 if anew is not None:
                     out.append((r, i, len(taken) / windows, anew))
                     break
         return out
 
-    def _filled_anew(self, made: Templates, a: np.ndarray, g: np.ndarray) -> bool | None:
+    def _filled_anew(self, made: Templates, a: np.ndarray, g: np.ndarray, short: bool) -> bool | None:
         """Whether slots have other values at the words ``g`` than at ``a``; None if they do not fit together."""
         asked, given, slot = self.made.values[a], made.values[g], self.made.slot[a]
+        # an unchanged word at the start of a sentence is a slot only if it is a name elsewhere
+        free = slot & ~(self.made.opener[a] & (asked == given))
+        slot &= free | np.isin(asked, asked[free]) | np.isin(given, given[free])
         slots = np.unique(np.stack((asked, given), 1)[slot], axis=0)
-        if len(slots) > 1.25 * min(len(np.unique(slots[:, k])) for k in (0, 1)):
+        anew = bool((slots[:, 0] != slots[:, 1]).any())
+        if len(slots) > 1.25 * min(len(np.unique(slots[:, k])) for k in (0, 1)) or (short and anew and (~slot).sum() < 2):
             return None
-        return bool((slots[:, 0] != slots[:, 1]).any())
+        return anew
 
 
 def _question_parts(items: DataFrame, size: int, part_chars: int) -> Iterator[Questions]:

@@ -268,6 +268,21 @@ def test_copies_with_different_values_do_not_hide_each_other(spark):
         (0, 0, False), (1, 0, True), (2, 1, False), (4, 0, False), (5, 0, True)]
 
 
+def test_names_that_open_sentences_are_slots(spark):
+    # made-up questions
+    ask = "{0} has 3 red apples. {1} eats 2 of them. {0} buys 4 more pears. {1} sells 5 old plums."
+    assert _leaks(spark, [ask.format("Ann", "Bob")], [ask.format("Eve", "Tom"), ask.format("Ann", "Bob"),
+                                                       "Eve has 3 red apples. Tom sleeps."]) == [(0, 0, True), (1, 0, False)]
+
+
+def test_short_questions_are_found(spark):
+    # made-up questions
+    questions = ["Ann has 3 apples, Ann eats 1", "What is the capital of France?", "Who?", ""]
+    texts = ["Now Bob has 7 apples, Bob eats 2 of them", "Now Bob has 7 apples, Tim eats 2 of them", "Paris is the capital of France.",
+             "He asked: what is the capital of France? Nobody knew.", "Who? Me.", "42 Ann"]
+    assert _leaks(spark, questions, texts) == [(0, 0, True), (3, 1, False), (4, 2, False)]
+
+
 def test_toxicity_generalises_to_held_out_documents(spark):
     rng = random.Random(4)
     words = ["".join(rng.choice("etaoinshr") for _ in range(rng.randint(2, 8))) for _ in range(400)]
