@@ -162,8 +162,12 @@ def _meetings(docs: DataFrame) -> DataFrame:
     return meet(sent, {"keys": np.uint64, "classes": np.uint64}, together, "key long, class long, members long")
 
 
-def _fragments(docs: DataFrame) -> DataFrame:
-    """The shingles of each document's class, cut into fragments of the global order."""
+def _fragments(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingles of each class of ``wanted``, cut into fragments of the global order: one row per class and fragment.
+
+    ``wanted`` names a document of each class by doc_id and copy.  Repeated rows
+    bring the same document several times, so classes of several rows are reduced to one.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
             prints, firsts = shingle_sets(batch["text"])
@@ -172,11 +176,17 @@ def _fragments(docs: DataFrame) -> DataFrame:
             cell = row * FRAGMENTS + (prints >> np.uint64(61)).astype(np.int64)
             borders = np.searchsorted(cell, np.arange(len(ids) * FRAGMENTS + 1))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(ids, FRAGMENTS).view(np.int64)),
+                [batch["several"].take(pa.array(np.repeat(np.arange(len(ids)), FRAGMENTS))),
+                 pa.array(np.repeat(ids, FRAGMENTS).view(np.int64)),
                  pa.array(np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(ids))),
                  pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(prints.view(np.int64)))],
-                ["class", "fragment", "shingles"])
-    return docs.select("text").mapInArrow(run, "class long, fragment int, shingles array<long>")
+                ["several", "class", "fragment", "shingles"])
+
+    same = (F.xxhash64("text") == F.col("copy")) & docs["doc_id"].eqNullSafe(wanted["doc_id"])
+    made = stored(docs.join(wanted, same).select("text", "several")
+                  .mapInArrow(run, "several boolean, class long, fragment int, shingles array<long>"), "fragments")
+    single = made.where("several").groupBy("class", "fragment").agg(F.first("shingles").alias("shingles"))
+    return made.where("not several").drop("several").unionByName(stored(single, "single-fragments"))
 
 
 def _possible(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -262,9 +272,10 @@ def _linked(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
 def _components(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     documents = stored(_classes(docs), "classes")
-    sizes = documents.where("class is not null").groupBy("class").agg(F.min("n_shingles").alias("n_shingles"),
-                                                                     F.min("doc_id").alias("doc_id"),
-                                                                     F.first("bitmap").alias("bitmap"))
+    holder = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "copy")
+    sizes = documents.where("class is not null").groupBy("class").agg(
+        F.min("n_shingles").alias("n_shingles"), F.min(holder).alias("holder"), (F.count(F.lit(1)) > 1).alias("several"),
+        F.first("bitmap").alias("bitmap"))
     crowded = Window.partitionBy("class").orderBy(F.desc("members"), "key")
     skipped = F.when(F.col("n_shingles") < SPARING, 0).otherwise(F.floor(F.col("n_shingles") / 24))
     kept = (_meetings(docs).join(sizes.select("class", "n_shingles"), "class")
@@ -277,8 +288,8 @@ def _components(docs: DataFrame) -> DataFrame:
     first = stored(_possible(tried.select("a", "b"), sizes), "pairs")
     # classes with a possible partner, now or among the other pairs of a larger meeting
     open_classes = first.unionByName(tried.where("n > 2"), allowMissingColumns=True).select(F.explode(F.array("a", "b")).alias("class"))
-    wanted = open_classes.distinct().join(sizes, "class").select("doc_id")
-    fragments = stored(_fragments(docs.join(wanted, "doc_id")), "fragments")
+    wanted = open_classes.distinct().join(sizes, "class").select("holder.doc_id", "holder.copy", "several")
+    fragments = _fragments(docs, wanted)
 
     links = stored(_linked(first, fragments), "links")
     found = connected_components(links)

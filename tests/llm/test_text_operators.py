@@ -112,31 +112,36 @@ def test_runs_merge_in_order():
 
 
 def test_near_duplicates_match_all_pairs(docs, empty):
-    sets = {}
-    for i, t, *_ in _texts():
-        if i is not None and i != 5:
-            words = WORD.findall((t or "").translate(LOWER))
-            sets[i] = {tuple(words[k: k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
-    top = {i: i for i in sets}
-
-    def root(i):
-        while top[i] != i:
-            i = top[i]
-        return i
-
-    for a in sets:
-        for b in sets:
-            if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0:
-                low, high = sorted((root(a), root(b)))
-                top[high] = low
-    rows = docs.where("doc_id <> 5")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicates(rows).collect()}
-    assert got == {i: (len(s), root(i)) for i, s in sets.items()}
-    kept = jaccard.drop_near_duplicates(rows)
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {root(i) for i in sets}
+    ids, sets = [i for i, *_ in _texts()], []
+    for _, t, *_ in _texts():
+        words = WORD.findall((t or "").translate(LOWER))
+        sets.append({tuple(words[k: k + 5]) for k in range(max(1, len(words) - 4))} if words else set())
+    part = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0:
+                part = [part[b] if p == part[a] else p for p in part]
+    lowest = [min((i for i, q in zip(ids, part) if q == p and i is not None), default=None) for p in part]
+    got = [tuple(r) for r in jaccard.near_duplicates(docs).select("doc_id", "n_shingles", "component_id").collect()]
+    assert sorted(got, key=repr) == sorted(((i, len(s), low) for i, s, low in zip(ids, sets, lowest)), key=repr)
+    kept = jaccard.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id for r in kept.collect()), key=repr) == sorted(
+        (i for i, low in zip(ids, lowest) if i is None or i == low), key=repr)
     assert jaccard.near_duplicates(empty).count() == 0
 
 
+def test_repeated_and_missing_ids_do_not_change_links(spark):
+    words = lambda name, n: [f"{name}{i}" for i in range(n)]
+    half = [" ".join(words("same", 2500) + words(name, 2500)) for name in "ab"]
+    alike = [" ".join(words("long", 3000) + words(name, 100)) for name in "cde"]
+    rows = [(1, half[0]), (1, half[0]), (2, half[1]), (2, half[1]), (2, half[1]), (None, alike[0]), (None, alike[0]),
+            (None, alike[1]), (3, alike[2]), (3, "another text with the same id")]
+    docs = spark.createDataFrame([(i, t, 0, "") for i, t in rows], DOCS).repartition(3)
+    got = sorted(((r.doc_id, r.component_id) for r in jaccard.near_duplicates(docs).collect()), key=repr)
+    assert got == sorted([(1, 1)] * 2 + [(2, 2)] * 3 + [(3, 3)] * 2 + [(None, 3)] * 3, key=repr)
+
+
 @pytest.mark.parametrize("block", [2, 1_000])
 def test_members_of_a_meeting_are_compared_across_components(spark, block):
     rng = np.random.default_rng(5)
