@@ -253,6 +253,20 @@ def test_leaks_are_found_with_other_numbers_and_names(spark, empty):
     assert templates.leaks(empty, items).count() == 0
 
 
+def test_pages_without_articles_lose_what_their_host_repeats(spark):
+    footer = "<p>all rights reserved by the owner of this very site</p>"
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(12))
+    page = lambda i: (f"<body class='menu-open'><nav>only menu {i}</nav><div>{own(i)}</div><form>search {i}</form>"
+                      f"<div class=comments>reader {i}</div>{footer}<footer>made in {i}</footer></body>")
+    rows = [(i, f"http://b.example/{i}", page(i)) for i in range(1200)]
+    rows += [(1200, "http://b.example/again", page(7)), (1201, "http://c.example/1", page(8)),
+             (1202, "http://b.example/form", f"<form class=nav><p>{own(1202)}</p>{footer}</form>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    got = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
+    want = {i: own(i) for i in range(1203)} | {1200: own(7), 1201: f"{own(8)}\n{footer[3:-4]}"}
+    assert got == want
+
+
 def _leaks(spark, questions, texts):
     items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
     docs = spark.createDataFrame([(i, t, 0, "") for i, t in enumerate(texts)], DOCS)
