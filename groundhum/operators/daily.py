@@ -31,6 +31,7 @@ DAY_US = 86_400 * US
 EPOCH = dt.date(1970, 1, 1)
 DEFAULT_PRE_FILT = (0.01, 0.05, 28.0, 30.0)  # Hz, four corners of the cosine pre-filter
 DEFAULT_WATER_LEVEL = 60.0  # dB
+EDGE_TOLERANCE = 1e-9  # relative, of the edges of period bins
 
 BLOCK_FIELDS = ["nslc", "day", "file_name", "byte_offset", "rank", "start_us", "sampling_rate", "samples"]
 
@@ -249,15 +250,16 @@ def period_bins(freqs: np.ndarray, tmin: float, tmax: float, width: float = 0.02
 
     Bin j is centred on ``tmin * 2^(step * j)``, up to and including the first
     centre at or beyond ``tmax``, and takes the lines whose period lies within
-    a factor ``2^(width / 2)`` of the centre, ends included.
+    a factor ``2^(width / 2)`` of the centre, ends included.  Edges get
+    ``EDGE_TOLERANCE``, since a line exactly on one differs from it by rounding.
     """
     periods = 1.0 / freqs[::-1]
     n_bins = int(np.floor(np.log2(tmax / tmin) / step + 1e-9))
     centres = tmin * 2.0 ** (step * np.arange(n_bins + 2))
     last = int(np.flatnonzero(centres >= tmax)[0])
     centres = centres[: last + 1]
-    lo = centres * 2.0 ** (-width / 2)
-    hi = centres * 2.0 ** (width / 2)
+    lo = centres * 2.0 ** (-width / 2) * (1 - EDGE_TOLERANCE)
+    hi = centres * 2.0 ** (width / 2) * (1 + EDGE_TOLERANCE)
     a = np.searchsorted(periods, lo, side="left")
     b = np.searchsorted(periods, hi, side="right")
     return centres, a, b

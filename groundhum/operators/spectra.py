@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from groundhum.functions import ids
 from groundhum.operators import series
+from groundhum.operators.daily import EDGE_TOLERANCE
 from groundhum.session import small_join
 from groundhum.sources import psd_store
 
@@ -248,7 +249,7 @@ def period_bin_means(lines: DataFrame, tmin: float, tmax: float, width: float =
     spread = lines.where(F.col("freq_hz") > 0).withColumn(
         "bin", F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))))
     centre = F.lit(tmin) * F.pow(F.lit(2.0), F.lit(step) * F.col("bin"))
-    edge = 2.0 ** (width / 2)
+    edge = 2.0 ** (width / 2) * (1 + EDGE_TOLERANCE)
     period = F.lit(1.0) / F.col("freq_hz")
     inside = (period >= centre / F.lit(edge)) & (period <= centre * F.lit(edge))
     return (spread.where(inside).groupBy("nslc", "day", "seg_start", "bin")

@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-TABLES = ("station_list", "responses", "records", "rms_csv", "psd_npz", "run_requests")
+TABLES = ("station_list", "responses", "records", "rms_csv", "rms_csv_bands", "rms_exports", "psd_npz", "run_requests")
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -114,3 +114,33 @@ pct AS (
     FROM hist_cum h CROSS JOIN (VALUES (5), (50), (95)) p(percentile)
     GROUP BY h.nslc, h.bin, p.percentile
 )"""
+
+# Rows of both tables of RMS exports with the latest log entry of their file.
+LOGGED_ROWS = """
+latest_run AS (
+    SELECT path, unit, fmin, fmax, window_s, exported_ts FROM rms_exports
+    QUALIFY row_number() OVER (PARTITION BY path ORDER BY exported_ts DESC, export_id DESC) = 1
+),
+logged_rows AS (
+    SELECT r.path, r.rms, CAST(round(r.datetime * 1e6) AS BIGINT) AS ts_us, e.exported_ts IS NOT NULL AS logged,
+        CAST(regexp_extract(r.path, '(\\d{4}-\\d{2}-\\d{2})_[^/]*$', 1) AS DATE) AS day,
+        regexp_extract(r.path, '\\d{4}-\\d{2}-\\d{2}_([^/]*)_[^_/]+_[^_/]+Hz\\.csv$', 1) AS nslc,
+        e.unit, e.fmin, e.fmax, e.window_s, e.exported_ts
+    FROM (SELECT * FROM rms_csv UNION ALL SELECT * FROM rms_csv_bands) r LEFT JOIN latest_run e USING (path)
+)"""
+
+
+def one_per_time(rows: str, name: str) -> str:
+    """One value per channel, unit, band and time of ``rows``, in display units, as the expression ``name``."""
+    return f"""
+{name} AS (
+    SELECT nslc, unit, fmin, fmax, ts_us, CASE unit WHEN 'DISP' THEN 'nm' WHEN 'VEL' THEN 'nm/s' ELSE 'um/s2' END AS display_unit,
+           rms * CASE unit WHEN 'ACC' THEN 1e6 ELSE 1e9 END AS value
+    FROM {rows} WHERE unit IN ('DISP', 'VEL', 'ACC')
+    QUALIFY row_number() OVER (
+        PARTITION BY nslc, unit, fmin, fmax, ts_us
+        ORDER BY CASE WHEN CAST(make_timestamp(ts_us) AS DATE) = day THEN 0 ELSE 1 END, rms DESC NULLS LAST) = 1
+)"""
+
+
+NOISE_HISTORY = LOGGED_ROWS + "," + one_per_time("logged_rows", "noise_history")

@@ -9,7 +9,7 @@ import os
 import numpy as np
 import pandas as pd
 
-TABLES = ("station_list", "responses", "records", "rms_csv", "psd_npz", "run_requests")
+TABLES = ("station_list", "responses", "records", "rms_csv", "rms_csv_bands", "rms_exports", "psd_npz", "run_requests")
 
 
 def data_dir(scale: str) -> str:

@@ -121,6 +121,14 @@ def test_segments_of_two_days_with_halos():
     assert len(segs) == 99
 
 
+@pytest.mark.parametrize("freq,centre_bin", [(25.0, 80), (12.5, 160)])
+def test_line_on_bin_edges_counts_in_all_three_bins(freq, centre_bin):
+    freqs = np.array([1.0, freq])
+    bins, _, means, counts = daily.bin_means(np.array([-10.0, -20.0]), freqs, 0.02, 100.0)
+    found = {int(b): (m, n) for b, m, n in zip(bins, means, counts) if b < 200}
+    assert found == {centre_bin + d: (-20.0, 1) for d in (-1, 0, 1)}
+
+
 def test_period_bins_cover_the_profile():
     freqs = np.arange(1, 16384 // 2 + 1) * 100.0 / 16384
     centres, lo, hi = daily.period_bins(freqs, 0.02, 100.0)
