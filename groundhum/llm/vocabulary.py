@@ -90,14 +90,18 @@ def word_blocks(docs: DataFrame, word_breaks: bytes, piece_breaks: bytes = b"",
 def numbered_words(encoded: DataFrame) -> DataFrame:
     """For each word of each block (``block``, ``at``) its occurrences in the corpus and its number.
 
-    Columns: block, at, lang, word, total, number.  Equal words of a language have
-    one number; numbers are dense enough for 32 bits up to some billion words.
+    Columns: block, at, lang, word, total, number, leads.  Equal words of a language
+    have one number; numbers are dense enough for 32 bits up to some billion words.
+    One row of each word ``leads``, so that words can be counted without a distinct.
     """
     parts = 2 * parts_of(encoded)
     entries = encoded.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "entry")).select(
         "block", "at", "lang", F.col("entry.words").alias("word"), F.col("entry.counts").alias("n"))
     placed = entries.withColumn("part", F.pmod(F.xxhash64("lang", "word"), F.lit(parts)))
-    rank = F.dense_rank().over(Window.partitionBy("part").orderBy("lang", "word"))
+    in_order = Window.partitionBy("part").orderBy("lang", "word")
+    rank = F.dense_rank().over(in_order)
+    before = F.lag(F.struct("lang", "word")).over(in_order)
     return placed.select("block", "at", "lang", "word",
                          F.sum("n").over(Window.partitionBy("part", "lang", "word")).alias("total"),
-                         ((rank - 1).cast("long") * parts + F.col("part")).alias("number"))
+                         ((rank - 1).cast("long") * parts + F.col("part")).alias("number"),
+                         (before.isNull() | (before != F.struct("lang", "word"))).alias("leads"))
