@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from groundhum.llm.memory import give_back
+
 PACKED = "part int, keys binary, {}"
 
 
@@ -84,6 +86,7 @@ def meet(sent: DataFrame, types: dict[str, type],
         else:
             for columns in sorted_parts():
                 yield from together(*columns)
+        give_back()
 
     # a stated number, so that small partitions are not joined into large ones
     return sent.repartition(parts_of(sent) // 4, "part").mapInArrow(run, schema)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundhum.llm.exchange import pack_planes, parts_of
+from groundhum.llm.memory import give_back
 from groundhum.llm.words import blocks, lower_ascii, text_bytes
 
 BLOCKS = ("block long, lang string, doc_ids array<long>, counted array<boolean>, firsts binary, tokens binary, "
@@ -83,6 +84,8 @@ def word_blocks(docs: DataFrame, word_breaks: bytes, piece_breaks: bytes = b"",
                      pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), pa.array(counts, pa.int64()))],
                     ["block", "lang", "doc_ids", "counted", "firsts", "tokens", "words", "counts"])
                 number += 1
+            del part, tokens, used
+            give_back()
 
     return docs.select("doc_id", "lang", "text", "counted").mapInArrow(run, BLOCKS)
 

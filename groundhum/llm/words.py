@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from groundhum.llm.memory import give_back
+
 BREAKS = np.zeros(256, bool)
 BREAKS[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -35,6 +37,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2_00
             last = min(last, first + max_rows)
             yield batch.slice(first, last - first)
             first = last
+    give_back()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
