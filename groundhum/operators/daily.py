@@ -181,10 +181,10 @@ BINNED_SCHEMA = ("nslc string, day date, profile string, sampling_rate double, s
                  "bin int, period_s double, db double, n_lines int")
 
 
-def _segments(blocks, day, params):
+def _segments(series, params):
     """Complete segments ``(rate, start_us, values)`` of one channel-day with halos."""
     out = []
-    for rate, ts, x, _ in day_series(blocks, day, params.get("halo_s", 1800)):
+    for rate, ts, x, _ in series:
         for start, a, b in K.segment_starts(ts.size, rate, params["length_s"], params["overlap"], int(ts[0]), ts):
             out.append((rate, start, x[a:b]))
     return out
@@ -194,7 +194,7 @@ def segments_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
     if blocks.empty or work.empty:
         return _empty(SEGMENT_SCHEMA)
     nslc, day, params, _ = _job(work)
-    segs = _segments(blocks, day, params)
+    segs = _segments(day_series(blocks, day, params.get("halo_s", 1800)), params)
     if not segs:
         return _empty(SEGMENT_SCHEMA)
     return pd.DataFrame({"nslc": nslc, "day": day, "seg_start_us": [s for _, s, _ in segs],
@@ -213,7 +213,7 @@ def welch_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
     nslc, day, params, _ = _job(work)
     parts = [pd.DataFrame({"nslc": nslc, "day": day, "seg_start_us": start,
                            "k": np.arange(1, freqs.size + 1, dtype=np.int32), "freq_hz": freqs, "power": power})
-             for rate, start, freqs, power in _welch(_segments(blocks, day, params))]
+             for rate, start, freqs, power in _welch(_segments(day_series(blocks, day, params.get("halo_s", 1800)), params))]
     return pd.concat(parts, ignore_index=True) if parts else _empty(WELCH_SCHEMA)
 
 
@@ -238,7 +238,7 @@ def db_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
         return _empty(DB_SCHEMA)
     unit = "COUNTS" if mode == "counts" else "ACC"
     parts = []
-    for rate, start, freqs, power in _welch(_segments(blocks, day, params)):
+    for rate, start, freqs, power in _welch(_segments(day_series(blocks, day, params.get("halo_s", 1800)), params)):
         parts.append(pd.DataFrame({"nslc": nslc, "day": day, "seg_start_us": start,
                                    "k": np.arange(1, freqs.size + 1, dtype=np.int32), "freq_hz": freqs,
                                    "unit": unit, "db": power_to_db(power, freqs, response, mode)}))
@@ -281,11 +281,15 @@ def binned_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
     if blocks.empty or work.empty:
         return _empty(BINNED_SCHEMA)
     nslc, day, params, response = _job(work)
-    mode = params.get("mode", "acceleration")
-    if mode != "counts" and response is None:
+    if params.get("mode", "acceleration") != "counts" and response is None:
         return _empty(BINNED_SCHEMA)
+    return binned_series(nslc, day, params, response, day_series(blocks, day, params.get("halo_s", 1800)))
+
+
+def binned_series(nslc: str, day, params: dict, response: dict | None, series: list) -> pd.DataFrame:
+    mode = params.get("mode", "acceleration")
     parts = []
-    for rate, start, freqs, power in _welch(_segments(blocks, day, params)):
+    for rate, start, freqs, power in _welch(_segments(series, params)):
         db = power_to_db(power, freqs, response, mode)
         bins, centres, means, counts = bin_means(db, freqs, params["tmin"], params["tmax"])
         parts.append(pd.DataFrame({"nslc": nslc, "day": day, "profile": params["profile"], "sampling_rate": rate,
@@ -311,11 +315,15 @@ def rms_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
     nslc, day, params, response = _job(work)
     if response is None:
         return _empty(RMS_SCHEMA)
+    return rms_series(nslc, day, params, response, json.loads(work.iloc[0]["bands"]),
+                      day_series(blocks, day, params.get("halo_s", 1800)))
+
+
+def rms_series(nslc: str, day, params: dict, response: dict, bands: list[dict], series: list) -> pd.DataFrame:
     d0 = day_micros(day)
     trim_us = params.get("trim_s", 600) * US
-    bands = json.loads(work.iloc[0]["bands"])
     parts = []
-    for rate, ts, x, _ in day_series(blocks, day, params.get("halo_s", 1800)):
+    for rate, ts, x, _ in series:
         motion = {}
         keep = (ts >= d0 - trim_us) & (ts <= d0 + DAY_US + trim_us)
         for band in bands:
@@ -335,6 +343,27 @@ def rms_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(parts, ignore_index=True) if parts else _empty(RMS_SCHEMA)
 
 
+# RMS and spectra together ----------------------------------------------------------
+
+BOTH_SCHEMA = RMS_SCHEMA + BINNED_SCHEMA.removeprefix("nslc string, day date")
+
+
+def rms_and_spectra_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
+    """Rows of :func:`rms_day` and of :func:`binned_day` from one assembly of the day's samples.
+
+    RMS rows have no ``profile``, rows of spectra no ``unit``.
+    """
+    if blocks.empty or work.empty:
+        return _empty(BOTH_SCHEMA)
+    nslc, day, params, response = _job(work)
+    if response is None:
+        return _empty(BOTH_SCHEMA)
+    series = day_series(blocks, day, params.get("halo_s", 1800))
+    rms = rms_series(nslc, day, params, response, json.loads(work.iloc[0]["bands"]), series)
+    spectra = binned_series(nslc, day, params, response, series)
+    return pd.concat([rms, spectra], ignore_index=True).reindex(columns=_schema_names(BOTH_SCHEMA))
+
+
 # rolling RMS of counts ----------------------------------------------------------
 
 COUNTS_RMS_SCHEMA = "nslc string, day date, sampling_rate double, ts_us bigint, rms double, n bigint"
