@@ -6,14 +6,16 @@ log gives their files; stored spectra are merged over days first.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundhum import sql
-from groundhum.operators import daily, noise_levels, spectral_levels
-from groundhum.plans import history, signals
+from groundhum.operators import daily, noise_levels, quantiles, response, spectra, spectral_levels
+from groundhum.plans import history, products, signals
 from groundhum.plans.catalog import CHANNEL_GROUPS_SQL
-from groundhum.session import stored
+from groundhum.session import small_join, stored
 from groundhum.sources import catalog as cat
 from groundhum.sources import export_log, psd_store, tables
 from groundhum.sources import records as rec
@@ -103,6 +105,52 @@ def spectrogram_report_counts(spark: SparkSession, root: str, selector: str | No
     return spectral_levels.cells_with_percentiles(segments, *spectral_levels.COUNTS_AXES)
 
 
+# axes -------------------------------------------------------------------------
+
+
+def waveform_limits(records: DataFrame, responses: DataFrame, figures: DataFrame) -> DataFrame:
+    """Display bound of the band-passed waveform of each figure (``nslc, unit, fmin, fmax``).
+
+    It is 2.5 times the 98th percentile of the absolute values, kept within 10 to
+    200.  The bands are those of the processing groups, a handful; each is one
+    job over its own channels.
+    """
+    days = stored(response.channel_days(rec.valid_records(records)), "record-days")
+    limits = []
+    for unit, fmin, fmax in sorted({(unit, fmin, fmax) for _, fmin, fmax, unit in cat.GROUP_BANDS}):
+        same = (F.col("unit") == unit) & (F.col("fmin") == fmin) & (F.col("fmax") == fmax)
+        own = small_join(days, figures.where(same).select("nslc"), "nslc", "left_semi")
+        series = stored(products.preview_series(records, responses, own, unit, fmin, fmax).select("nslc", "value"), "preview-values")
+        levels = series.select("nslc", F.explode(F.transform("value", F.abs)).alias("level"))
+        limits.append(quantiles.exact_quantile_guided(levels, ["nslc"], "level", 0.98).select(
+            "nslc", F.lit(unit).alias("unit"), F.lit(fmin).alias("fmin"), F.lit(fmax).alias("fmax"),
+            spectral_levels.clamp(F.lit(2.5) * F.col("q"), F.lit(10.0), F.lit(200.0)).alias("wave_max")))
+    return reduce(DataFrame.unionByName, limits)
+
+
+def figure_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Axes of every channel's figure: time span, frequency and decibel limits, RMS and waveform limits.
+
+    A figure is a channel with a unit and band of its processing groups.  One
+    without any stored or recorded product has no row; limits of a missing
+    product are NULL.
+    """
+    figure = ["nslc", "unit", "fmin", "fmax"]
+    figures = stored(_channels(spark, root).select(*figure, "freqmax").distinct(), "figures")
+    span = spectra.extent(history.merged(spark, root)[0]).select("nslc", "t_first", "t_last")
+    series = small_join(noise_levels.one_per_time(logged_exports(spark, root)[0]), figures.select(*figure), figure, "left_semi")
+    levels = quantiles.exact_quantile_guided(stored(series.select(*figure, (F.lit(1.5) * F.col("value")).alias("level")), "figure-rms"),
+                                             figure, "level", 0.9)
+    waves = waveform_limits(tables.table(spark, root, "records"), tables.table(spark, root, "responses"), figures)
+    joined = (figures.join(span, "nslc", "left")
+              .join(levels.select(*figure, F.greatest("q", F.lit(1.0)).alias("rms_max")), figure, "left")
+              .join(waves, figure, "left"))
+    axis = spectral_levels.by_unit
+    return joined.where("t_first is not null or rms_max is not null or wave_max is not null").select(
+        *figure, "t_first", "t_last", axis(0).alias("freq_low"), F.col("freqmax").alias("freq_high"), axis(1).alias("db_low"),
+        axis(2).alias("db_high"), "rms_max", "wave_max")
+
+
 # Reference SQL (DuckDB) restating the jobs above, for tests -------------------
 
 NOISE_HISTORY_SQL = "WITH " + sql.NOISE_HISTORY + """

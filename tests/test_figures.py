@@ -108,3 +108,23 @@ def test_count_spectra_cover_channels_without_a_response(spark, small_dir):
                    F.max("freq_hz").alias("f1"), F.count_if(F.expr("p5 > p50 or p50 > p95")).alias("unordered")).first()
     assert out.n > 0 and out.low >= 0 and out.high <= 80 and out.f0 >= 0.1 and out.f1 <= 50 and out.unordered == 0
     assert rows.select("nslc", "t0", "bin").distinct().count() == out.n
+
+
+def test_figure_axes_follow_the_single_products(spark, small_dir):
+    from groundhum.plans import catalog, products
+    rows = {(r.nslc, r.unit, r.fmin): r for r in figures.figure_ranges(spark, small_dir).collect()}
+    channels = {(r.nslc, r.unit, r.fmin): r for r in catalog.build_channel_catalog(spark, small_dir).collect()}
+    history = figures.noise_rms_history_report(spark, small_dir).toPandas().dropna(subset=["value"])
+    assert rows and set(rows) <= set(channels)
+    seen = 0
+    for key, r in rows.items():
+        assert (r.freq_low, r.db_low, r.db_high) == spectral_levels.UNIT_AXES[r.unit] and r.freq_high == channels[key].freqmax
+        own = history[(history.nslc == r.nslc) & (history.unit == r.unit) & (history.fmin == r.fmin) & (history.fmax == r.fmax)]
+        assert (r.rms_max is None) == own.empty
+        if not own.empty:
+            assert r.rms_max == pytest.approx(max(1.0, (1.5 * own.value).quantile(0.9)))
+        if r.wave_max is not None and not seen:
+            wave = products.waveform_preview(spark, small_dir, r.nslc, unit=r.unit, fmin=r.fmin, fmax=r.fmax).select("value").toPandas()
+            assert r.wave_max == pytest.approx(min(200, max(10, 2.5 * wave.value.abs().quantile(0.98))))
+            seen += 1
+    assert seen
