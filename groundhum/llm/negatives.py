@@ -191,7 +191,9 @@ def mine(vectors: DataFrame, anchors: Column, positives: int = 5, negatives: int
         sent = asked.withColumn("lane", F.floor(F.col("chunk") / LANE).cast("int")).withColumn("block", up_to(blocks - 1))
         met = index.withColumn("lane", up_to((chunks - 1) // LANE))
         key = ["size", "block", "lane"]
-        return met.groupBy(*key).cogroup(sent.groupBy(*key)).applyInArrow(search, FOUND)
+        # a stated number: the groups are small in bytes but not in work, so they should not be joined into few tasks
+        return met.repartition(parts, *key).groupBy(*key).cogroup(sent.repartition(parts, *key).groupBy(*key)).applyInArrow(
+            search, FOUND)
 
     def search_positives(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         out = []
