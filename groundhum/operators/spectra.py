@@ -9,6 +9,7 @@ after it is bounded regardless of how many segments were stored.
 
 from __future__ import annotations
 
+import bisect
 import math
 
 import numpy as np
@@ -196,24 +197,21 @@ ORDERED_SCHEMA = "nslc string, day date, seg_start timestamp"
 
 
 def _accept_in_order(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Greedy acceptance of one channel's segments in (day, seg_start) order."""
+    """Greedy acceptance of one channel's segments in (day, seg_start) order.
+
+    All segments of a channel have one length, so among those accepted only the
+    next on either side can share the most time with a new one.
+    """
     pdf = pdf.sort_values(["day", "seg_us"], kind="stable")
-    length_us = np.round(pdf["ppsd_length"].to_numpy() * 1e6).astype(np.int64)
-    allowed_us = pdf["overlap"].to_numpy() * pdf["ppsd_length"].to_numpy() * 1e6
-    starts = pdf["seg_us"].to_numpy()
-    accepted_start = np.empty(0, dtype=np.int64)
-    accepted_end = np.empty(0, dtype=np.int64)
+    length = int(round(pdf["ppsd_length"].iloc[0] * 1e6))
+    gap = length - pdf["overlap"].iloc[0] * pdf["ppsd_length"].iloc[0] * 1e6 - 1e-6  # least distance of two starts
+    accepted: list[int] = []
     keep = np.zeros(len(pdf), dtype=bool)
-    for i in range(len(pdf)):
-        s, e = int(starts[i]), int(starts[i]) + int(length_us[i])
-        if accepted_start.size:
-            shared = np.minimum(accepted_end, e) - np.maximum(accepted_start, s)
-            if (shared > allowed_us[i] + 1e-6).any():
-                continue
-        keep[i] = True
-        pos = np.searchsorted(accepted_start, s)
-        accepted_start = np.insert(accepted_start, pos, s)
-        accepted_end = np.insert(accepted_end, pos, e)
+    for i, start in enumerate(pdf["seg_us"].tolist()):
+        at = bisect.bisect_left(accepted, start)
+        if (at == 0 or start - accepted[at - 1] >= gap) and (at == len(accepted) or accepted[at] - start >= gap):
+            accepted.insert(at, start)
+            keep[i] = True
     out = pdf[keep]
     return pd.DataFrame({"nslc": out["nslc"], "day": out["day"],
                          "seg_start": pd.to_datetime(out["seg_us"], unit="us", utc=True)})

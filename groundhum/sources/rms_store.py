@@ -138,7 +138,7 @@ def write_rms_store(rms: DataFrame, root: str, runs: DataFrame | None = None) ->
                                             .select(*STORE_PARTITIONS, *RUN_KEYS)).distinct()
         replaced = stored(replaced, "rms-runs")
         touched = replaced.select(*STORE_PARTITIONS).distinct()
-        others = (small_join(held.where("ts is not null"), touched, STORE_PARTITIONS, "left_semi").select(*cols)
+        others = (small_join(tables.on_days(held.where("ts is not null"), touched), touched, STORE_PARTITIONS, "left_semi").select(*cols)
                   .alias("held"))
         match = " AND ".join([*(f"held.{c} = run.{c}" for c in STORE_PARTITIONS),
                               "(held.unit IS NULL OR " + " AND ".join(f"held.{c} <=> run.{c}" for c in RUN_KEYS) + ")"])

@@ -12,6 +12,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TABLES = ("station_list", "responses", "records", "rms_csv", "rms_csv_bands", "rms_exports", "psd_npz", "run_requests")
@@ -22,6 +23,16 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
+def on_days(stored: DataFrame, days: DataFrame) -> DataFrame:
+    """The rows of a table partitioned by ``day`` for the dates in ``days``.
+
+    The dates, at most one per day of history, become literals of the scan, so
+    the folders of all other days are not even listed as input.
+    """
+    dates = [r.day for r in days.select("day").distinct().collect()]
+    return stored.where(F.col("day").isin(dates))
+
+
 def read_if_present(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The Parquet dataset at ``path``, or None before anything was written there."""
     try:
