@@ -58,6 +58,17 @@ def diurnal_noise_profile(spark: SparkSession, root: str) -> DataFrame:
     return noise_levels.daily_cycle(stored(noise_levels.one_per_time(logged_exports(spark, root)[0]), "rms-history"))
 
 
+def disturbance_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts in the RMS history, those that several stations saw apart from local ones."""
+    return noise_levels.bursts(stored(noise_levels.one_per_time(logged_exports(spark, root)[0]), "rms-history"))
+
+
+def noise_change_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily noise level of each series against its preceding four weeks, less what the whole network shares."""
+    rows = logged_exports(spark, root)[0]
+    return noise_levels.daily_changes(noise_levels.one_per_time(rows), rows)
+
+
 # spectra ----------------------------------------------------------------------
 
 
@@ -190,6 +201,42 @@ SELECT h.*, CASE WHEN median_value > 0 AND m > 0 THEN 20 * log10(median_value /
 FROM hours h JOIN whole USING (nslc, unit, fmin, fmax)
 """
 
+BURSTS_SQL = "WITH " + sql.NOISE_HISTORY + """,
+present AS (SELECT *, CAST(make_timestamp(ts_us) AS DATE) AS day FROM noise_history WHERE value IS NOT NULL),
+levels AS (SELECT *, median(value) OVER (PARTITION BY nslc, unit, fmin, fmax, day) AS m FROM present),
+high AS (SELECT nslc, ts_us, value / m AS ratio FROM levels WHERE m > 0 AND value / m > 10),
+marked AS (
+    SELECT ts_us, CASE WHEN ts_us - lag(ts_us) OVER (ORDER BY ts_us) <= 1800000000 THEN 0 ELSE 1 END AS starts
+    FROM (SELECT DISTINCT ts_us FROM high)
+),
+events AS (SELECT ts_us, sum(starts) OVER (ORDER BY ts_us) AS event FROM marked)
+SELECT make_timestamp(min(ts_us)) AS start_ts, make_timestamp(max(ts_us)) AS end_ts,
+       CASE WHEN count(DISTINCT split_part(nslc, '.', 1) || '.' || split_part(nslc, '.', 2)) > 1 THEN 'network' ELSE 'local' END AS kind,
+       count(*) AS n_rows, count(DISTINCT nslc) AS n_channels,
+       count(DISTINCT split_part(nslc, '.', 1) || '.' || split_part(nslc, '.', 2)) AS n_stations,
+       max(ratio) AS peak_ratio, first(nslc ORDER BY ratio DESC, nslc) AS peak_nslc
+FROM high JOIN events USING (ts_us) GROUP BY event
+"""
+
+DAILY_CHANGES_SQL = "WITH " + sql.NOISE_HISTORY + """,
+days AS (
+    SELECT h.nslc, h.unit, h.fmin, h.fmax, CAST(make_timestamp(ts_us) AS DATE) AS day, display_unit, count(*) AS n,
+           median(value) AS median_value
+    FROM noise_history h WHERE value IS NOT NULL GROUP BY ALL
+),
+own AS (SELECT d.* FROM days d SEMI JOIN logged_rows r USING (nslc, unit, fmin, fmax, day)),
+changes AS (
+    SELECT *, count(*) OVER before AS n_baseline, median(median_value) OVER before AS baseline FROM own
+    WINDOW before AS (PARTITION BY nslc, unit, fmin, fmax ORDER BY day
+                      RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)
+),
+in_db AS (
+    SELECT *, CASE WHEN median_value > 0 AND baseline > 0 THEN 20 * log10(median_value / baseline) END AS change_db FROM changes
+),
+with_network AS (SELECT *, median(change_db) OVER (PARTITION BY day) AS network_db FROM in_db)
+SELECT *, change_db - network_db AS own_db FROM with_network
+"""
+
 FIGURE_UNITS = """
 figures AS (SELECT DISTINCT nslc, unit, fmin, fmax, freqmax FROM (""" + CHANNEL_GROUPS_SQL + """)),
 axes(unit, freqmin, low, high) AS (

@@ -72,6 +72,33 @@ def test_daily_cycle_ignores_the_scale_of_a_series(spark):
     assert levels["a"][True, 5] == pytest.approx(20 * math.log10(7.5 / 14))
 
 
+HISTORY = "nslc string, unit string, fmin double, fmax double, ts timestamp, display_unit string, value double"
+
+
+def test_bursts_chain_over_stations_and_midnight(spark):
+    at = lambda day, minute: _at(day) + dt.timedelta(minutes=minute)
+    high = {("N.A..Z", 1, 1430): 50.0, ("N.B..Z", 2, 10): 20.0, ("N.A..Z", 2, 40): 50.0, ("N.A..Z", 2, 71): 30.0, ("N.A..Y", 2, 71): 30.0}
+    rows = [(n, "DISP", 2.0, 6.0, at(d, m), "nm", 1.0) for n in ("N.A..Z", "N.A..Y", "N.B..Z") for d in (1, 2) for m in range(200, 230)]
+    rows += [(n, "DISP", 2.0, 6.0, at(d, m), "nm", v) for (n, d, m), v in high.items()]
+    got = noise_levels.bursts(spark.createDataFrame(rows, HISTORY)).orderBy("start_ts").collect()
+    assert [(r.kind, r.n_rows, r.n_channels, r.n_stations, r.peak_ratio, r.peak_nslc) for r in got] == [
+        ("network", 3, 2, 2, 50.0, "N.A..Z"), ("local", 2, 2, 1, 30.0, "N.A..Y")]
+    assert (got[0].end_ts - got[0].start_ts).total_seconds() == 3000
+
+
+def test_changes_are_measured_against_the_weeks_before(spark):
+    rows = [(n, "DISP", 2.0, 6.0, _at(1, 5) + dt.timedelta(days=d), "nm", f * (10.0 if d == 30 else 1 + d % 2))
+            for n, f in (("a", 1.0), ("b", 3.0)) for d in (0, 1, 2, 3, 30)]
+    history = spark.createDataFrame(rows, HISTORY)
+    days = history.select("*", F.to_date("ts").alias("day")).where("nslc = 'a' or day > '2024-03-01'")
+    got = {(r.nslc, r.day.day): r for r in noise_levels.daily_changes(history, days).collect()}
+    assert ("b", 1) not in got and len(got) == 9
+    last = got["a", 31]
+    assert (last.n_baseline, last.baseline) == (2, 1.5) and got["b", 31].own_db == pytest.approx(0)
+    assert last.change_db == pytest.approx(20 * math.log10(10 / 1.5)) == last.network_db
+    assert got["a", 1].baseline is None and got["a", 1].change_db is None
+
+
 def _segments(spark, components, first_bin=160, shift=0.0):
     nan = float("nan")
     rows = [(f"XX.AAA..SH{c}", _at(1, h), 900.0, 1800.0 if c != "2" else 3600.0, 0.5, 0.02, 100.0, first_bin,
