@@ -189,13 +189,13 @@ def noise_model_exceedance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spectrogram_report(spark: SparkSession, root: str, unit: str = DEFAULT_UNIT, fmin: float = 0.5,
-                       fmax: float = 20.0, clim=(-160.0, -120.0), bands=((2.0, 6.0),), clip_q: float | None = 0.999,
+                       fmax: float = 20.0, clim=(-160.0, -120.0), bands=None, clip_q: float | None = 0.999,
                        smooth_n: int = 1, step: int = 1) -> dict[str, DataFrame]:
     """The panels behind each channel's spectrogram-with-RMS figure.
 
-    ``cells``: spectrogram cells (P9); ``rms``: one or two RMS bands, clipped
-    per channel-day, deduplicated, scaled, smoothed and thinned, cut to the
-    spectra time span; ``ranges``: display bounds of each band.
+    ``cells``: spectrogram cells; ``rms``: the ``bands`` (all that a channel has,
+    unless given), clipped per channel-day, deduplicated, scaled, smoothed and
+    thinned, cut to the spectra time span; ``ranges``: display bounds of each band.
     """
     merged_rows = merged(spark, root)[0]
     cells = spectra.cells(spectra.gapless_runs(merged_rows), fmin, fmax, clim)
@@ -207,8 +207,8 @@ def spectrogram_report(spark: SparkSession, root: str, unit: str = DEFAULT_UNIT,
     deduped = rms_store.concat_days(rows.select("nslc", "day", "fmin", "fmax", "ts", "rms"))
     series = rmsops.number_series(deduped.withColumnRenamed("source_day", "day"))
     smooth = rmsops.smooth_rms(series, smooth_n).withColumn("unit", F.lit(unit))
-    wanted = None
-    for fmin_b, fmax_b in bands:
+    wanted = F.lit(True) if bands is None else None
+    for fmin_b, fmax_b in bands or ():
         cond = (F.col("fmin") == fmin_b) & (F.col("fmax") == fmax_b)
         wanted = cond if wanted is None else wanted | cond
     in_span = smooth.where(wanted).join(span, "nslc").where(F.col("ts").between(F.col("t_first"), F.col("t_last")))
@@ -226,6 +226,23 @@ def spectrogram_report_rms(spark: SparkSession, root: str) -> DataFrame:
                                                          "value")
 
 
+def spectrogram_report_panels(spark: SparkSession, root: str) -> DataFrame:
+    """All panels of the spectrogram report as one table, told apart by ``panel``.
+
+    ``spectrogram`` rows are cells from t0 to t1 between two frequencies, with
+    their decibels as value; ``rms`` rows are values of a band at t0; ``range``
+    rows give a band's display bound as value.
+    """
+    report = spectrogram_report(spark, root)
+    panel = lambda name, rows, **columns: rows.select(F.lit(name).alias("panel"), "nslc", *[
+        F.col(source).cast(kind).alias(column) if (source := columns.get(column)) else F.lit(None).cast(kind).alias(column)
+        for column, kind in (("f_low", "double"), ("f_high", "double"), ("t0", "timestamp"), ("t1", "timestamp"), ("bin", "int"),
+                             ("display_unit", "string"), ("value", "double"))])
+    return (panel("spectrogram", report["cells"], f_low="f_low", f_high="f_high", t0="t0", t1="t1", bin="bin", value="db")
+            .unionByName(panel("rms", report["rms"], f_low="fmin", f_high="fmax", t0="ts", display_unit="display_unit", value="value"))
+            .unionByName(panel("range", report["ranges"], f_low="fmin", f_high="fmax", value="ylim_q90")))
+
+
 
 # Reference SQL (DuckDB) restating the jobs above, for tests -------------------
 
@@ -424,7 +441,7 @@ span AS (
 ),
 cut AS (
     SELECT p.* FROM picked p JOIN span s USING (nslc)
-    WHERE p.pick = 1 AND p.fmin = 2.0 AND p.fmax = 6.0 AND p.ts_us BETWEEN s.first_us AND s.last_us
+    WHERE p.pick = 1 AND p.ts_us BETWEEN s.first_us AND s.last_us
 )
 SELECT nslc, fmin, fmax, row_number() OVER (PARTITION BY nslc, fmin, fmax ORDER BY ts_us) AS seq,
        make_timestamp(ts_us) AS ts, 'nm' AS display_unit, rms * 1e9 AS value

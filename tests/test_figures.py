@@ -155,3 +155,13 @@ def test_figure_axes_follow_the_single_products(spark, small_dir):
             assert r.wave_max == pytest.approx(min(200, max(10, 2.5 * wave.value.abs().quantile(0.98))))
             seen += 1
     assert seen
+
+
+def test_report_panels_hold_every_band_of_a_channel(spark, small_dir):
+    from groundhum.plans import history
+    rows = history.spectrogram_report_panels(spark, small_dir).cache()
+    counts = {r.panel: r["count"] for r in rows.groupBy("panel").count().collect()}
+    assert counts["rms"] == history.spectrogram_report_rms(spark, small_dir).count() > 0
+    bands = lambda panel: {(r.nslc, r.f_low, r.f_high) for r in rows.where(F.col("panel") == panel).collect()}
+    assert bands("range") == bands("rms")
+    assert rows.where("panel = 'spectrogram' and (value < -160 or value > -120 or t1 <= t0 or f_high <= f_low)").count() == 0
