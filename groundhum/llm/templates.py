@@ -121,7 +121,7 @@ class Questions:
     """The windows of some benchmark items, sorted by fingerprint."""
 
     def __init__(self, items: pa.Table, size: int):
-        self.ids = items["item_id"].to_numpy(zero_copy_only=False)
+        self.ids = items["item_id"].combine_chunks() if items.num_rows else pa.array([], pa.int64())
         self.made = Templates(items["text"].combine_chunks() if items.num_rows else pa.array([], pa.string()))
         lengths = np.diff(self.made.firsts)
         self.size, self.widths = size, np.minimum(lengths, size)
@@ -210,7 +210,7 @@ def leaks(docs: DataFrame, items: DataFrame, size: int = 8, least_share: float =
                 found = questions.found_in(batch["text"], least_share)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(pa.array([f[0] for f in found], pa.int64())),
-                     pa.array([questions.ids[f[1]] for f in found], pa.int64()),
+                     questions.ids.take(pa.array([f[1] for f in found], pa.int64())),
                      pa.array([f[2] for f in found], pa.float64()), pa.array([f[3] for f in found], pa.bool_())],
                     ["doc_id", "item_id", "share", "reworded"])
         return run

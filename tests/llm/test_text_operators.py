@@ -239,6 +239,25 @@ def test_articles_lose_everything_around_them(spark):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_class_names_do_not_hide_articles(spark):
+    pages = [('<article class="post comments-open"><p>a b</p></article>', "a b"),
+             ('<main class="content no-sidebar"><p>a b</p><ol class="commentlist"><li>x</ol></main>', "a b"),
+             ('<!-- <main> --><script>"<article>"</script><body><div><p>a b</p></div></body>', "a b"),
+             ('<article><div class="share-price">a b</div><div class="share-buttons">x</div><div id="post-comments">x</div></article>', "a b"),
+             ('<article><div class="article-header"><h1>a b</h1></div><div class="x site-footer">x</div></article>', "a b")]
+    rows = [(i, f"http://{i}.example/", html, want) for i, (html, want) in enumerate(pages)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: want for i, _, _, want in rows}
+
+
+def test_items_without_an_id_are_reported_without_one(spark):
+    ask = "Which number comes next in this row of numbers, and why do you think so?"  # a made-up question
+    items = spark.createDataFrame([(None, ask), (2**60 + 1, ask.replace("row", "list"))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, ask, 0, ""), (2, ask.replace("row", "list"), 0, "")], DOCS)
+    found = {(r.doc_id, r.item_id) for r in templates.leaks(docs, items, least_share=1.0).collect()}
+    assert found == {(1, None), (2, 2**60 + 1)}
+
+
 def test_leaks_are_found_with_other_numbers_and_names(spark, empty):
     # made-up questions
     ask = "On Monday the farmer {} sold {} apples for each {} that {} had picked before noon in the old orchard."
