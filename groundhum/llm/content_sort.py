@@ -1,9 +1,10 @@
 """Exact duplicate documents, found by sorting their contents.
 
-The rows are range-partitioned by their normalised text at sampled splitters
-and sorted there, so that equal texts become neighbours.  Spark's window
-operator then walks the sorted rows and compares each whole text with the one
-before it.  Only DataFrame functions are used.
+The rows are range-partitioned by the start of their normalised text, then its
+digest, at sampled splitters and sorted there, so that equal texts become
+neighbours.  Spark's window operator then walks the sorted rows and compares each
+whole text with the one before it.  Splitters stay short however long the texts
+are.  Only DataFrame functions are used.
 
 A text with more than ``split_rows`` copies is spread over several ranges, so
 no task receives a whole hot group; the size and survivor of such a group come
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from groundhum.session import small_join
 from groundhum.sources.tables import table
 
+START = 32  # characters of a text that its place in the sort depends on first
+
 # The survivor and size of each document's group of equal texts.
 COPY_GROUPS_SQL = """
 WITH normal AS (
@@ -53,9 +56,11 @@ def _grouped(docs: DataFrame, split_rows: int) -> DataFrame:
     parts = F.ceil(F.col("hot_size") / split_rows)
     rows = (rows.withColumn("body", normal_text(F.col("doc.text")))
             .withColumn("part", F.coalesce(F.pmod(F.xxhash64("doc.doc_id"), parts), F.lit(0))))
-    equal = Window.partitionBy("body", "part")
+    rows = rows.withColumn("start", F.substring("body", 1, START))
+    place = ["start", "text_sha256", "part"]
+    equal = Window.partitionBy(*place, "body")
     ordered = equal.orderBy(F.col("doc.doc_id").desc_nulls_last())
-    return (rows.repartitionByRange("body", "part")
+    return (rows.repartitionByRange(*place)
             .withColumn("rank", F.row_number().over(ordered))
             .withColumn("repeat", F.lag(F.struct("doc.doc_id")).over(ordered) == F.struct("doc.doc_id"))
             .withColumn("keep_id", F.coalesce("hot_keep", F.first("doc.doc_id").over(ordered)))
