@@ -30,11 +30,6 @@ def arrival_latency(records: DataFrame, late_s: float = LATE_S) -> DataFrame:
         F.count_if(F.col("lag_s") > F.lit(float(late_s))).alias("n_late"))
 
 
-def overlapping_records(valid: DataFrame) -> DataFrame:
-    """Distinct valid records whose time span meets another record of the channel."""
-    return rec.record_span(rec.split_overlapping(valid)[1])
-
-
 def record_quality_audit(records: DataFrame) -> DataFrame:
     """Per channel-day: rows, repeats, invalid, all-zero, duplicated and conflicting sample times."""
     keyed = rec.with_keys(records).withColumn("_reason", rec.invalid_reason())
@@ -48,14 +43,10 @@ def record_quality_audit(records: DataFrame) -> DataFrame:
         F.count_if("_bad").alias("n_invalid"), F.count_if("_zero").alias("n_zero"))
     # repeated deliveries overlap their copies; distinct counts below treat them as one record
     valid = keyed.where(F.col("_reason").isNull()).drop("_reason")
-    overlapping = overlapping_records(valid)
-    exploded = overlapping.select("nslc", "day", "file_name", "byte_offset", "first_us", "sampling_rate",
-                                  F.posexplode("samples").alias("_i", "_v"))
-    timed = exploded.select("nslc", "day", "file_name", "byte_offset",
-                            (F.col("first_us") + ids.sample_offset_us("_i", "sampling_rate")).alias("ts_us"), "_v")
-    per_ts = timed.groupBy("nslc", "ts_us").agg(
+    timed = rec.swept_samples(rec.sweep_days(valid).where("overlaps"), "day", "file_name", "byte_offset")
+    per_ts = timed.groupBy("nslc", "on_day", "ts_us").agg(
         F.min("day").alias("day"), F.count_distinct("file_name", "byte_offset").alias("_records"),
-        F.count_distinct("_v").alias("_values"))
+        F.count_distinct("value").alias("_values"))
     multi = per_ts.where(F.col("_records") >= 2).groupBy("nslc", "day").agg(
         F.count_if(F.col("_values") == 1).alias("n_dup_ts"),
         F.count_if(F.col("_values") >= 2).alias("n_conflict_ts"))

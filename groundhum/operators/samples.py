@@ -37,32 +37,22 @@ def pack_blocks(rows: DataFrame) -> DataFrame:
                          F.transform("_s", lambda s: s["value"]).alias("samples"))
 
 
-def unique_samples(records: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One sample per channel and time from distinct valid records.
+def unique_samples(records: DataFrame) -> DataFrame:
+    """One sample per channel and time from valid records, with its UTC ``day``.
 
     When records overlap, the archive record's value wins, then the lower
-    file name and byte offset.  Records whose span meets no other record are
-    exploded without any shuffle; only overlapping ones are deduplicated by
-    a grouping on (nslc, time).
+    file name and byte offset.  Records are shuffled once, as blocks, by
+    channel and day; only samples of overlapping ones are then grouped by time.
     """
+    swept = rec.sweep_days(rec.valid_records(records))
     # repeated deliveries overlap their copies, so they are resolved with the other overlaps
-    clean, overlapping = rec.split_overlapping(rec.valid_records(records))
-
-    def timed(df: DataFrame) -> DataFrame:
-        exploded = df.select(
-            "nslc", "file_name", "byte_offset", "sampling_rate", rec.source_rank().alias("rank"), *extra,
-            ids.micros("start_ts").alias("_start"), F.posexplode("samples").alias("_i", "_v"))
-        return exploded.select(
-            "nslc", (F.col("_start") + ids.sample_offset_us("_i", "sampling_rate")).alias("ts_us"),
-            "rank", "file_name", "byte_offset", F.col("_v").cast("double").alias("value"), "sampling_rate", *extra)
-
-    direct = timed(clean).select("nslc", "ts_us", "sampling_rate", "value", *extra)
-    dup = timed(overlapping)
-    best = dup.groupBy("nslc", "ts_us").agg(F.min_by(
-        F.struct("value", "sampling_rate", *extra), F.struct("rank", "file_name", "byte_offset")).alias("_pick"))
-    picked = best.select("nslc", "ts_us", "_pick.sampling_rate", "_pick.value", *[f"_pick.{c}" for c in extra])
-    both = direct.unionByName(picked)
-    return both.select("nslc", F.timestamp_micros("ts_us").alias("ts"), "ts_us", "sampling_rate", "value", *extra)
+    alone = rec.swept_samples(swept.where(~F.col("overlaps")))
+    shared = rec.swept_samples(swept.where("overlaps"), "_rank", "file_name", "byte_offset")
+    best = shared.groupBy("nslc", "on_day", "ts_us").agg(F.min_by(
+        F.struct("sampling_rate", "value"), F.struct("_rank", "file_name", "byte_offset")).alias("_pick"))
+    both = alone.unionByName(best.select("nslc", "on_day", "ts_us", "_pick.sampling_rate", "_pick.value"))
+    return both.select("nslc", F.col("on_day").alias("day"), F.timestamp_micros("ts_us").alias("ts"), "ts_us",
+                       "sampling_rate", F.col("value").cast("double").alias("value"))
 
 
 def slice_days(samples: DataFrame, halo_s: int = 1800) -> DataFrame:
@@ -89,7 +79,7 @@ def decimate(samples: DataFrame) -> DataFrame:
     Samples are numbered from 0 per channel and UTC day within each run of
     equal rate.  The output rate is divided by the factor.
     """
-    day = samples.withColumn("day", F.to_date("ts"))
+    day = samples if "day" in samples.columns else samples.withColumn("day", F.to_date("ts"))
     w = Window.partitionBy("nslc", "day").orderBy("ts")
     runs = (day.withColumn("_new", F.coalesce(F.lag("sampling_rate").over(w) != F.col("sampling_rate"), F.lit(True)))
             .withColumn("_run", F.sum(F.col("_new").cast("int")).over(w)))
@@ -121,7 +111,7 @@ def scale_units(df: DataFrame, value: str = "rms", unit: str = "unit") -> DataFr
 
 def peak_amplitude(samples: DataFrame) -> DataFrame:
     """Largest absolute value per channel and UTC day, also times 1e9 as it is printed."""
-    return (samples.groupBy("nslc", F.to_date("ts").alias("day"))
+    return (samples.groupBy("nslc", "day")
             .agg(F.max(F.abs("value")).alias("peak"), F.count("*").alias("n"))
             .select("nslc", "day", "peak", (F.col("peak") * 1e9).alias("peak_scaled"), "n"))
 
@@ -132,12 +122,11 @@ def data_availability(samples: DataFrame) -> DataFrame:
     A sample covers [ts, ts + 1 / rate).  Gaps are found with a running
     maximum of interval ends over the day's samples in time order.
     """
-    day = samples.withColumn("day", F.to_date("ts"))
     start = F.col("ts_us").cast("double")
     end = start + F.lit(1e6) / F.col("sampling_rate")
     day_end = (ids.day_start_us("day") + F.lit(DAY_S * ids.US_PER_S)).cast("double")
     w = Window.partitionBy("nslc", "day").orderBy("ts_us").rowsBetween(Window.unboundedPreceding, -1)
-    marked = day.withColumn("_end", end).withColumn("_prev_end", F.max("_end").over(w))
+    marked = samples.withColumn("_end", end).withColumn("_prev_end", F.max("_end").over(w))
     lower = F.greatest(start, F.coalesce("_prev_end", start))
     covered = F.greatest(F.least("_end", day_end) - lower, F.lit(0.0))
     gap = F.when(F.col("_prev_end").isNotNull() & (start > F.col("_prev_end")), start - F.col("_prev_end"))

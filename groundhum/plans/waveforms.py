@@ -98,7 +98,11 @@ def trim_series(spark: SparkSession, root: str, start=None, end=None) -> DataFra
         day = tables.table(spark, root, "records").agg(F.to_date(F.max("start_ts"))).first()[0]
         start = start or f"{day.isoformat()} 00:00:00"
         end = end or f"{(day + dt.timedelta(days=1)).isoformat()} 00:00:00"
-    return samples.trim(unique_samples(spark, root), start, end).select("nslc", "ts", "sampling_rate", "value")
+    first, last = (dt.datetime.fromisoformat(str(t)).date() for t in (start, end))
+    near = rec.near_days(tables.table(spark, root, "records"), first, last)
+    # the limit on days is applied before records are shuffled
+    touched = samples.unique_samples(near).where(F.col("day").between(F.lit(first), F.lit(last)))
+    return samples.trim(touched, start, end).select("nslc", "ts", "sampling_rate", "value")
 
 
 def decimate_preview(spark: SparkSession, root: str) -> DataFrame:
@@ -172,12 +176,6 @@ def record_days(spark: SparkSession, root: str) -> DataFrame:
     return rec.valid_records(tables.table(spark, root, "records")).select("nslc", "day").distinct()
 
 
-def hourly_samples(unique: DataFrame) -> DataFrame:
-    """Distinct samples per channel and UTC hour."""
-    return unique.groupBy("nslc", F.date_trunc("hour", "ts").alias("hour")).agg(F.count("*").alias("n_samples"))
-
-
-
 # Reference SQL (DuckDB) restating the jobs above, for tests -------------------
 
 TRACE_INDEX_SQL = "WITH " + sql.VALID_RECORDS + """

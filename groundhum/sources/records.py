@@ -99,39 +99,31 @@ def record_span(records: DataFrame) -> DataFrame:
     return records.withColumn("first_us", start).withColumn("last_us", last)
 
 
-def overlap_keys(valid: DataFrame) -> DataFrame:
-    """(file_name, byte_offset) of distinct valid records whose span meets another record's.
+def sweep_days(valid: DataFrame) -> DataFrame:
+    """Valid records under each UTC day they touch (``on_day``), with ``overlaps``.
 
-    Only record spans are compared, in start order per channel and UTC day
-    they touch (a record crossing midnight is compared on both days), so no
-    sample moves and a window never holds more than a channel-day of spans.
+    ``overlaps`` tells whether the record's time span meets another record's,
+    copies included.  One pass over a channel-day in start order finds this, so
+    records move once, and what follows per channel-day needs no further
+    shuffle.  A record crossing midnight appears on both days.
     """
-    spans = record_span(valid.select("nslc", "file_name", "byte_offset", "start_ts", "sampling_rate",
-                                     F.size("samples").alias("_n"), F.array().alias("samples")))
-    last = ids.micros("start_ts") + ids.sample_offset_us(F.col("_n") - 1, "sampling_rate")
-    spans = spans.withColumn("last_us", last)
-    touched = spans.withColumn("_touch", F.explode(F.sequence(
+    touched = record_span(valid).withColumn("_rank", source_rank()).withColumn("on_day", F.explode(F.sequence(
         F.to_date(F.timestamp_micros("first_us")), F.to_date(F.timestamp_micros("last_us")))))
-    by_start = Window.partitionBy("nslc", "_touch").orderBy("first_us", "file_name", "byte_offset")
-    before = by_start.rowsBetween(Window.unboundedPreceding, -1)
-    marked = (touched.withColumn("_prev_end", F.max("last_us").over(before))
-              .withColumn("_next_start", F.lead("first_us").over(by_start)))
-    meets = ((F.col("_prev_end").isNotNull() & (F.col("first_us") <= F.col("_prev_end")))
-             | (F.col("_next_start").isNotNull() & (F.col("_next_start") <= F.col("last_us"))))
-    return marked.where(meets).select("file_name", "byte_offset").distinct()
-
-
-def split_overlapping(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct valid records split into those that overlap no other record and those that do.
-
-    Samples of the first set are unique per channel and time by construction;
-    only the second needs a sample-level deduplication.
-    """
-    from groundhum.session import small_join
-    keys = overlap_keys(valid).withColumn("_overlaps", F.lit(True))
-    marked = small_join(valid, keys, ["file_name", "byte_offset"], "left")
-    return (marked.where(F.col("_overlaps").isNull()).drop("_overlaps"),
-            marked.where(F.col("_overlaps")).drop("_overlaps"))
+    by_start = Window.partitionBy("nslc", "on_day").orderBy("first_us", "_rank", "file_name", "byte_offset")
+    ended = F.max("last_us").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    following = F.lead("first_us").over(by_start)
+    return touched.withColumn("overlaps", F.coalesce(F.col("first_us") <= ended, F.lit(False))
+                              | F.coalesce(following <= F.col("last_us"), F.lit(False)))
+
+
+def swept_samples(swept: DataFrame, *columns: str) -> DataFrame:
+    """One row per sample of :func:`sweep_days` that lies on ``on_day``: ``ts_us``, ``value`` and ``columns``."""
+    timed = swept.select("nslc", "on_day", "first_us", "sampling_rate", *columns,
+                         F.posexplode("samples").alias("_i", "value")).withColumn(
+        "ts_us", F.col("first_us") + ids.sample_offset_us("_i", "sampling_rate"))
+    midnight = ids.day_start_us("on_day")
+    return timed.where((F.col("ts_us") >= midnight) & (F.col("ts_us") < midnight + F.lit(86_400 * ids.US_PER_S))).select(
+        "nslc", "on_day", "ts_us", "sampling_rate", "value", *columns)
 
 
 def near_days(records: DataFrame, first, last) -> DataFrame:

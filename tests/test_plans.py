@@ -45,3 +45,29 @@ def test_sample_rows_pack_back_into_records(spark, odd_dir):
     got = {(r.file_name, r.byte_offset): list(r.samples) for r in packed.collect()}
     want = {(r.file_name, r.byte_offset): list(r.samples) for r in blocks.collect()}
     assert got == want
+
+
+def test_overlaps_are_resolved_without_a_join(spark, small_dir):
+    """Sample arrays move once, by channel and day, and daily results need no shuffle of samples after it."""
+    for job in (waveforms.peak_amplitude, waveforms.slice_days, waveforms.decimate_preview, waveforms.trim_series):
+        plan = _plan(job(spark, small_dir))
+        assert "Join" not in plan, job.__name__
+        moved = [line for line in plan.splitlines() if "Exchange" in line]
+        assert moved and all("hashpartitioning(nslc" in line and "day" in line for line in moved), job.__name__
+
+
+def test_overlapping_records_give_each_time_once(spark):
+    """Made-up records: a copy, a fallback record across midnight, and one that meets nothing."""
+    start = dt.datetime(2024, 3, 31, 23, 59, 50)
+    schema = ("network string, station string, location string, channel string, quality string, start_ts timestamp, "
+              "sampling_rate double, n int, source string, file_name string, byte_offset bigint, samples array<int>")
+
+    def record(at, source, name, values):
+        return ("XX", "A", "", "BHZ", "D", start + dt.timedelta(seconds=at), 1.0, len(values), source, name, 0, values)
+
+    archive = record(0, "archive", "a", list(range(8)))
+    rows = [archive, archive, record(4, "fallback", "b", list(range(104, 116))), record(60, "archive", "c", [7])]
+    got = samples.unique_samples(spark.createDataFrame(rows, schema)).orderBy("ts").collect()
+    want = [(i, i) for i in range(8)] + [(i, 100 + i) for i in range(8, 16)] + [(60, 7)]
+    assert [((r.ts - start).total_seconds(), r.value) for r in got] == want
+    assert all(r.day == r.ts.date() for r in got)
