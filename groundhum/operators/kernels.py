@@ -239,11 +239,19 @@ def cosine_prefilter(f: np.ndarray, corners) -> np.ndarray:
     return c
 
 
-def inverse_filter(h: np.ndarray, f: np.ndarray, corners, water_level: float) -> np.ndarray:
-    """Pre-filter times the water-levelled inverse of ``h`` on the grid ``f``."""
+def largest_amplitude(h: np.ndarray) -> float:
+    amp = np.abs(h)
+    return float(np.max(amp, where=np.isfinite(amp), initial=0.0))
+
+
+def inverse_filter(h: np.ndarray, f: np.ndarray, corners, water_level: float, peak: float | None = None) -> np.ndarray:
+    """Pre-filter times the water-levelled inverse of ``h`` on the grid ``f``.
+
+    The water level refers to ``peak``, by default the largest amplitude in ``h``.
+    """
     amp = np.abs(h)
     finite = np.isfinite(amp)
-    peak = amp[finite].max() if finite.any() else 0.0
+    peak = largest_amplitude(h) if peak is None else peak
     floor = peak * 10.0 ** (-water_level / 20.0)
     c = cosine_prefilter(f, corners)
     out = np.zeros(f.shape, dtype=np.complex128)
@@ -253,20 +261,94 @@ def inverse_filter(h: np.ndarray, f: np.ndarray, corners, water_level: float) ->
     return out
 
 
+PLAIN_FFT_POINTS = 1 << 22  # longer transforms are done in blocks
+BLOCK_POINTS = 1 << 18
+
+
+def _twist(rows: np.ndarray, columns: int, points: int) -> np.ndarray:
+    """exp(-2 pi i row column / points) for all columns, as a product of two short tables."""
+    fine = 1 << (columns.bit_length() // 2)
+    turn = (-2j * np.pi / points) * rows[:, None]
+    coarse = np.exp(turn * np.arange(0, columns, fine))
+    return (coarse[:, :, None] * np.exp(turn * np.arange(fine))[:, None, :]).reshape(len(rows), columns)
+
+
+def filter_in_blocks(y: np.ndarray, points: int, gain) -> np.ndarray:
+    """``irfft(rfft(y, points) * gain(k), points)`` for a power of two, cut to the length of ``y``.
+
+    ``gain`` takes an array of line numbers from 0 to ``points / 2``.  Even and
+    odd samples form the real and imaginary parts of one matrix, which is
+    transformed by columns, then by rows, in place.  Lines k and points / 2 - k
+    are then in mirrored rows, where they are separated, weighted and joined.
+    Besides ``y`` this holds ``points`` doubles and a few blocks.
+    """
+    half = points // 2
+    rows = 1 << (half.bit_length() // 2)
+    columns = half // rows
+    z = np.zeros((rows, columns), np.complex128)
+    z.reshape(-1).view(np.float64)[: y.size] = y
+    wide, tall = max(1, BLOCK_POINTS // rows), max(1, BLOCK_POINTS // columns)
+    for c in range(0, columns, wide):
+        z[:, c: c + wide] = np.fft.fft(z[:, c: c + wide], axis=0)
+    for r in range(0, rows, tall):
+        z[r: r + tall] = np.fft.fft(z[r: r + tall] * _twist(np.arange(r, min(r + tall, rows)), columns, half), axis=1)
+
+    steps = np.exp(-2j * np.pi * rows * np.arange(columns) / points)
+    for r in [0, *range(1, rows // 2 + 1, tall)]:
+        top = np.arange(r, min(r + tall, rows // 2 + 1)) if r else np.array([0])
+        mirror = (rows - top) % rows
+        # line k of a row has its counterpart in the mirrored row, read backwards
+        back = np.arange(columns)[::-1] if r else -np.arange(columns) % columns
+        here, there = z[top], np.conj(z[mirror][:, back])
+        k = top[:, None] + rows * np.arange(columns)
+        turn = np.exp(-2j * np.pi * top / points)[:, None] * steps
+        even, odd = (here + there) / 2, turn * (here - there) / 2j
+        low, high = gain(k) * (even + odd), np.conj(gain(half - k)) * (even - odd)
+        if r == 0:  # zero frequency and the Nyquist line are real
+            low[0, 0], high[0, 0] = low[0, 0].real, high[0, 0].real
+        even, odd = (low + high) / 2, (low - high) / 2 * np.conj(turn)
+        z[top] = even + 1j * odd
+        if r:
+            z[mirror] = (np.conj(even) + 1j * np.conj(odd))[:, back]
+
+    for r in range(0, rows, tall):
+        z[r: r + tall] = np.fft.ifft(z[r: r + tall], axis=1) * np.conj(
+            _twist(np.arange(r, min(r + tall, rows)), columns, half))
+    for c in range(0, columns, wide):
+        z[:, c: c + wide] = np.fft.ifft(z[:, c: c + wide], axis=0)
+    return z.reshape(-1).view(np.float64)[: y.size].copy()
+
+
 def remove_response(x: np.ndarray, rate: float, stages, input_unit: str, output: str,
                     pre_filt=(0.01, 0.05, 28.0, 30.0), water_level: float = 60.0,
                     taper_fraction: float = 0.05) -> np.ndarray:
-    """Counts to ground motion by spectral division over the whole trace."""
+    """Counts to ground motion by spectral division over the whole trace.
+
+    Long traces are transformed in blocks, with the response evaluated piece
+    by piece, and where the pre-filter lets something pass.
+    """
     n = x.size
     if n == 0:
         return np.zeros(0)
     y = demean_taper(x, taper_fraction)
     m = next_pow2(2 * n)
-    spec = np.fft.rfft(y, m)
-    f = np.arange(m // 2 + 1, dtype=np.float64) * rate / m
-    h = response(stages, input_unit, output, f)
-    spec *= inverse_filter(h, f, pre_filt, water_level)
-    return np.fft.irfft(spec, m)[:n]
+    if m <= PLAIN_FFT_POINTS:
+        f = np.arange(m // 2 + 1, dtype=np.float64) * rate / m
+        h = response(stages, input_unit, output, f)
+        return np.fft.irfft(np.fft.rfft(y, m) * inverse_filter(h, f, pre_filt, water_level), m)[:n]
+
+    pieces = (np.arange(a, min(a + BLOCK_POINTS, m // 2 + 1)) for a in range(0, m // 2 + 1, BLOCK_POINTS))
+    peak = max(largest_amplitude(response(stages, input_unit, output, k * rate / m)) for k in pieces)
+
+    def gain(k: np.ndarray) -> np.ndarray:
+        f = k * rate / m
+        out = np.zeros(f.shape, np.complex128)
+        passed = (f >= pre_filt[0]) & (f <= pre_filt[3])
+        f = f[passed]
+        out[passed] = inverse_filter(response(stages, input_unit, output, f), f, pre_filt, water_level, peak)
+        return out
+
+    return filter_in_blocks(y, m, gain)
 
 
 # ---------------------------------------------------------------- Butterworth

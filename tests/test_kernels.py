@@ -184,3 +184,28 @@ def test_welch_equals_explicit_dft():
     want = acc / len(starts)
     assert np.allclose(freqs, k[1:] * rate / nfft)
     assert np.allclose(power, want[1:], rtol=1e-9)
+
+
+@pytest.mark.parametrize("points", [1 << 10, 1 << 13, 1 << 20])
+def test_filter_in_blocks_equals_the_plain_transform(points, monkeypatch):
+    monkeypatch.setattr(K, "BLOCK_POINTS", 1 << 12)
+    rng = np.random.default_rng(3)
+    y = rng.normal(size=points // 2 - 5)
+    weights = rng.normal(size=points // 2 + 1) + 1j * rng.normal(size=points // 2 + 1)
+    want = np.fft.irfft(np.fft.rfft(y, points) * weights, points)[: y.size]
+    assert np.allclose(K.filter_in_blocks(y, points, lambda k: weights[k]), want, rtol=0, atol=1e-12 * abs(want).max())
+
+
+def test_long_traces_need_little_memory_beside_one_transform(monkeypatch):
+    import tracemalloc
+    stages = [{"kind": "PAZ", "gain": 1500.0, "a0": 1.0, "zeros": [{"re": 0.0, "im": 0.0}] * 2,
+               "poles": [{"re": -0.037, "im": 0.037}, {"re": -0.037, "im": -0.037}]}]
+    x = np.random.default_rng(4).normal(size=4_000_000).cumsum()
+    tracemalloc.start()
+    got = K.remove_response(x, 250.0, stages, "M/S", "VEL")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * K.next_pow2(2 * x.size) + 3 * x.nbytes + 400 * K.BLOCK_POINTS
+    monkeypatch.setattr(K, "PLAIN_FFT_POINTS", 1 << 30)
+    want = K.remove_response(x, 250.0, stages, "M/S", "VEL")
+    assert np.allclose(got, want, rtol=0, atol=1e-10 * abs(want).max())
