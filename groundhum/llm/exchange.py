@@ -12,7 +12,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from groundhum.llm.memory import give_back
 
@@ -94,3 +95,26 @@ def meet(sent: DataFrame, types: dict[str, type],
 
 def parts_of(df: DataFrame) -> int:
     return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+FACTORS = (0x2C1B3C6D, 0x297A2D39)  # odd numbers below 2^31, so that products of 32-bit numbers stay below 2^63
+
+
+def home(ids: np.ndarray, groups: int) -> np.ndarray:
+    """The group of each document, spread evenly also when ids come in strides."""
+    h = ids.view(np.uint64)
+    h = (h ^ (h >> np.uint64(32))) & np.uint64(0xFFFFFFFF)
+    for factor in FACTORS:
+        h = (h * np.uint64(factor)) & np.uint64(0xFFFFFFFF)
+        h ^= h >> np.uint64(15)
+    return (h % np.uint64(groups)).astype(np.int64)
+
+
+def home_column(groups: int) -> Column:
+    """:func:`home` of ``doc_id`` in Spark; rows without an id are spread by their ``text``."""
+    h = F.coalesce("doc_id", F.xxhash64("text"))
+    h = h.bitwiseXOR(F.shiftrightunsigned(h, 32)).bitwiseAND(F.lit(0xFFFFFFFF))
+    for factor in FACTORS:
+        h = (h * F.lit(factor)).bitwiseAND(F.lit(0xFFFFFFFF))
+        h = h.bitwiseXOR(F.shiftrightunsigned(h, 15))
+    return F.pmod(h, F.lit(groups)).cast("int")

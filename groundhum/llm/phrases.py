@@ -22,10 +22,10 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundhum.llm.exchange import PACKED, Sender, meet, pack_planes, parts_of, unpack_planes
+from groundhum.llm.exchange import PACKED, Sender, home, home_column, meet, pack_planes, parts_of, unpack_planes
 from groundhum.llm.words import blocks, text_bytes, window_hashes, windows_in_rows, word_hashes, word_spans
 from groundhum.sources.tables import table
 
@@ -54,9 +54,9 @@ def first_holders(docs: DataFrame, size: int, groups: int) -> DataFrame:
             first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
             holder = np.repeat(np.minimum.reduceat(docs_, first), np.diff(np.append(first, len(keys))))
             late = holder < docs_
-            pairs.append(np.unique(np.stack((holder[late], docs_[late] % groups), 1), axis=0))
+            pairs.append(np.unique(np.stack((holder[late], home(docs_[late], groups)), 1), axis=0))
         holder, to = np.unique(np.concatenate(pairs), axis=0).T
-        own = holder % groups
+        own = home(holder, groups)
         order = np.argsort(own, kind="stable")
         borders = np.searchsorted(own[order], np.arange(groups + 1))
         full = np.flatnonzero(np.diff(borders)).tolist()
@@ -155,9 +155,8 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
     each other's words, and a row without an id neither gives nor loses any.
     """
     groups = parts_of(docs)
-    group: Column = F.pmod(F.coalesce("doc_id", F.lit(0)), F.lit(groups)).cast("int")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    grouped = docs.withColumn("part", group)
+    grouped = docs.withColumn("part", home_column(groups))
 
     def lend(own: pa.Table, asked: pa.Table) -> pa.Table:
         none = np.zeros(0, np.int64)

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundhum.llm.exchange import PACKED, Sender, meet, pack_planes, parts_of, unpack_planes
+from groundhum.llm.exchange import PACKED, Sender, home, home_column, meet, pack_planes, parts_of, unpack_planes
 from groundhum.llm.words import BYTE_BASE, BYTE_VALUES, blocks, mix, powers, text_bytes
 from groundhum.session import stored
 from groundhum.sources.tables import table
@@ -93,7 +93,7 @@ def starts_earlier(group: np.ndarray, docs: np.ndarray, copies: np.ndarray, at:
 def _spans(parts: int, settled: bool, docs: np.ndarray, copies: np.ndarray, begins: np.ndarray, ends: np.ndarray
            ) -> pa.RecordBatch:
     """Byte spans of documents, packed for the groups that hold these documents."""
-    part = docs % parts
+    part = home(docs, parts)
     order = np.lexsort((begins, docs, part))
     columns = [c[order] for c in (docs, copies, begins, ends)]
     borders = np.searchsorted(part[order], np.arange(parts + 1))
@@ -309,7 +309,7 @@ def remove_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
     """
     parts = parts_of(docs)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    grouped = docs.withColumn("part", F.pmod(F.coalesce("doc_id", F.lit(0)), F.lit(parts)).cast("int"))
+    grouped = docs.withColumn("part", home_column(parts))
 
     def runs(own: pa.Table, anchors: pa.Table) -> pa.Table:
         return sorted_runs(own, anchors, size, parts)

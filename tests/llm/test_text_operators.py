@@ -11,8 +11,8 @@ import zlib
 import numpy as np
 import pytest
 
-from groundhum.llm import (chat, content_sort, html_text, jaccard, packing, phrases, suffixes, templates, token_counts,
-                           toxicity)
+from groundhum.llm import (chat, content_sort, exchange, html_text, jaccard, packing, phrases, suffixes, templates,
+                           token_counts, toxicity)
 from row_comparison import duck
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -342,3 +342,16 @@ def test_toxicity_generalises_to_held_out_documents(spark):
     assert toxicity.drop_toxic(docs, model).columns == docs.columns
     nothing = toxicity.train(docs.limit(0), docs.limit(0).select("doc_id", "toxic"))
     assert {r.score < 0.5 for r in toxicity.score(docs, nothing).collect()} == {True}
+
+
+def test_documents_with_ids_in_strides_spread_over_all_groups(spark):
+    groups = 32
+    for stride in (32, 1024, 10_946, 1 << 33):
+        ids = np.arange(-2000, 2000, dtype=np.int64) * stride
+        rows = spark.createDataFrame([(int(i), "same") for i in ids], "doc_id long, text string")
+        got = np.array([r[0] for r in rows.select(exchange.home_column(groups)).collect()])
+        assert np.array_equal(got, exchange.home(ids, groups))
+        assert np.bincount(got, minlength=groups).max() < 2 * len(ids) / groups
+    unnamed = spark.range(2000).selectExpr("cast(null as long) doc_id", "cast(id as string) text")
+    counts = unnamed.groupBy(exchange.home_column(groups)).count().toPandas()["count"]
+    assert len(counts) == groups and counts.max() < 2 * 2000 / groups
