@@ -415,25 +415,65 @@ def preview_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=_schema_names(PREVIEW_SCHEMA))
 
 
-def filter_preview(fmin: float, fmax: float, settle_us: int):
-    """Kernel for one output day of a channel's merged series.
+STATE_SCHEMA = "nslc string, sampling_rate double, day date, n long, state_re array<double>, state_im array<double>"
 
-    The pieces hold the day's samples, those of the ``settle_us`` before it,
-    and the nearest sample on either side, so gaps are filled as in the whole
-    series, on its one grid, even when the day itself has no sample.
+
+def _state(row) -> np.ndarray:
+    return np.asarray(row.state_re) + 1j * np.asarray(row.state_im)
+
+
+def _filled_day(pieces: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Times and values of one day of a channel's merged series.
+
+    The pieces hold the day's samples and the nearest sample on either side,
+    so gaps are filled as in the whole series, on its one grid, even when the
+    day itself has no sample.
     """
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        nslc, day, rate = pdf["nslc"].iloc[0], pdf["out_day"].iloc[0], float(pdf["sampling_rate"].iloc[0])
+    ts = np.concatenate([np.asarray(v, dtype=np.int64) for v in pieces["ts_us"]])
+    x = np.concatenate([np.asarray(v, dtype=np.float64) for v in pieces["value"]])
+    ts, once = np.unique(ts, return_index=True)
+    ts, x, _ = K.fill_regular(ts, x[once], float(pieces["sampling_rate"].iloc[0]),
+                              anchor_us=int(pieces["anchor_us"].max()))
+    d0 = day_micros(pieces["out_day"].iloc[0])
+    used = (ts >= d0) & (ts < d0 + DAY_US)
+    return ts[used], x[used]
+
+
+def state_left(fmin: float, fmax: float):
+    """Kernel for one day of a series: what it leaves in a filter at rest."""
+    def run(pieces: pd.DataFrame) -> pd.DataFrame:
+        nslc, rate, day = pieces[["nslc", "sampling_rate", "out_day"]].iloc[0]
         if fmin > rate / 2:
+            return _empty(STATE_SCHEMA)
+        x = _filled_day(pieces)[1]
+        state = K.BandpassMemory(rate, fmin, fmax).after(x)
+        return pd.DataFrame([(nslc, rate, day, x.size, state.real, state.imag)], columns=_schema_names(STATE_SCHEMA))
+    return run
+
+
+def states_before(fmin: float, fmax: float):
+    """Kernel for the days of one series: the filter's state at the beginning of each, a few numbers a day."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        memory = K.BandpassMemory(float(pdf["sampling_rate"].iloc[0]), fmin, fmax)
+        state, rows = np.zeros(memory.poles.size, np.complex128), []
+        for row in pdf.sort_values("day").itertuples():
+            rows.append((row.nslc, row.sampling_rate, row.day, row.n, state.real, state.imag))
+            state = memory.join(state, row.n, _state(row))
+        return pd.DataFrame(rows, columns=_schema_names(STATE_SCHEMA))
+    return run
+
+
+def filter_day(fmin: float, fmax: float):
+    """Kernel for one day of a series, band-passed from the state in which the day before left the filter."""
+    def run(pieces: pd.DataFrame, states: pd.DataFrame) -> pd.DataFrame:
+        if states.empty:
             return _empty(PREVIEW_SCHEMA)
-        ts = np.concatenate([np.asarray(v, dtype=np.int64) for v in pdf["ts_us"]])
-        x = np.concatenate([np.asarray(v, dtype=np.float64) for v in pdf["value"]])
-        ts, once = np.unique(ts, return_index=True)
-        ts, x, _ = K.fill_regular(ts, x[once], rate, anchor_us=int(pdf["anchor_us"].max()))
-        d0 = day_micros(day)
-        used = (ts >= d0 - settle_us) & (ts < d0 + DAY_US)
-        ts, y = ts[used], K.bandpass(x[used], rate, fmin, fmax)
-        return pd.DataFrame([(nslc, day, rate, ts[ts >= d0], y[ts >= d0])], columns=_schema_names(PREVIEW_SCHEMA))
+        before = next(states.itertuples())
+        ts, x = _filled_day(pieces)
+        echo = K.BandpassMemory(before.sampling_rate, fmin, fmax).echo(_state(before), x.size)
+        return pd.DataFrame([(before.nslc, before.day, before.sampling_rate, ts,
+                              K.bandpass(x, before.sampling_rate, fmin, fmax) + echo)],
+                            columns=_schema_names(PREVIEW_SCHEMA))
     return run
 
 

@@ -488,6 +488,40 @@ def bandpass(x: np.ndarray, rate: float, fmin: float, fmax: float, corners: int
     return causal_convolve(x.astype(np.float64), h)
 
 
+class BandpassMemory:
+    """What a series leaves behind in :func:`bandpass`, so that it can be filtered part by part.
+
+    The filter is a sum of modes, one for each pole, and a mode remembers one
+    complex number.  States of consecutive parts combine associatively.
+    """
+
+    def __init__(self, rate: float, fmin: float, fmax: float, corners: int = 4):
+        zeros, self.poles, gain = butterworth_zpk(fmin, fmax, rate, corners)
+        apart = 1 - self.poles[None, :] / self.poles[:, None]
+        np.fill_diagonal(apart, 1.0)
+        self.weights = gain * np.prod(1 - zeros[None, :] / self.poles[:, None], axis=1) / np.prod(apart, axis=1)
+
+    def _powers(self, n: int):
+        """Powers 0, 1, ... of each pole, until it has died away."""
+        for pole in self.poles:
+            yield np.exp(np.arange(impulse_length(np.array([pole]), n)) * np.log(pole)) if n else np.zeros(0, complex)
+
+    def after(self, x: np.ndarray) -> np.ndarray:
+        """The state that ``x`` leaves in a filter at rest."""
+        return np.array([powers @ x[::-1][: powers.size] for powers in self._powers(x.size)])
+
+    def join(self, before: np.ndarray, n: int, own: np.ndarray) -> np.ndarray:
+        """The state after a part of ``n`` samples that leaves ``own`` from rest and began with ``before``."""
+        return before * self.poles ** n + own
+
+    def echo(self, state: np.ndarray, n: int) -> np.ndarray:
+        """What ``state`` adds to the next ``n`` output samples."""
+        out = np.zeros(n)
+        for powers, pole, weight, held in zip(self._powers(n), self.poles, self.weights, state):
+            out[: powers.size] += (weight * held * pole * powers).real
+        return out
+
+
 def bandpass_gain(f: np.ndarray, rate: float, fmin: float, fmax: float, corners: int = 4) -> np.ndarray:
     """Amplitude response of :func:`bandpass` at frequencies ``f``."""
     zeros, poles, gain = butterworth_zpk(fmin, fmax, rate, corners)

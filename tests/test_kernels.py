@@ -209,3 +209,15 @@ def test_long_traces_need_little_memory_beside_one_transform(monkeypatch):
     monkeypatch.setattr(K, "PLAIN_FFT_POINTS", 1 << 30)
     want = K.remove_response(x, 250.0, stages, "M/S", "VEL")
     assert np.allclose(got, want, rtol=0, atol=1e-10 * abs(want).max())
+
+
+@pytest.mark.parametrize("rate,fmin,fmax", [(100.0, 2.0, 6.0), (20.0, 0.01, 0.1), (100.0, 1.0, 60.0), (62.5, 0.001, 20.0)])
+def test_a_series_filtered_in_parts_equals_one_pass(rate, fmin, fmax):
+    x = np.random.default_rng(6).normal(size=30_000).cumsum()
+    memory = K.BandpassMemory(rate, fmin, fmax)
+    state, out = np.zeros(memory.poles.size, complex), []
+    for part in np.split(x, [1, 1, 700, 20_000]):  # one part is empty
+        out.append(K.bandpass(part, rate, fmin, fmax) + memory.echo(state, part.size))
+        state = memory.join(state, part.size, memory.after(part))
+    want = K.bandpass(x, rate, fmin, fmax)
+    assert np.allclose(np.concatenate(out), want, rtol=0, atol=1e-9 * abs(want).max())

@@ -79,12 +79,11 @@ def test_preview_fills_gaps_across_days_as_one_series(spark):
     rows = [("A.B..C", rate, DAY + dt.timedelta(days=int(d)), times[day == d].tolist(), values[day == d].tolist())
             for d in np.unique(day)]
     per_day = spark.createDataFrame(rows, "nslc string, sampling_rate double, day date, ts_us array<bigint>, value array<double>")
-    settle = int(products.settle_seconds(0.2, 0.4) * 1e6)
-    got = (products.preview_feeds(per_day, settle).groupBy("nslc", "out_day", "sampling_rate")
-           .applyInPandas(daily.filter_preview(0.2, 0.4, settle), daily.PREVIEW_SCHEMA).toPandas().sort_values("day"))
     ts, x, _ = K.fill_regular(times, values, rate)
-    assert np.array_equal(np.concatenate(list(got.ts_us)), ts)
-    assert np.allclose(np.concatenate(list(got.value)), K.bandpass(x, rate, 0.2, 0.4), atol=1e-8)
+    for fmin, fmax in ((0.2, 0.4), (0.00002, 0.001)):  # the second band remembers several days
+        got = products.filter_series(per_day, fmin, fmax).toPandas().sort_values("day")
+        assert np.array_equal(np.concatenate(list(got.ts_us)), ts)
+        assert np.allclose(np.concatenate(list(got.value)), K.bandpass(x, rate, fmin, fmax), atol=1e-8)
 
 
 def test_disputed_first_sample_does_not_anchor_the_grid():
