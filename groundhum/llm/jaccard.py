@@ -238,7 +238,8 @@ def _allowed_pairs(rows: pa.Table, place: list[str], at_once: int = 200_000) ->
         return
     at = np.stack([rows[c].to_numpy() for c in place])
     names, parts, sizes, ours = (rows[c].to_numpy() for c in ("class", "component", "n_shingles", "ours"))
-    bits = rows["bitmap"].combine_chunks().flatten().to_numpy().reshape(len(names), -1)
+    # without a sign, as NumPy counts the bits of the absolute value
+    bits = rows["bitmap"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(names), -1)
     inside = at[1] == at[2]
     border = np.append(np.flatnonzero((at[:, 1:] != at[:, :-1]).any(axis=0)) + 1, len(names))
     later = border[np.searchsorted(border, np.arange(len(names)), side="right")] - np.arange(len(names)) - 1

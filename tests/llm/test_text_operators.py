@@ -164,6 +164,15 @@ def test_members_of_a_meeting_are_compared_across_components(spark, block):
     assert want and {tuple(r) for r in jaccard._alike_but_apart(members, block).collect()} == want
 
 
+def test_bitmaps_may_differ_in_their_highest_bits(spark):
+    bits = [5] * 16
+    rows = [(1, name, name, 60, 3, [b ^ (-2**63 if i < name else 0) for i, b in enumerate(bits)]) for name in range(3)]
+    members = spark.createDataFrame(
+        rows, "key long, class long, component long, n_shingles long, members long, bitmap array<long>")
+    got = {tuple(r)[:2] for r in jaccard._alike_but_apart(members).collect()}
+    assert got == {(0, 1), (0, 2), (1, 2)}
+
+
 @pytest.mark.parametrize("split_rows", [1000, 1])
 def test_copies_match_their_sql(docs, empty, split_rows):
     con = duck(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
