@@ -34,7 +34,7 @@ from groundhum.sources.tables import table
 
 SHINGLE = 5
 FRAGMENTS = 8  # of the order, for counting overlaps
-SPARING = 128  # sets from this size on can skip a 24th of their size in meetings
+SPARING = 128  # sets from this size on can skip a 24th of their size in meetings; their partners need spare ones
 BITMAP = 1024
 
 
@@ -103,7 +103,7 @@ def meeting_keys(prints: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np
         doc = doc[begin]
         rank = np.arange(len(doc)) - np.searchsorted(doc, doc)
         largest = counts * 5 // 4 if not level else np.minimum(counts * 5 // 4, top - 1)
-        used = rank <= ((counts + largest) // 9 + np.where(counts < SPARING, 0, counts // 6))[doc]
+        used = rank <= ((counts + largest) // 9 + np.where(largest < SPARING, 0, counts // 6))[doc]
         keys.append(mix(content[used] * np.uint64(0x9E3779B97F4A7C15) + cut[begin][used]))
         rows.append(member[doc[used]])
     if not keys:

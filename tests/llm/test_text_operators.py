@@ -173,6 +173,14 @@ def test_bitmaps_may_differ_in_their_highest_bits(spark):
     assert got == {(0, 1), (0, 2), (1, 2)}
 
 
+def test_sets_meet_more_often_than_their_larger_partners_skip():
+    small = np.arange(110, dtype=np.uint64) * np.uint64(2**64 // 110)
+    # all that is new in the larger set comes first in the global order, where sets meet
+    large = np.sort(np.concatenate((small, small[:27] + np.uint64(1))))
+    keys, rows = jaccard.meeting_keys(np.concatenate((small, large)), np.array([0, 110, 247]))
+    assert len(np.intersect1d(keys[rows == 0], keys[rows == 1])) > len(large) // 24
+
+
 @pytest.mark.parametrize("split_rows", [1000, 1])
 def test_copies_match_their_sql(docs, empty, split_rows):
     con = duck(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
