@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,8 @@ DEFAULT_PRE_FILT = (0.01, 0.05, 28.0, 30.0)  # Hz, four corners of the cosine pr
 DEFAULT_WATER_LEVEL = 60.0  # dB
 EDGE_TOLERANCE = 1e-9  # relative, of the edges of period bins
 
+PACKED_SAMPLES = 1 << 18  # in one row of packed arrays
+
 BLOCK_FIELDS = ["nslc", "day", "file_name", "byte_offset", "rank", "start_us", "sampling_rate", "samples"]
 
 
@@ -58,8 +61,7 @@ def window_blocks(records: DataFrame, halo_s: int | None) -> DataFrame:
     # repeated deliveries travel with their channel-day and are dropped inside the group
     valid = rec.record_span(rec.valid_records(records))
     base = valid.select("nslc", "day", "file_name", "byte_offset", rec.source_rank().alias("rank"),
-                        F.col("first_us").alias("start_us"), "last_us", "sampling_rate",
-                        F.transform("samples", lambda x: x.cast("double")).alias("samples"))
+                        F.col("first_us").alias("start_us"), "last_us", "sampling_rate", "samples")
     if halo_s is None:
         return base.drop("last_us")
     halo_us = int(halo_s) * US
@@ -76,28 +78,32 @@ def response_work(resolved: DataFrame) -> DataFrame:
 
 
 def run_per_day(blocks: DataFrame, work: DataFrame, kernel, schema: str) -> DataFrame:
-    """Cogroups blocks and work rows on ``(nslc, day)`` and applies ``kernel(blocks, work)``.
+    """Brings blocks and work rows together on ``(nslc, day)`` and applies ``kernel(blocks, work)``.
 
     Only channel-days present in ``work`` produce output, so blocks of other
-    channel-days are dropped before the one shuffle of blocks.
+    channel-days are dropped before the one shuffle of blocks.  A kernel returns
+    one frame, or yields several, which leave the task one after the other.
     """
     wanted = small_join(blocks.select(*BLOCK_FIELDS), work.select("nslc", "day").distinct(), ["nslc", "day"], "left_semi")
-    left = wanted.select(*BLOCK_FIELDS).groupBy("nslc", "day")
-    right = work.groupBy("nslc", "day")
-    return left.cogroup(right).applyInPandas(kernel, schema)
+    numbers = {c: F.lit(0).cast(blocks.schema[c].dataType) for c in ("byte_offset", "rank", "start_us", "sampling_rate")}
+    job_fields = work.columns
+    rows = wanted.select(*BLOCK_FIELDS, F.lit(False).alias("is_job")).unionByName(
+        work.withColumns(numbers | {"is_job": F.lit(True)}), allowMissingColumns=True)
 
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        day = pd.concat(list(frames), ignore_index=True)
+        found = kernel(day.loc[~day["is_job"], BLOCK_FIELDS], day.loc[day["is_job"], job_fields])
+        del day
+        yield from [found] if isinstance(found, pd.DataFrame) else found
 
-# ------------------------------------------------------------------ NumPy side
+    return rows.groupBy("nslc", "day").applyInPandas(run, schema)
 
 
-def day_series(blocks: pd.DataFrame, day, halo_s: int | None, rule: str = "prefer"):
-    """Filled regular series ``[(rate, ts_us, values, filled)]`` of one channel-day.
+# ------------------------------------------------------------------ NumPy side
 
-    ``rule='prefer'``: one sample per time, the archive record winning, then
-    the lower file name and offset (the day window with halos).
-    ``rule='agree'``: samples that agree are kept once, differing ones are
-    dropped and become gaps (the record day without halos).
-    """
+
+def day_samples(blocks: pd.DataFrame, day, halo_s: int | None, rule: str = "prefer"):
+    """``(ts_us, values, rates)`` of the samples of one channel-day in time order, by the ``rule`` of :func:`day_series`."""
     ordered = blocks.drop_duplicates(["file_name", "byte_offset"]).sort_values(
         ["rank", "file_name", "byte_offset"], kind="stable")
     if halo_s is None:
@@ -106,21 +112,39 @@ def day_series(blocks: pd.DataFrame, day, halo_s: int | None, rule: str = "prefe
         d0 = day_micros(day)
         lo, hi = d0 - halo_s * US, d0 + DAY_US + halo_s * US
     ranks = np.arange(len(ordered)) if rule == "prefer" else np.zeros(len(ordered), dtype=np.int64)
-    ts, val, rate = K.assemble_slice(ordered["start_us"].to_numpy(), ordered["sampling_rate"].to_numpy(),
-                                     ordered["samples"].to_list(), ranks, lo, hi, unique=(rule == "prefer"))
-    out = []
-    for r in np.unique(rate):
-        sel = rate == r
-        ts_r, x_r, filled = K.fill_regular(ts[sel], val[sel], float(r))
+    return K.assemble_slice(ordered["start_us"].to_numpy(), ordered["sampling_rate"].to_numpy(),
+                            ordered["samples"].to_list(), ranks, lo, hi, unique=(rule == "prefer"))
+
+
+def day_series(blocks: pd.DataFrame, day, halo_s: int | None, rule: str = "prefer", max_gap_s: float | None = None):
+    """Filled regular series ``(rate, ts_us, values, filled)`` of one channel-day.
+
+    ``rule='prefer'``: one sample per time, the archive record winning, then
+    the lower file name and offset (the day window with halos).
+    ``rule='agree'``: samples that agree are kept once, differing ones are
+    dropped and become gaps (the record day without halos).
+    """
+    ts, val, rate = day_samples(blocks, day, halo_s, rule)
+    rates = np.unique(blocks["sampling_rate"])
+    for r in rates:
+        sel = slice(None) if len(rates) == 1 else rate == r
+        ts_r, x_r, filled = K.fill_regular(ts[sel], val[sel], float(r), max_gap_s)
         if ts_r.size:
-            out.append((float(r), ts_r, x_r, filled))
-    return out
+            yield float(r), ts_r, x_r, filled
 
 
 def _empty(schema: str) -> pd.DataFrame:
     return pd.DataFrame(columns=_schema_names(schema))
 
 
+def _packed(schema: str, *values) -> Iterator[pd.DataFrame]:
+    """A series as packed rows of up to ``PACKED_SAMPLES``: the arrays among ``values`` are cut, the others repeated."""
+    size = next(v.size for v in values if isinstance(v, np.ndarray))
+    for a in range(0, size, PACKED_SAMPLES):
+        row = tuple(v[a: a + PACKED_SAMPLES] if isinstance(v, np.ndarray) else v for v in values)
+        yield pd.DataFrame([row], columns=_schema_names(schema))
+
+
 def _job(work: pd.DataFrame):
     job = work.iloc[0]
     params = json.loads(job["params"]) if "params" in work.columns and job["params"] is not None else {}
@@ -133,21 +157,56 @@ def _job(work: pd.DataFrame):
 MOTION_SCHEMA = "nslc string, day date, unit string, sampling_rate double, ts_us array<bigint>, value array<double>"
 
 
-def motion_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
+def motion_day(blocks: pd.DataFrame, work: pd.DataFrame) -> Iterator[pd.DataFrame]:
     """Ground motion of one channel-day with halos, by spectral division."""
     if blocks.empty or work.empty:
-        return _empty(MOTION_SCHEMA)
+        return
     nslc, day, params, response = _job(work)
     if response is None:
-        return _empty(MOTION_SCHEMA)
-    parts = []
+        return
     for rate, ts, x, _ in day_series(blocks, day, params.get("halo_s", 1800)):
         y = K.remove_response(x, rate, response["stages"], response["input_unit"], params["output"],
                               tuple(params.get("pre_filt", DEFAULT_PRE_FILT)),
                               params.get("water_level", DEFAULT_WATER_LEVEL))
-        parts.append((nslc, day, params["output"], rate, ts, y))
-    # one packed row per series; Spark unpacks it, so no per-sample rows are built in Python
-    return pd.DataFrame(parts, columns=_schema_names(MOTION_SCHEMA)) if parts else _empty(MOTION_SCHEMA)
+        # packed rows; Spark unpacks them, so no per-sample rows are built in Python
+        yield from _packed(MOTION_SCHEMA, nslc, day, params["output"], rate, ts, y)
+
+
+# filled, tapered and thinned counts --------------------------------------------
+
+FILLED_SCHEMA = "nslc string, day date, sampling_rate double, ts_us array<bigint>, value array<double>, filled array<boolean>"
+COUNTS_SCHEMA = "nslc string, day date, sampling_rate double, ts_us array<bigint>, value array<double>"
+
+
+def filled_day(blocks: pd.DataFrame, work: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Each filled series of one record day."""
+    if blocks.empty or work.empty:
+        return
+    nslc, day, params, _ = _job(work)
+    for rate, ts, x, filled in day_series(blocks, day, None, rule="agree", max_gap_s=params["max_gap_s"]):
+        yield from _packed(FILLED_SCHEMA, nslc, day, rate, ts, x, filled)
+
+
+def tapered_day(blocks: pd.DataFrame, work: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Each filled series of one record day without its mean, tapered at both ends."""
+    if blocks.empty or work.empty:
+        return
+    nslc, day, params, _ = _job(work)
+    for rate, ts, x, _ in day_series(blocks, day, None, rule="agree"):
+        yield from _packed(COUNTS_SCHEMA, nslc, day, rate, ts, K.demean_taper(x, params["fraction"]))
+
+
+def thinned_day(blocks: pd.DataFrame, work: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Every 4th, 2nd or single sample of each run of equal rate within one UTC day."""
+    if blocks.empty or work.empty:
+        return
+    nslc, day, _, _ = _job(work)
+    ts, x, rates = day_samples(blocks, day, 0)
+    borders = np.concatenate(([0], np.flatnonzero(rates[1:] != rates[:-1]) + 1, [ts.size]))
+    for a, b in zip(borders[:-1], borders[1:]):
+        if b > a:
+            factor = 4 if rates[a] >= 100 else 2 if rates[a] >= 50 else 1
+            yield from _packed(COUNTS_SCHEMA, nslc, day, float(rates[a]) / factor, ts[a:b:factor], x[a:b:factor])
 
 
 # bandpass --------------------------------------------------------------------
@@ -156,20 +215,18 @@ FILTERED_SCHEMA = ("nslc string, day date, sampling_rate double, ts_us array<big
                    "error string")
 
 
-def bandpass_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
+def bandpass_day(blocks: pd.DataFrame, work: pd.DataFrame) -> Iterator[pd.DataFrame]:
     """Causal Butterworth band-pass of each filled series of one record day."""
     if blocks.empty or work.empty:
-        return _empty(FILTERED_SCHEMA)
+        return
     nslc, day, params, _ = _job(work)
-    parts = []
     for rate, ts, x, _ in day_series(blocks, day, None, rule="agree"):
         try:
             y = K.bandpass(x, rate, params["fmin"], params["fmax"], params.get("corners", 4))
         except ValueError as err:
-            parts.append((nslc, day, rate, None, None, str(err)))
+            yield pd.DataFrame([(nslc, day, rate, None, None, str(err))], columns=_schema_names(FILTERED_SCHEMA))
             continue
-        parts.append((nslc, day, rate, ts, y, None))
-    return pd.DataFrame(parts, columns=_schema_names(FILTERED_SCHEMA)) if parts else _empty(FILTERED_SCHEMA)
+        yield from _packed(FILTERED_SCHEMA, nslc, day, rate, ts, y, None)
 
 
 # spectra ---------------------------------------------------------------------
@@ -183,38 +240,32 @@ BINNED_SCHEMA = ("nslc string, day date, profile string, sampling_rate double, s
 
 def _segments(series, params):
     """Complete segments ``(rate, start_us, values)`` of one channel-day with halos."""
-    out = []
     for rate, ts, x, _ in series:
         for start, a, b in K.segment_starts(ts.size, rate, params["length_s"], params["overlap"], int(ts[0]), ts):
-            out.append((rate, start, x[a:b]))
-    return out
+            yield rate, start, x[a:b]
 
 
-def segments_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
+def segments_day(blocks: pd.DataFrame, work: pd.DataFrame) -> Iterator[pd.DataFrame]:
     if blocks.empty or work.empty:
-        return _empty(SEGMENT_SCHEMA)
+        return
     nslc, day, params, _ = _job(work)
-    segs = _segments(day_series(blocks, day, params.get("halo_s", 1800)), params)
-    if not segs:
-        return _empty(SEGMENT_SCHEMA)
-    return pd.DataFrame({"nslc": nslc, "day": day, "seg_start_us": [s for _, s, _ in segs],
-                         "sampling_rate": [r for r, _, _ in segs], "samples": [v.tolist() for _, _, v in segs]},
-                        columns=_schema_names(SEGMENT_SCHEMA))
+    for rate, start, x in _segments(day_series(blocks, day, params.get("halo_s", 1800)), params):
+        yield pd.DataFrame([(nslc, day, start, rate, x)], columns=_schema_names(SEGMENT_SCHEMA))
 
 
 def _welch(segs):
     """``(rate, start, freqs, power)`` of each segment."""
-    return [(rate, start, *K.welch_power(x, rate)) for rate, start, x in segs]
+    for rate, start, x in segs:
+        yield rate, start, *K.welch_power(x, rate)
 
 
-def welch_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
+def welch_day(blocks: pd.DataFrame, work: pd.DataFrame) -> Iterator[pd.DataFrame]:
     if blocks.empty or work.empty:
-        return _empty(WELCH_SCHEMA)
+        return
     nslc, day, params, _ = _job(work)
-    parts = [pd.DataFrame({"nslc": nslc, "day": day, "seg_start_us": start,
-                           "k": np.arange(1, freqs.size + 1, dtype=np.int32), "freq_hz": freqs, "power": power})
-             for rate, start, freqs, power in _welch(_segments(day_series(blocks, day, params.get("halo_s", 1800)), params))]
-    return pd.concat(parts, ignore_index=True) if parts else _empty(WELCH_SCHEMA)
+    for rate, start, freqs, power in _welch(_segments(day_series(blocks, day, params.get("halo_s", 1800)), params)):
+        yield pd.DataFrame({"nslc": nslc, "day": day, "seg_start_us": start,
+                            "k": np.arange(1, freqs.size + 1, dtype=np.int32), "freq_hz": freqs, "power": power})
 
 
 def power_to_db(power: np.ndarray, freqs: np.ndarray, response, mode: str) -> np.ndarray:
@@ -229,20 +280,18 @@ def power_to_db(power: np.ndarray, freqs: np.ndarray, response, mode: str) -> np
     return 10.0 * np.log10(np.maximum(value, K.SMALLEST_NORMAL))
 
 
-def db_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
+def db_day(blocks: pd.DataFrame, work: pd.DataFrame) -> Iterator[pd.DataFrame]:
     if blocks.empty or work.empty:
-        return _empty(DB_SCHEMA)
+        return
     nslc, day, params, response = _job(work)
     mode = params.get("mode", "acceleration")
     if mode != "counts" and response is None:
-        return _empty(DB_SCHEMA)
+        return
     unit = "COUNTS" if mode == "counts" else "ACC"
-    parts = []
     for rate, start, freqs, power in _welch(_segments(day_series(blocks, day, params.get("halo_s", 1800)), params)):
-        parts.append(pd.DataFrame({"nslc": nslc, "day": day, "seg_start_us": start,
-                                   "k": np.arange(1, freqs.size + 1, dtype=np.int32), "freq_hz": freqs,
-                                   "unit": unit, "db": power_to_db(power, freqs, response, mode)}))
-    return pd.concat(parts, ignore_index=True) if parts else _empty(DB_SCHEMA)
+        yield pd.DataFrame({"nslc": nslc, "day": day, "seg_start_us": start,
+                            "k": np.arange(1, freqs.size + 1, dtype=np.int32), "freq_hz": freqs,
+                            "unit": unit, "db": power_to_db(power, freqs, response, mode)})
 
 
 def period_bins(freqs: np.ndarray, tmin: float, tmax: float, width: float = 0.025, step: float = 0.0125):
@@ -358,7 +407,7 @@ def rms_and_spectra_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFram
     nslc, day, params, response = _job(work)
     if response is None:
         return _empty(BOTH_SCHEMA)
-    series = day_series(blocks, day, params.get("halo_s", 1800))
+    series = list(day_series(blocks, day, params.get("halo_s", 1800)))
     rms = rms_series(nslc, day, params, response, json.loads(work.iloc[0]["bands"]), series)
     spectra = binned_series(nslc, day, params, response, series)
     return pd.concat([rms, spectra], ignore_index=True).reindex(columns=_schema_names(BOTH_SCHEMA))
@@ -477,10 +526,10 @@ def filter_day(fmin: float, fmax: float):
     return run
 
 
-def unpack(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per element of the packed ``ts_us`` and ``value`` arrays, with ``ts``."""
-    rows = df.select(*keys, F.inline(F.arrays_zip("ts_us", "value")))
-    return with_ts(rows)
+def unpack(df: DataFrame, keys: list[str], *more: str) -> DataFrame:
+    """One row per element of the packed ``ts_us``, ``value`` and ``more`` arrays, with ``ts``."""
+    rows = df.select(*keys, "ts_us", *more, F.posexplode("value").alias("_i", "value"))
+    return with_ts(rows.select(*keys, "value", *[F.col(c)[F.col("_i")].alias(c) for c in ("ts_us", *more)]))
 
 
 def with_ts(df: DataFrame, name: str = "ts", source: str = "ts_us") -> DataFrame:

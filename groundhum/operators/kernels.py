@@ -37,33 +37,29 @@ def assemble_slice(starts_us, rates, blocks, ranks, lo_us=None, hi_us=None, uniq
     returned.  Returns ``(ts_us, values, rates)``, optionally cut to
     ``lo_us <= ts < hi_us``.
     """
-    ts_parts, val_parts, rate_parts, rank_parts = [], [], [], []
     # blocks in time order first: when they do not overlap no sample sort is needed
     by_start = sorted(range(len(blocks)), key=lambda i: (int(starts_us[i]), int(ranks[i])))
-    for start, rate, samples, rank in ((starts_us[i], rates[i], blocks[i], ranks[i]) for i in by_start):
-        samples = np.asarray(samples, dtype=np.float64)
-        if samples.size == 0:
-            continue
-        ts = int(start) + sample_offsets_us(samples.size, float(rate))
-        ts_parts.append(ts)
-        val_parts.append(samples)
-        rate_parts.append(np.full(samples.size, float(rate)))
-        rank_parts.append(np.full(samples.size, int(rank), dtype=np.int64))
-    if not ts_parts:
-        empty = np.empty(0)
-        return np.empty(0, dtype=np.int64), empty, empty
-    ts = np.concatenate(ts_parts)
-    val = np.concatenate(val_parts)
-    rate = np.concatenate(rate_parts)
-    rank = np.concatenate(rank_parts)
-    keep = np.ones(ts.size, dtype=bool)
-    if lo_us is not None:
-        keep &= ts >= lo_us
-    if hi_us is not None:
-        keep &= ts < hi_us
-    ts, val, rate, rank = ts[keep], val[keep], rate[keep], rank[keep]
-    if ts.size < 2 or bool(np.all(ts[1:] > ts[:-1])):
+    size = sum(len(block) for block in blocks)
+    ts, val = np.empty(size, dtype=np.int64), np.empty(size)
+    counts, n = np.zeros(len(by_start), dtype=np.int64), 0
+    for place, i in enumerate(by_start):
+        times = int(starts_us[i]) + sample_offsets_us(len(blocks[i]), float(rates[i]))
+        first = 0 if lo_us is None else int(np.searchsorted(times, lo_us))
+        last = times.size if hi_us is None else int(np.searchsorted(times, hi_us))
+        if last > first:
+            counts[place] = last - first
+            ts[n: n + last - first] = times[first: last]
+            val[n: n + last - first] = blocks[i][first: last]
+            n += last - first
+    ts, val = ts[:n], val[:n]
+    own_rates = np.array([float(rates[i]) for i in by_start])
+    if np.all(own_rates == own_rates[:1]):  # one value seen n times takes no memory
+        rate = np.broadcast_to(own_rates[0] if n else np.float64(0), n)
+    else:
+        rate = np.repeat(own_rates, counts)
+    if n < 2 or bool(np.all(ts[1:] > ts[:-1])):
         return ts, val, rate
+    rank = np.repeat(np.array([int(ranks[i]) for i in by_start]), counts)
     order = np.lexsort((rank, ts))
     ts, val, rate = ts[order], val[order], rate[order]
     if not unique:
@@ -73,6 +69,9 @@ def assemble_slice(starts_us, rates, blocks, ranks, lo_us=None, hi_us=None, uniq
     return ts[first], val[first], rate[first]
 
 
+GRID_POINTS = 1 << 20  # grid points computed together when a series is filled
+
+
 def fill_regular(ts_us: np.ndarray, values: np.ndarray, rate: float, max_gap_s=None, anchor_us: int | None = None):
     """One regular series from samples of one rate, sorted by time.
 
@@ -86,11 +85,10 @@ def fill_regular(ts_us: np.ndarray, values: np.ndarray, rate: float, max_gap_s=N
     """
     if ts_us.size == 0:
         return ts_us, values, np.zeros(0, dtype=bool)
-    order = np.argsort(ts_us, kind="stable") if np.any(np.diff(ts_us) < 0) else None
+    order = np.argsort(ts_us, kind="stable") if np.any(ts_us[1:] < ts_us[:-1]) else None
     if order is not None:
         ts_us, values = ts_us[order], values[order]
-    repeated = np.flatnonzero(np.diff(ts_us) == 0)
-    if repeated.size:
+    if np.any(ts_us[1:] == ts_us[:-1]):
         first = np.concatenate(([True], np.diff(ts_us) != 0))
         at = np.flatnonzero(first)
         agree = np.minimum.reduceat(values, at) == np.maximum.reduceat(values, at)
@@ -98,7 +96,11 @@ def fill_regular(ts_us: np.ndarray, values: np.ndarray, rate: float, max_gap_s=N
         if ts_us.size == 0:
             return ts_us, values.astype(np.float64), np.zeros(0, dtype=bool)
     t0 = int(ts_us[0]) if anchor_us is None else anchor_us
-    g = np.floor((ts_us - t0) * rate / 1e6 + 0.5).astype(np.int64)
+    g = (ts_us - t0).astype(np.float64)
+    g *= rate
+    g /= 1e6
+    g += 0.5
+    g = np.floor(g, out=g).astype(np.int64)
     starts = np.ones(g.size, dtype=bool)
     starts[1:] = g[1:] != g[:-1]
     if starts.all():
@@ -112,21 +114,23 @@ def fill_regular(ts_us: np.ndarray, values: np.ndarray, rate: float, max_gap_s=N
         gk, vk = g[idx][agree], lo[agree].astype(np.float64)
     if gk.size == 0:
         return np.empty(0, dtype=np.int64), np.empty(0), np.zeros(0, dtype=bool)
-    n_grid = int(gk[-1] - gk[0] + 1)
-    if n_grid == gk.size:
-        grid, out, filled = gk, vk, np.zeros(gk.size, dtype=bool)
-    else:
-        grid = np.arange(gk[0], gk[-1] + 1, dtype=np.int64)
-        out = np.interp(grid.astype(np.float64), gk.astype(np.float64), vk)
-        filled = np.ones(grid.size, dtype=bool)
-        filled[gk - gk[0]] = False
-    keep = np.ones(grid.size, dtype=bool)
-    if max_gap_s is not None and gk.size > 1:
-        gaps = np.diff(gk)
-        too_long = np.flatnonzero((gaps - 1) / rate > max_gap_s)
-        for j in too_long:
-            keep[gk[j] + 1 - gk[0]: gk[j + 1] - gk[0]] = False
-    ts_grid = t0 + np.floor(grid.astype(np.float64) * 1e6 / rate + 0.5).astype(np.int64)
+    first, n_grid = int(gk[0]), int(gk[-1] - gk[0] + 1)
+    whole = n_grid == gk.size
+    out = vk if whole else np.empty(n_grid)
+    filled = np.full(n_grid, not whole)
+    filled[gk - first] = False
+    at, ts_grid = gk.astype(np.float64), np.empty(n_grid, dtype=np.int64)
+    for a in range(0, n_grid, GRID_POINTS):  # piece by piece, so a long gap is held only as its result
+        grid = np.arange(first + a, first + min(a + GRID_POINTS, n_grid), dtype=np.float64)
+        if not whole:
+            out[a: a + grid.size] = np.interp(grid, at, vk)
+        ts_grid[a: a + grid.size] = t0 + np.floor(grid * 1e6 / rate + 0.5).astype(np.int64)
+    too_long = np.flatnonzero((np.diff(gk) - 1) / rate > max_gap_s) if max_gap_s is not None else []
+    if not len(too_long):
+        return ts_grid, out, filled
+    keep = np.ones(n_grid, dtype=bool)
+    for j in too_long:
+        keep[gk[j] + 1 - first: gk[j + 1] - first] = False
     return ts_grid[keep], out[keep], filled[keep]
 
 
@@ -138,7 +142,7 @@ def demean_taper(x: np.ndarray, fraction: float = 0.05) -> np.ndarray:
     n = x.size
     if n == 0:
         return x.astype(np.float64)
-    y = x.astype(np.float64) - x.mean()
+    y = np.subtract(x, x.mean(), dtype=np.float64)
     length = int(np.floor(fraction / 2 * n))
     if length > 0:
         k = np.arange(length, dtype=np.float64)

@@ -106,8 +106,22 @@ def trim_series(spark: SparkSession, root: str, start=None, end=None) -> DataFra
 
 
 def decimate_preview(spark: SparkSession, root: str) -> DataFrame:
-    """Every 4th sample at 100 Hz or more, every 2nd at 50 Hz or more, per channel-day and rate run."""
-    return samples.decimate(unique_samples(spark, root))
+    """Every 4th sample at 100 Hz or more, every 2nd at 50 Hz or more, per channel-day and rate run.
+
+    Records stay packed until their samples are thinned; the same result as
+    :func:`groundhum.operators.samples.decimate` over :func:`unique_samples`.
+    """
+    records = tables.table(spark, root, "records")
+    blocks = daily.window_blocks(records, 0)
+    out = daily.run_per_day(blocks, blocks.select("nslc", "day").distinct(), daily.thinned_day, daily.COUNTS_SCHEMA)
+    return daily.unpack(out, ["nslc", "day", "sampling_rate"]).select("nslc", "day", "ts", "sampling_rate", "value")
+
+
+def counts_per_day(spark: SparkSession, root: str, kernel, schema: str, **params) -> DataFrame:
+    """Result of ``kernel`` for each record day: one shuffle of record blocks, NumPy inside."""
+    records = tables.table(spark, root, "records")
+    work = rec.valid_records(records).select("nslc", "day").distinct().withColumn("params", F.lit(json.dumps(params)))
+    return daily.run_per_day(daily.window_blocks(records, None), work, kernel, schema)
 
 
 def fill_gaps(spark: SparkSession, root: str, max_gap_s: float | None = None) -> DataFrame:
@@ -159,10 +173,7 @@ def rolling_rms(spark: SparkSession, root: str, window_s: float = 600) -> DataFr
     inside), so only the RMS rows leave the task; the same result as
     :func:`groundhum.operators.gaps.rolling_rms` over :func:`fill_gaps`.
     """
-    records = tables.table(spark, root, "records")
-    work = rec.valid_records(records).select("nslc", "day").distinct().withColumn(
-        "params", F.lit(json.dumps({"window_s": window_s})))
-    out = daily.run_per_day(daily.window_blocks(records, None), work, daily.counts_rms_day, daily.COUNTS_RMS_SCHEMA)
+    out = counts_per_day(spark, root, daily.counts_rms_day, daily.COUNTS_RMS_SCHEMA, window_s=window_s)
     return daily.with_ts(out).select("nslc", "day", "ts", "rms", "n")
 
 
