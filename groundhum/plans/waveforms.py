@@ -125,9 +125,14 @@ def counts_per_day(spark: SparkSession, root: str, kernel, schema: str, **params
 
 
 def fill_gaps(spark: SparkSession, root: str, max_gap_s: float | None = None) -> DataFrame:
-    """Regular series per channel, record day and rate with gaps filled on straight lines."""
-    filled = gaps.fill_gaps(gaps.record_samples(tables.table(spark, root, "records")), max_gap_s)
-    return filled.select("nslc", "day", "sampling_rate", "ts", "value", "filled")
+    """Regular series per channel, record day and rate with gaps filled on straight lines.
+
+    Samples become rows only after filling, so none are sorted or shuffled; the
+    same result as :func:`groundhum.operators.gaps.fill_gaps`.
+    """
+    filled = counts_per_day(spark, root, daily.filled_day, daily.FILLED_SCHEMA, max_gap_s=max_gap_s)
+    return daily.unpack(filled, ["nslc", "day", "sampling_rate"], "filled").select(
+        "nslc", "day", "sampling_rate", "ts", "value", "filled")
 
 
 def sample_times(spark: SparkSession, root: str) -> DataFrame:
