@@ -146,9 +146,12 @@ def peak_amplitude(spark: SparkSession, root: str) -> DataFrame:
 
 
 def demean_taper(spark: SparkSession, root: str, fraction: float = 0.05) -> DataFrame:
-    """Each filled channel-day series minus its mean, tapered over ``fraction`` of its length."""
-    filled = gaps.fill_gaps(gaps.record_samples(tables.table(spark, root, "records")))
-    return gaps.demean_taper(filled, fraction).select("nslc", "day", "ts", "value")
+    """Each filled channel-day series minus its mean, tapered over ``fraction`` of its length.
+
+    The same result as :func:`groundhum.operators.gaps.demean_taper` over filled rows.
+    """
+    tapered = counts_per_day(spark, root, daily.tapered_day, daily.COUNTS_SCHEMA, fraction=fraction)
+    return daily.unpack(tapered, ["nslc", "day"]).select("nslc", "day", "ts", "value")
 
 
 def data_availability(spark: SparkSession, root: str) -> DataFrame:

@@ -37,7 +37,7 @@ def _rows(df):
     return sorted(tuple(round(v, 9) + 0.0 if isinstance(v, float) else v for v in r) for r in df.collect())
 
 
-@pytest.mark.parametrize("job", ["decimate_preview", "fill_gaps", "fill_short_gaps"])
+@pytest.mark.parametrize("job", ["decimate_preview", "fill_gaps", "fill_short_gaps", "demean_taper"])
 def test_packed_days_match_sample_rows(spark, root, monkeypatch, capsys, job):
     monkeypatch.setattr(daily, "PACKED_SAMPLES", 1_000)
     filled = lambda most=None: gaps.fill_gaps(gaps.record_samples(tables.table(spark, root, "records")), most)
