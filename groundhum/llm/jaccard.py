@@ -14,7 +14,9 @@ rules out most pairs that met.  For the others, the partial overlaps of the
 fragments are counted separately and summed.  Equal sets are one class and never paired.  In a group
 that met, every class is first compared with one centre.  Where members still
 lie in different components, the bitmaps of the others are compared block by
-block, and only pairs that may link two components are counted, so no link is lost.
+block: first each class is tried with the closest one only, which joins most of a
+large group, then every pair that may still link two components is counted, so no
+link is lost.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ SHINGLE = 5
 FRAGMENTS = 8  # of the order, for counting overlaps
 SPARING = 128  # sets from this size on can skip a 24th of their size in meetings; their partners need spare ones
 BITMAP = 1024
+EARLIEST = 16  # meetings of a class that tell whether a pair has met before
+LAST = 2**63 - 1
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -200,19 +204,23 @@ def _possible(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
             .select("a", "b", "n_a", "n_b"))
 
 
-def _alike_but_apart(members: DataFrame, block: int = 1_000) -> DataFrame:
+def _alike_but_apart(members: DataFrame, block: int = 1_000, closest: bool = False) -> DataFrame:
     """Pairs (a, b) that met, lie in different components and may overlap by 80 per cent, with both sizes.
 
     The classes of a meeting are dealt into blocks of about ``block``, and any two
     blocks are compared in one place, so no task holds a whole large meeting.
-    Only the pairs that sizes and bitmaps allow leave the comparison.
+    Only the pairs that sizes and bitmaps allow leave the comparison, and not from
+    a meeting after one that both classes have among their earliest.  With
+    ``closest``, each class gives one pair in a place at most.
     """
+    earliest = F.slice(F.array_sort(F.concat(F.collect_list("key"), F.array_repeat(F.lit(LAST), EARLIEST))), 1, EARLIEST)
+    members = members.join(members.groupBy("class").agg(earliest.alias("earliest")), "class")
     blocks_ = F.ceil(F.col("members") / block)
     ours = F.pmod(F.xxhash64("class"), blocks_)
     dealt = (members.withColumn("ours", ours.cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), (blocks_ - 1).cast("int"))))
              .select("key", F.least("ours", "other").alias("low"), F.greatest("ours", "other").alias("high"), "ours",
-                     "class", "component", "n_shingles", "bitmap"))
+                     "class", "component", "n_shingles", "bitmap", "earliest"))
     place = ["key", "low", "high"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,16 +231,16 @@ def _alike_but_apart(members: DataFrame, block: int = 1_000) -> DataFrame:
             at = np.stack([held[c].to_numpy() for c in place])
             last = np.flatnonzero((at != at[:, -1:]).any(axis=0))
             done = int(last[-1]) + 1 if len(last) else 0  # the last place may go on in the next batch
-            yield from _allowed_pairs(held.slice(0, done), place)
+            yield from _allowed_pairs(held.slice(0, done), place, closest)
             held = held.slice(done)
         if held is not None:
-            yield from _allowed_pairs(held, place)
+            yield from _allowed_pairs(held, place, closest)
 
     return (dealt.repartition(*place).sortWithinPartitions(*place)
             .mapInArrow(compare, "a long, b long, n_a long, n_b long"))
 
 
-def _allowed_pairs(rows: pa.Table, place: list[str], at_once: int = 200_000) -> Iterator[pa.RecordBatch]:
+def _allowed_pairs(rows: pa.Table, place: list[str], closest: bool, at_once: int = 200_000) -> Iterator[pa.RecordBatch]:
     """The allowed pairs among rows with equal ``place``, which follow each other; tries ``at_once`` pairs at a time."""
     if rows.num_rows < 2:
         return
@@ -240,6 +248,7 @@ def _allowed_pairs(rows: pa.Table, place: list[str], at_once: int = 200_000) ->
     names, parts, sizes, ours = (rows[c].to_numpy() for c in ("class", "component", "n_shingles", "ours"))
     # without a sign, as NumPy counts the bits of the absolute value
     bits = rows["bitmap"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(names), -1)
+    earliest = rows["earliest"].combine_chunks().flatten().to_numpy().reshape(len(names), -1)
     inside = at[1] == at[2]
     border = np.append(np.flatnonzero((at[:, 1:] != at[:, :-1]).any(axis=0)) + 1, len(names))
     later = border[np.searchsorted(border, np.arange(len(names)), side="right")] - np.arange(len(names)) - 1
@@ -253,8 +262,17 @@ def _allowed_pairs(rows: pa.Table, place: list[str], at_once: int = 200_000) ->
         small, large = np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b])
         fit = (parts[a] != parts[b]) & (inside[a] | (ours[a] != ours[b])) & (100 * small >= 80 * large)
         a, b = a[fit], b[fit]
-        fit = 9 * np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64) <= sizes[a] + sizes[b]
-        a, b = a[fit], b[fit]
+        differ = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
+        fit = 9 * differ <= sizes[a] + sizes[b]
+        a, b, differ = a[fit], b[fit], differ[fit]
+        before_now, others, met = earliest[a] < at[0][a][:, None], earliest[b], np.zeros(len(a), bool)
+        for i in range(earliest.shape[1]):
+            met |= (before_now[:, i: i + 1] & (earliest[a, i][:, None] == others)).any(axis=1)
+        a, b, differ = a[~met], b[~met], differ[~met]
+        if closest:
+            order = np.lexsort((differ, a))
+            order = order[np.unique(a[order], return_index=True)[1]]
+            a, b = a[order], b[order]
         a, b = np.where(names[a] < names[b], a, b), np.where(names[a] < names[b], b, a)
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in (names[a], names[b], sizes[a], sizes[b])],
                                          ["a", "b", "n_a", "n_b"])
@@ -274,9 +292,9 @@ def _components(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     documents = stored(_classes(docs), "classes")
     holder = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "copy")
-    sizes = documents.where("class is not null").groupBy("class").agg(
+    sizes = stored(documents.where("class is not null").groupBy("class").agg(
         F.min("n_shingles").alias("n_shingles"), F.min(holder).alias("holder"), (F.count(F.lit(1)) > 1).alias("several"),
-        F.first("bitmap").alias("bitmap"))
+        F.first("bitmap").alias("bitmap")), "sizes")
     crowded = Window.partitionBy("class").orderBy(F.desc("members"), "key")
     skipped = F.when(F.col("n_shingles") < SPARING, 0).otherwise(F.floor(F.col("n_shingles") / 24))
     kept = (_meetings(docs).join(sizes.select("class", "n_shingles"), "class")
@@ -292,17 +310,18 @@ def _components(docs: DataFrame) -> DataFrame:
     wanted = open_classes.distinct().join(sizes, "class").select("holder.doc_id", "holder.copy", "several")
     fragments = _fragments(docs, wanted)
 
-    links = stored(_linked(first, fragments), "links")
-    found = connected_components(links)
-
-    labelled = (meetings.join(found.withColumnRenamed("node", "class"), "class", "left")
-                .withColumn("component", F.coalesce("component", "class")))
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                        F.count(F.lit(1)).alias("members")).where("low <> high and members > 2")
-    apart = _alike_but_apart(labelled.join(mixed.select("key", "members"), "key")
-                             .join(sizes.select("class", "bitmap"), "class"))
-    more = _linked(apart.distinct().join(tried, ["a", "b"], "left_anti"), fragments)
-    found = connected_components(links.unionByName(more))
+    found, tried = connected_components(_linked(first, fragments)), tried.select("a", "b")
+    for closest in (True, False):
+        labelled = (meetings.join(found.withColumnRenamed("node", "class"), "class", "left")
+                    .withColumn("component", F.coalesce("component", "class")))
+        mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                            F.count(F.lit(1)).alias("members")).where("low <> high and members > 2")
+        members = stored(labelled.join(mixed.select("key", "members"), "key"), "members")
+        apart = _alike_but_apart(members.join(sizes.select("class", "bitmap"), "class"), closest=closest)
+        apart = stored(apart.distinct().join(tried, ["a", "b"], "left_anti"), "apart")
+        tried = tried.unionByName(apart.select("a", "b"))
+        stars = found.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+        found = connected_components(stars.unionByName(_linked(apart, fragments)))
 
     named = documents.join(found.withColumnRenamed("node", "class"), "class", "left").withColumn(
         "component", F.coalesce("component", "class"))

@@ -164,6 +164,14 @@ def test_members_of_a_meeting_are_compared_across_components(spark, block):
     assert want and {tuple(r) for r in jaccard._alike_but_apart(members, block).collect()} == want
 
 
+def test_pairs_that_meet_often_are_compared_once(spark):
+    rows = [(key, name, name, 60, 30, [5] * 16) for key in range(40) for name in range(30)]
+    members = spark.createDataFrame(
+        rows, "key long, class long, component long, n_shingles long, members long, bitmap array<long>")
+    assert jaccard._alike_but_apart(members).count() == 30 * 29 // 2
+    assert jaccard._alike_but_apart(members, closest=True).count() == 29
+
+
 def test_bitmaps_may_differ_in_their_highest_bits(spark):
     bits = [5] * 16
     rows = [(1, name, name, 60, 3, [b ^ (-2**63 if i < name else 0) for i, b in enumerate(bits)]) for name in range(3)]
