@@ -125,23 +125,28 @@ def train(sequences: DataFrame, counts: Counts, rounds: int = 4, share: float =
     """Weights learned from the documents marked ``counted``.
 
     In each round every task goes once over other documents, a ``share`` of its
-    own, or as many as make ``least_tokens`` in a small corpus.  So the work grows
-    with the corpus.  Tasks weigh by what they learned from; sums are made in a
-    few tasks before they reach the driver, whose part stays at a few megabytes.
+    own, or as many as make ``least_tokens`` in a small corpus.  There are as many
+    rounds as it takes to learn from every document, ``rounds`` at least.  Tasks
+    weigh by what they learned from; sums are made in a few tasks before they
+    reach the driver, whose part stays at a few megabytes.
     """
     every = max(1, int(1 / max(share, min(1.0, least_tokens / max(1, counts.tokens)))))
     w = recurrent.start_weights(counts.unit_counts)
 
+    rounds = max(rounds, every)
     for number in range(rounds):
         def learn(batches: Iterator[pa.RecordBatch], w=w, number=number) -> Iterator[pa.RecordBatch]:
-            trainer, learned = recurrent.Trainer(w, counts.stop, rate=0.02 / (1 + number)), 0
+            trainer, learned = recurrent.Trainer(w, counts.stop, rate=0.02 / (1 + 4 * number / rounds)), 0
+            rest = np.zeros(0, np.int16)
             for batch in batches:
                 for row in batch.to_pylist():
                     firsts, units = np.frombuffer(row["firsts"], np.int64), np.frombuffer(row["units"], np.int16)
                     chosen = np.array(row["counted"], bool) & ((np.arange(len(firsts) - 1) + number) % every == 0)
                     sequence = units[np.repeat(chosen, np.diff(firsts))]
-                    trainer.learn(sequence)
+                    rest = trainer.learn(np.concatenate((rest, sequence)))
                     learned += len(sequence)
+            while len(rest):
+                rest = trainer.learn(rest)
             if learned:
                 yield pa.RecordBatch.from_arrays([pa.array([float(learned)]), pa.array([_packed(trainer.w, learned)])],
                                                  ["n", "weights"])

@@ -145,12 +145,12 @@ class Trainer:
         self.square = {name: np.zeros_like(value) for name, value in weights.items()}
         self.stop, self.rate, self.streams, self.steps, self.done = stop, rate, streams, steps, 0
 
-    def learn(self, sequence: np.ndarray) -> None:
-        """One pass over ``sequence``, whose documents each end in ``stop``."""
+    def learn(self, sequence: np.ndarray) -> np.ndarray:
+        """One pass over ``sequence``, whose documents each end in ``stop``; returns the end that fills no stream."""
         streams = max(1, min(self.streams, len(sequence) // self.steps))
         length = len(sequence) // streams
         if not length:
-            return
+            return sequence
         before = np.concatenate(([self.stop], sequence[:-1]))
         cut = lambda x: np.ascontiguousarray(x[: streams * length].reshape(streams, length).T)
         inputs, targets = cut(before), cut(sequence)
@@ -163,6 +163,7 @@ class Trainer:
                 self.square[name] += 0.01 * (value * value - self.square[name])
                 size = np.sqrt(self.square[name] / (1 - 0.99**self.done)) + 1e-5
                 self.w[name] -= self.rate * self.mean[name] / (1 - 0.9**self.done) / size
+        return sequence[streams * length:]
 
 
 def score_documents(w: Weights, units: np.ndarray, firsts: np.ndarray, stop: int, together: int = 512, steps: int = 32

@@ -46,6 +46,19 @@ def test_state_is_carried_over_the_whole_document():
         assert value == pytest.approx(recurrent.log_probabilities(w, states[:, 0], doc.astype(int)).sum(), rel=1e-4)
 
 
+def test_network_learns_from_every_training_document(spark):
+    # each made-up document repeats a unit that no other one has
+    documents, stop = 50, 511
+    units = np.array([[i] * 20 + [stop] for i in range(documents)], np.int16)
+    row = ([i != 7 for i in range(documents)], (np.arange(documents + 1) * 21).tobytes(), units.tobytes())
+    sequences = spark.createDataFrame([row] * 3, "counted array<boolean>, firsts binary, units binary").coalesce(1)
+    totals = np.bincount(units.ravel(), minlength=recurrent.UNITS)
+    counts = likelihood.Counts(units.size, documents + 1, documents, 0, 0.5, totals, stop, 510)
+    learned = likelihood.train(sequences, counts, least_tokens=1)["input_new"]
+    changed = (learned != recurrent.start_weights(totals)["input_new"]).any(axis=1)
+    assert np.flatnonzero(~changed[:documents]).tolist() == [7]
+
+
 def _texts():
     rng = random.Random(2)
     tongues = [[a + b for a in "bdfg" for b in ("a", "i", "ou")], [a + b for a in "klmn" for b in ("e", "o", "ar")]]
