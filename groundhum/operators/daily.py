@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -116,6 +116,18 @@ def day_samples(blocks: pd.DataFrame, day, halo_s: int | None, rule: str = "pref
                             ordered["samples"].to_list(), ranks, lo, hi, unique=(rule == "prefer"))
 
 
+def day_grids(blocks: pd.DataFrame, day, halo_s: int | None, rule: str = "prefer") -> Iterator[K.FilledSeries]:
+    """Filled regular series of one channel-day, one for each rate, computed where they are read.
+
+    ``rule`` is that of :func:`day_series`.
+    """
+    for r, ts, val in _by_rate(blocks, day, halo_s, rule):
+        series = K.regular_series(ts, val, r)
+        del ts, val
+        if series.size:
+            yield series
+
+
 def day_series(blocks: pd.DataFrame, day, halo_s: int | None, rule: str = "prefer", max_gap_s: float | None = None):
     """Filled regular series ``(rate, ts_us, values, filled)`` of one channel-day.
 
@@ -124,13 +136,18 @@ def day_series(blocks: pd.DataFrame, day, halo_s: int | None, rule: str = "prefe
     ``rule='agree'``: samples that agree are kept once, differing ones are
     dropped and become gaps (the record day without halos).
     """
+    for r, ts, val in _by_rate(blocks, day, halo_s, rule):
+        ts_r, x_r, filled = K.fill_regular(ts, val, r, max_gap_s)
+        if ts_r.size:
+            yield r, ts_r, x_r, filled
+
+
+def _by_rate(blocks: pd.DataFrame, day, halo_s: int | None, rule: str):
     ts, val, rate = day_samples(blocks, day, halo_s, rule)
     rates = np.unique(blocks["sampling_rate"])
     for r in rates:
         sel = slice(None) if len(rates) == 1 else rate == r
-        ts_r, x_r, filled = K.fill_regular(ts[sel], val[sel], float(r), max_gap_s)
-        if ts_r.size:
-            yield float(r), ts_r, x_r, filled
+        yield float(r), ts[sel], val[sel]
 
 
 def _empty(schema: str) -> pd.DataFrame:
@@ -164,12 +181,14 @@ def motion_day(blocks: pd.DataFrame, work: pd.DataFrame) -> Iterator[pd.DataFram
     nslc, day, params, response = _job(work)
     if response is None:
         return
-    for rate, ts, x, _ in day_series(blocks, day, params.get("halo_s", 1800)):
-        y = K.remove_response(x, rate, response["stages"], response["input_unit"], params["output"],
-                              tuple(params.get("pre_filt", DEFAULT_PRE_FILT)),
+    for series in day_grids(blocks, day, params.get("halo_s", 1800)):
+        y = K.remove_response(series.all_values(), series.rate, response["stages"], response["input_unit"],
+                              params["output"], tuple(params.get("pre_filt", DEFAULT_PRE_FILT)),
                               params.get("water_level", DEFAULT_WATER_LEVEL))
         # packed rows; Spark unpacks them, so no per-sample rows are built in Python
-        yield from _packed(MOTION_SCHEMA, nslc, day, params["output"], rate, ts, y)
+        for a in range(0, y.size, PACKED_SAMPLES):
+            part = y[a: a + PACKED_SAMPLES]
+            yield from _packed(MOTION_SCHEMA, nslc, day, params["output"], series.rate, series.times(a, a + part.size), part)
 
 
 # filled, tapered and thinned counts --------------------------------------------
@@ -220,13 +239,14 @@ def bandpass_day(blocks: pd.DataFrame, work: pd.DataFrame) -> Iterator[pd.DataFr
     if blocks.empty or work.empty:
         return
     nslc, day, params, _ = _job(work)
-    for rate, ts, x, _ in day_series(blocks, day, None, rule="agree"):
+    for series in day_grids(blocks, day, None, rule="agree"):
         try:
-            y = K.bandpass(x, rate, params["fmin"], params["fmax"], params.get("corners", 4))
+            h = K.bandpass_impulse(series.size, series.rate, params["fmin"], params["fmax"], params.get("corners", 4))
         except ValueError as err:
-            yield pd.DataFrame([(nslc, day, rate, None, None, str(err))], columns=_schema_names(FILTERED_SCHEMA))
+            yield pd.DataFrame([(nslc, day, series.rate, None, None, str(err))], columns=_schema_names(FILTERED_SCHEMA))
             continue
-        yield from _packed(FILTERED_SCHEMA, nslc, day, rate, ts, y, None)
+        for a, y in K.convolved_parts(series.values, series.size, h):
+            yield from _packed(FILTERED_SCHEMA, nslc, day, series.rate, series.times(a, a + y.size), y, None)
 
 
 # spectra ---------------------------------------------------------------------
@@ -238,18 +258,19 @@ BINNED_SCHEMA = ("nslc string, day date, profile string, sampling_rate double, s
                  "bin int, period_s double, db double, n_lines int")
 
 
-def _segments(series, params):
+def _segments(grids: Iterable[K.FilledSeries], params):
     """Complete segments ``(rate, start_us, values)`` of one channel-day with halos."""
-    for rate, ts, x, _ in series:
-        for start, a, b in K.segment_starts(ts.size, rate, params["length_s"], params["overlap"], int(ts[0]), ts):
-            yield rate, start, x[a:b]
+    for series in grids:
+        t0_us = int(series.times(0, 1)[0])
+        for start, a, b in K.segment_starts(series.size, series.rate, params["length_s"], params["overlap"], t0_us, series):
+            yield series.rate, start, series.values(a, b)
 
 
 def segments_day(blocks: pd.DataFrame, work: pd.DataFrame) -> Iterator[pd.DataFrame]:
     if blocks.empty or work.empty:
         return
     nslc, day, params, _ = _job(work)
-    for rate, start, x in _segments(day_series(blocks, day, params.get("halo_s", 1800)), params):
+    for rate, start, x in _segments(day_grids(blocks, day, params.get("halo_s", 1800)), params):
         yield pd.DataFrame([(nslc, day, start, rate, x)], columns=_schema_names(SEGMENT_SCHEMA))
 
 
@@ -263,7 +284,7 @@ def welch_day(blocks: pd.DataFrame, work: pd.DataFrame) -> Iterator[pd.DataFrame
     if blocks.empty or work.empty:
         return
     nslc, day, params, _ = _job(work)
-    for rate, start, freqs, power in _welch(_segments(day_series(blocks, day, params.get("halo_s", 1800)), params)):
+    for rate, start, freqs, power in _welch(_segments(day_grids(blocks, day, params.get("halo_s", 1800)), params)):
         yield pd.DataFrame({"nslc": nslc, "day": day, "seg_start_us": start,
                             "k": np.arange(1, freqs.size + 1, dtype=np.int32), "freq_hz": freqs, "power": power})
 
@@ -288,7 +309,7 @@ def db_day(blocks: pd.DataFrame, work: pd.DataFrame) -> Iterator[pd.DataFrame]:
     if mode != "counts" and response is None:
         return
     unit = "COUNTS" if mode == "counts" else "ACC"
-    for rate, start, freqs, power in _welch(_segments(day_series(blocks, day, params.get("halo_s", 1800)), params)):
+    for rate, start, freqs, power in _welch(_segments(day_grids(blocks, day, params.get("halo_s", 1800)), params)):
         yield pd.DataFrame({"nslc": nslc, "day": day, "seg_start_us": start,
                             "k": np.arange(1, freqs.size + 1, dtype=np.int32), "freq_hz": freqs,
                             "unit": unit, "db": power_to_db(power, freqs, response, mode)})
@@ -332,13 +353,14 @@ def binned_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
     nslc, day, params, response = _job(work)
     if params.get("mode", "acceleration") != "counts" and response is None:
         return _empty(BINNED_SCHEMA)
-    return binned_series(nslc, day, params, response, day_series(blocks, day, params.get("halo_s", 1800)))
+    return binned_series(nslc, day, params, response, day_grids(blocks, day, params.get("halo_s", 1800)))
 
 
-def binned_series(nslc: str, day, params: dict, response: dict | None, series: list) -> pd.DataFrame:
+def binned_series(nslc: str, day, params: dict, response: dict | None,
+                  grids: Iterable[K.FilledSeries]) -> pd.DataFrame:
     mode = params.get("mode", "acceleration")
     parts = []
-    for rate, start, freqs, power in _welch(_segments(series, params)):
+    for rate, start, freqs, power in _welch(_segments(grids, params)):
         db = power_to_db(power, freqs, response, mode)
         bins, centres, means, counts = bin_means(db, freqs, params["tmin"], params["tmax"])
         parts.append(pd.DataFrame({"nslc": nslc, "day": day, "profile": params["profile"], "sampling_rate": rate,
@@ -365,29 +387,30 @@ def rms_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
     if response is None:
         return _empty(RMS_SCHEMA)
     return rms_series(nslc, day, params, response, json.loads(work.iloc[0]["bands"]),
-                      day_series(blocks, day, params.get("halo_s", 1800)))
+                      day_grids(blocks, day, params.get("halo_s", 1800)))
 
 
-def rms_series(nslc: str, day, params: dict, response: dict, bands: list[dict], series: list) -> pd.DataFrame:
+def rms_series(nslc: str, day, params: dict, response: dict, bands: list[dict], grids: Iterable[K.FilledSeries]) -> pd.DataFrame:
     d0 = day_micros(day)
     trim_us = params.get("trim_s", 600) * US
     parts = []
-    for rate, ts, x, _ in series:
-        motion = {}
-        keep = (ts >= d0 - trim_us) & (ts <= d0 + DAY_US + trim_us)
-        for band in bands:
+    for series in grids:
+        motion, rate = {}, series.rate
+        first, last = series.searchsorted(d0 - trim_us), series.searchsorted(d0 + DAY_US + trim_us + 1)
+        for band in sorted(bands, key=lambda b: b["unit"]):
             unit = band["unit"]
             if band["fmin"] > rate / 2:
                 continue
             if unit not in motion:
-                motion[unit] = K.remove_response(x, rate, response["stages"], response["input_unit"], unit,
+                motion.clear()  # one unit is held at a time
+                motion[unit] = K.remove_response(series.all_values(), rate, response["stages"], response["input_unit"], unit,
                                                  tuple(params.get("pre_filt", DEFAULT_PRE_FILT)),
                                                  params.get("water_level", DEFAULT_WATER_LEVEL))
             y = K.bandpass(motion[unit], rate, band["fmin"], band["fmax"])
-            idx, rms, n = K.rolling_rms(y[keep], rate, band["window_s"])
+            idx, rms, n = K.rolling_rms(y[first:last], rate, band["window_s"])
             parts.append(pd.DataFrame({
                 "nslc": nslc, "day": day, "unit": unit, "fmin": band["fmin"], "fmax": band["fmax"],
-                "window_s": int(band["window_s"]), "ts_us": ts[keep][idx],
+                "window_s": int(band["window_s"]), "ts_us": series.times_at(first + idx),
                 "rms": np.where(np.isnan(rms), None, rms), "n": n}))
     return pd.concat(parts, ignore_index=True) if parts else _empty(RMS_SCHEMA)
 
@@ -407,9 +430,9 @@ def rms_and_spectra_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFram
     nslc, day, params, response = _job(work)
     if response is None:
         return _empty(BOTH_SCHEMA)
-    series = list(day_series(blocks, day, params.get("halo_s", 1800)))
-    rms = rms_series(nslc, day, params, response, json.loads(work.iloc[0]["bands"]), series)
-    spectra = binned_series(nslc, day, params, response, series)
+    grids = list(day_grids(blocks, day, params.get("halo_s", 1800)))
+    rms = rms_series(nslc, day, params, response, json.loads(work.iloc[0]["bands"]), grids)
+    spectra = binned_series(nslc, day, params, response, grids)
     return pd.concat([rms, spectra], ignore_index=True).reindex(columns=_schema_names(BOTH_SCHEMA))
 
 
@@ -449,16 +472,17 @@ def preview_day(blocks: pd.DataFrame, work: pd.DataFrame) -> pd.DataFrame:
         return _empty(PREVIEW_SCHEMA)
     d0 = day_micros(day)
     rows = []
-    for rate, ts, x, _ in day_series(blocks, day, params.get("halo_s", 1800)):
-        y = K.remove_response(x, rate, response["stages"], response["input_unit"], params["unit"],
+    for series in day_grids(blocks, day, params.get("halo_s", 1800)):
+        rate = series.rate
+        first, last = series.searchsorted(d0), series.searchsorted(d0 + DAY_US)
+        if first == last:
+            continue
+        y = K.remove_response(series.all_values(), rate, response["stages"], response["input_unit"], params["unit"],
                               tuple(params.get("pre_filt", DEFAULT_PRE_FILT)),
                               params.get("water_level", DEFAULT_WATER_LEVEL))
-        inside = (ts >= d0) & (ts < d0 + DAY_US)
-        ts_d, y_d = ts[inside], y[inside]
-        if ts_d.size == 0:
-            continue
         factor = 4 if rate >= 100 else 2 if rate >= 50 else 1
-        rows.append((nslc, day, rate / factor, ts_d[::factor], y_d[::factor] * params["scale"]))
+        rows.append((nslc, day, rate / factor, series.times_at(np.arange(first, last, factor)),
+                     y[first:last:factor] * params["scale"]))
     if not rows:
         return _empty(PREVIEW_SCHEMA)
     return pd.DataFrame(rows, columns=_schema_names(PREVIEW_SCHEMA))

@@ -72,19 +72,59 @@ def assemble_slice(starts_us, rates, blocks, ranks, lo_us=None, hi_us=None, uniq
 GRID_POINTS = 1 << 20  # grid points computed together when a series is filled
 
 
-def fill_regular(ts_us: np.ndarray, values: np.ndarray, rate: float, max_gap_s=None, anchor_us: int | None = None):
-    """One regular series from samples of one rate, sorted by time.
+class FilledSeries:
+    """A regular series with its gaps filled by straight lines.
+
+    Only the samples are held.  Times and values are computed for the part that
+    is read, so a long gap takes no memory.
+    """
+
+    def __init__(self, t0_us: int, rate: float, at: np.ndarray, known: np.ndarray):
+        self.t0_us, self.rate, self.at, self.known = t0_us, rate, at, known
+        self.first = int(at[0]) if at.size else 0
+        self.size = int(at[-1]) - self.first + 1 if at.size else 0
+
+    def times(self, a: int, b: int) -> np.ndarray:
+        return self.times_at(np.arange(a, b))
+
+    def times_at(self, index: np.ndarray) -> np.ndarray:
+        return self.t0_us + np.floor((index + self.first).astype(np.float64) * 1e6 / self.rate + 0.5).astype(np.int64)
+
+    def values(self, a: int, b: int) -> np.ndarray:
+        if self.at.size == self.size:
+            return self.known[a:b]
+        low, high = self.first + a, self.first + b
+        i = max(0, int(np.searchsorted(self.at, low, side="right")) - 1)
+        j = int(np.searchsorted(self.at, high - 1)) + 1
+        return np.interp(np.arange(low, high, dtype=np.float64), self.at[i:j].astype(np.float64), self.known[i:j])
+
+    def all_values(self) -> np.ndarray:
+        if self.at.size == self.size:
+            return self.known
+        out = np.empty(self.size)
+        for a in range(0, self.size, GRID_POINTS):
+            b = min(a + GRID_POINTS, self.size)
+            out[a:b] = self.values(a, b)
+        return out
+
+    def searchsorted(self, time_us: int) -> int:
+        """Index of the first point at or after ``time_us``, as for an array of the times."""
+        near = int((time_us - self.t0_us) * self.rate / 1e6) - self.first
+        a, b = (min(max(near + d, 0), self.size) for d in (-2, 3))
+        return a + int(np.searchsorted(self.times(a, b), time_us))
+
+
+def regular_series(ts_us: np.ndarray, values: np.ndarray, rate: float, anchor_us: int | None = None) -> FilledSeries:
+    """One regular series from samples of one rate.
 
     Samples of one time with differing values are dropped first.  The grid is
     anchored at the first sample that remains, or at ``anchor_us``, with step
     1 / rate; samples are snapped to the nearest grid point.  Points that
-    collect differing values
-    are dropped and become part of a gap; missing points are interpolated on
-    a straight line between their neighbours.  Returns ``(ts_us, values,
-    filled)``.
+    collect differing values are dropped and become part of a gap.
     """
+    nothing = FilledSeries(0, rate, np.empty(0, dtype=np.int64), np.empty(0))
     if ts_us.size == 0:
-        return ts_us, values, np.zeros(0, dtype=bool)
+        return nothing
     order = np.argsort(ts_us, kind="stable") if np.any(ts_us[1:] < ts_us[:-1]) else None
     if order is not None:
         ts_us, values = ts_us[order], values[order]
@@ -94,43 +134,37 @@ def fill_regular(ts_us: np.ndarray, values: np.ndarray, rate: float, max_gap_s=N
         agree = np.minimum.reduceat(values, at) == np.maximum.reduceat(values, at)
         ts_us, values = ts_us[at][agree], values[at][agree]
         if ts_us.size == 0:
-            return ts_us, values.astype(np.float64), np.zeros(0, dtype=bool)
+            return nothing
     t0 = int(ts_us[0]) if anchor_us is None else anchor_us
-    g = (ts_us - t0).astype(np.float64)
-    g *= rate
-    g /= 1e6
-    g += 0.5
-    g = np.floor(g, out=g).astype(np.int64)
+    g = np.empty(ts_us.size, dtype=np.int64)
+    for a in range(0, g.size, GRID_POINTS):
+        g[a: a + GRID_POINTS] = np.floor((ts_us[a: a + GRID_POINTS] - t0).astype(np.float64) * rate / 1e6 + 0.5)
     starts = np.ones(g.size, dtype=bool)
     starts[1:] = g[1:] != g[:-1]
-    if starts.all():
-        gk, vk = g, values.astype(np.float64)
-    else:
+    if not starts.all():
         # per grid point: keep when all values agree, drop when they differ
         idx = np.flatnonzero(starts)
         lo = np.minimum.reduceat(values, idx)
         hi = np.maximum.reduceat(values, idx)
         agree = lo == hi
-        gk, vk = g[idx][agree], lo[agree].astype(np.float64)
-    if gk.size == 0:
-        return np.empty(0, dtype=np.int64), np.empty(0), np.zeros(0, dtype=bool)
-    first, n_grid = int(gk[0]), int(gk[-1] - gk[0] + 1)
-    whole = n_grid == gk.size
-    out = vk if whole else np.empty(n_grid)
-    filled = np.full(n_grid, not whole)
-    filled[gk - first] = False
-    at, ts_grid = gk.astype(np.float64), np.empty(n_grid, dtype=np.int64)
-    for a in range(0, n_grid, GRID_POINTS):  # piece by piece, so a long gap is held only as its result
-        grid = np.arange(first + a, first + min(a + GRID_POINTS, n_grid), dtype=np.float64)
-        if not whole:
-            out[a: a + grid.size] = np.interp(grid, at, vk)
-        ts_grid[a: a + grid.size] = t0 + np.floor(grid * 1e6 / rate + 0.5).astype(np.int64)
-    too_long = np.flatnonzero((np.diff(gk) - 1) / rate > max_gap_s) if max_gap_s is not None else []
+        g, values = g[idx][agree], lo[agree]
+    return FilledSeries(t0, rate, g, values.astype(np.float64, copy=False))
+
+
+def fill_regular(ts_us: np.ndarray, values: np.ndarray, rate: float, max_gap_s=None, anchor_us: int | None = None):
+    """The whole of :func:`regular_series` as ``(ts_us, values, filled)``, without gaps longer than ``max_gap_s``."""
+    series = regular_series(ts_us, values, rate, anchor_us)
+    n, at = series.size, series.at
+    out, ts_grid, filled = series.all_values(), np.empty(n, dtype=np.int64), np.ones(n, dtype=bool)
+    filled[at - series.first] = False
+    for a in range(0, n, GRID_POINTS):
+        ts_grid[a: a + GRID_POINTS] = series.times(a, min(a + GRID_POINTS, n))
+    too_long = np.flatnonzero((np.diff(at) - 1) / rate > max_gap_s) if max_gap_s is not None else []
     if not len(too_long):
         return ts_grid, out, filled
-    keep = np.ones(n_grid, dtype=bool)
+    keep = np.ones(n, dtype=bool)
     for j in too_long:
-        keep[gk[j] + 1 - first: gk[j + 1] - first] = False
+        keep[at[j] + 1 - series.first: at[j + 1] - series.first] = False
     return ts_grid[keep], out[keep], filled[keep]
 
 
@@ -434,33 +468,42 @@ def _section_impulse(b, p1, p2, n: int) -> np.ndarray:
 
 
 def causal_convolve(x: np.ndarray, h: np.ndarray) -> np.ndarray:
-    """First ``x.size`` samples of the linear convolution of ``x`` with ``h``.
+    """First ``x.size`` samples of the linear convolution of ``x`` with ``h``."""
+    y = np.zeros(x.size)
+    if h.size:
+        for a, part in convolved_parts(lambda a, b: x[a:b], x.size, h):
+            y[a: a + part.size] = part
+    return y
+
 
-    A short ``h`` is applied by overlap-add in FFT blocks a few times its
-    length, so the cost grows with ``len(x) * log(len(h))``; a long one by a
-    single FFT.
+def convolved_parts(read, n: int, h: np.ndarray):
+    """First ``n`` samples of the linear convolution of a series with ``h``, as parts ``(index, values)`` in order.
+
+    ``read(a, b)`` gives the samples from a to b.  A short ``h`` is applied by
+    overlap-add in FFT blocks a few times its length, so the cost grows with
+    ``n * log(len(h))`` and only one part is held; a long one by a single FFT.
     """
-    n, m = x.size, h.size
-    if n == 0 or m == 0:
-        return np.zeros(n)
+    m = h.size
+    if n == 0:
+        return
     if m * 8 >= n or n <= 1 << 16:
         size = next_pow2(n + m - 1)
-        return np.fft.irfft(np.fft.rfft(x, size) * np.fft.rfft(h, size), size)[:n]
+        yield 0, np.fft.irfft(np.fft.rfft(read(0, n), size) * np.fft.rfft(h, size), size)[:n]
+        return
     size = next_pow2(max(8 * m, 1 << 15))
     step = size - m + 1
     spec_h = np.fft.rfft(h, size)
-    n_blocks = -(-n // step)
-    padded = np.zeros(n_blocks * step)
-    padded[:n] = x
-    y = np.zeros(n_blocks * step + size)
-    chunk = max(1, (1 << 22) // size)  # blocks transformed together, bounding memory
-    for first in range(0, n_blocks, chunk):
-        last = min(first + chunk, n_blocks)
-        part = padded[first * step: last * step].reshape(last - first, step)
+    chunk = max(1, (1 << 20) // size)  # blocks transformed together, bounding memory
+    tail = np.zeros(m - 1)
+    for a in range(0, n, chunk * step):
+        b = min(a + chunk * step, n)
+        part = np.zeros((-(-(b - a) // step), step))
+        part.reshape(-1)[: b - a] = read(a, b)
         out = np.fft.irfft(np.fft.rfft(part, size, axis=1) * spec_h, size, axis=1)
-        for i, b in enumerate(range(first, last)):
-            y[b * step: b * step + size] += out[i]
-    return y[:n]
+        out[0, : m - 1] += tail
+        out[1:, : m - 1] += out[:-1, step:]
+        tail = out[-1, step:].copy()
+        yield a, out[:, :step].reshape(-1)[: b - a]
 
 
 def impulse_length(poles: np.ndarray, n: int, decay: float = 1e-20) -> int:
@@ -472,24 +515,27 @@ def impulse_length(poles: np.ndarray, n: int, decay: float = 1e-20) -> int:
     return int(min(max(need, 1), n))
 
 
-def bandpass(x: np.ndarray, rate: float, fmin: float, fmax: float, corners: int = 4) -> np.ndarray:
-    """Causal Butterworth band-pass from rest, one forward pass.
+def bandpass_impulse(n: int, rate: float, fmin: float, fmax: float, corners: int = 4) -> np.ndarray:
+    """Impulse response of the causal Butterworth band-pass for a trace of ``n`` samples.
 
-    The impulse response of the cascade of second-order sections is built in
-    closed form, kept until it has decayed below 1e-20 of its size (or for
-    the whole trace when it decays more slowly), and applied as a causal
-    convolution.
+    That of the cascade of second-order sections is built in closed form and
+    kept until it has decayed below 1e-20 of its size (or for the whole trace
+    when it decays more slowly).
     """
-    n = x.size
-    if n == 0:
-        return np.zeros(0)
     zeros, poles, gain = butterworth_zpk(fmin, fmax, rate, corners)
     length = impulse_length(poles, n)
     h = None
     for b, p1, p2 in _pair_sections(zeros, poles, gain):
         part = _section_impulse(b, p1, p2, length)
         h = part if h is None else causal_convolve(h, part)
-    return causal_convolve(x.astype(np.float64), h)
+    return h
+
+
+def bandpass(x: np.ndarray, rate: float, fmin: float, fmax: float, corners: int = 4) -> np.ndarray:
+    """Causal Butterworth band-pass from rest, one forward pass."""
+    if x.size == 0:
+        return np.zeros(0)
+    return causal_convolve(x, bandpass_impulse(x.size, rate, fmin, fmax, corners))
 
 
 class BandpassMemory:
@@ -572,22 +618,18 @@ def rolling_rms(x: np.ndarray, rate: float, window_s: float):
 # ------------------------------------------------------------------- spectra
 
 
-def segment_starts(n: int, rate: float, length_s: float, overlap: float, t0_us: int, ts_us: np.ndarray):
+def segment_starts(n: int, rate: float, length_s: float, overlap: float, t0_us: int, ts_us: np.ndarray | FilledSeries):
     """Index ranges of complete segments on a regular series."""
     step_us = length_s * (1.0 - overlap) * 1e6
     need = int(round(length_s * rate))
     out = []
-    if n == 0:
-        return out
-    last = int(ts_us[-1])
     j = 0
     while True:
         start = t0_us + int(np.floor(j * step_us + 0.5))
-        if start > last:
+        a = int(ts_us.searchsorted(start))
+        if a == n:
             break
-        end = start + int(round(length_s * 1e6))
-        a = int(np.searchsorted(ts_us, start, side="left"))
-        b = int(np.searchsorted(ts_us, end, side="left"))
+        b = int(ts_us.searchsorted(start + int(round(length_s * 1e6))))
         if b - a == need:
             out.append((start, a, b))
         j += 1

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +71,22 @@ def test_segments_leave_a_day_one_by_one(spark, root, monkeypatch):
     segments = signals.psd_segments(spark, root).collect()
     assert segments and all(len(r.samples) == 2 * r.sampling_rate for r in segments)
     assert {r.seg_start for r in signals.welch_psd(spark, root).collect()} == {r.seg_start for r in segments}
+
+
+def _peak_mb(kernel, **params):
+    """Most memory that ``kernel`` takes for two short records, a day apart at 250 Hz."""
+    midnight = daily.day_micros(dt.date(2024, 4, 1))
+    blocks = pd.DataFrame([("N.S..Z", dt.date(2024, 4, 1), name, 0, 0, midnight + at * 1_000_000, 250.0, np.arange(5.0))
+                           for name, at in (("a", 0), ("b", 86_000))], columns=daily.BLOCK_FIELDS)
+    work = pd.DataFrame([("N.S..Z", dt.date(2024, 4, 1), None, json.dumps(params))],
+                        columns=["nslc", "day", "response", "params"])
+    tracemalloc.start()
+    rows = sum(len(found) for found in kernel(blocks, work))
+    peak = tracemalloc.get_traced_memory()[1] / 1e6
+    tracemalloc.stop()
+    assert rows
+    return peak
+
+
+def test_segments_of_a_long_gap_are_made_one_by_one():
+    assert _peak_mb(daily.segments_day, length_s=1800, overlap=0.5) < 100
