@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from groundhum.operators import daily, gaps, samples
+from groundhum.operators import audits, daily, gaps, samples
 from groundhum.plans import signals, waveforms
 from groundhum.sources import tables
 
@@ -90,3 +90,12 @@ def _peak_mb(kernel, **params):
 
 def test_segments_of_a_long_gap_are_made_one_by_one():
     assert _peak_mb(daily.segments_day, length_s=1800, overlap=0.5) < 100
+
+
+def test_times_given_twice_are_counted_on_packed_records(spark, root, capsys):
+    audit = audits.record_quality_audit(tables.table(spark, root, "records"))
+    found = {(r.nslc, r.n_dup_ts + r.n_conflict_ts, r.n_repeats) for r in audit.where("day = '2024-05-02'").collect()}
+    assert found == {("XX.A..HHZ", 100, 1), ("XX.B..HHZ", 1, 0)}
+    capsys.readouterr()
+    audit.explain()
+    assert "posexplode" not in capsys.readouterr().out
