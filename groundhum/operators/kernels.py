@@ -11,6 +11,9 @@ one channel-day series, whose size is bounded by sampling rate times 25 hours.
 
 from __future__ import annotations
 
+import pickle
+from functools import lru_cache
+
 import numpy as np
 
 SMALLEST_NORMAL = 2.2250738585072014e-308  # smallest positive normal double, the dB floor
@@ -311,10 +314,11 @@ def _twist(rows: np.ndarray, columns: int, points: int) -> np.ndarray:
     return (coarse[:, :, None] * np.exp(turn * np.arange(fine))[:, None, :]).reshape(len(rows), columns)
 
 
-def filter_in_blocks(y: np.ndarray, points: int, gain) -> np.ndarray:
+def filter_in_blocks(y: np.ndarray, points: int, gain, lines: int | None = None) -> np.ndarray:
     """``irfft(rfft(y, points) * gain(k), points)`` for a power of two, cut to the length of ``y``.
 
-    ``gain`` takes an array of line numbers from 0 to ``points / 2``.  Even and
+    ``gain`` takes an array of line numbers from 0 to ``points / 2``; it is zero
+    from line number ``lines`` on, if that is given.  Even and
     odd samples form the real and imaginary parts of one matrix, which is
     transformed by columns, then by rows, in place.  Lines k and points / 2 - k
     are then in mirrored rows, where they are separated, weighted and joined.
@@ -331,23 +335,28 @@ def filter_in_blocks(y: np.ndarray, points: int, gain) -> np.ndarray:
     for r in range(0, rows, tall):
         z[r: r + tall] = np.fft.fft(z[r: r + tall] * _twist(np.arange(r, min(r + tall, rows)), columns, half), axis=1)
 
-    steps = np.exp(-2j * np.pi * rows * np.arange(columns) / points)
+    used = np.arange(columns)  # columns with lines that pass, or with their counterparts
+    if lines is not None and 2 * (lines // rows + 2) < columns:
+        used = np.concatenate((used[: lines // rows + 2], used[-(lines // rows + 2):]))
+    steps = np.exp(-2j * np.pi * rows * used / points)
     for r in [0, *range(1, rows // 2 + 1, tall)]:
         top = np.arange(r, min(r + tall, rows // 2 + 1)) if r else np.array([0])
         mirror = (rows - top) % rows
         # line k of a row has its counterpart in the mirrored row, read backwards
-        back = np.arange(columns)[::-1] if r else -np.arange(columns) % columns
-        here, there = z[top], np.conj(z[mirror][:, back])
-        k = top[:, None] + rows * np.arange(columns)
+        back = columns - 1 - used if r else -used % columns
+        here, there = z[np.ix_(top, used)], np.conj(z[np.ix_(mirror, back)])
+        k = top[:, None] + rows * used
         turn = np.exp(-2j * np.pi * top / points)[:, None] * steps
         even, odd = (here + there) / 2, turn * (here - there) / 2j
         low, high = gain(k) * (even + odd), np.conj(gain(half - k)) * (even - odd)
         if r == 0:  # zero frequency and the Nyquist line are real
             low[0, 0], high[0, 0] = low[0, 0].real, high[0, 0].real
         even, odd = (low + high) / 2, (low - high) / 2 * np.conj(turn)
-        z[top] = even + 1j * odd
+        z[top] = 0
         if r:
-            z[mirror] = (np.conj(even) + 1j * np.conj(odd))[:, back]
+            z[mirror] = 0
+            z[np.ix_(mirror, back)] = np.conj(even) + 1j * np.conj(odd)
+        z[np.ix_(top, used)] = even + 1j * odd
 
     for r in range(0, rows, tall):
         z[r: r + tall] = np.fft.ifft(z[r: r + tall], axis=1) * np.conj(
@@ -357,6 +366,14 @@ def filter_in_blocks(y: np.ndarray, points: int, gain) -> np.ndarray:
     return z.reshape(-1).view(np.float64)[: y.size].copy()
 
 
+@lru_cache(maxsize=1_000)
+def response_peak(stages: bytes, input_unit: str, output: str, rate: float, points: int) -> float:
+    """Largest amplitude of pickled ``stages`` on the lines of a transform; the days of a channel share it."""
+    known = pickle.loads(stages)
+    pieces = (np.arange(a, min(a + BLOCK_POINTS, points // 2 + 1)) for a in range(0, points // 2 + 1, BLOCK_POINTS))
+    return max(largest_amplitude(response(known, input_unit, output, k * rate / points)) for k in pieces)
+
+
 def remove_response(x: np.ndarray, rate: float, stages, input_unit: str, output: str,
                     pre_filt=(0.01, 0.05, 28.0, 30.0), water_level: float = 60.0,
                     taper_fraction: float = 0.05) -> np.ndarray:
@@ -375,8 +392,7 @@ def remove_response(x: np.ndarray, rate: float, stages, input_unit: str, output:
         h = response(stages, input_unit, output, f)
         return np.fft.irfft(np.fft.rfft(y, m) * inverse_filter(h, f, pre_filt, water_level), m)[:n]
 
-    pieces = (np.arange(a, min(a + BLOCK_POINTS, m // 2 + 1)) for a in range(0, m // 2 + 1, BLOCK_POINTS))
-    peak = max(largest_amplitude(response(stages, input_unit, output, k * rate / m)) for k in pieces)
+    peak = response_peak(pickle.dumps(stages), input_unit, output, rate, m)
 
     def gain(k: np.ndarray) -> np.ndarray:
         f = k * rate / m
@@ -386,7 +402,7 @@ def remove_response(x: np.ndarray, rate: float, stages, input_unit: str, output:
         out[passed] = inverse_filter(response(stages, input_unit, output, f), f, pre_filt, water_level, peak)
         return out
 
-    return filter_in_blocks(y, m, gain)
+    return filter_in_blocks(y, m, gain, int(pre_filt[3] * m / rate) + 2)
 
 
 # ---------------------------------------------------------------- Butterworth

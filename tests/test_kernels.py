@@ -221,3 +221,27 @@ def test_a_series_filtered_in_parts_equals_one_pass(rate, fmin, fmax):
         state = memory.join(state, part.size, memory.after(part))
     want = K.bandpass(x, rate, fmin, fmax)
     assert np.allclose(np.concatenate(out), want, rtol=0, atol=1e-9 * abs(want).max())
+
+
+def test_lines_that_do_not_pass_need_no_gain(monkeypatch):
+    monkeypatch.setattr(K, "BLOCK_POINTS", 1 << 12)
+    points, passed, asked = 1 << 16, 5_000, 0
+    y = np.random.default_rng(8).normal(size=points // 2 - 5)
+    weights = np.where(np.arange(points // 2 + 1) < passed, 2.0 - 1.0j, 0.0)
+
+    def gain(k):
+        nonlocal asked
+        asked += k.size
+        return weights[k]
+
+    want = np.fft.irfft(np.fft.rfft(y, points) * weights, points)[: y.size]
+    assert np.allclose(K.filter_in_blocks(y, points, gain, passed), want, rtol=0, atol=1e-12 * abs(want).max())
+    assert asked < points // 4
+
+
+def test_days_of_a_channel_share_the_peak_of_their_response():
+    stages = [{"kind": "GAIN", "gain": 7.0}]
+    before = K.response_peak.cache_info().hits
+    for seed in (1, 2):
+        K.remove_response(np.random.default_rng(seed).normal(size=K.PLAIN_FFT_POINTS // 2 + 1), 250.0, stages, "M/S", "VEL")
+    assert K.response_peak.cache_info().hits == before + 1
