@@ -92,6 +92,10 @@ def test_segments_of_a_long_gap_are_made_one_by_one():
     assert _peak_mb(daily.segments_day, length_s=1800, overlap=0.5) < 100
 
 
+def test_spectra_of_a_long_gap_are_made_one_by_one():
+    assert _peak_mb(daily.welch_day, length_s=1800, overlap=0.5) < 200
+
+
 def test_times_given_twice_are_counted_on_packed_records(spark, root, capsys):
     audit = audits.record_quality_audit(tables.table(spark, root, "records"))
     found = {(r.nslc, r.n_dup_ts + r.n_conflict_ts, r.n_repeats) for r in audit.where("day = '2024-05-02'").collect()}
