@@ -92,6 +92,10 @@ def test_segments_of_a_long_gap_are_made_one_by_one():
     assert _peak_mb(daily.segments_day, length_s=1800, overlap=0.5) < 100
 
 
+def test_bandpassed_parts_of_a_long_gap_leave_one_by_one():
+    assert _peak_mb(daily.bandpass_day, fmin=2.0, fmax=6.0) < 200
+
+
 def test_spectra_of_a_long_gap_are_made_one_by_one():
     assert _peak_mb(daily.welch_day, length_s=1800, overlap=0.5) < 200
 
