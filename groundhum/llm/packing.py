@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from groundhum.llm.words import blocks, word_column
 from groundhum.sources.tables import table
 
+AT_ONCE = 10_000  # words encoded in one call; the tokenizer's result for a word takes far more memory than its ids
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
@@ -105,8 +106,10 @@ class WordEncoder:
         parts = list(map(self.known.get, distinct))
         if None in parts:
             new = [word for word, part in zip(distinct, parts) if part is None]
-            made = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((word, array("I", one.ids).tobytes()) for word, one in zip(new, made, strict=True))
+            for i in range(0, len(new), AT_ONCE):
+                made = self.tokenizer.encode_batch_fast(new[i: i + AT_ONCE], add_special_tokens=False)
+                self.known.update((word, array("I", one.ids).tobytes())
+                                  for word, one in zip(new[i: i + AT_ONCE], made, strict=True))
             parts = list(map(self.known.get, distinct))
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         flat, at = np.frombuffer(b"".join(parts), np.uint32), np.cumsum(sizes) - sizes
@@ -159,7 +162,7 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 1
                 part = out.slice(i, 2_000)
                 yield part.set_column(6, "ids", part["ids"].cast(pa.binary()))
 
-        for batch in blocks(batches, "text", max_bytes=6_000_000, max_rows=6_000):
+        for batch in blocks(batches, "text", max_bytes=3_000_000, max_rows=6_000):
             ids, before = encoder.encode(batch["text"])
             pool.append((batch["doc_id"], np.diff(before) + 1, np.insert(ids, before[1:], end_id)))
             held += len(pool[-1][2])

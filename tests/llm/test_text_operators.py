@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from groundhum.llm import (chat, content_sort, exchange, html_text, jaccard, packing, phrases, suffixes, templates,
@@ -380,3 +381,20 @@ def test_documents_with_ids_in_strides_spread_over_all_groups(spark):
     unnamed = spark.range(2000).selectExpr("cast(null as long) doc_id", "cast(id as string) text")
     counts = unnamed.groupBy(exchange.home_column(groups)).count().toPandas()["count"]
     assert len(counts) == groups and counts.max() < 2 * 2000 / groups
+
+
+def test_new_words_reach_the_tokenizer_in_bounded_calls():
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole, calls = encoder.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, words, **options):
+            calls.append(len(words))
+            return whole.encode_batch_fast(words, **options)
+
+    encoder.tokenizer = Counted()
+    words = [f"w{i}x" for i in range(25_000)]
+    ids, before = encoder.encode(pa.array([" ".join(words), "w7x"]))
+    assert sum(calls) == len(words) and max(calls) <= 10_000
+    assert ids[before[1]:].tolist() == whole.encode("w7x", add_special_tokens=False).ids
+    assert ids[: before[1]].tolist() == [i for w in words for i in whole.encode(w, add_special_tokens=False).ids]
