@@ -102,30 +102,51 @@ def run_per_day(blocks: DataFrame, work: DataFrame, kernel, schema: str) -> Data
 # ------------------------------------------------------------------ NumPy side
 
 
-def day_samples(blocks: pd.DataFrame, day, halo_s: int | None, rule: str = "prefer"):
-    """``(ts_us, values, rates)`` of the samples of one channel-day in time order, by the ``rule`` of :func:`day_series`."""
+def _block_arrays(blocks: pd.DataFrame, rule: str):
+    """Starts, rates, samples and ranks of a channel-day's distinct blocks; the lowest rank is preferred."""
     ordered = blocks.drop_duplicates(["file_name", "byte_offset"]).sort_values(
         ["rank", "file_name", "byte_offset"], kind="stable")
-    if halo_s is None:
-        lo = hi = None
-    else:
-        d0 = day_micros(day)
-        lo, hi = d0 - halo_s * US, d0 + DAY_US + halo_s * US
     ranks = np.arange(len(ordered)) if rule == "prefer" else np.zeros(len(ordered), dtype=np.int64)
-    return K.assemble_slice(ordered["start_us"].to_numpy(), ordered["sampling_rate"].to_numpy(),
-                            ordered["samples"].to_list(), ranks, lo, hi, unique=(rule == "prefer"))
+    return ordered["start_us"].to_numpy(), ordered["sampling_rate"].to_numpy(), ordered["samples"].to_list(), ranks
 
 
-def day_grids(blocks: pd.DataFrame, day, halo_s: int | None, rule: str = "prefer") -> Iterator[K.FilledSeries]:
+def _window(day, halo_s: int | None) -> tuple[int | None, int | None]:
+    d0 = day_micros(day)
+    return (None, None) if halo_s is None else (d0 - halo_s * US, d0 + DAY_US + halo_s * US)
+
+
+def day_samples(blocks: pd.DataFrame, day, halo_s: int | None, rule: str = "prefer"):
+    """``(ts_us, values, rates)`` of the samples of one channel-day in time order, by the ``rule`` of :func:`day_series`."""
+    return K.assemble_slice(*_block_arrays(blocks, rule), *_window(day, halo_s), unique=(rule == "prefer"))
+
+
+def day_grids(blocks: pd.DataFrame, day, halo_s: int | None, rule: str = "prefer") -> list[K.FilledSeries]:
     """Filled regular series of one channel-day, one for each rate, computed where they are read.
 
-    ``rule`` is that of :func:`day_series`.
+    ``rule`` is that of :func:`day_series`.  Samples are merged in parts of about
+    ``PACKED_SAMPLES``, so overlapping records need no sort of the whole day.
+    They are taken out of ``blocks``, which would otherwise hold them a second time.
     """
-    for r, ts, val in _by_rate(blocks, day, halo_s, rule):
-        series = K.regular_series(ts, val, r)
-        del ts, val
-        if series.size:
-            yield series
+    starts, rates, samples, ranks = _block_arrays(blocks, rule)
+    blocks.pop("samples")
+    sizes = np.array([len(block) for block in samples], dtype=np.int64)
+    ends = starts + np.ceil(sizes * 1e6 / rates).astype(np.int64)
+    in_time = np.argsort(starts, kind="stable")
+    part = np.cumsum(sizes[in_time]) // PACKED_SAMPLES
+    borders = np.unique(starts[in_time][1:][part[1:] != part[:-1]]).tolist()
+    low, high = _window(day, halo_s)
+    grids = {rate: K.GridSamples(float(rate)) for rate in np.unique(rates)}
+    for a, b in zip([None, *borders], [*borders, None]):
+        a = low if a is None else a if low is None else max(a, low)
+        b = high if b is None else b if high is None else min(b, high)
+        near = np.flatnonzero((a is None or ends >= a) & (b is None or starts < b) & (sizes > 0))
+        ts, values, own_rates = K.assemble_slice(starts[near], rates[near], [samples[i] for i in near], ranks[near], a, b,
+                                                 unique=(rule == "prefer"))
+        for rate, grid in grids.items():
+            chosen = slice(None) if len(grids) == 1 else own_rates == rate
+            grid.add(ts[chosen], values[chosen])
+    del samples
+    return [series for grid in grids.values() if (series := grid.series()).size]
 
 
 def day_series(blocks: pd.DataFrame, day, halo_s: int | None, rule: str = "prefer", max_gap_s: float | None = None):
@@ -136,18 +157,13 @@ def day_series(blocks: pd.DataFrame, day, halo_s: int | None, rule: str = "prefe
     ``rule='agree'``: samples that agree are kept once, differing ones are
     dropped and become gaps (the record day without halos).
     """
-    for r, ts, val in _by_rate(blocks, day, halo_s, rule):
-        ts_r, x_r, filled = K.fill_regular(ts, val, r, max_gap_s)
-        if ts_r.size:
-            yield r, ts_r, x_r, filled
-
-
-def _by_rate(blocks: pd.DataFrame, day, halo_s: int | None, rule: str):
     ts, val, rate = day_samples(blocks, day, halo_s, rule)
     rates = np.unique(blocks["sampling_rate"])
     for r in rates:
         sel = slice(None) if len(rates) == 1 else rate == r
-        yield float(r), ts[sel], val[sel]
+        ts_r, x_r, filled = K.fill_regular(ts[sel], val[sel], r, max_gap_s)
+        if ts_r.size:
+            yield float(r), ts_r, x_r, filled
 
 
 def _empty(schema: str) -> pd.DataFrame:

@@ -78,14 +78,15 @@ GRID_POINTS = 1 << 20  # grid points computed together when a series is filled
 class FilledSeries:
     """A regular series with its gaps filled by straight lines.
 
-    Only the samples are held.  Times and values are computed for the part that
-    is read, so a long gap takes no memory.
+    Only the samples are held, and their places only if there are gaps.  Times
+    and values are computed for the part that is read, so a long gap takes no memory.
     """
 
     def __init__(self, t0_us: int, rate: float, at: np.ndarray, known: np.ndarray):
-        self.t0_us, self.rate, self.at, self.known = t0_us, rate, at, known
+        self.t0_us, self.rate, self.known = t0_us, rate, known
         self.first = int(at[0]) if at.size else 0
         self.size = int(at[-1]) - self.first + 1 if at.size else 0
+        self.at = None if at.size == self.size else at
 
     def times(self, a: int, b: int) -> np.ndarray:
         return self.times_at(np.arange(a, b))
@@ -94,15 +95,17 @@ class FilledSeries:
         return self.t0_us + np.floor((index + self.first).astype(np.float64) * 1e6 / self.rate + 0.5).astype(np.int64)
 
     def values(self, a: int, b: int) -> np.ndarray:
-        if self.at.size == self.size:
-            return self.known[a:b]
+        if self.at is None:
+            return self.known[a:b].astype(np.float64, copy=False)
         low, high = self.first + a, self.first + b
-        i = max(0, int(np.searchsorted(self.at, low, side="right")) - 1)
-        j = int(np.searchsorted(self.at, high - 1)) + 1
+        place = self.at.dtype.type  # a number of another type would have all places converted
+        i = max(0, int(np.searchsorted(self.at, place(low), side="right")) - 1)
+        j = int(np.searchsorted(self.at, place(high - 1))) + 1
         return np.interp(np.arange(low, high, dtype=np.float64), self.at[i:j].astype(np.float64), self.known[i:j])
 
     def all_values(self) -> np.ndarray:
-        if self.at.size == self.size:
+        """The whole series; without gaps these are the samples in the type in which they are held."""
+        if self.at is None:
             return self.known
         out = np.empty(self.size)
         for a in range(0, self.size, GRID_POINTS):
@@ -117,52 +120,77 @@ class FilledSeries:
         return a + int(np.searchsorted(self.times(a, b), time_us))
 
 
-def regular_series(ts_us: np.ndarray, values: np.ndarray, rate: float, anchor_us: int | None = None) -> FilledSeries:
-    """One regular series from samples of one rate.
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """``values`` as 32-bit whole numbers, which counts are, or unchanged if that loses anything."""
+    with np.errstate(invalid="ignore"):
+        whole = values.astype(np.int32)
+    return whole if np.array_equal(whole, values) else values
+
+
+class GridSamples:
+    """Samples of one rate on their regular grid, collected part by part in time order.
 
-    Samples of one time with differing values are dropped first.  The grid is
-    anchored at the first sample that remains, or at ``anchor_us``, with step
-    1 / rate; samples are snapped to the nearest grid point.  Points that
-    collect differing values are dropped and become part of a gap.
+    Samples of one time with differing values are dropped first; such samples
+    must come in one part.  The grid is anchored at the first sample that
+    remains, or at ``anchor_us``, with step 1 / rate; samples are snapped to the
+    nearest grid point.  Points that collect differing values are dropped and
+    become part of a gap.
     """
-    nothing = FilledSeries(0, rate, np.empty(0, dtype=np.int64), np.empty(0))
-    if ts_us.size == 0:
-        return nothing
-    order = np.argsort(ts_us, kind="stable") if np.any(ts_us[1:] < ts_us[:-1]) else None
-    if order is not None:
-        ts_us, values = ts_us[order], values[order]
-    if np.any(ts_us[1:] == ts_us[:-1]):
-        first = np.concatenate(([True], np.diff(ts_us) != 0))
-        at = np.flatnonzero(first)
-        agree = np.minimum.reduceat(values, at) == np.maximum.reduceat(values, at)
-        ts_us, values = ts_us[at][agree], values[at][agree]
-        if ts_us.size == 0:
-            return nothing
-    t0 = int(ts_us[0]) if anchor_us is None else anchor_us
-    g = np.empty(ts_us.size, dtype=np.int64)
-    for a in range(0, g.size, GRID_POINTS):
-        g[a: a + GRID_POINTS] = np.floor((ts_us[a: a + GRID_POINTS] - t0).astype(np.float64) * rate / 1e6 + 0.5)
-    starts = np.ones(g.size, dtype=bool)
-    starts[1:] = g[1:] != g[:-1]
-    if not starts.all():
-        # per grid point: keep when all values agree, drop when they differ
-        idx = np.flatnonzero(starts)
-        lo = np.minimum.reduceat(values, idx)
-        hi = np.maximum.reduceat(values, idx)
-        agree = lo == hi
-        g, values = g[idx][agree], lo[agree]
-    return FilledSeries(t0, rate, g, values.astype(np.float64, copy=False))
+
+    def __init__(self, rate: float, anchor_us: int | None = None):
+        self.rate, self.t0_us = rate, anchor_us
+        self.at: list[np.ndarray] = []
+        self.known: list[np.ndarray] = []
+
+    def add(self, ts_us: np.ndarray, values: np.ndarray) -> None:
+        if np.any(ts_us[1:] < ts_us[:-1]):
+            order = np.argsort(ts_us, kind="stable")
+            ts_us, values = ts_us[order], values[order]
+        if np.any(ts_us[1:] == ts_us[:-1]):
+            at = np.flatnonzero(np.concatenate(([True], np.diff(ts_us) != 0)))
+            agree = np.minimum.reduceat(values, at) == np.maximum.reduceat(values, at)
+            ts_us, values = ts_us[at][agree], values[at][agree]
+        if ts_us.size and self.t0_us is None:
+            self.t0_us = int(ts_us[0])
+        for a in range(0, ts_us.size, GRID_POINTS):
+            at = np.floor((ts_us[a: a + GRID_POINTS] - self.t0_us).astype(np.float64) * self.rate / 1e6 + 0.5)
+            self.at.append(_narrow(at.astype(np.int64)))
+            self.known.append(_narrow(values[a: a + GRID_POINTS]))
+
+    def series(self) -> FilledSeries:
+        """The series of all samples added; they are handed over, so this can be called once."""
+        if not self.at:
+            return FilledSeries(0, self.rate, np.empty(0, dtype=np.int64), np.empty(0))
+        at, self.at = np.concatenate(self.at), []
+        known, self.known = np.concatenate(self.known), []
+        starts = np.ones(at.size, dtype=bool)
+        np.not_equal(at[1:], at[:-1], out=starts[1:])
+        if not starts.all():
+            # per grid point: keep when all values agree, drop when they differ
+            idx = np.flatnonzero(starts)
+            low, high = np.minimum.reduceat(known, idx), np.maximum.reduceat(known, idx)
+            agree = low == high
+            at, known = at[idx][agree], low[agree]
+        return FilledSeries(self.t0_us, self.rate, at, known)
+
+
+def regular_series(ts_us: np.ndarray, values: np.ndarray, rate: float, anchor_us: int | None = None) -> FilledSeries:
+    """One regular series from samples of one rate, by the rules of :class:`GridSamples`."""
+    grid = GridSamples(rate, anchor_us)
+    grid.add(ts_us, values)
+    return grid.series()
 
 
 def fill_regular(ts_us: np.ndarray, values: np.ndarray, rate: float, max_gap_s=None, anchor_us: int | None = None):
     """The whole of :func:`regular_series` as ``(ts_us, values, filled)``, without gaps longer than ``max_gap_s``."""
     series = regular_series(ts_us, values, rate, anchor_us)
     n, at = series.size, series.at
-    out, ts_grid, filled = series.all_values(), np.empty(n, dtype=np.int64), np.ones(n, dtype=bool)
-    filled[at - series.first] = False
+    out, ts_grid, filled = series.all_values().astype(np.float64, copy=False), np.empty(n, dtype=np.int64), np.full(n, at is not None)
+    if at is not None:
+        filled[at - series.first] = False
     for a in range(0, n, GRID_POINTS):
         ts_grid[a: a + GRID_POINTS] = series.times(a, min(a + GRID_POINTS, n))
-    too_long = np.flatnonzero((np.diff(at) - 1) / rate > max_gap_s) if max_gap_s is not None else []
+    too_long = np.flatnonzero((np.diff(at) - 1) / rate > max_gap_s) if max_gap_s is not None and at is not None else []
     if not len(too_long):
         return ts_grid, out, filled
     keep = np.ones(n, dtype=bool)
@@ -391,6 +419,7 @@ def remove_response(x: np.ndarray, rate: float, stages, input_unit: str, output:
         return np.zeros(0)
     m = next_pow2(2 * n)
     if m <= PLAIN_FFT_POINTS:
+        y = demean_taper(x, taper_fraction)
         f = np.arange(m // 2 + 1, dtype=np.float64) * rate / m
         h = response(stages, input_unit, output, f)
         return np.fft.irfft(np.fft.rfft(y, m) * inverse_filter(h, f, pre_filt, water_level), m)[:n]
@@ -419,7 +448,6 @@ def butterworth_zpk(fmin: float, fmax: float, rate: float, corners: int = 4):
     """
     nyquist = rate / 2.0
     if fmin > nyquist:
-        y = demean_taper(x, taper_fraction)
         raise ValueError(f"fmin {fmin} Hz is above the Nyquist frequency {nyquist} Hz")
     proto = -np.exp(1j * np.pi * np.arange(-corners + 1, corners, 2) / (2 * corners))
     fs2 = 2.0 * rate

@@ -100,6 +100,38 @@ def test_spectra_of_a_long_gap_are_made_one_by_one():
     assert _peak_mb(daily.welch_day, length_s=1800, overlap=0.5) < 200
 
 
+def _copied_day(rate: float, hours: int) -> pd.DataFrame:
+    """Made-up records of ten minutes, each in an archive and, with other values, in a fallback file."""
+    midnight, n = daily.day_micros(dt.date(2024, 4, 1)), int(600 * rate)
+    return pd.DataFrame([("N.S..Z", dt.date(2024, 4, 1), source, i, rank, midnight + i * 600_000_000, rate,
+                          np.arange(n, dtype=np.int32) * (1 + rank) + i)
+                         for rank, source in enumerate(("archive", "fallback")) for i in range(6 * hours)],
+                        columns=daily.BLOCK_FIELDS)
+
+
+@pytest.mark.parametrize("rule", ["prefer", "agree"])
+def test_days_merged_in_parts_equal_days_merged_whole(monkeypatch, rule):
+    monkeypatch.setattr(daily, "PACKED_SAMPLES", 1_000)
+    blocks = pd.concat([_copied_day(10.0, 1), _copied_day(4.0, 2).assign(file_name="slow")], ignore_index=True)
+    blocks = blocks[(blocks.byte_offset != 3) | (blocks.sampling_rate != 10.0)]
+    want = [(rate, ts, x) for rate, ts, x, _ in daily.day_series(blocks.copy(), dt.date(2024, 4, 1), 0, rule)]
+    got = daily.day_grids(blocks.copy(), dt.date(2024, 4, 1), 0, rule)
+    assert len(got) == len(want) > 0
+    for series, (rate, ts, x) in zip(got, want):
+        assert series.rate == rate and np.array_equal(series.times(0, series.size), ts)
+        assert np.array_equal(series.all_values(), x)
+
+
+def test_overlapping_records_are_merged_in_little_memory():
+    blocks = _copied_day(100.0, 12)
+    tracemalloc.start()
+    series, = daily.day_grids(blocks, dt.date(2024, 4, 1), 1800)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert series.size == 12 * 360_000
+    assert peak < 16 * series.size + 40e6
+
+
 def test_times_given_twice_are_counted_on_packed_records(spark, root, capsys):
     audit = audits.record_quality_audit(tables.table(spark, root, "records"))
     found = {(r.nslc, r.n_dup_ts + r.n_conflict_ts, r.n_repeats) for r in audit.where("day = '2024-05-02'").collect()}
