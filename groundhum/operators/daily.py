@@ -92,8 +92,9 @@ def run_per_day(blocks: DataFrame, work: DataFrame, kernel, schema: str) -> Data
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         day = pd.concat(list(frames), ignore_index=True)
-        found = kernel(day.loc[~day["is_job"], BLOCK_FIELDS], day.loc[day["is_job"], job_fields])
-        del day
+        own, jobs = day.loc[~day["is_job"], BLOCK_FIELDS], day.loc[day["is_job"], job_fields]
+        del day  # so that a kernel can let go of the samples
+        found = kernel(own, jobs)
         yield from [found] if isinstance(found, pd.DataFrame) else found
 
     return rows.groupBy("nslc", "day").applyInPandas(run, schema)
