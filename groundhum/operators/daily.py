@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundhum.functions import ids
 from groundhum.operators import kernels as K
 from groundhum.session import small_join
 from groundhum.sources import records as rec
@@ -179,6 +180,13 @@ def _packed(schema: str, *values) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([row], columns=_schema_names(schema))
 
 
+def _on_grid(schema: str, nslc: str, day, series: K.FilledSeries, first: int, values: np.ndarray, last) -> Iterator[pd.DataFrame]:
+    """``values`` of ``series`` from point ``first`` on, as packed rows for :func:`unpack_grid`."""
+    for a in range(0, values.size, PACKED_SAMPLES):
+        row = (nslc, day, series.rate, series.t0_us, series.first + first + a, values[a: a + PACKED_SAMPLES], last)
+        yield pd.DataFrame([row], columns=_schema_names(schema))
+
+
 def _job(work: pd.DataFrame):
     job = work.iloc[0]
     params = json.loads(job["params"]) if "params" in work.columns and job["params"] is not None else {}
@@ -188,7 +196,7 @@ def _job(work: pd.DataFrame):
 
 # remove_response -------------------------------------------------------------
 
-MOTION_SCHEMA = "nslc string, day date, unit string, sampling_rate double, ts_us array<bigint>, value array<double>"
+MOTION_SCHEMA = "nslc string, day date, sampling_rate double, t0_us bigint, place bigint, value array<double>, unit string"
 
 
 def motion_day(blocks: pd.DataFrame, work: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -202,10 +210,7 @@ def motion_day(blocks: pd.DataFrame, work: pd.DataFrame) -> Iterator[pd.DataFram
         y = K.remove_response(series.all_values(), series.rate, response["stages"], response["input_unit"],
                               params["output"], tuple(params.get("pre_filt", DEFAULT_PRE_FILT)),
                               params.get("water_level", DEFAULT_WATER_LEVEL))
-        # packed rows; Spark unpacks them, so no per-sample rows are built in Python
-        for a in range(0, y.size, PACKED_SAMPLES):
-            part = y[a: a + PACKED_SAMPLES]
-            yield from _packed(MOTION_SCHEMA, nslc, day, params["output"], series.rate, series.times(a, a + part.size), part)
+        yield from _on_grid(MOTION_SCHEMA, nslc, day, series, 0, y, params["output"])
 
 
 # filled, tapered and thinned counts --------------------------------------------
@@ -247,8 +252,7 @@ def thinned_day(blocks: pd.DataFrame, work: pd.DataFrame) -> Iterator[pd.DataFra
 
 # bandpass --------------------------------------------------------------------
 
-FILTERED_SCHEMA = ("nslc string, day date, sampling_rate double, ts_us array<bigint>, value array<double>, "
-                   "error string")
+FILTERED_SCHEMA = "nslc string, day date, sampling_rate double, t0_us bigint, place bigint, value array<double>, error string"
 
 
 def bandpass_day(blocks: pd.DataFrame, work: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -260,10 +264,10 @@ def bandpass_day(blocks: pd.DataFrame, work: pd.DataFrame) -> Iterator[pd.DataFr
         try:
             h = K.bandpass_impulse(series.size, series.rate, params["fmin"], params["fmax"], params.get("corners", 4))
         except ValueError as err:
-            yield pd.DataFrame([(nslc, day, series.rate, None, None, str(err))], columns=_schema_names(FILTERED_SCHEMA))
+            yield pd.DataFrame([(nslc, day, series.rate, None, None, None, str(err))], columns=_schema_names(FILTERED_SCHEMA))
             continue
         for a, y in K.convolved_parts(series.values, series.size, h):
-            yield from _packed(FILTERED_SCHEMA, nslc, day, series.rate, series.times(a, a + y.size), y, None)
+            yield from _on_grid(FILTERED_SCHEMA, nslc, day, series, a, y, None)
 
 
 # spectra ---------------------------------------------------------------------
@@ -573,6 +577,13 @@ def unpack(df: DataFrame, keys: list[str], *more: str) -> DataFrame:
     return with_ts(rows.select(*keys, "value", *[F.col(c)[F.col("_i")].alias(c) for c in ("ts_us", *more)]))
 
 
+def unpack_grid(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per element of packed ``value`` arrays, with ``ts`` from its place on the grid that starts at ``t0_us``."""
+    rows = df.select(*keys, "t0_us", "place", "sampling_rate", F.posexplode("value").alias("_i", "value"))
+    ts_us = F.col("t0_us") + ids.sample_offset_us(F.col("place") + F.col("_i"), "sampling_rate")
+    return rows.select(*keys, F.timestamp_micros(ts_us).alias("ts"), "value")
+
+
 def with_ts(df: DataFrame, name: str = "ts", source: str = "ts_us") -> DataFrame:
     """Replaces a microsecond column by a timestamp column."""
     return df.withColumn(name, F.timestamp_micros(F.col(source))).drop(source)

@@ -77,7 +77,7 @@ def remove_response(spark: SparkSession, root: str, output: str = "VEL", halo_s:
     work = _work(resolved_days(spark, root).where(F.col("status") == "ok"),
                  {"output": output, "halo_s": halo_s, "pre_filt": list(pre_filt), "water_level": water_level})
     out = daily.run_per_day(daily.window_blocks(records, halo_s), work, daily.motion_day, daily.MOTION_SCHEMA)
-    return daily.unpack(out, ["nslc", "day", "unit"]).select("nslc", "day", "unit", "ts", "value")
+    return daily.unpack_grid(out, ["nslc", "day", "unit"]).select("nslc", "day", "unit", "ts", "value")
 
 
 def bandpass_rows(spark: SparkSession, root: str, fmin: float, fmax: float) -> DataFrame:
@@ -89,7 +89,7 @@ def bandpass_rows(spark: SparkSession, root: str, fmin: float, fmax: float) -> D
 def bandpass(spark: SparkSession, root: str, fmin: float = 2.0, fmax: float = 6.0) -> DataFrame:
     """Causal fourth-order Butterworth band-pass of each filled channel-day series, from rest."""
     out = bandpass_rows(spark, root, fmin, fmax).where(F.col("error").isNull())
-    return daily.unpack(out, ["nslc", "day"]).select("nslc", "day", "ts", "value")
+    return daily.unpack_grid(out, ["nslc", "day"]).select("nslc", "day", "ts", "value")
 
 
 def bandpass_errors(spark: SparkSession, root: str, fmin: float = 2.0, fmax: float = 6.0) -> DataFrame:

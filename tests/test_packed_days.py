@@ -132,6 +132,17 @@ def test_overlapping_records_are_merged_in_little_memory():
     assert peak < 16 * series.size + 40e6
 
 
+def test_filtered_series_leave_a_day_without_their_times(spark, root):
+    midnight, work = daily.day_micros(dt.date(2024, 4, 1)), pd.DataFrame(
+        [("N.S..Z", dt.date(2024, 4, 1), json.dumps({"fmin": 2.0, "fmax": 6.0}))], columns=["nslc", "day", "params"])
+    parts = list(daily.bandpass_day(_copied_day(100.0, 1).query("rank == 0"), work))
+    sent = sum(np.size(v) for part in parts for v in part.iloc[0])
+    assert sent < 360_000 + 10 * len(parts) and {p["t0_us"][0] for p in parts} == {midnight}
+    # the job gives them back
+    times = lambda df: sorted((r.nslc, r.ts) for r in df.select("nslc", "ts").collect())
+    assert times(signals.bandpass(spark, root)) == times(waveforms.fill_gaps(spark, root)) != []
+
+
 def test_times_given_twice_are_counted_on_packed_records(spark, root, capsys):
     audit = audits.record_quality_audit(tables.table(spark, root, "records"))
     found = {(r.nslc, r.n_dup_ts + r.n_conflict_ts, r.n_repeats) for r in audit.where("day = '2024-05-02'").collect()}
